@@ -1,0 +1,19 @@
+"""Inserts, updates and deletes applied to a table by key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyfolio.operators.groups import last_per_group
+from tallyfolio.operators.joins import lookup
+
+WITHDRAWN = "withdrawn"
+SEQUENCE = "change_sequence"
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` after the change with the highest ``change_sequence`` of each key has replaced or deleted it."""
+    latest = last_per_group(changes, key, by=[SEQUENCE])
+    untouched = lookup(rows, changes.select(*key), key, "left_anti", nulls_match=True)
+    return untouched.unionByName(latest.where(~F.col(WITHDRAWN)).select(*rows.columns))
