@@ -1,0 +1,238 @@
+"""The command line: ``python -m tallyfolio <command>``."""
+
+import argparse
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+import inspect
+import sys
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyfolio.functions.status import outcome_name
+from tallyfolio.learning import queries as learning_queries
+from tallyfolio.linkage import queries as linkage_queries
+from tallyfolio.plans import instalments, intake, legacy, locators, maintenance, migrate, payments, reconcile, reload
+from tallyfolio.plans import queries as plan_queries
+from tallyfolio.profiling import queries as profiling_queries
+from tallyfolio.quality import queries as quality_queries
+from tallyfolio.quality.constraints import RuleViolation
+from tallyfolio.reports import queries as report_queries
+from tallyfolio.session import build_session
+from tallyfolio.sources.book import Book, OverlappingRun
+from tallyfolio.sources.schemas import CLAIMS, FEED, LEDGER, ORDERS
+from tallyfolio.sources.tables import stream_table
+from tallyfolio.streaming import claims as claim_streams
+from tallyfolio.streaming import feed as feed_streams
+from tallyfolio.streaming import ledger as ledger_streams
+from tallyfolio.streaming import queries as streaming_queries
+
+_QUERY_MODULES = (
+    plan_queries,
+    quality_queries,
+    report_queries,
+    linkage_queries,
+    profiling_queries,
+    streaming_queries,
+    learning_queries,
+)
+
+# Each stream's job, and the tables that it follows.
+_STREAMS = {
+    "reconcile": (claim_streams.reconcile_arrivals, [CLAIMS]),
+    "late-orders": (claim_streams.match_late_orders, [CLAIMS, ORDERS]),
+    "statement-batches": (claim_streams.track_statement_batches, [CLAIMS]),
+    "latest-claims": (feed_streams.track_latest_claims, [FEED]),
+    "land-feed": (feed_streams.land_feed, [FEED]),
+    "locator-conflicts": (feed_streams.watch_locator_conflicts, [FEED]),
+    "claim-status": (ledger_streams.track_claim_status, [LEDGER]),
+    "payables": (ledger_streams.track_payables, [LEDGER]),
+    "rejection-alerts": (ledger_streams.watch_rejections, [LEDGER]),
+}
+
+Options = argparse.Namespace
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's ``queries`` module, by name."""
+    return {
+        name: function
+        for module in _QUERY_MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _tally(rows: DataFrame, *columns: str) -> DataFrame:
+    if "status" in columns and "status" not in rows.columns:
+        rows = rows.withColumn("status", outcome_name(F.col("status_id")))
+    return rows.groupBy(*columns).count().orderBy(*columns)
+
+
+def _reconcile(book: Book, options: Options) -> DataFrame:
+    """Decide every outstanding claim and append the decisions to the ledger."""
+    if options.instalments:
+        added = instalments.reconcile_in_instalments(book, options.as_of, options.instalments, options.stop_after)
+    elif options.with_reports:
+        added = payments.reconcile_and_pay(book, options.as_of)
+    else:
+        added = reconcile.reconcile(book, options.as_of)
+    return _tally(added, "status")
+
+
+def _catch_up(book: Book, options: Options) -> DataFrame:
+    """Make up for missed nightly runs."""
+    return _tally(reconcile.catch_up(book, options.first_day, options.last_day), "status")
+
+
+def _retry(book: Book, options: Options) -> DataFrame:
+    """Decide again the claims parked as checkout pending or not found."""
+    return _tally(reconcile.retry_parked(book, options.as_of), "status")
+
+
+def _statements(book: Book, options: Options) -> DataFrame:
+    """Decide all pending statements of the old schema, or only one."""
+    ignore_case = not options.exact_case
+    if options.only is not None:
+        return _tally(legacy.reconcile_statement(book, options.only, options.as_of, ignore_case), "status")
+    return _tally(legacy.reconcile_legacy(book, options.as_of, ignore_case, options.strict), "status")
+
+
+def _by_status(book: Book, options: Options) -> DataFrame:
+    """Decide the pending claims of the old schema singly, by exact locator."""
+    return _tally(legacy.reconcile_by_status(book, options.as_of), "status")
+
+
+def _admit(book: Book, options: Options) -> DataFrame:
+    """Add the feed's new claims under the table rules."""
+    return _tally(intake.admit_claims(book), "verdict")
+
+
+def _merge_feed(book: Book, options: Options) -> DataFrame:
+    """Merge the feed's latest version of each claim into the claims table."""
+    return _tally(intake.merge_feed(book), "action")
+
+
+def _close(book: Book, options: Options) -> DataFrame:
+    """Admit new claims, decide what is outstanding, and publish every claim's status."""
+    return _tally(intake.nightly_close(book, options.as_of), "decided_now", "status")
+
+
+def _reload(book: Book, options: Options) -> DataFrame:
+    """Replace the old-schema tables by those of a text dump."""
+    return _tally(reload.load_tables(Book(book.spark, options.dump), book, options.strict), "table_name", "verdict")
+
+
+def _restore(book: Book, options: Options) -> DataFrame:
+    """Reload from a text dump and decide its statements."""
+    added = reload.load_and_reconcile(Book(book.spark, options.dump), book, options.as_of, options.strict)
+    return _tally(added, "status")
+
+
+def _repair(book: Book, options: Options) -> DataFrame | None:
+    """Make the old-schema locators upper case and unique, or undo such a repair."""
+    if options.undo is not None:
+        return locators.undo_repair(book, options.undo)
+    return _tally(locators.repair(book), "repair", "table_name")
+
+
+def _migrate(book: Book, options: Options) -> DataFrame:
+    """Write the old-schema tables anew in the current schema."""
+    migrate.migrate(book, options.strict)
+    return _tally(migrate.migration_report(book), "table_name", "verdict")
+
+
+def _cut_over(book: Book, options: Options) -> DataFrame:
+    """Migrate, then run the ledger-driven reconciliation."""
+    return _tally(migrate.cut_over(book, options.as_of, options.strict), "status")
+
+
+def _rebuild(book: Book, options: Options) -> DataFrame:
+    """Compact the large tables by their lookup keys and refresh their statistics."""
+    return maintenance.rebuild(book).groupBy("table_name").agg(F.sum("row_count").alias("rows"))
+
+
+def _stream(book: Book, options: Options) -> None:
+    """Follow folders in which Parquet files land, and keep a table of the book up to date."""
+    job, tables = _STREAMS[options.job]
+    if len(options.follow) != len(tables):
+        raise SystemExit(f"{options.job} follows one folder for each of: {', '.join(table.name for table in tables)}")
+    streams = [stream_table(book.spark, table, folder) for table, folder in zip(tables, options.follow)]
+    run_time = {"as_of": options.as_of} if options.job == "reconcile" else {}
+    job(*streams, book, every=options.every, **run_time).awaitTermination()
+
+
+def _query(book: Book, options: Options) -> DataFrame | None:
+    """Run a ready-made query on a book or a plain folder of tables, which stays as it is."""
+    query = ready_made_queries()[options.name]
+    run_time = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(book.spark, book.location, **run_time)
+    return result.write.parquet(options.output) if options.output else result
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyfolio", description="Reconcile hotel claims with payment orders.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, action: Callable, timed: bool = False, strict: bool = False) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        sub.set_defaults(action=action, source=None, table=None)
+        sub.add_argument("--book", required=True, metavar="FOLDER", help="where the book is kept")
+        if action is not _query:
+            start = sub.add_mutually_exclusive_group()
+            start.add_argument("--source", metavar="FOLDER", help="the tables that a new book starts with")
+            start.add_argument("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="one such table")
+        if timed:
+            now = datetime.now().replace(microsecond=0)
+            sub.add_argument("--as-of", type=datetime.fromisoformat, default=now, metavar="TIME", help="default: now")
+        if strict:
+            sub.add_argument("--strict", action="store_true", help="fail rather than set bad rows aside")
+        return sub
+
+    sub = command("reconcile", _reconcile, timed=True)
+    mode = sub.add_mutually_exclusive_group()
+    mode.add_argument("--with-reports", action="store_true", help="also publish the remittance and the audit trail")
+    mode.add_argument("--instalments", type=int, metavar="N", help="commit in N parts, or resume such a run")
+    sub.add_argument("--stop-after", type=int, metavar="N", help="end this attempt after N instalments")
+    sub = command("catch-up", _catch_up)
+    sub.add_argument("--first-day", type=date.fromisoformat, required=True, metavar="DAY")
+    sub.add_argument("--last-day", type=date.fromisoformat, required=True, metavar="DAY")
+    command("retry", _retry, timed=True)
+    command("admit", _admit)
+    command("merge-feed", _merge_feed)
+    command("close", _close, timed=True)
+    sub = command("statements", _statements, timed=True, strict=True)
+    sub.add_argument("--only", metavar="LOCATOR", help="decide this statement alone")
+    sub.add_argument("--exact-case", action="store_true", help="let the case of booking codes count")
+    command("by-status", _by_status, timed=True)
+    for sub in (command("reload", _reload, strict=True), command("restore", _restore, timed=True, strict=True)):
+        sub.add_argument("--dump", required=True, metavar="FOLDER", help="the three import tables")
+    command("repair", _repair).add_argument("--undo", type=int, metavar="REPAIR", help="the number of a repair")
+    command("migrate", _migrate, strict=True)
+    command("cut-over", _cut_over, timed=True, strict=True)
+    command("rebuild", _rebuild)
+    sub = command("stream", _stream, timed=True)
+    sub.add_argument("job", choices=_STREAMS)
+    sub.add_argument("--follow", nargs="+", required=True, metavar="FOLDER")
+    sub.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or so")
+    sub = command("query", _query, timed=True)
+    sub.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
+    sub.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and show a summary of what it did. A job that refuses to run gives exit code 1."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if vars(options).get("stop_after") is not None and not options.instalments:
+        parser.error("--stop-after needs --instalments")
+    spark = SparkSession.getActiveSession() or build_session()
+    try:
+        summary = options.action(Book(spark, options.book, options.source or dict(options.table or ())), options)
+    except (RuleViolation, OverlappingRun, FileNotFoundError) as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
+    if summary is not None:
+        summary.show(truncate=False)
+    return 0

@@ -38,8 +38,8 @@ def outcome_profiles(ledger: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, segments: int) -> DataFrame:
-    """The profiles with the ``segment`` that k-means gives them."""
-    if profiles.isEmpty():
+    """The profiles with the ``segment`` that k-means gives them. It needs two different ones to start from."""
+    if len(profiles.select(*_SHARES).distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*_SHARES)))
     return KMeans(k=segments, predictionCol="segment", seed=1, tol=1e-3).fit(points).transform(points).drop("features")

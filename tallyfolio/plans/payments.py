@@ -1,7 +1,7 @@
 """What a run hands on to other departments: the remittance for treasury and the trail for auditors.
 
-Both describe the run that is about to be made, so they are written before the ledger is appended to. Each
-run time has tables of its own, and writing the same run again replaces them.
+Each run time has tables of its own. They can be written ahead of the run, as often as needed, each time
+replacing the last; or together with the run's ledger rows, which makes them final.
 """
 
 from dataclasses import replace
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tallyfolio.functions import rules
 from tallyfolio.functions.money import total
 from tallyfolio.functions.status import is_accepted
-from tallyfolio.operators.decisions import audit_trail
+from tallyfolio.operators.decisions import audit_trail, ledger_rows
 from tallyfolio.operators.matching import as_suppliers
-from tallyfolio.plans.reconcile import preview
+from tallyfolio.plans.reconcile import append_ledger, preview
+from tallyfolio.quality.constraints import RuleViolation
 from tallyfolio.sources.book import Book, Replace
 from tallyfolio.sources.schemas import COUNT, ID, MONEY, SUPPLIERS, TEXT, TOTAL, Table
 from tallyfolio.sources.scratch import cached
@@ -42,10 +43,22 @@ REMITTANCES = Table(
     key=("supplier_id", "currency"),
 )
 
+_PAID_NOTE = "latest_paid_run"
+
+
+def _run_name(as_of: datetime) -> str:
+    return f"{as_of:%Y%m%dT%H%M%S}"
+
 
 def of_run(table: Table, as_of: datetime) -> Table:
     """The copy of ``table`` that belongs to the run at ``as_of``."""
-    return replace(table, name=f"{table.name}/{as_of:%Y%m%dT%H%M%S}")
+    return replace(table, name=f"{table.name}/{_run_name(as_of)}")
+
+
+def _require_unpaid(book: Book, as_of: datetime) -> None:
+    """A run that was made has nothing left to decide, so writing it again would blank its records."""
+    if _run_name(as_of) <= book.notes.get(_PAID_NOTE, ""):
+        raise RuleViolation(f"The records up to run {book.notes[_PAID_NOTE]} are final; choose a later run time")
 
 
 def remittance_lines(decided: DataFrame) -> DataFrame:
@@ -66,16 +79,32 @@ def remittance_totals(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     return totals.join(as_suppliers(suppliers, "legal_name", "tax_payer_id"), "supplier_id")
 
 
+def _remittance(book: Book, lines: DataFrame, as_of: datetime) -> list[Replace]:
+    totals = remittance_totals(lines, book.read(SUPPLIERS))
+    return [Replace(of_run(REMITTANCE_LINES, as_of), lines), Replace(of_run(REMITTANCES, as_of), totals)]
+
+
 def write_remittance(book: Book, as_of: datetime) -> DataFrame:
-    """Write the payments of the run at ``as_of`` with the lines behind them, and return the payments."""
+    """Write the payments that the run at ``as_of`` will make, with the lines behind them; return the former."""
+    _require_unpaid(book, as_of)
     with cached(remittance_lines(preview(book, as_of))) as lines:
-        totals = remittance_totals(lines, book.read(SUPPLIERS))
-        book.commit(Replace(of_run(REMITTANCE_LINES, as_of), lines), Replace(of_run(REMITTANCES, as_of), totals))
+        book.commit(*_remittance(book, lines, as_of))
     return book.read(of_run(REMITTANCES, as_of))
 
 
 def write_audit_trail(book: Book, as_of: datetime) -> DataFrame:
-    """Write and return the trail of the run at ``as_of``."""
+    """Write and return the trail of what the run at ``as_of`` will decide."""
+    _require_unpaid(book, as_of)
     trail = of_run(AUDIT_TRAIL, as_of)
     book.commit(Replace(trail, audit_trail(preview(book, as_of))))
     return book.read(trail)
+
+
+def reconcile_and_pay(book: Book, as_of: datetime) -> DataFrame:
+    """Make the run and publish its ledger rows, remittance and trail in one commit; return the ledger rows."""
+    _require_unpaid(book, as_of)
+    with cached(preview(book, as_of)) as decided:
+        trail = Replace(of_run(AUDIT_TRAIL, as_of), audit_trail(decided))
+        remittance = _remittance(book, remittance_lines(decided), as_of)
+        notes = {_PAID_NOTE: _run_name(as_of)}
+        return append_ledger(book, ledger_rows(decided, as_of), trail, *remittance, notes=notes)

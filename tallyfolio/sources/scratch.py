@@ -47,9 +47,18 @@ def staged(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again.
+
+    The rows are computed right away, so that several readers don't race to do it and know their true size.
+    """
     rows.persist()
     try:
+        drain(rows.select())
         yield rows
     finally:
         rows.unpersist()
+
+
+def drain(rows: DataFrame) -> None:
+    """Compute ``rows`` and discard them."""
+    rows.write.format("noop").mode("append").save()

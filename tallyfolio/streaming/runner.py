@@ -14,6 +14,7 @@ from tallyfolio.session import session_settings
 from tallyfolio.sources.book import Book, OverlappingRun
 from tallyfolio.sources.files import Location
 from tallyfolio.sources.schemas import Table
+from tallyfolio.sources.scratch import drain
 
 Notes = Mapping[str, Any]
 
@@ -46,7 +47,7 @@ def follow(
             except OverlappingRun:
                 book.refresh()
         # Spark's own state moves on only when a batch is read, so even a skipped one must be.
-        batch.write.format("noop").mode("append").save()
+        drain(batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
     with session_settings(book.spark, _STATE_ON_DISK):
