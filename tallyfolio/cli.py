@@ -16,7 +16,7 @@ from tallyfolio.plans import instalments, intake, legacy, locators, maintenance,
 from tallyfolio.plans import queries as plan_queries
 from tallyfolio.profiling import queries as profiling_queries
 from tallyfolio.quality import queries as quality_queries
-from tallyfolio.quality.constraints import RuleViolation
+from tallyfolio.quality.constraints import RuleViolation, require_none
 from tallyfolio.reports import queries as report_queries
 from tallyfolio.session import build_session
 from tallyfolio.sources.book import Book, OverlappingRun
@@ -147,6 +147,11 @@ def _cut_over(book: Book, options: Options) -> DataFrame:
     return _tally(migrate.cut_over(book, options.as_of, options.strict), "status")
 
 
+def _check(book: Book, options: Options) -> None:
+    """Check keys, references, widths and locators of the current tables; fail if any rule is broken."""
+    require_none(maintenance.check_tables(book), "Some rows break a table rule")
+
+
 def _rebuild(book: Book, options: Options) -> DataFrame:
     """Compact the large tables by their lookup keys and refresh their statistics."""
     return maintenance.rebuild(book).groupBy("table_name").agg(F.sum("row_count").alias("rows"))
@@ -170,6 +175,15 @@ def _query(book: Book, options: Options) -> DataFrame | None:
     return result.write.parquet(options.output) if options.output else result
 
 
+def _export(book: Book, options: Options) -> DataFrame | None:
+    """Show a table of the book, or write it out as plain Parquet."""
+    tables = book.tables()
+    if options.name not in tables:
+        raise FileNotFoundError(f"The book has no table {options.name}. It has: {', '.join(sorted(tables))}")
+    rows = book.read(tables[options.name])
+    return rows.write.parquet(options.output) if options.output else rows
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyfolio", description="Reconcile hotel claims with payment orders.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -178,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action, source=None, table=None)
         sub.add_argument("--book", required=True, metavar="FOLDER", help="where the book is kept")
-        if action is not _query:
+        if action not in (_query, _export):
             start = sub.add_mutually_exclusive_group()
             start.add_argument("--source", metavar="FOLDER", help="the tables that a new book starts with")
             start.add_argument("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="one such table")
@@ -210,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair).add_argument("--undo", type=int, metavar="REPAIR", help="the number of a repair")
     command("migrate", _migrate, strict=True)
     command("cut-over", _cut_over, timed=True, strict=True)
+    command("check", _check)
     command("rebuild", _rebuild)
     sub = command("stream", _stream, timed=True)
     sub.add_argument("job", choices=_STREAMS)
@@ -218,6 +233,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("query", _query, timed=True)
     sub.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
+    sub = command("export", _export)
+    sub.add_argument("name", metavar="TABLE")
+    sub.add_argument("--output", metavar="FOLDER", help="write the whole table to this new folder")
     return parser
 
 

@@ -12,7 +12,7 @@ def total(amount: Column | str) -> Column:
 
 
 def below_percent(value: Column, percent: Column, base: Column) -> Column:
-    """Whether ``value`` is strictly below ``percent`` percent of ``base``, without a division to round."""
+    """Whether ``value`` is strictly below ``percent`` percent of ``base``, with no inexact division."""
     return value * 100 < percent * base
 
 

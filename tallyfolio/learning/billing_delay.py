@@ -44,18 +44,20 @@ def labelled_orders(orders: DataFrame, claims: DataFrame) -> DataFrame:
     first_claim = filled(claims, *BOOKING, "created").groupBy(*BOOKING).agg(F.min("created").alias("claimed"))
     dated = as_orders(filled(orders, "checkout", "created"), *BOOKING, "checkout", "created")
     delay = F.datediff(day_of("claimed"), day_of("checkout")).alias("delay_days")
-    return lookup(dated, first_claim, BOOKING, "inner").select("payment_order_id", "supplier_id", "checkout", "created", delay)
+    claimed = lookup(dated, first_claim, BOOKING, "inner")
+    return claimed.select("payment_order_id", "supplier_id", "checkout", "created", delay)
 
 
 def billing_cycles(labelled: DataFrame) -> DataFrame:
     """The cycle and phase that best explain each supplier's billing days, if any does better than chance."""
     billing_day = (F.unix_date(day_of("checkout")) + F.col("delay_days")).alias("day")
-    days = labelled.select("supplier_id", billing_day).distinct().withColumn("cycle", F.explode(F.lit(list(CYCLE_DAYS))))
+    days = labelled.select("supplier_id", billing_day).distinct()
     hits, misses, cycle = F.max("days"), F.sum("days") - F.max("days"), F.col("cycle")
     # The log likelihood against billing on any day, less the price of having picked one phase out of many.
     evidence = hits * F.log(cycle * (1 - _OFF_CYCLE)) + misses * F.log(_OFF_CYCLE * cycle / (cycle - 1)) - F.log(cycle)
     return (
-        days.groupBy("supplier_id", "cycle", F.pmod("day", "cycle").alias("phase"))
+        days.withColumn("cycle", F.explode(F.lit(list(CYCLE_DAYS))))
+        .groupBy("supplier_id", "cycle", F.pmod("day", "cycle").alias("phase"))
         .agg(F.count("*").alias("days"))
         .repartition("supplier_id")
         .groupBy("supplier_id", "cycle")
@@ -72,7 +74,8 @@ def train_delay_model(book: Book, labelled: DataFrame) -> None:
 
     Delays are whole days, so a median needs one counter per distinct delay however many orders there are.
     """
-    overall = labelled.groupBy("delay_days").count().agg(F.percentile("delay_days", 0.5, F.col("count"))).first()[0] or 0.0
+    histogram = labelled.groupBy("delay_days").count()
+    overall = histogram.agg(F.percentile("delay_days", 0.5, F.col("count"))).first()[0] or 0.0
     median, orders = F.median("delay_days"), F.count("*")
     usual = (median * orders + overall * _PRIOR_ORDERS) / (orders + _PRIOR_ORDERS)
     delays = labelled.groupBy("supplier_id").agg(median.alias("median_delay"), usual.alias("usual_delay"))
@@ -86,7 +89,10 @@ def score_delay(book: Book, orders: DataFrame) -> DataFrame:
     to_next_billing = F.pmod(F.col("phase") - F.unix_date(day_of("checkout")), cycle)
     on_cycle = to_next_billing + cycle * F.rint((F.col("usual_delay") - to_next_billing) / cycle)
     return lookup(orders, book.read(BILLING_HABITS), ["supplier_id"]).withColumns(
-        {"predicted_days": F.coalesce(on_cycle, "usual_delay", overall), "baseline": F.coalesce("median_delay", overall)}
+        {
+            "predicted_days": F.coalesce(on_cycle, "usual_delay", overall),
+            "baseline": F.coalesce("median_delay", overall),
+        }
     )
 
 
@@ -96,4 +102,5 @@ def predict_delay(book: Book, cutoff: datetime) -> DataFrame:
     is_early = F.col("created") < moment(cutoff)
     train_delay_model(book, labelled.where(is_early))
     errors = [F.abs(F.col(guess) - F.col("delay_days")) for guess in ("predicted_days", "baseline")]
-    return publish_predictions(book, BILLING_DELAYS, score_delay(book, labelled.where(~is_early)), "mean absolute error", *errors)
+    scored = score_delay(book, labelled.where(~is_early))
+    return publish_predictions(book, BILLING_DELAYS, scored, "mean absolute error", *errors)

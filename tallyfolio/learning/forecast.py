@@ -6,7 +6,7 @@ forecast is the country's recent level, spread over the four weeks as it has bee
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.times import day_of
@@ -27,15 +27,13 @@ _CYCLE_WEEKS = 4
 _LEVEL_WEEKS = 8
 _PATTERN_WEEKS = 24
 
-# Each week of the cycle starts with this many claims, which flattens the pattern of a small country.
-_PRIOR_CLAIMS = 8
-
 
 def weekly_forecast(claims: DataFrame, suppliers: DataFrame, cutoff: date, weeks: int = 8) -> DataFrame:
     """Per country and week from ``cutoff`` on: the forecast, the recent mean as ``baseline``, and the actual count.
 
     Only claims created before ``cutoff`` go into the forecast.
     """
+    phases = range(_CYCLE_WEEKS)
     week = F.floor(F.datediff(day_of("created"), F.lit(cutoff)) / 7)
     located = lookup(
         filled(claims, "created").select("supplier_id", week.alias("week")),
@@ -44,29 +42,36 @@ def weekly_forecast(claims: DataFrame, suppliers: DataFrame, cutoff: date, weeks
         "inner",
     )
 
-    def claims_in(some_weeks: range):
+    def claims_in(some_weeks: range) -> Column:
         return F.sum(F.when(F.col("week").isin(*some_weeks), F.col("count")).otherwise(0))
 
-    level = claims_in(range(-_LEVEL_WEEKS, 0)) / _LEVEL_WEEKS
-    even_share = claims_in(range(-_PATTERN_WEEKS, 0)) / _CYCLE_WEEKS
-
-    def outlook(ahead: int):
-        same_phase = claims_in(range(ahead % _CYCLE_WEEKS - _PATTERN_WEEKS, 0, _CYCLE_WEEKS))
-        return F.struct(
-            F.lit(cutoff + timedelta(weeks=ahead)).alias("week_start"),
-            claims_in(range(ahead, ahead + 1)).alias("actual_claims"),
-            (level * (same_phase + _PRIOR_CLAIMS) / (even_share + _PRIOR_CLAIMS)).alias("forecast_claims"),
-            level.alias("baseline"),
-        )
-
-    return (
+    history = (
         located.groupBy("country", "week")
         .count()
         .groupBy("country")
-        .agg(F.min("week").alias("first_week"), F.array(*map(outlook, range(weeks))).alias("weeks"))
+        .agg(
+            F.min("week").alias("first_week"),
+            (claims_in(range(-_LEVEL_WEEKS, 0)) / _LEVEL_WEEKS).alias("level"),
+            F.array(*(claims_in(range(phase - _PATTERN_WEEKS, 0, _CYCLE_WEEKS)) for phase in phases)).alias("pattern"),
+            F.array(*(claims_in(range(ahead, ahead + 1)) for ahead in range(weeks))).alias("actual"),
+        )
         .where(F.col("first_week") < 0)
-        .select("country", F.inline("weeks"))
     )
+    pattern = [F.col("pattern")[phase] for phase in phases]
+    even = F.greatest(sum(pattern), F.lit(1)) / _CYCLE_WEEKS
+    # A pattern is trusted only as far as it is more uneven than chance alone would make it.
+    chi_square, by_chance = sum(F.pow(count - even, 2) for count in pattern) / even, _CYCLE_WEEKS - 1
+    history = history.withColumns({"even": even, "trust": 1 - by_chance / F.greatest(chi_square, F.lit(by_chance))})
+
+    def outlook(ahead: int) -> Column:
+        swing = F.col("trust") * (pattern[ahead % _CYCLE_WEEKS] / F.col("even") - 1)
+        return F.struct(
+            F.lit(cutoff + timedelta(weeks=ahead)).alias("week_start"),
+            F.col("actual")[ahead].alias("actual_claims"),
+            (F.col("level") * (1 + swing)).alias("forecast_claims"),
+        )
+
+    return history.select("country", F.inline(F.array(*map(outlook, range(weeks)))), F.col("level").alias("baseline"))
 
 
 def forecast_claims(book: Book, cutoff: date, weeks: int = 8) -> DataFrame:

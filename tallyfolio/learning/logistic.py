@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.sources.schemas import TEXT, Table
-from tallyfolio.sources.scratch import cached
+from tallyfolio.sources.scratch import staged
 
 _INTERCEPT = "intercept"
 
@@ -29,14 +29,12 @@ def fit_weights(examples: DataFrame, features: Sequence[str], label: str, never_
     """
     spark = examples.sparkSession
     rounded = [F.round(F.col(feature).cast("double"), 1).alias(feature) for feature in features]
-    counted = examples.groupBy(F.col(label).cast("double").alias("label"), *rounded).count()
-    prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double"), *(F.lit(0.0) for _ in features), F.lit(1))
-    learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=40, tol=1e-4)
+    prior = spark.range(2, numPartitions=1).selectExpr("double(id)", *("0d" for _ in features))
+    counted = examples.select(F.col(label).cast("double"), *rounded).union(prior).groupBy(label, *features).count()
+    learner = LogisticRegression(labelCol=label, weightCol="count", regParam=1e-3, maxIter=40, tol=1e-3)
     if never_negative:
         learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
-    vectors = counted.union(prior).select("label", "count", array_to_vector(F.array(*features)).alias("features"))
-    with cached(vectors):
-        model = learner.fit(vectors)
+    model = learner.fit(staged(counted).withColumn("features", array_to_vector(F.array(*features))))
     weights = {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
     rows = [F.struct(F.lit(name).alias("feature"), F.lit(weight).alias("weight")) for name, weight in weights.items()]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))

@@ -20,7 +20,7 @@ from tallyfolio.operators.matching import BOOKING, as_orders, claim_terms, order
 from tallyfolio.operators.nearest import nearest_in_time
 from tallyfolio.sources.book import Book, Replace
 from tallyfolio.sources.schemas import CLAIMS, FEED, ID, ORDERS, Table
-from tallyfolio.sources.scratch import cached, staged
+from tallyfolio.sources.scratch import staged
 
 MATCHING_WEIGHTS = weights_table("matching_weights")
 ORDER_SUGGESTIONS = Table(
@@ -29,7 +29,8 @@ ORDER_SUGGESTIONS = Table(
     key=("hotel_statement_id",),
 )
 
-FEATURES = ("same_supplier", "same_price", "same_locator", "near_locator", "unclaimed", "closeness")
+_TRAITS = ("supplier_id", "price", "locator")
+FEATURES = ("same_supplier_id", "same_price", "same_locator", "near_locator", "unclaimed", "closeness")
 
 _DELAY_NOTE = "matching_delay_days"
 
@@ -44,77 +45,77 @@ def unmatched_with_labels(claims: DataFrame, orders: DataFrame, feed: DataFrame)
     return unmatched.join(corrected, "hotel_statement_id", "left")
 
 
-def _traits(amount: str, currency: str) -> Column:
-    """What a claim and an order can agree on. Two locators are near if dropping a character makes them equal."""
-    locator = F.nullif(F.upper(F.trim("record_locator")), F.lit(""))
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(locator)), lambda position: F.xxhash64(F.overlay(locator, F.lit(""), position, 1))
-    )
+def _with_traits(rows: DataFrame, amount: str, currency: str) -> DataFrame:
+    """The claims or orders with a tidied ``locator`` and with one number for amount and currency, ``price``."""
     price = F.when(F.col(amount).isNotNull() & F.col(currency).isNotNull(), F.xxhash64(amount, currency))
-    return F.struct("supplier_id", price.alias("price"), locator.alias("locator"), shortened.alias("shortened"))
+    return rows.withColumns({"locator": F.nullif(F.upper(F.trim("record_locator")), F.lit("")), "price": price})
 
 
-def _key(kind: str, *parts: Column) -> Column:
-    """A number that stands for the values of ``parts``; null if one of them is."""
-    return F.when(~F.exists(F.array(*(part.isNull() for part in parts)), lambda missing: missing), F.xxhash64(F.lit(kind), *parts))
+def _shortened(locator: Column, position: Column) -> Column:
+    """The locator less one character. Two locators are near if this can make them equal."""
+    return F.overlay(locator, F.lit(""), position, 1)
 
 
-def _agreement_keys(traits: Column) -> Column:
-    """One key for every combination of agreements that makes an order a candidate."""
-    supplier, price, locator = traits["supplier_id"], traits["price"], traits["locator"]
-    shortened = F.coalesce(traits["shortened"], F.array().cast("array<bigint>"))
-    return F.concat(
-        F.array(_key("locator", locator), _key("locator", locator, price)),
-        F.array(_key("supplier", supplier), _key("supplier", supplier, price)),
-        F.transform(shortened, lambda rest: _key("near", supplier, rest)),
-        F.transform(shortened, lambda rest: _key("near", supplier, rest, price)),
+def _agreement_keys(rows: DataFrame) -> DataFrame:
+    """One row per ``key``: the locator, the supplier, or it and a shortened locator; with and without price."""
+    part, locator, price = F.col("part"), F.col("locator"), F.col("price")
+    loose = (
+        F.when(part < 0, F.when(locator.isNotNull(), F.xxhash64(locator)))
+        .when(F.col("supplier_id").isNull(), None)
+        .otherwise(F.xxhash64("supplier_id", F.when(part > 0, _shortened(locator, part))))
     )
+    parts = rows.withColumn("part", F.explode(F.sequence(F.lit(-1), F.coalesce(F.length(locator), F.lit(0)))))
+    keys = F.array("loose", F.when(price.isNotNull(), F.xxhash64("loose", price)))
+    return filled(parts.withColumn("loose", loose), "loose").select("id", "time", F.explode(keys).alias("key"))
 
 
-def candidate_pairs(unmatched: DataFrame, claims: DataFrame, orders: DataFrame, usual_delay: timedelta) -> DataFrame:
-    """The unmatched claims with their candidate orders and the model's features for each pair.
+def _price_keys(rows: DataFrame, time: str) -> DataFrame:
+    return filled(rows, "supplier_id", "price").select("id", time, F.xxhash64("price", "supplier_id"))
 
-    The orders of the claim's supplier and price that check out nearest to it take part even if another claim
-    has them. The nearest of those is the baseline's suggestion.
-    """
 
-    def price_key(traits: Column) -> Column:
-        return _key("any order", traits["supplier_id"], traits["price"]).alias("key")
+def _nearest_orders(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    """The ids of each claim and of the orders nearest to it under any of its keys."""
+    probes = _agreement_keys(seekers).union(_price_keys(seekers, "created"))
+    targets = _agreement_keys(offers.where("unclaimed")).union(_price_keys(offers, "checkout"))
+    probes = staged(filled(probes, "key"))
+    wanted = lookup(filled(targets, "time"), probes.select("key").distinct(), ["key"], "left_semi")
+    found = nearest_in_time(probes, wanted).select("id", F.explode(F.array("before.id", "after.id")))
+    return found.toDF("hotel_statement_id", "payment_order_id").distinct()
 
-    claim, order = F.col("claim"), F.col("order")
-    seekers = unmatched.withColumn("claim", _traits("amount", "currency"))
-    expected_checkout = F.col("created") - span(usual_delay)
-    probes = seekers.select("hotel_statement_id", F.explode(_agreement_keys(claim)).alias("key"), expected_checkout.alias("time"))
-    probes = filled(probes.union(seekers.select("hotel_statement_id", price_key(claim), "created")), "key")
 
-    # An order without a checkout is placed at the time it was entered.
-    offers = orders.withColumns({"order": _traits("total_cost", "total_cost_currency"), "time": F.coalesce("checkout", "created")})
-    free = without_counterpart(offers, claims).select("id", F.explode(_agreement_keys(order)).alias("key"), "time")
-    targets = filled(free.union(offers.select("id", price_key(order), "checkout")), "key", "time")
-    with cached(lookup(targets, probes.select("key").distinct(), ["key"], "left_semi")) as wanted:
-        answered = nearest_in_time(lookup(probes, wanted.select("key").distinct(), ["key"], "left_semi"), wanted)
-        found = answered.select("hotel_statement_id", F.explode(F.array("before.id", "after.id")).alias("payment_order_id"))
-        pairs = staged(filled(found, "payment_order_id").distinct())
+def candidate_pairs(unmatched: DataFrame, claims: DataFrame, orders: DataFrame, usual_delay: timedelta) -> DataFrame:
+    """The unmatched claims with their candidate orders and the model's features for each pair.
 
+    A claim is placed at the checkout that its date suggests, and an order without a checkout at the time it
+    was entered. The orders of the claim's supplier and price that check out nearest to it take part even if
+    another claim has them; the nearest of those is the baseline's suggestion.
+    """
+    seekers = _with_traits(unmatched, "amount", "currency").withColumns(
+        {"id": F.col("hotel_statement_id"), "time": F.col("created") - span(usual_delay)}
+    )
     claimed = claims.select(*BOOKING, F.lit(True).alias("claimed")).distinct()
-    described = lookup(pairs, as_orders(offers, *BOOKING, "order", "time", "checkout"), ["payment_order_id"], "inner")
-    described = lookup(described, claimed, BOOKING).drop(*BOOKING).join(seekers, "hotel_statement_id")
-    agreements = {
-        "same_supplier": claim["supplier_id"] == order["supplier_id"],
-        "same_price": claim["price"] == order["price"],
-        "same_locator": claim["locator"] == order["locator"],
-        "near_locator": F.arrays_overlap(claim["shortened"], order["shortened"]),
-        "unclaimed": F.col("claimed").isNull(),
-    }
-    days_off = F.abs(seconds_between(F.col("time"), expected_checkout)).cast("double") / timedelta(days=1).total_seconds()
-    return described.select(
+    offers = _with_traits(lookup(orders, claimed, BOOKING), "total_cost", "total_cost_currency").selectExpr(
+        "id", *_TRAITS, "checkout", "coalesce(checkout, created) AS time", "claimed IS NULL AS unclaimed"
+    )
+    offers = staged(offers)
+    described = as_orders(offers.withColumn("order", F.struct("*")), "order")
+    pairs = lookup(_nearest_orders(seekers, offers), described, ["payment_order_id"], "inner")
+
+    def variants(locator: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(locator)), lambda position: _shortened(locator, position))
+
+    agreements = {f"same_{trait}": F.col(trait) == F.col(f"order.{trait}") for trait in _TRAITS}
+    agreements["near_locator"] = F.arrays_overlap(variants(F.col("locator")), variants(F.col("order.locator")))
+    weeks_off = F.abs(seconds_between(F.col("time"), F.col("order.time"))) / timedelta(weeks=1).total_seconds()
+    return pairs.join(seekers, "hotel_statement_id").select(
         "hotel_statement_id",
         "payment_order_id",
         "created",
         "corrected_order_id",
+        "order.unclaimed",
         *(agrees.eqNullSafe(True).alias(name) for name, agrees in agreements.items()),
-        (-F.log1p(days_off / 7)).alias("closeness"),
-        F.abs(seconds_between(F.col("checkout"), F.col("created"))).alias("seconds_apart"),
+        (-F.log1p(weeks_off)).alias("closeness"),
+        F.abs(seconds_between(F.col("order.checkout"), F.col("created"))).alias("seconds_apart"),
     )
 
 
@@ -122,7 +123,7 @@ def best_orders(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     """Per claim: the candidate that the stored model scores highest, and the one that the baseline would take."""
     scored = pairs.withColumn("score", probability(weights)).withColumn("doubt", -F.col("score"))
     best = first_per_group(scored, ["hotel_statement_id"], by=["doubt", "payment_order_id"])
-    priced = filled(pairs.where("same_supplier AND same_price"), "seconds_apart")
+    priced = filled(pairs.where("same_supplier_id AND same_price"), "seconds_apart")
     nearest = first_per_group(priced, ["hotel_statement_id"], by=["seconds_apart", "payment_order_id"])
     return best.selectExpr("hotel_statement_id", "payment_order_id AS suggested_order_id", "score").join(
         nearest.selectExpr("hotel_statement_id", "payment_order_id AS baseline"), "hotel_statement_id", "left"
@@ -148,6 +149,9 @@ def suggest_orders(book: Book, cutoff: datetime) -> DataFrame:
 
     best = best_orders(pairs.where(is_late), book.read(MATCHING_WEIGHTS))
     label = F.col("corrected_order_id")
-    hits = [F.when(label.isNotNull(), label.eqNullSafe(F.col(guess)).cast("int")) for guess in ("suggested_order_id", "baseline")]
+    hits = [
+        F.when(label.isNotNull(), label.eqNullSafe(F.col(guess)).cast("int"))
+        for guess in ("suggested_order_id", "baseline")
+    ]
     suggestions = unmatched.where(is_late).join(best, "hotel_statement_id", "left")
     return publish_predictions(book, ORDER_SUGGESTIONS, suggestions, "hit rate", *hits)

@@ -44,8 +44,8 @@ _LEVELS = {"supplier": ["supplier_id"], "account": ["supplier_id", "currency"],
 
 def labelled_claims(claims: DataFrame, suppliers: DataFrame, ledger: DataFrame) -> DataFrame:
     """The dated claims whose first ledger row has an outcome, with whether it ``rejected`` them."""
-    first = ledger.groupBy("hotel_statement_id").agg(F.min_by("status_id", "id").alias("status_id")).where(has_outcome())
-    labelled = claim_terms(filled(claims, "created"), "created").join(first, "hotel_statement_id")
+    first = ledger.groupBy("hotel_statement_id").agg(F.min_by("status_id", "id").alias("status_id"))
+    labelled = claim_terms(filled(claims, "created"), "created").join(first.where(has_outcome()), "hotel_statement_id")
 
     def not_positive(column: str) -> Column:
         return ~(F.col(column) > 0).eqNullSafe(True)
@@ -70,8 +70,8 @@ def _with_history(claims: DataFrame, history: DataFrame, part_of_history: bool)
     overall = history.agg(F.try_divide(F.sum("rejections"), F.sum("claims"))).first()[0]
     overall = F.lit(0.5 if overall is None else overall)
     for level, keys in _LEVELS.items():
-        counts = history.groupBy(*keys).agg(*(F.sum(each).alias(f"{level}_{each}") for each in ("claims", "rejections")))
-        claims = lookup(claims, counts, keys, nulls_match=True)
+        counts = [F.sum(each).alias(f"{level}_{each}") for each in ("claims", "rejections")]
+        claims = lookup(claims, history.groupBy(*keys).agg(*counts), keys, nulls_match=True)
 
     def seen(level: str) -> Column:
         return F.coalesce(f"{level}_claims", F.lit(0)) - int(part_of_history)
@@ -98,7 +98,9 @@ def _with_history(claims: DataFrame, history: DataFrame, part_of_history: bool)
 
 def train_rejection_model(book: Book, labelled: DataFrame) -> None:
     """Learn from the labelled claims and store the model: counts per supplier and currency, and weights."""
-    counts = labelled.groupBy(*REJECTION_HISTORY.key).agg(F.count("*").alias("claims"), F.count_if("rejected").alias("rejections"))
+    counts = labelled.groupBy(*REJECTION_HISTORY.key).agg(
+        F.count("*").alias("claims"), F.count_if("rejected").alias("rejections")
+    )
     with cached(counts) as history:
         weights = fit_weights(_with_history(labelled, history, part_of_history=True), FEATURES, "rejected")
         book.commit(Replace(REJECTION_HISTORY, history), Replace(REJECTION_WEIGHTS, weights))
@@ -116,4 +118,5 @@ def predict_rejection(book: Book, cutoff: datetime) -> DataFrame:
     is_early = F.col("created") < moment(cutoff)
     train_rejection_model(book, labelled.where(is_early))
     errors = [F.pow(F.col(guess) - F.col("rejected").cast("int"), 2) for guess in ("risk", "baseline")]
-    return publish_predictions(book, REJECTION_RISK, score_rejection(book, labelled.where(~is_early)), "mean squared error", *errors)
+    scored = score_rejection(book, labelled.where(~is_early))
+    return publish_predictions(book, REJECTION_RISK, scored, "mean squared error", *errors)

@@ -48,6 +48,7 @@ def cluster_profiles(profiles: DataFrame, segments: int) -> DataFrame:
 def segment_suppliers(book: Book, segments: int = 6) -> DataFrame:
     """Cluster the suppliers, store each one's segment and each segment's size and mean, and return the former."""
     clustered = cluster_profiles(staged(outcome_profiles(*book.read_all(LEDGER, CLAIMS))), segments)
-    summary = clustered.groupBy("segment").agg(F.count("*").alias("suppliers"), *(F.avg(share).alias(share) for share in _SHARES))
+    means = [F.avg(share).alias(share) for share in _SHARES]
+    summary = clustered.groupBy("segment").agg(F.count("*").alias("suppliers"), *means)
     book.commit(Replace(SUPPLIER_SEGMENTS, clustered), Replace(SEGMENT_PROFILES, summary))
     return book.read(SUPPLIER_SEGMENTS)

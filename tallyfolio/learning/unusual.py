@@ -70,16 +70,20 @@ def describe_claims(claims: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _norm(measure: str) -> Column:
-    quartiles, known, assumed = F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000), F.count(measure), _ASSUMED_SPREAD[measure]
+    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000)
+    known, assumed = F.count(measure), _ASSUMED_SPREAD[measure]
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
     spread = ((quartiles[2] - quartiles[0]) / 1.349 * known + assumed * _ASSUMED_CLAIMS) / (known + _ASSUMED_CLAIMS)
-    return F.struct(quartiles[1].alias("centre"), F.greatest(spread, F.lit(assumed / 4)).alias("spread")).alias(f"{measure}_norm")
+    spread = F.greatest(spread, F.lit(assumed / 4))
+    return F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias(f"{measure}_norm")
 
 
 def learn_norms(book: Book, described: DataFrame) -> None:
     """Store what is normal for each supplier, and for each currency that it bills in."""
     supplied = filled(described, "supplier_id")
-    per_supplier = supplied.groupBy("supplier_id").agg(F.count("*").alias("supplier_claims"), _norm("markup"), _norm("delay"))
+    per_supplier = supplied.groupBy("supplier_id").agg(
+        F.count("*").alias("supplier_claims"), _norm("markup"), _norm("delay")
+    )
     per_account = supplied.groupBy(*ACCOUNT_NORMS.key).agg(F.count("*").alias("account_claims"), _norm("size"))
     book.commit(Replace(SUPPLIER_NORMS, per_supplier), Replace(ACCOUNT_NORMS, per_account))
 
@@ -100,7 +104,9 @@ def score_claims(book: Book, described: DataFrame) -> DataFrame:
         "timing_score": F.coalesce(departure("delay"), F.lit(0.0)),
         "currency_score": F.coalesce(rarity, F.lit(0.0)),
     }
-    highest = F.coalesce(*(F.when(F.col(name) == F.col("score"), name.removesuffix("_score").upper()) for name in scores))
+    highest = F.coalesce(
+        *(F.when(F.col(name) == F.col("score"), name.removesuffix("_score").upper()) for name in scores)
+    )
     normed = lookup(described, book.read(SUPPLIER_NORMS), SUPPLIER_NORMS.key)
     return (
         lookup(normed, book.read(ACCOUNT_NORMS), ACCOUNT_NORMS.key, nulls_match=True)

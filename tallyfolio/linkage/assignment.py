@@ -17,12 +17,15 @@ from tallyfolio.linkage.queues import RUN_COLUMNS, pair_partition
 from tallyfolio.operators.groups import filled, stack
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import both_sides, unclaimed_orders, without_counterpart
-from tallyfolio.operators.ordering import number_by_id
+from tallyfolio.operators.ordering import number_by_id, so_far
 from tallyfolio.sources.scratch import cached, staged
 
 _PRICE = ["supplier_id", "currency", "amount"]
 _QUEUE = ["price", "is_claim", "day"]
 
+# The queues of a price with more rows than this are numbered block by block instead of in one sort.
+_MOST_SORTED_ROWS = 250_000
+
 # A long run is spelled out in pieces of this many pairs, which are spread over the cluster.
 _PIECE = 10_000
 
@@ -39,14 +42,18 @@ def _queue_up(claims: DataFrame, orders: DataFrame) -> DataFrame:
         *_PRICE,
     )
     with cached(filled(dated, "day", *_PRICE)) as rows:
+        lowest_claim = F.min(F.when(F.col("is_claim"), F.col("id")))
         shared = (
             rows.groupBy(*_PRICE)
-            .agg(F.min(F.when(F.col("is_claim"), F.col("id"))).alias("price"), F.bool_and("is_claim").alias("alone"))
-            .where(F.col("price").isNotNull() & ~F.col("alone"))
+            .agg(lowest_claim.alias("price"), F.count_if("is_claim").alias("claims"), F.count("*").alias("rows"))
+            .where("claims > 0 AND claims < rows")
         )
-        contenders = lookup(rows, shared, _PRICE, "inner").select(*_QUEUE, "id", "supplier_id", "amount")
-        with cached(contenders):
-            return staged(number_by_id(contenders, "id", "place", by=_QUEUE))
+        with cached(lookup(rows, shared, _PRICE, "inner")) as contenders:
+            is_hot = F.col("rows") > _MOST_SORTED_ROWS
+            placed = contenders.where(~is_hot).withColumn("place", F.count("*").over(so_far(_QUEUE, "id")))
+            if not contenders.where(is_hot).isEmpty():
+                placed = placed.union(number_by_id(contenders.where(is_hot), "id", "place", by=_QUEUE))
+            return staged(placed.select(*_QUEUE, "place", "id", "supplier_id", "amount"))
 
 
 def _pair_once(rows: DataFrame, queues: DataFrame, reach: int, ids_per_task: int) -> DataFrame:
@@ -89,18 +96,19 @@ def _spell_out(runs: DataFrame, rows: DataFrame) -> DataFrame:
     claims = rows.where("is_claim").selectExpr(
         "price", "day AS claim_day", "place AS claim_place", "id AS hotel_statement_id", "supplier_id", "amount"
     )
-    orders = rows.where("NOT is_claim").selectExpr("price", "day AS order_day", "place AS order_place", "id AS payment_order_id")
+    orders = rows.where("NOT is_claim").selectExpr(
+        "price", "day AS order_day", "place AS order_place", "id AS payment_order_id"
+    )
     return (
         pairs.withColumns({f"{side}_place": F.col(f"{side}s_before") + F.col("step") for side in ("claim", "order")})
         .join(claims, ["price", "claim_day", "claim_place"])
         .join(orders, ["price", "order_day", "order_place"])
-        .selectExpr(
-            "hotel_statement_id", "payment_order_id", "supplier_id", "amount", "abs(claim_day - order_day) AS days_apart"
-        )
+        .withColumn("days_apart", F.abs(F.col("claim_day") - F.col("order_day")))
+        .select("hotel_statement_id", "payment_order_id", "supplier_id", "amount", "days_apart")
     )
 
 
-def assign_by_price(claims: DataFrame, orders: DataFrame, reach: int = 60, ids_per_task: int = 2_000_000) -> DataFrame:
+def assign_by_price(claims: DataFrame, orders: DataFrame, reach: int = 60, ids_per_task: int = 250_000) -> DataFrame:
     """Pair claims with orders of the same price whose checkout is at most ``reach`` days from the claim.
 
     ``ids_per_task`` bounds memory, not the result: a price whose ties need more ids gets further passes.

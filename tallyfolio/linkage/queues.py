@@ -4,7 +4,8 @@ A queue holds the free claims, or the free orders, of one day in id order. It is
 the ids at its front, so its length doesn't matter here. Pairs come out as runs of consecutive places.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
@@ -47,13 +48,12 @@ def pair_queues(claims: dict[int, Queue], orders: dict[int, Queue], reach: int)
     At a given distance a queue faces at most two others, one on each side. Its next rows can be paired for
     as long as they come before the rival for the same partner, and that partner's rows before theirs.
     """
-    for distance in range(reach + 1):
-        facing = [
-            (claim, orders[day])
-            for claim in claims.values()
-            for day in {claim.day - distance, claim.day + distance}
-            if day in orders
-        ]
+    order_days, by_distance = sorted(orders), defaultdict(list)
+    for claim in claims.values():
+        first, end = bisect_left(order_days, claim.day - reach), bisect_right(order_days, claim.day + reach)
+        for day in order_days[first:end]:
+            by_distance[abs(day - claim.day)].append((claim, orders[day]))
+    for distance, facing in sorted(by_distance.items()):
         while facing := [(claim, order) for claim, order in facing if claim and order]:
             stalled = True
             for claim, order in facing:

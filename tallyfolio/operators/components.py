@@ -29,7 +29,8 @@ def star_links(memberships: DataFrame, node: str, keys: Sequence[str]) -> DataFr
 
 def _leaders(links: DataFrame) -> DataFrame:
     """Each node's ``leader``: whichever comes first of itself and its neighbours."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(_precedence("a"), _precedence("b")).alias("first"))
+    first = F.least(_precedence("a"), _precedence("b")).alias("first")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first)
     return ends.groupBy("node").agg(F.min("first")["node"].alias("leader"))
 
 

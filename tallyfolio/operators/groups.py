@@ -11,10 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """Grouping keys led by their hash. An aggregation that keeps text has to sort, and a number sorts faster."""
+    return [F.xxhash64(*keys), *keys] if len(keys) > 1 else list(keys)
+
+
 def _pick(rows: DataFrame, keys: Sequence[str], by: Sequence[str], extreme: Callable[..., Column]) -> DataFrame:
     others = [column for column in rows.columns if column not in keys]
-    order = F.struct(*by) if len(by) > 1 else by[0]
-    return rows.groupBy(*keys).agg(extreme(F.struct(*others), order).alias("_row")).select(*keys, "_row.*")
+    picked = extreme(F.struct(*others), F.struct(*by) if len(by) > 1 else by[0])
+    return rows.groupBy(hash_first(keys)).agg(picked.alias("_row")).select(*keys, "_row.*")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -38,6 +43,11 @@ def repeated_values(rows: DataFrame, column: str, position: str) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, whose columns are lined up by name."""
     return reduce(DataFrame.unionByName, parts)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.bitmaps import bit_of, word_of
 from tallyfolio.operators.groups import filled
 
 
@@ -41,8 +42,10 @@ def lookup(
 def not_named(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """The rows whose unique ``id`` occurs nowhere in ``column`` of ``others``. Nulls there name nothing.
 
-    Repeats are folded before the shuffle, which the join then reuses. This is deliberately not ``NOT IN``:
-    that would broadcast all of ``others`` and return nothing as soon as one of them is null.
+    The named ids are packed into bitmaps first, which also folds repeats away. This is deliberately not
+    ``NOT IN``: that would broadcast all of ``others`` and return nothing as soon as one of them is null.
     """
-    named = filled(others, column).select(F.col(column).alias("id")).distinct()
-    return rows.join(named, "id", "left_anti")
+    bits = F.bit_or(bit_of(column)).alias("_bits")
+    bitmaps = filled(others, column).groupBy(word_of(column).alias("_word")).agg(bits)
+    is_named = (word_of("id") == F.col("_word")) & (bit_of("id").bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmaps, is_named, "left_anti")

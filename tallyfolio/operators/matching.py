@@ -3,10 +3,10 @@
 No id links a claim to its order. They belong to the same booking: a supplier and a locator, neither null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.operators.groups import filled
+from tallyfolio.operators.groups import filled, hash_first
 from tallyfolio.operators.joins import lookup, not_named
 
 BOOKING = ["supplier_id", "record_locator"]
@@ -20,7 +20,7 @@ def as_claims(claims: DataFrame, *columns: str) -> DataFrame:
     return claims.select(F.col("id").alias("hotel_statement_id"), *columns)
 
 
-def as_orders(orders: DataFrame, *columns: str) -> DataFrame:
+def as_orders(orders: DataFrame, *columns: str | Column) -> DataFrame:
     """The order's id under the name that other tables know it by, and the given columns."""
     return orders.select(F.col("id").alias("payment_order_id"), *columns)
 
@@ -98,7 +98,7 @@ def orders_by_booking(orders: DataFrame) -> DataFrame:
     first = F.min_by(F.struct(*ORDER_TERMS), "payment_order_id")
     return (
         filled(order_terms(orders, *BOOKING), *BOOKING)
-        .groupBy(*BOOKING)
+        .groupBy(hash_first(BOOKING))
         .agg(first.alias("first"), F.count("*").alias("order_count"))
         .select(*BOOKING, "first.*", "order_count")
     )

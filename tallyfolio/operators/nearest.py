@@ -1,11 +1,12 @@
 """An as-of join in both directions, for keys of any size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.times import day_of
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.ordering import so_far
+from tallyfolio.sources.scratch import staged
 
 
 def nearest_in_time(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def nearest_in_time(probes: DataFrame, targets: DataFrame) -> DataFrame:
     stands for all at one time. No probe is compared with every target: both are merged into one timeline,
     which is searched one day at a time, with the nearest targets of other days carried in.
     """
-    timeline = (
+    timeline = staged(
         probes.select("key", "time")
         .unionByName(targets.select("key", "time", "id"), allowMissingColumns=True)
         .groupBy("key", day_of("time").alias("day"), "time")
@@ -23,7 +24,7 @@ def nearest_in_time(probes: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("target", F.when(F.col("id").isNotNull(), F.struct("time", "id")))
     )
 
-    def other_days(order) -> Window:
+    def other_days(order: Column | str) -> WindowSpec:
         return Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
     carried = (

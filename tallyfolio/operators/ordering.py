@@ -5,6 +5,7 @@ piece, and give every row the total of the pieces before its own.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from tallyfolio.sources.scratch import staged
 BLOCK_BITS = 18
 _TIER_BITS = 23
 
+_MOST_LISTED_BLOCKS = 128
+
 
 def so_far(by: Sequence[str], *order: str | Column) -> WindowSpec:
     """The window from the start of a group to the current row, for groups known to be small."""
@@ -51,7 +54,7 @@ def number_by_id(rows: DataFrame, id_column: str, name: str, by: Sequence[str] =
     """Number each group's rows from 1 in the order of a unique id. Group keys must not be null.
 
     The numbers depend on the data alone, so a task that is run again gives its rows the same ones.
-    ``rows`` is read twice; cache it if it is costly.
+    ``rows`` is read more than once; cache it if it is costly.
     """
     offsets = block_totals(rows, id_column, F.lit(1), by).select(*by, "block", "before")
     place = F.row_number().over(Window.partitionBy(*by, "block").orderBy(id_column))
@@ -59,9 +62,19 @@ def number_by_id(rows: DataFrame, id_column: str, name: str, by: Sequence[str] =
     return blocked.select(*rows.columns, (F.col("before") + place).alias(name))
 
 
-def assign_ids(rows: DataFrame, key: str, after: int) -> DataFrame:
-    """Give the rows the ids that follow ``after``, without gaps, in the order of the unique number ``key``."""
-    return number_by_id(rows, key, "id").withColumn("id", F.col("id") + after)
+def assign_ids(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
+    """Give the rows the ids that follow ``after``, without gaps, in the order of the unique number ``key``.
+
+    A nightly run or a stream batch spans a few blocks, whose offsets go straight into the plan. Any more
+    than that are summed up and joined on the cluster.
+    """
+    sizes = sorted(rows.groupBy(id_block(key)).count().take(_MOST_LISTED_BLOCKS + 1))
+    if len(sizes) > _MOST_LISTED_BLOCKS:
+        return number_by_id(rows, key, "id").withColumn("id", F.col("id") + after)
+    starts = accumulate((size for _, size in sizes), initial=after)
+    offsets = ", ".join(f"{block}L, {start}L" for (block, _), start in zip(sizes, starts))
+    place = F.row_number().over(Window.partitionBy(id_block(key)).orderBy(key))
+    return rows.withColumn("id", F.expr(f"CAST(map({offsets}) AS map<bigint, bigint>)")[id_block(key)] + place)
 
 
 def highest_id(rows: DataFrame) -> int:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.status import has_outcome, status_name
+from tallyfolio.operators.changes import WITHDRAWN
 from tallyfolio.operators.groups import filled, first_per_group, last_per_group, repeated_values
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import as_claims, flag_known_supplier
 from tallyfolio.operators.ordering import highest_id
 from tallyfolio.plans.reconcile import reconcile
-from tallyfolio.quality.constraints import is_not_upper_case
+from tallyfolio.quality.constraints import is_not_upper_case, is_too_long
 from tallyfolio.sources.book import Append, Book, Replace, Upsert
 from tallyfolio.sources.schemas import (
     CLAIM_VERSION,
@@ -67,7 +68,7 @@ def screen_new_claims(feed: DataFrame, claims: DataFrame, suppliers: DataFrame)
     first = first_per_group(filled(feed, "hotel_statement_id"), ["hotel_statement_id"], by=["message_id"])
     new = first.join(as_claims(claims), "hotel_statement_id", "left_anti")
     taken = filled(claims, "record_locator").select("record_locator", F.lit(True).alias("taken")).distinct()
-    too_long = [F.octet_length(column) > TEXT_BYTES[column] for column in ("record_locator", "currency")]
+    too_long = [is_too_long(column, TEXT_BYTES[column]) for column in ("record_locator", "currency")]
     verdict = (
         F.when(too_long[0] | too_long[1], "TOO_LONG")
         .when(is_not_upper_case("record_locator"), "NOT_UPPER_CASE")
@@ -98,7 +99,7 @@ def admit_claims(book: Book, notes: dict | None = None) -> DataFrame:
     book.commit(
         Append(CLAIMS, admitted.withColumnRenamed("hotel_statement_id", "id")),
         Append(ADMITTED_CLAIMS, admitted),
-        Upsert(REFUSED_CLAIMS, judged.withColumn("withdrawn", is_admitted)),
+        Upsert(REFUSED_CLAIMS, judged.withColumn(WITHDRAWN, is_admitted)),
         notes=notes,
     )
     return judged
@@ -142,9 +143,10 @@ def closing_status(claims: DataFrame, admitted: DataFrame, ledger: DataFrame, le
     Ledger rows with an id above ``ledger_mark`` count as just decided.
     """
     position = F.when(has_outcome(), F.col("id"))
+    shown = ("status_id", "payment_order_id", "adjustment_amount")
     latest = ledger.groupBy("hotel_statement_id").agg(
         (F.max("id") > ledger_mark).alias("decided_now"),
-        *(F.max_by(column, position).alias(column) for column in ("status_id", "payment_order_id", "adjustment_amount")),
+        *(F.max_by(column, position).alias(column) for column in shown),
     )
     return (
         as_claims(claims)

@@ -1,6 +1,7 @@
-"""Rewriting the large tables for fast lookups. This is what indexes and their rebuilds are to a database."""
+"""Upkeep of the current tables: what constraints, statistics and index rebuilds are to a database."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from tallyfolio.functions.money import total
 from tallyfolio.operators.groups import stack_tables
 from tallyfolio.operators.matching import BOOKING
 from tallyfolio.profiling.columns import ESTIMATED_STATISTICS, EXACT_STATISTICS, profile_table
+from tallyfolio.quality.constraints import rule_violations
 from tallyfolio.sources.book import Book, Replace, Upsert
-from tallyfolio.sources.schemas import CLAIMS, ID, LEDGER, ORDERS, Table
+from tallyfolio.sources.schemas import CLAIMS, ID, LEDGER, ORDERS, SUPPLIER_DUMP, SUPPLIERS, Table
 
 # Each rebuilt table, with the column that its control totals are grouped by and the one that they add up.
 _CONTROLS = (
@@ -20,6 +22,15 @@ _CONTROLS = (
 )
 
 
+def check_tables(book: Book) -> DataFrame:
+    """The rows of the four current tables that break a key, reference, width or locator rule.
+
+    The main job relies on these rules: two claims with one locator could both be paid from the same order.
+    """
+    check = partial(rule_violations, widths=SUPPLIER_DUMP.widths, suppliers=book.read(SUPPLIERS))
+    return stack_tables({table.name: check(book.read(table)) for table in (SUPPLIERS, CLAIMS, ORDERS, LEDGER)})
+
+
 def clustered(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows sorted by ``keys`` across even, well-filled files, so that Parquet statistics find a key.
 

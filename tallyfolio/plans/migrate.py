@@ -1,6 +1,7 @@
 """Moving a book from the old schema to the current one, and the dry runs that show what would change."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallyfolio.operators.statements import STATEMENT
 from tallyfolio.operators.views import current_outcomes, status_dictionary
 from tallyfolio.plans.legacy import preview_statements
 from tallyfolio.plans.reconcile import reconcile
-from tallyfolio.quality.constraints import is_not_upper_case, require_none
+from tallyfolio.quality.constraints import RuleViolation, is_not_upper_case, require_none
 from tallyfolio.session import side_by_side
 from tallyfolio.sources.book import Book, Replace
 from tallyfolio.sources.schemas import (
@@ -35,6 +36,7 @@ from tallyfolio.sources.scratch import staged
 MIGRATED = "MIGRATED"
 
 _MOVES = ((LEGACY_CLAIMS, CLAIMS), (LEGACY_ORDERS, ORDERS))
+_NOTE = "migrated_in_version"
 
 
 def held_back(old_table: Table) -> Table:
@@ -75,7 +77,7 @@ def judge_locators(rows: DataFrame) -> DataFrame:
 
 
 def _judged(book: Book) -> list[DataFrame]:
-    return side_by_side(book.spark, judge_locators, book.read_all(LEGACY_CLAIMS, LEGACY_ORDERS))
+    return side_by_side(book.spark, *(partial(judge_locators, book.read(old_table)) for old_table, _ in _MOVES))
 
 
 def _migrated(judged: DataFrame) -> DataFrame:
@@ -86,8 +88,11 @@ def migrate(book: Book, strict: bool = False, backfill_status: bool = True) -> N
     """Write the book's old-schema tables anew in the current schema, together with the outcome names.
 
     The old tables stay as they are. Rows whose locator is not upper case or not unique go to the tables
-    ``<old table>_held_back``; with ``strict``, any such row fails the migration instead.
+    ``<old table>_held_back``; with ``strict``, any such row fails the migration instead. A migration can be
+    repeated only until the book is put to use.
     """
+    if book.notes.get(_NOTE, book.version) != book.version:
+        raise RuleViolation("The book has changed since it was migrated, and migrating again would undo that")
     ledger = encode_status(drop_statement_locator(book.read(LEGACY_LEDGER)), backfill_status)
     changes = [Replace(LEDGER, ledger), Replace(OUTCOME_NAMES, status_dictionary(book.spark))]
     for (old_table, table), judged in zip(_MOVES, _judged(book)):
@@ -95,7 +100,7 @@ def migrate(book: Book, strict: bool = False, backfill_status: bool = True) -> N
         if strict:
             require_none(broken.select("id", "record_locator", "verdict"), f"{old_table.name} breaks a locator rule")
         changes += [Replace(table, _migrated(judged)), Replace(held_back(old_table), broken)]
-    book.commit(*changes)
+    book.commit(*changes, notes={_NOTE: book.version + 1})
 
 
 def migration_report(book: Book) -> DataFrame:
@@ -115,7 +120,7 @@ def cut_over(book: Book, as_of: datetime, strict: bool = False) -> DataFrame:
 
     A book that was migrated before is only reconciled, so that a restart cannot wipe out its decisions.
     """
-    if not book.holds(held_back(LEGACY_CLAIMS)):
+    if _NOTE not in book.notes:
         migrate(book, strict)
     return reconcile(book, as_of)
 

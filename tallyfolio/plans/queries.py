@@ -59,6 +59,11 @@ def reconcile_legacy_statements(spark: SparkSession, data_dir: str, as_of: datet
     return legacy.reconcile_legacy(Book.trial_copy(spark, data_dir), as_of)
 
 
+def reconcile_statements_exact_case(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """The statement run with case-sensitive locators, which is how it works once they are kept upper case."""
+    return legacy.reconcile_legacy(Book.trial_copy(spark, data_dir), as_of, ignore_case=False)
+
+
 def reconcile_one_statement(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, statement_locator: str | None = None
 ) -> DataFrame:

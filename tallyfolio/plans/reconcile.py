@@ -22,6 +22,7 @@ from tallyfolio.operators.matching import (
     with_tolerances,
 )
 from tallyfolio.operators.ordering import assign_ids, highest_id, so_far
+from tallyfolio.session import side_by_side
 from tallyfolio.sources.book import Append, Book, Change
 from tallyfolio.sources.schemas import CLAIMS, LEDGER, ORDERS, SUPPLIERS, Table
 from tallyfolio.sources.scratch import cached, staged
@@ -35,9 +36,11 @@ def append_ledger(
     notes: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Give one row per claim the next ledger ids, commit them with any other changes, and read them back."""
-    with cached(rows):
-        numbered = assign_ids(rows, "hotel_statement_id", after=highest_id(book.read(ledger)))
-        book.commit(Append(ledger, numbered), *together_with, notes=notes)
+    with cached(rows, eager=False):
+        numbered, last_id = side_by_side(
+            book.spark, lambda: assign_ids(rows, "hotel_statement_id"), lambda: highest_id(book.read(ledger))
+        )
+        book.commit(Append(ledger, numbered.withColumn("id", F.col("id") + last_id)), *together_with, notes=notes)
     return book.last_appended(ledger)
 
 

@@ -1,6 +1,7 @@
 """Restoring an old-schema book from its text dump."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,12 +99,12 @@ def load_tables(dumped: Book, target: Book, strict: bool = False) -> DataFrame:
     Rejected lines go to the tables ``<dump>_rejected``. With ``strict``, any of them fails the load instead.
     The tables are published in one commit, so a failed load leaves the earlier one in place.
     """
-    suppliers = staged(judge_lines(dumped.read(SUPPLIER_DUMP.lines), SUPPLIER_DUMP))
-    facts = side_by_side(
-        target.spark,
-        lambda dump: staged(judge_lines(dumped.read(dump.lines), dump, _loaded(suppliers))),
-        (ORDER_DUMP, CLAIM_DUMP),
-    )
+
+    def judge(dump: Dump, known: DataFrame | None = None) -> DataFrame:
+        return staged(judge_lines(dumped.read(dump.lines), dump, known))
+
+    suppliers = judge(SUPPLIER_DUMP)
+    facts = side_by_side(target.spark, *(partial(judge, dump, _loaded(suppliers)) for dump in (ORDER_DUMP, CLAIM_DUMP)))
     judged = list(zip(DUMPS, [suppliers, *facts]))
     report = stack_tables({dump.name: _report(lines, dump) for dump, lines in judged})
     if strict:

@@ -7,6 +7,6 @@ FROM (
     FROM hotel_statement c
     JOIN hotel_supplier s ON s.id = c.supplier_id
     LEFT JOIN (
-        FROM ${unused_orders} QUALIFY row_number() OVER (PARTITION BY supplier_id, record_locator ORDER BY id) = 1
+        FROM ${available_orders} QUALIFY row_number() OVER (PARTITION BY supplier_id, record_locator ORDER BY id) = 1
     ) o ON o.supplier_id = c.supplier_id AND o.record_locator = c.record_locator
 )

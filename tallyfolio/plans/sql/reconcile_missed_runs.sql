@@ -11,7 +11,7 @@ WITH nights AS (
         o.id AS order_id, o.total_cost, o.total_cost_currency, o.checkout
     FROM seen c
     JOIN hotel_supplier s ON s.id = c.supplier_id
-    LEFT JOIN ${unused_orders} o ON o.supplier_id = c.supplier_id AND o.record_locator = c.record_locator
+    LEFT JOIN ${available_orders} o ON o.supplier_id = c.supplier_id AND o.record_locator = c.record_locator
         AND coalesce(o.created, TIMESTAMP '-infinity') <= c.run_time
     WHERE c.run_time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY o.id) = 1

@@ -40,7 +40,10 @@ def exact_profile(rows: DataFrame) -> DataFrame:
     slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(kinds.values()))}
 
     def cell(position: int, column: str) -> Column:
-        values = [(F.col(column) if kinds[column] == kind else F.lit(None)).cast(kind).alias(slot) for kind, slot in slots.items()]
+        values = [
+            (F.col(column) if kinds[column] == kind else F.lit(None).cast(kind)).alias(slot)
+            for kind, slot in slots.items()
+        ]
         return F.struct(F.lit(position).alias("position"), *values)
 
     def as_text(extreme) -> Column:

@@ -85,7 +85,8 @@ def unchecked_approvals(ledger: DataFrame, claims: DataFrame, orders: DataFrame)
 def overpaid_claims(ledger: DataFrame, claims: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Over-claims that a two-sided tolerance would have refused, ranked per supplier and currency."""
     over = filled(_decisions(ledger), "conciliated_amount").where(is_accepted() & (F.col("adjustment_amount") < 0))
-    examined = with_tolerances(lookup(over, as_claims(claims, "supplier_id"), ["hotel_statement_id"], "inner"), suppliers)
+    claimed = lookup(over, as_claims(claims, "supplier_id"), ["hotel_statement_id"], "inner")
+    examined = with_tolerances(claimed, suppliers)
     excess = -F.col("adjustment_amount")
     tolerable = rules.within_tolerance(
         excess, F.abs("conciliated_amount"), F.col("tolerance_perc"), F.col("tolerance_max")

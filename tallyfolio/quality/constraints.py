@@ -1,9 +1,12 @@
 """Table rules as checks. Each returns the rows that break the rule; null passes unless it is a key."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.operators.groups import filled, repeated_values
+from tallyfolio.functions.status import has_outcome
+from tallyfolio.operators.groups import filled, repeated_values, stack
 from tallyfolio.operators.joins import lookup
 
 _EXAMPLES = 5
@@ -45,3 +48,30 @@ def foreign_key_violations(rows: DataFrame, column: str, targets: DataFrame) ->
     """The rows whose ``column`` is the ``id`` of none of ``targets``, which may repeat."""
     known = targets.select(F.col("id").alias(column)).distinct()
     return lookup(filled(rows, column), known, [column], "left_anti")
+
+
+def is_too_long(column: str, width: int) -> Column:
+    return F.octet_length(column) > width
+
+
+def rule_violations(rows: DataFrame, widths: Mapping[str, int], suppliers: DataFrame) -> DataFrame:
+    """Each ``id`` of a current-schema table with each ``rule`` that it breaks and the ``column_name`` concerned."""
+
+    def finding(rule: Column | str, column: str) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+
+    limited = [column for column in rows.columns if column in widths]
+    within_row = {("TOO_LONG", column): is_too_long(column, widths[column]) for column in limited}
+    across_rows = [(primary_key_violations(rows.select("id")), finding(F.col("problem"), "id"))]
+    if "status_id" in rows.columns:
+        within_row["UNKNOWN_OUTCOME", "status_id"] = ~has_outcome()
+    if "record_locator" in rows.columns:
+        within_row["NOT_UPPER_CASE", "record_locator"] = is_not_upper_case("record_locator")
+        across_rows += [
+            (unique_violations(rows, "record_locator"), finding("REPEATED_LOCATOR", "record_locator")),
+            (foreign_key_violations(rows, "supplier_id", suppliers), finding("UNKNOWN_SUPPLIER", "supplier_id")),
+        ]
+    findings = [F.when(broken, finding(*named)) for named, broken in within_row.items()]
+    parts = [rows.select("id", F.explode(F.array(*findings)).alias("finding"))]
+    parts += [broken.select("id", found.alias("finding")) for broken, found in across_rows]
+    return filled(stack(parts), "finding").select("id", "finding.*")

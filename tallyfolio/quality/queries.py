@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.status import has_outcome
 from tallyfolio.operators import statements
 from tallyfolio.operators.groups import stack_tables
+from tallyfolio.plans.intake import merge_feed
 from tallyfolio.plans.legacy import look_up_statements
+from tallyfolio.plans.maintenance import check_tables
 from tallyfolio.quality import audits, constraints, dumps
 from tallyfolio.sources.book import Book
 from tallyfolio.sources.schemas import (
@@ -82,6 +84,13 @@ def duplicate_locators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_merged_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, which is unchecked, into a copy of the tables and list every table rule then broken."""
+    book = Book.trial_copy(spark, data_dir)
+    merge_feed(book)
+    return check_tables(book)
+
+
 def lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pending old claims that hold their statement back: no supplier, or several orders."""
     return statements.lookup_failures(look_up_statements(Book(spark, data_dir)))

@@ -1,4 +1,4 @@
--- The references to suppliers and outcome codes that have no target.
+-- Supplier ids and outcome codes that point to nothing.
 WITH readable AS (
     SELECT *, TRY_CAST(bare AS BIGINT) AS number FROM ${dump_values}
     WHERE column_name IN ('id', 'supplier_id') AND problem IS NULL

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyfolio import outcomes
 from tallyfolio.functions import rules
+from tallyfolio.functions.bitmaps import bit_of, word_of
 from tallyfolio.functions.money import total
 from tallyfolio.functions.status import has_outcome, is_accepted
 from tallyfolio.functions.times import month_of
-from tallyfolio.operators.groups import filled
+from tallyfolio.operators.groups import filled, sums
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import as_claims, as_orders, as_suppliers
 from tallyfolio.operators.ordering import block_totals, id_block, so_far
@@ -21,27 +22,32 @@ SWEPT_PERCENTAGES = tuple(map(Decimal, ("0.50", "1.00", "2.00", "5.00", "10.00",
 
 
 def outcome_totals(ledger: DataFrame) -> DataFrame:
-    """Counts and sums of the ledger by currency, month and outcome, with a subtotal at each ``level``."""
-    level = (
-        F.when(F.grouping("currency") == 1, "ALL")
-        .when(F.grouping("month") == 1, "CURRENCY")
-        .when(F.grouping("status_id") == 1, "MONTH")
-        .otherwise("OUTCOME")
+    """Counts and sums of the ledger by currency, month and outcome, with a subtotal at each ``level``.
+
+    Distinct claims are counted exactly in bitmaps, instead of shuffling every ledger row once per level.
+    """
+    groups = ["currency", "month", "status_id"]
+    amounts = {"conciliated_total": "conciliated_amount", "adjustment_total": "adjustment_amount"}
+    finest = ledger.groupBy(
+        F.col("conciliated_amount_currency").alias("currency"),
+        month_of("created").alias("month"),
+        "status_id",
+        word_of("hotel_statement_id").alias("word"),
+    ).agg(
+        F.bit_or(bit_of("hotel_statement_id")).alias("bits"),
+        F.count("*").alias("decisions"),
+        *(F.sum(amount).alias(name) for name, amount in amounts.items()),
     )
-    totals = (
-        ledger.withColumns({"currency": F.col("conciliated_amount_currency"), "month": month_of("created")})
-        .rollup("currency", "month", "status_id")
-        .agg(
-            level.alias("level"),
-            F.count("*").alias("decisions"),
-            F.count_distinct("hotel_statement_id").alias("claims"),
-            total("conciliated_amount").alias("conciliated_total"),
-            total("adjustment_amount").alias("adjustment_total"),
-        )
+    level = F.get(F.lit(["OUTCOME", "MONTH", "CURRENCY", "ALL"]), sum(map(F.grouping, groups)))
+    per_word = finest.groupingSets([["word", *groups[:depth]] for depth in range(4)], "word", *groups).agg(
+        level.alias("level"), F.bit_or("bits").alias("bits"), *sums("decisions", *amounts)
+    )
+    return per_word.groupBy("level", *groups).agg(
+        *sums("decisions"),
+        F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("claims"),
+        # Amounts in different currencies don't add up to anything.
+        *(F.when(F.col("level") != "ALL", total(name)).alias(name) for name in amounts),
     )
-    # Amounts in different currencies don't add up to anything.
-    sums = [F.when(F.col("level") != "ALL", F.col(name)).alias(name) for name in ("conciliated_total", "adjustment_total")]
-    return totals.select("level", "currency", "month", "status_id", "decisions", "claims", *sums)
 
 
 def monthly_balances(claims: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -54,9 +60,10 @@ def monthly_balances(claims: DataFrame, ledger: DataFrame) -> DataFrame:
         .select(*account, "amount", month_of("created").alias("claimed"), month_of("decided").alias("accepted"))
         .unpivot([*account, "amount"], ["claimed", "accepted"], "entry", "month")
     )
-    sums = [total(F.when(F.col("entry") == entry, F.col("amount"))).alias(entry) for entry in ("claimed", "accepted")]
+    totals = [total(F.when(F.col("entry") == entry, F.col("amount"))).alias(entry) for entry in ("claimed", "accepted")]
     balance = F.sum(F.col("claimed") - F.col("accepted")).over(so_far(account, "month"))
-    return filled(entries, "month").groupBy(*account, "month").agg(*sums).withColumn("open_balance", balance.cast(TOTAL))
+    monthly = filled(entries, "month").groupBy(*account, "month").agg(*totals)
+    return monthly.withColumn("open_balance", balance.cast(TOTAL))
 
 
 def realized_margin(orders: DataFrame, suppliers: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -105,7 +112,9 @@ def tolerance_sweep(decided: DataFrame, percentages: Sequence[Decimal] = SWEPT_P
     def as_tested(column: str) -> Column:
         return F.when(F.col("two_sided"), F.abs(column)).otherwise(F.col(column))
 
-    passes = rules.within_tolerance(as_tested("gap"), as_tested("amount"), F.col("tolerance_perc"), F.col("tolerance_max"))
+    passes = rules.within_tolerance(
+        as_tested("gap"), as_tested("amount"), F.col("tolerance_perc"), F.col("tolerance_max")
+    )
     return trials.groupBy("currency", "tolerance_perc", "two_sided").agg(
         F.count("*").alias("tested"),
         F.count_if(passes).alias("accepted"),
@@ -137,7 +146,8 @@ def sample_by_value(ledger: DataFrame, points: int = 100) -> DataFrame:
     blocks = blocks.withColumn("whole", F.col("group_total").cast(TOTAL))
     hit_blocks = blocks.where(hits(F.col("before"), F.col("before") + F.col("block_total")) > 0)
     place = ["currency", "block"]
-    rows = lookup(population.withColumn("block", id_block("conciliation_id")), hit_blocks, place, "inner", nulls_match=True)
+    blocked = population.withColumn("block", id_block("conciliation_id"))
+    rows = lookup(blocked, hit_blocks, place, "inner", nulls_match=True)
     running = F.col("before") + F.sum("conciliated_amount").over(so_far(place, "conciliation_id"))
     return (
         rows.withColumn("running_total", running.cast(TOTAL))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.closing import RUN_TIME
-from tallyfolio.operators import views
+from tallyfolio.operators import matching, views
 from tallyfolio.operators.statements import update_claim_status
 from tallyfolio.plans.legacy import preview_statements
 from tallyfolio.plans.reconcile import preview
@@ -50,6 +50,16 @@ def double_billed_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.double_billed_bookings(Book(spark, data_dir).read(LEGACY_CLAIMS))
 
 
+def preview_decisions(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """A dry run: each outstanding claim with all that the rules look at and the outcome that it would get."""
+    return preview(Book(spark, data_dir), as_of).drop("order_count")
+
+
+def available_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that no ledger row names, from which the next run can still pay a claim."""
+    return matching.available_orders(*Book(spark, data_dir).read_all(ORDERS, LEDGER))
+
+
 def undecided_claims(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """List the claims that wait for a decision, with their age and whether every run will skip them."""
     return backlog.waiting_claims(*Book(spark, data_dir).read_all(CLAIMS, SUPPLIERS, LEDGER), as_of)

@@ -6,7 +6,8 @@ WITH spans AS (
     WHERE c.created IS NOT NULL
     GROUP BY c.id, c.created
 ), calendar AS (
-    SELECT CAST(unnest(generate_series(min(opened_on), max(greatest(opened_on, closed_on)), INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT CAST(unnest(generate_series(min(opened_on), max(greatest(opened_on, closed_on)), INTERVAL 1 DAY)) AS DATE)
+        AS day
     FROM spans
 )
 SELECT day,

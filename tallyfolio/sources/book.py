@@ -8,8 +8,8 @@ runs only the first to finish can publish. Nothing that was published is ever ov
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from dataclasses import asdict, astuple, dataclass, field, replace
+from functools import partial, reduce
 import json
 from typing import Any
 import uuid
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyfolio.operators.changes import SEQUENCE, WITHDRAWN, apply_changes
 from tallyfolio.session import side_by_side
 from tallyfolio.sources.files import Location
-from tallyfolio.sources.schemas import Table
+from tallyfolio.sources.schemas import INPUT_TABLES, Table
 from tallyfolio.sources.scratch import fresh_folder
 from tallyfolio.sources.tables import read_table
 
@@ -52,7 +52,7 @@ class Replace(Change):
 class Upsert(Change):
     """Insert or update rows by the table's key; a true ``withdrawn`` column deletes the key instead.
 
-    Only the changed rows are written, so the cost follows the change and not the table.
+    Each key may occur once. Only these rows are written, so the cost follows the change and not the table.
     """
 
 
@@ -70,7 +70,8 @@ class Book:
 
     A location without commits is read as a plain folder of ``<table>.parquet`` data sets. Given a
     ``source`` (a plain folder, another book, or table names with their paths), it starts as a copy of those
-    tables instead. The copy shares the source's files rather than duplicating them and never writes there.
+    tables instead. The copy shares the source's files rather than duplicating them: it never writes
+    there, and they must stay in place until the book has rewritten the table.
     """
 
     def __init__(self, spark: SparkSession, location: str, source: str | Mapping[str, str] | None = None):
@@ -79,6 +80,7 @@ class Book:
         self.version = 0
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, _Folders] = {}
+        self._schemas = {table.name: table for table in INPUT_TABLES}
         self.refresh()
         if not self.version:
             self._start_from(source)
@@ -91,7 +93,7 @@ class Book:
     def _start_from(self, source: str | Mapping[str, str] | None) -> None:
         if isinstance(source, str):
             original = Book(self.spark, source)
-            self._tables, self.notes = original._tables, original.notes
+            self._tables, self._schemas, self.notes = original._tables, original._schemas, original.notes
         elif source:
             paths = {name: Location(self.spark, path).absolute() for name, path in source.items()}
             self._tables = {name: _Folders([path]) for name, path in paths.items()}
@@ -110,9 +112,16 @@ class Book:
         entries = Location(self.spark, f"{self.location}/commits").names()
         latest = max((int(entry[:-5]) for entry in entries if entry.endswith(".json")), default=0)
         if latest > self.version:
-            state = json.loads(self._commit_file(latest).read_text())
-            self._tables = {name: _Folders(**folders) for name, folders in state["tables"].items()}
-            self.version, self.notes = latest, state["notes"]
+            self._adopt(latest, json.loads(self._commit_file(latest).read_text()))
+
+    def _adopt(self, version: int, state: dict[str, Any]) -> None:
+        self.version, self.notes = version, state["notes"]
+        self._tables = {name: _Folders(**folders) for name, folders in state["tables"].items()}
+        self._schemas = {name: Table(name, columns, tuple(key)) for name, columns, key in state["schemas"]}
+
+    def tables(self) -> dict[str, Table]:
+        """The tables that the book holds, by name."""
+        return {name: table for name, table in self._schemas.items() if name in self._tables}
 
     def holds(self, table: Table) -> bool:
         return table.name in self._tables
@@ -153,14 +162,19 @@ class Book:
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"A commit takes one change per table, not {names}")
-        tables = {**self._tables, **dict(zip(names, side_by_side(self.spark, self._write, changes)))}
-        notes = {**self.notes, **(notes or {})}
-        state = {"tables": {name: asdict(folders) for name, folders in tables.items()}, "notes": notes}
+        written = side_by_side(self.spark, *(partial(self._write, change) for change in changes))
+        tables = {**self._tables, **dict(zip(names, written))}
+        schemas = {**self.tables(), **{change.table.name: change.table for change in changes}}
+        state = {
+            "tables": {name: asdict(folders) for name, folders in tables.items()},
+            "notes": {**self.notes, **(notes or {})},
+            "schemas": [astuple(table) for table in schemas.values()],
+        }
         try:
             self._commit_file(self.version + 1).create_text(json.dumps(state, indent=1))
         except FileExistsError as error:
             raise OverlappingRun(f"The book at {self.location} has changed since it was read") from error
-        self.version, self._tables, self.notes = self.version + 1, tables, notes
+        self._adopt(self.version + 1, state)
 
     def _write(self, change: Change) -> _Folders:
         """Write one change to a new folder and tell where the table lies once that is published."""
@@ -179,19 +193,21 @@ class Book:
         table, rows = change.table, change.rows
         if WITHDRAWN not in rows.columns:
             rows = rows.withColumn(WITHDRAWN, F.lit(False))
+        if kept == _Folders():
+            table.conform(rows.where(~F.col(WITHDRAWN))).write.parquet(path)
+            return _Folders([path])
         rows = table.conform(rows, WITHDRAWN).withColumn(SEQUENCE, F.lit(self.version + 1).cast("bigint"))
-        if not self._worth_folding(kept):
-            rows.write.parquet(path)
-            return replace(kept, changes=[*kept.changes, path])
-        all_changes = self._scan_changes(table, kept).unionByName(rows)
-        apply_changes(self._scan(table, kept), all_changes, table.key).write.parquet(path)
-        return _Folders([path])
+        if self._worth_folding(kept):
+            all_changes = self._scan_changes(table, kept).unionByName(rows)
+            apply_changes(self._scan(table, kept), all_changes, table.key).write.parquet(path)
+            return _Folders([path])
+        rows.write.parquet(path)
+        return replace(kept, changes=[*kept.changes, path])
 
     def _worth_folding(self, folders: _Folders) -> bool:
         def size(paths: list[str]) -> int:
             return sum(Location(self.spark, path).size() for path in paths)
 
-        stored = folders.plain + folders.divided
-        if not stored or len(folders.changes) >= MOST_CHANGE_SETS:
+        if len(folders.changes) >= MOST_CHANGE_SETS:
             return True
-        return bool(folders.changes) and size(folders.changes) >= size(stored)
+        return bool(folders.changes) and size(folders.changes) >= size(folders.plain + folders.divided)

@@ -145,3 +145,15 @@ SUPPLIER_DUMP = Dump("import_supplier", SUPPLIERS, status_bytes=10)
 ORDER_DUMP = Dump("import_payment_order", LEGACY_ORDERS, status_bytes=20)
 CLAIM_DUMP = Dump("import_hotel_statement", LEGACY_CLAIMS, status_bytes=200)
 DUMPS = (SUPPLIER_DUMP, ORDER_DUMP, CLAIM_DUMP)
+
+INPUT_TABLES = (
+    SUPPLIERS,
+    CLAIMS,
+    ORDERS,
+    LEDGER,
+    FEED,
+    LEGACY_CLAIMS,
+    LEGACY_ORDERS,
+    LEGACY_LEDGER,
+    *(dump.lines for dump in DUMPS),
+)

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfolio.session import session_settings
 from tallyfolio.sources.files import Location
 
 
@@ -46,14 +47,16 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again.
 
-    The rows are computed right away, so that several readers don't race to do it and know their true size.
+    If ``eager``, they are computed right away, so that several readers don't race to do it and know their size.
     """
-    rows.persist()
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        drain(rows.select())
+        if eager:
+            drain(rows.select())
         yield rows
     finally:
         rows.unpersist()

@@ -10,7 +10,7 @@ from tallyfolio.functions.times import epoch_seconds, span
 from tallyfolio.operators.changes import WITHDRAWN
 from tallyfolio.operators.decisions import classify, ledger_rows
 from tallyfolio.operators.groups import filled
-from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.joins import lookup, not_named
 from tallyfolio.operators.matching import (
     BOOKING,
     as_claims,
@@ -74,14 +74,17 @@ def reconcile_arrivals(claims: DataFrame, book: Book, as_of: datetime, every: st
     return follow(claims.select("id", *BOOKING, "amount", "currency"), book, "reconcile", decide, every)
 
 
-def pair_in_time(claims: DataFrame, orders: DataFrame, how: str) -> DataFrame:
-    """Each claim with every order of its booking that was created in its time range, and the pair's ``state``."""
+def pair_in_time(claims: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each claim with every order of its booking that was created in its time range, and the pair's ``state``.
+
+    This is an inner join so that a booking can be split over tasks whichever side it is hot on.
+    """
     claimed, ordered = F.col("created"), F.col("ordered")
     in_range = ordered.between(claimed - span(LONGEST_LEAD), claimed + span(LONGEST_WAIT))
     entered = as_orders(orders, *BOOKING, "created").withColumnRenamed("created", "ordered")
-    state = F.when(ordered <= claimed, "ON_TIME").when(ordered > claimed, "LATE_ORDER").otherwise("UNMATCHED")
-    return lookup(as_claims(claims, *BOOKING, "created"), entered, BOOKING, how, where=in_range).select(
-        "hotel_statement_id", "payment_order_id", "supplier_id", state.alias("state"), F.lit(False).alias(WITHDRAWN)
+    state = F.when(ordered <= claimed, "ON_TIME").otherwise("LATE_ORDER")
+    return lookup(as_claims(claims, *BOOKING, "created"), entered, BOOKING, "inner", where=in_range).select(
+        "hotel_statement_id", "payment_order_id", "supplier_id", state.alias("state")
     )
 
 
@@ -92,15 +95,20 @@ def match_late_orders(claims: DataFrame, orders: DataFrame, book: Book, every: s
     """
 
     def pair(batch: DataFrame, notes: Notes) -> None:
-        with cached(batch):
-            earlier = stored_near(book, ARRIVALS, "created", batch.select("created"), margin=LONGEST_LEAD)
-            new_orders = batch.where("NOT is_claim")
-            all_orders = earlier.where("NOT is_claim").unionByName(new_orders)
-            of_new_claims = pair_in_time(batch.where("is_claim"), all_orders, "left")
-            of_old_claims = pair_in_time(earlier.where("is_claim"), new_orders, "inner")
-            no_longer_waiting = of_old_claims.select("hotel_statement_id", F.lit(True).alias(WITHDRAWN)).distinct()
-            pairs = of_new_claims.union(of_old_claims).unionByName(no_longer_waiting, allowMissingColumns=True)
-            book.commit(Append(ARRIVALS, filled(batch, *BOOKING)), Upsert(CLAIM_ORDER_PAIRS, pairs), notes=notes)
+        earlier = stored_near(book, ARRIVALS, "created", batch.select("created"), margin=LONGEST_LEAD)
+        new_claims, new_orders = batch.where("is_claim"), batch.where("NOT is_claim")
+        all_orders = earlier.where("NOT is_claim").unionByName(new_orders)
+        of_old_claims = pair_in_time(earlier.where("is_claim"), new_orders)
+        with cached(pair_in_time(new_claims, all_orders)) as of_new_claims:
+            waiting = as_claims(not_named(new_claims, of_new_claims, "hotel_statement_id"), "supplier_id")
+            done_waiting = of_old_claims.select("hotel_statement_id", F.lit(True).alias(WITHDRAWN)).distinct()
+            changes = (
+                of_new_claims.union(of_old_claims)
+                .unionByName(waiting.withColumn("state", F.lit("UNMATCHED")), allowMissingColumns=True)
+                .withColumn(WITHDRAWN, F.lit(False))
+                .unionByName(done_waiting, allowMissingColumns=True)
+            )
+            book.commit(Append(ARRIVALS, filled(batch, *BOOKING)), Upsert(CLAIM_ORDER_PAIRS, changes), notes=notes)
 
     arrivals = filled(both_sides(claims, orders, "id", *BOOKING, "created"), "created")
     return follow(arrivals, book, "match_late_orders", pair, every)
@@ -121,7 +129,11 @@ def bursts_by_slot(claims: DataFrame) -> DataFrame:
     This is what makes the largest chain harmless: the clock, not its claims, bounds its number of slots.
     """
     single = claims.selectExpr(
-        "supplier_id", "created AS first_created", "created AS last_created", "1L AS claim_count", "id AS first_claim_id"
+        "supplier_id",
+        "created AS first_created",
+        "created AS last_created",
+        "1L AS claim_count",
+        "id AS first_claim_id",
     )
     slot = F.floor(epoch_seconds("first_created") / int(LONGEST_PAUSE.total_seconds()))
     return single.groupBy("supplier_id", slot.alias("slot")).agg(*_burst_figures()).drop("slot")
@@ -147,9 +159,8 @@ def track_statement_batches(claims: DataFrame, book: Book, every: str | None = N
         with cached(bursts_by_slot(batch)) as bursts:
             nearby = book.read_or_empty(STATEMENT_BATCHES)
             if book.holds(STATEMENT_BATCHES):
-                start, end = value_range(batch.select("created"))
-                pause = span(LONGEST_PAUSE)
-                nearby = nearby.where((F.col("last_created") >= start - pause) & (F.col("first_created") <= end + pause))
+                start, end = value_range(batch.select("created"), margin=LONGEST_PAUSE)
+                nearby = nearby.where((F.col("last_created") >= start) & (F.col("first_created") <= end))
                 nearby = lookup(nearby, bursts.select("supplier_id").distinct(), ["supplier_id"], "left_semi")
             united = unite_bursts(bursts.unionByName(nearby))
             key = list(STATEMENT_BATCHES.key)

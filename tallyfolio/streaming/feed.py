@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfolio.functions.times import day_of, seconds_between
-from tallyfolio.operators.groups import filled, stack
+from tallyfolio.operators.groups import filled, stack, sums
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import as_claims
 from tallyfolio.plans.intake import UNUSABLE_MESSAGES, VERSION_ORDER, is_usable
 from tallyfolio.sources.book import Append, Book, Upsert
 from tallyfolio.sources.schemas import CLAIM_VERSION, CLAIMS, COUNT, DATE, FEED, ID, TEXT, Table
 from tallyfolio.sources.scratch import cached
-from tallyfolio.streaming.runner import Notes, combine_with_stored, follow, stored_near, sums
+from tallyfolio.streaming.runner import Notes, combine_with_stored, follow, stored_near
 
 MERGED_MESSAGES = Table("merged_messages", {"message_id": ID}, key=("message_id",))
 LATEST_CLAIMS = Table(
@@ -26,7 +26,9 @@ FEED_BY_DAY = Table(
     {"day": DATE, "messages": COUNT, "unusable": COUNT, "late": COUNT, "max_delay_seconds": COUNT},
     key=("day",),
 )
-FEED_HOLDERS = Table("feed_locator_holders", {"locator": TEXT, "hotel_statement_id": ID}, ("locator", "hotel_statement_id"))
+FEED_HOLDERS = Table(
+    "feed_locator_holders", {"locator": TEXT, "hotel_statement_id": ID}, key=("locator", "hotel_statement_id")
+)
 LOCATOR_CONFLICTS = Table(
     "locator_conflicts",
     {"locator": TEXT, "holders": COUNT, "stored_holders": COUNT, "first_claim_id": ID, "last_claim_id": ID},
@@ -84,7 +86,8 @@ def land_feed(feed: DataFrame, book: Book, every: str | None = None) -> Streamin
 
 
 def _holders(claims: DataFrame) -> DataFrame:
-    held = filled(claims, "hotel_statement_id").select(F.upper(F.trim("record_locator")).alias("locator"), "hotel_statement_id")
+    locator = F.upper(F.trim("record_locator")).alias("locator")
+    held = filled(claims, "hotel_statement_id").select(locator, "hotel_statement_id")
     return held.where(F.col("locator") != "")
 
 

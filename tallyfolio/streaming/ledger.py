@@ -8,13 +8,13 @@ from tallyfolio import outcomes
 from tallyfolio.functions.status import has_outcome, is_accepted, outcome_name
 from tallyfolio.functions.times import week_of
 from tallyfolio.operators.changes import WITHDRAWN
-from tallyfolio.operators.groups import filled, first_per_group
+from tallyfolio.operators.groups import filled, first_per_group, sums
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import as_claims, as_orders
 from tallyfolio.sources.book import Book, Upsert
 from tallyfolio.sources.schemas import CLAIMS, COUNT, DATE, ID, MONEY, ORDERS, TEXT, TIME, TOTAL, Table
 from tallyfolio.sources.scratch import cached
-from tallyfolio.streaming.runner import Notes, combine_with_stored, follow, stored_near, sums, value_range
+from tallyfolio.streaming.runner import Notes, combine_with_stored, follow, value_range
 
 CLAIM_STATUS = Table(
     "claim_status",
@@ -89,7 +89,7 @@ def track_payables(ledger: DataFrame, book: Book, every: str | None = None) -> S
 
     def update(batch: DataFrame, notes: Notes) -> None:
         in_range = F.col("payment_order_id").between(*value_range(batch.select("payment_order_id")))
-        orders = as_orders(book.read(ORDERS).withColumnRenamed("total_cost_currency", "currency"), "supplier_id", "currency")
+        orders = as_orders(book.read(ORDERS), "supplier_id", F.col("total_cost_currency").alias("currency"))
         counted = book.read_or_empty(COUNTED_PAYMENTS).where(in_range)
         winners = (
             first_per_group(batch, ["payment_order_id"], by=["conciliation_id"])
@@ -136,7 +136,9 @@ def watch_rejections(ledger: DataFrame, book: Book, every: str | None = None) ->
         with cached(weekly.withColumn("period_start", periods)) as added:
             counts = combine_with_stored(book, REJECTION_COUNTS, added, "period_start", *sums("decisions", "refused"))
             book.commit(
-                Upsert(REJECTION_COUNTS, counts), Upsert(REJECTION_ALERTS, counts.withColumn(WITHDRAWN, ~alarming)), notes=notes
+                Upsert(REJECTION_COUNTS, counts),
+                Upsert(REJECTION_ALERTS, counts.withColumn(WITHDRAWN, ~alarming)),
+                notes=notes,
             )
 
     decisions = filled(ledger.where(has_outcome()), "hotel_statement_id", "created").select(

@@ -63,17 +63,15 @@ def stored_near(
     """
     if not book.holds(table):
         return table.empty(book.spark)
-    low, high = value_range(values)
-    if margin:
-        low, high = low - span(margin), high + span(margin)
-    return book.read(table).where(F.col(column).between(low, high))
+    return book.read(table).where(F.col(column).between(*value_range(values, margin)))
 
 
-def value_range(values: DataFrame) -> tuple[Column, Column]:
+def value_range(values: DataFrame, margin: timedelta | None = None) -> tuple[Column, Column]:
     """The least and greatest of the one-column ``values`` as literals, which Parquet scans can filter on."""
     ((column, kind),) = values.dtypes
-    low, high = values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.lit(low).cast(kind), F.lit(high).cast(kind)
+    extremes = values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(text).cast(kind) for text in extremes)
+    return (low - span(margin), high + span(margin)) if margin else (low, high)
 
 
 def combine_with_stored(book: Book, table: Table, rows: DataFrame, near: str, *aggregates: Column) -> DataFrame:
@@ -81,7 +79,3 @@ def combine_with_stored(book: Book, table: Table, rows: DataFrame, near: str, *a
     stored = stored_near(book, table, near, rows.select(near))
     touched = lookup(stored, rows.select(*table.key).distinct(), table.key, "left_semi", nulls_match=True)
     return table.conform(rows).unionByName(touched).groupBy(*table.key).agg(*aggregates)
-
-
-def sums(*columns: str) -> list[Column]:
-    return [F.sum(column).alias(column) for column in columns]

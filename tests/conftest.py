@@ -3,9 +3,9 @@ import os
 import pytest
 
 from tallyfolio import Book, build_session
-from tallyfolio.sources.schemas import Table
+from tallyfolio.sources.schemas import INPUT_TABLES, Table
 from tests import messy
-from tests.support import INPUT_TABLES, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -12,7 +12,8 @@ from tallyfolio.sources import schemas
 from tallyfolio.sources.schemas import Table
 
 _AMOUNTS = ["100"] * 6 + ["104.99", "105", "107", "95", "1000", "1010", "0", "-100", "0.01", "49999999.99", None]
-_CURRENCIES = ["USD"] * 14 + ["EUR", "EUR", "usd", "US_", "%%%", "U%", "U\\D", "U.D", "€", "   ", "US", "US ", "USD ", "", None]
+_ODD_CURRENCIES = ["usd", "US_", "%%%", "U%", "U\\D", "U.D", "€", "   ", "US", "US ", "USD ", "", None]
+_CURRENCIES = ["USD"] * 14 + ["EUR"] * 2 + _ODD_CURRENCIES
 _ODD_LOCATORS = ["TBA   ", "TBA   ", "tba   ", "TBA", " TBA", "ÑAAB1", "ñaab1", "ÑAAB2", "123456", "", "      ", None]
 _STATUSES = ["PENDING  "] * 9 + [" PENDING", "pending", "PENDING\t", "ON_HOLD", None, *outcomes.NAMES.values()]
 
@@ -58,12 +59,15 @@ class _Maker(Random):
         number = self.randrange(spread)
         locator = f"AB{number:04d}" if self.random() < 0.9 else f"ab{number:04d}"
         supplier_id = max(number % 24 - 8, 1) if self.random() < 0.9 else self.choice([1, 2, 3, 99, None])
-        return {"record_locator": locator if self.random() < 0.9 else self.choice(_ODD_LOCATORS), "supplier_id": supplier_id}
+        if self.random() >= 0.9:
+            locator = self.choice(_ODD_LOCATORS)
+        return {"record_locator": locator, "supplier_id": supplier_id}
 
     def supplier(self, id: int) -> dict:
+        names = [f"Inn {id}", f"Inn {id}", f" INN  {id + 1} ", "Hôtel Ñ", "HÔTEL ñ", "Hotel N", " ", None]
         return {
             "id": id,
-            "legal_name": self.choice([f"Inn {id}", f"Inn {id}", f" INN  {id + 1} ", "Hôtel Ñ", "HÔTEL ñ", "Hotel N", " ", None]),
+            "legal_name": self.choice(names),
             "tax_payer_id": self.choice([f"ZZ-{id}", f"ZZ-{id}", f"zz.{id + 2}", "-", None]),
             "country": self.choice(["AR"] * 12 + ["US", "US", None]),
             "conciliation_tolerance_perc": "5" if id == 1 else self.choice(["5", "5", "7", "0", None]),

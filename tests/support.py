@@ -13,19 +13,7 @@ from pyspark.sql import DataFrame
 
 from tallyfolio.definitions import sql_definition
 from tallyfolio.sources import schemas
-from tallyfolio.sources.schemas import Table
-
-INPUT_TABLES = (
-    schemas.SUPPLIERS,
-    schemas.CLAIMS,
-    schemas.ORDERS,
-    schemas.LEDGER,
-    schemas.FEED,
-    schemas.LEGACY_CLAIMS,
-    schemas.LEGACY_ORDERS,
-    schemas.LEGACY_LEDGER,
-    *(dump.lines for dump in schemas.DUMPS),
-)
+from tallyfolio.sources.schemas import INPUT_TABLES, Table
 
 AS_OF = datetime(2025, 1, 1)
 EARLIER = AS_OF - timedelta(days=30)
@@ -109,5 +97,5 @@ def assert_as_defined(rows: DataFrame, folder: str, name: str, ignoring: Iterabl
     """Check columns, types and rows against the query's SQL definition."""
     expected = run_sql(folder, sql_definition(name)).drop_columns(list(ignoring))
     actual = rows.drop(*ignoring).toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    assert bag(actual) == bag(expected)
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert bag(actual) == bag(expected), f"{name} on {folder}"

@@ -56,36 +56,33 @@ def test_ties_that_need_more_ids_than_a_task_may_hold_take_further_passes(book_o
     assert set(bag(assign_by_price(*sides, ids_per_task=56))) == greedy(candidates(*map(records, sides)))
 
 
-def test_a_hot_price_is_paired_without_listing_its_candidates(spark):
-    price = "1L AS supplier_id", "'USD' AS {currency}", "100.00 AS {amount}"
-    claims = spark.range(150_000).selectExpr(
-        "id", *(part.format(currency="currency", amount="amount") for part in price), "TIMESTAMP_NTZ '2024-05-03' AS created"
-    )
-    orders = spark.range(120_000).selectExpr(
-        "id * 7 AS id",
-        *(part.format(currency="total_cost_currency", amount="total_cost") for part in price),
-        "TIMESTAMP_NTZ '2024-05-01' AS checkout",
-    )
+def test_a_hot_price_is_paired_without_listing_its_candidates(spark, book_of):
+    one_claim, one_order = book_of((CLAIMS, [claim()]), (ORDERS, [order()])).read_all(CLAIMS, ORDERS)
+    claims = one_claim.withColumn("id", F.expr("explode(sequence(1L, 300000))"))
+    orders = one_order.withColumn("id", F.expr("explode(sequence(7L, 7 * 120000, 7))"))
     pairs = assign_by_price(claims, orders, ids_per_task=10)
-    assert pairs.agg(F.count("*"), F.every(F.expr("payment_order_id = 7 * hotel_statement_id"))).first() == (120_000, True)
+    in_step = F.every(F.col("payment_order_id") == 7 * F.col("hotel_statement_id"))
+    assert pairs.agg(F.count("*"), in_step).first() == (120_000, True)
+
+
+def ids_by_day(days: list[int]) -> dict[int, list[int]]:
+    return {day: [id for id, its_day in enumerate(days) if its_day == day] for day in days}
 
 
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(st.integers(0, 9), max_size=25), st.lists(st.integers(0, 9), max_size=25), st.integers(1, 4))
 def test_queues_pair_greedily_however_few_ids_they_show(claim_days, order_days, depth):
-    ids = [{day: [id for id, its_day in enumerate(days) if its_day == day] for day in days} for days in (claim_days, order_days)]
-    taken = [dict.fromkeys(side, 0) for side in ids]
+    claims, orders = sides = ids_by_day(claim_days), ids_by_day(order_days)
+    queues = [{day: Queue(day, len(ids), 0, 0, []) for day, ids in side.items()} for side in sides]
     chosen, finished = set(), False
     while not finished:
-        queues = [
-            {day: Queue(day, len(line), used[day], used[day], line[used[day] : used[day] + depth]) for day, line in side.items()}
-            for side, used in zip(ids, taken)
-        ]
+        for side, its_queues in zip(sides, queues):
+            for queue in its_queues.values():
+                queue.start, queue.front = queue.taken, side[queue.day][queue.taken :][:depth]
         runs = list(pair_queues(*queues, reach=5))
-        for claim_day, claims_before, order_day, orders_before, length in runs:
-            for step in range(length):
-                chosen.add((ids[0][claim_day][claims_before + step], ids[1][order_day][orders_before + step], abs(claim_day - order_day)))
-        taken = [{day: queue.taken for day, queue in side.items()} for side in queues]
+        for claim_day, claims_before, order_day, orders_before, length in (run for run in runs if run[-1]):
+            pairs = zip(claims[claim_day][claims_before:][:length], orders[order_day][orders_before:])
+            chosen.update((*pair, abs(claim_day - order_day)) for pair in pairs)
         finished = all(run[-1] for run in runs)
     pairs = [(abs(one - other), i, j) for i, one in enumerate(claim_days) for j, other in enumerate(order_days)]
     assert chosen == greedy(pair for pair in pairs if pair[0] <= 5)

@@ -43,9 +43,10 @@ def test_a_replaced_table_stays_readable_for_those_who_opened_it(spark, tmp_path
 
 
 def test_one_failing_table_keeps_all_from_being_published(spark, tmp_path):
+    sound = Append(NOTES, notes(spark, "(1, 'a')"))
     broken = spark.range(3).withColumn("text", F.raise_error("disk on fire"))
     with pytest.raises(SparkRuntimeException):
-        Book(spark, str(tmp_path)).commit(Append(NOTES, notes(spark, "(1, 'a')")), Append(OTHER, broken), notes={"x": 1})
+        Book(spark, str(tmp_path)).commit(sound, Append(OTHER, broken), notes={"step": 1})
     book = Book(spark, str(tmp_path))
     assert (book.holds(NOTES), book.holds(OTHER), book.notes) == (False, False, {})
 

@@ -6,14 +6,15 @@ from tallyfolio import Book
 from tallyfolio.cli import main
 from tallyfolio.sources.schemas import CLAIMS, DECISION, LEDGER, ORDERS, SUPPLIERS
 from tallyfolio.sources.tables import table_path
-from tallyfolio.streaming.ledger import WEEKLY_PAYABLES
 from tests.support import assert_as_defined
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_a_run_on_tables_in_separate_places(spark, messy_dir, tmp_path, capsys):
-    tables = [part for table in (CLAIMS, ORDERS, SUPPLIERS, LEDGER) for part in ("--table", table.name, table_path(messy_dir, table))]
+    tables = []
+    for table in (CLAIMS, ORDERS, SUPPLIERS, LEDGER):
+        tables += ["--table", table.name, table_path(messy_dir, table)]
     assert main(["reconcile", "--book", str(tmp_path), "--as-of", "2025-01-01", *tables]) == 0
     assert "CONCILIATED" in capsys.readouterr().out
     assert_as_defined(Book(spark, str(tmp_path)).last_appended(LEDGER).select(*DECISION), messy_dir, "reconcile_claims")
@@ -24,15 +25,18 @@ def test_from_dump_to_report(spark, messy_dir, tmp_path, capsys):
     assert main(["reload", *book, "--dump", messy_dir]) == 0
     assert main(["migrate", *book, "--strict"]) == 1
     assert "breaks a locator rule" in capsys.readouterr().err
-    for command in (["repair"], ["cut-over", "--strict"], ["query", "undecided_claims", "--output", report]):
+    for command in (["repair"], ["cut-over", "--strict"], ["check"], ["query", "undecided_claims", "--output", report]):
         assert main([*command, *book]) == 0
     assert spark.read.parquet(report).select("stuck").distinct().collect() == [(True,)]
 
 
 def test_a_stream_runs_until_it_has_caught_up(spark, messy_dir, tmp_path):
-    command = ["stream", "payables", "--book", str(tmp_path), "--source", messy_dir, "--follow", table_path(messy_dir, LEDGER)]
+    book = ["--book", str(tmp_path), "--source", messy_dir]
+    command = ["stream", "payables", *book, "--follow", table_path(messy_dir, LEDGER)]
     assert main(command) == main(command) == 0
-    assert_as_defined(Book(spark, str(tmp_path)).read(WEEKLY_PAYABLES), messy_dir, "stream_supplier_payables")
+    exported = str(tmp_path / "exported")
+    assert main(["export", "weekly_payables", "--book", str(tmp_path), "--output", exported]) == 0
+    assert_as_defined(spark.read.parquet(exported), messy_dir, "stream_supplier_payables")
 
 
 def test_a_missing_table_is_reported(tmp_path, capsys):

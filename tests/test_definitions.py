@@ -1,5 +1,7 @@
 """Every query with a SQL definition returns exactly what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyfolio.cli import ready_made_queries
@@ -10,11 +12,13 @@ QUERIES = ready_made_queries()
 DEFINED = [name for name in QUERIES if has_sql_definition(name)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_as_defined(QUERIES[name](spark, folder), folder, name)
+def test_query_matches_its_definition(spark, sample_dir, messy_dir, empty_dir, name):
+    def check(folder: str) -> None:
+        assert_as_defined(QUERIES[name](spark, folder), folder, name)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_dir, messy_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED and name != "profile_tables_approx"])

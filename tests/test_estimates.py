@@ -19,13 +19,16 @@ def folder(request) -> str:
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
 def test_estimated_profile(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    profile = {(row["table_name"], row["column_name"]): row for row in records(queries.profile_tables_approx(spark, folder))}
+    stored = records(queries.profile_tables_approx(spark, folder))
+    profile = {(row["table_name"], row["column_name"]): row for row in stored}
     for table in (SUPPLIERS, CLAIMS, ORDERS, LEDGER):
         rows = stored_rows(folder, table)
         for column, kind in table.columns.items():
-            values, figures = [row[column] for row in rows if row[column] is not None], profile.pop((table.name, column))
+            figures = profile.pop((table.name, column))
+            values = [row[column] for row in rows if row[column] is not None]
             widest = max((len(value.encode()) for value in values), default=None) if kind == TEXT else None
-            assert (figures["row_count"], figures["null_count"], figures["max_bytes"]) == (len(rows), len(rows) - len(values), widest)
+            assert (figures["row_count"], figures["null_count"]) == (len(rows), len(rows) - len(values))
+            assert figures["max_bytes"] == widest
             assert figures["distinct_estimate"] == pytest.approx(len(set(values)), rel=0.05, abs=2 if values else 0)
     assert not profile
 
@@ -62,13 +65,16 @@ def test_locator_overlap(spark, folder):
 
 
 def test_locator_overlap_of_a_very_large_chain(spark):
-    claims, orders = (spark.range(*ids).selectExpr("1L AS supplier_id", "hex(id) AS record_locator") for ids in ((400_000,), (250_000, 900_000)))
-    assert bookings.locator_overlap(claims, orders).first()[3:] == pytest.approx((400_000, 650_000, 150_000), abs=45_000)
+    booking = "1L AS supplier_id", "hex(id) AS record_locator"
+    claims, orders = spark.range(400_000).selectExpr(*booking), spark.range(250_000, 900_000).selectExpr(*booking)
+    estimates = bookings.locator_overlap(claims, orders).first()[3:]
+    assert estimates == pytest.approx((400_000, 650_000, 150_000), abs=45_000)
 
 
 def assert_gap_bounds(claims: list[dict], orders: list[dict], estimates: list[dict]) -> None:
     amounts, costs, gaps = defaultdict(list), defaultdict(list), defaultdict(list)
-    for cents, rows, currency, value in ((amounts, claims, "currency", "amount"), (costs, orders, "total_cost_currency", "total_cost")):
+    sides = (amounts, claims, "currency", "amount"), (costs, orders, "total_cost_currency", "total_cost")
+    for cents, rows, currency, value in sides:
         for row in rows:
             key = row["supplier_id"], row[currency], row["record_locator"]
             if None not in (*key, row[value]):
@@ -78,7 +84,8 @@ def assert_gap_bounds(claims: list[dict], orders: list[dict], estimates: list[di
     assert len(estimates) == len(gaps) > 0
     for row in estimates:
         exact = np.concatenate(gaps[row["supplier_id"], row["currency"]])
-        assert (row["pair_count"], row["min_gap"] * 100, row["max_gap"] * 100) == (exact.size, int(exact.min()), int(exact.max()))
+        assert row["pair_count"] == exact.size
+        assert (row["min_gap"] * 100, row["max_gap"] * 100) == (int(exact.min()), int(exact.max()))
         found = [int(row[name] * 100) for name in bookings.QUANTILES]
         assert found == sorted(found)
         for gap, share in zip(found, bookings.QUANTILES.values()):
@@ -96,7 +103,7 @@ def test_gap_quantiles_with_placeholders_on_both_sides(spark):
     def side(size: int, currency: str, value: str):
         return spark.range(size).selectExpr(
             "CASE WHEN id % 40 < 2 THEN id % 40 ELSE 2L END AS supplier_id",
-            "CASE WHEN id % 40 = 0 OR id % 3 = 0 THEN string(id) WHEN id % 7 = 0 THEN 'TBC' ELSE 'TBA' END AS record_locator",
+            "if(id % 40 = 0 OR id % 3 = 0, string(id), if(id % 7 = 0, 'TBC', 'TBA')) AS record_locator",
             f"'USD' AS {currency}",
             f"CAST(pow(pmod(hash(id, {size}), 3000), 2) / 100 AS DECIMAL(10, 2)) AS {value}",
         )

@@ -36,7 +36,8 @@ def test_merging_the_same_feed_again_changes_nothing(messy_book, messy_dir):
     assert messy_book.version == 1
     assert set(column_by(intake.merge_feed(messy_book), "id", "action").values()) == {"UNCHANGED", "LOCKED", "STALE"}
     assert bag(messy_book.read(CLAIMS)) == merged
-    unusable = {row["message_id"] for row in stored_rows(messy_dir, FEED) if None in (row["hotel_statement_id"], row["modified"])}
+    messages = stored_rows(messy_dir, FEED)
+    unusable = {row["message_id"] for row in messages if None in (row["hotel_statement_id"], row["modified"])}
     assert column_by(messy_book.read(intake.UNUSABLE_MESSAGES), "message_id", "received").keys() == unusable
 
 

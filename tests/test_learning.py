@@ -26,6 +26,11 @@ def frames(book: Book, *tables) -> list[pd.DataFrame]:
     return [rows.toArrow().to_pandas() for rows in book.read_all(*tables)]
 
 
+def indexed(result) -> pd.DataFrame:
+    """A job's result, indexed and sorted by its first column."""
+    return result.toPandas().set_index(result.columns[0]).sort_index()
+
+
 def reported(book: Book) -> tuple[float, float]:
     return tuple(book.read(MODEL_REPORT).select("model", "baseline").first())
 
@@ -33,13 +38,14 @@ def reported(book: Book) -> tuple[float, float]:
 def test_rejection_risk_beats_the_supplier_rate(large_book):
     claims, ledger = frames(large_book, CLAIMS, LEDGER)
     first = ledger.sort_values("id").drop_duplicates("hotel_statement_id").query("1 <= status_id <= 5")
-    labelled = claims.dropna(subset="created").set_index("id").join(first.set_index("hotel_statement_id").status_id, how="inner")
+    outcome = first.set_index("hotel_statement_id").status_id
+    labelled = claims.dropna(subset="created").set_index("id").join(outcome, how="inner")
     labelled["rejected"] = labelled.status_id != 5
     early = labelled.created < closing.REJECTION_CUTOFF
     train, test = labelled[early], labelled[~early].sort_index()
     baseline = test.supplier_id.map(train.groupby("supplier_id").rejected.mean()).fillna(train.rejected.mean())
 
-    result = rejection.predict_rejection(large_book, closing.REJECTION_CUTOFF).toPandas().set_index("hotel_statement_id").sort_index()
+    result = indexed(rejection.predict_rejection(large_book, closing.REJECTION_CUTOFF))
     assert result.rejected.to_dict() == test.rejected.to_dict() and result.risk.between(0, 1).all()
     errors = [((guess.to_numpy() - test.rejected) ** 2).mean() for guess in (result.risk, baseline)]
     assert errors[0] < 0.9 * errors[1] and reported(large_book) == pytest.approx(errors)
@@ -47,7 +53,8 @@ def test_rejection_risk_beats_the_supplier_rate(large_book):
 
 def test_rejection_risk_ignores_the_outcomes_that_it_predicts(messy_book):
     def risks():
-        return column_by(rejection.predict_rejection(messy_book, closing.REJECTION_CUTOFF), "hotel_statement_id", "risk")
+        predicted = rejection.predict_rejection(messy_book, closing.REJECTION_CUTOFF)
+        return column_by(predicted, "hotel_statement_id", "risk")
 
     before = risks()
     held_out = F.col("hotel_statement_id").isin(list(before)) & F.col("status_id").between(1, 5)
@@ -65,7 +72,7 @@ def test_billing_delay_beats_the_supplier_median(large_book):
     train, test = labelled[early], labelled[~early]
     baseline = test.supplier_id.map(train.groupby("supplier_id").delay.median()).fillna(train.delay.median())
 
-    result = billing_delay.predict_delay(large_book, closing.BILLING_DELAY_CUTOFF).toPandas().set_index("payment_order_id")
+    result = indexed(billing_delay.predict_delay(large_book, closing.BILLING_DELAY_CUTOFF))
     assert result.delay_days.to_dict() == test.delay.to_dict() and result.predicted_days.notna().all()
     errors = [(guess - test.delay).abs().mean() for guess in (result.predicted_days, baseline)]
     assert errors[0] < errors[1] and reported(large_book) == pytest.approx(errors)
@@ -73,7 +80,8 @@ def test_billing_delay_beats_the_supplier_median(large_book):
 
 def test_a_fortnightly_biller_is_predicted_to_the_day(book_of):
     start = datetime(2024, 1, 5)
-    orders = [order(day, record_locator=str(day), created=start + timedelta(day), checkout=start + timedelta(day)) for day in range(220)]
+    stays = {day: start + timedelta(day) for day in range(220)}
+    orders = [order(day, record_locator=str(day), created=stay, checkout=stay) for day, stay in stays.items()]
     claims = [claim(day, record_locator=str(day), created=start + timedelta(day // 14 * 14 + 21)) for day in range(220)]
     newcomer = {"supplier_id": 2, "created": EARLIER}
     book = book_of((ORDERS, [*orders, order(999, **newcomer)]), (CLAIMS, [*claims, claim(999, **newcomer)]))
@@ -85,19 +93,22 @@ def test_a_fortnightly_biller_is_predicted_to_the_day(book_of):
 def test_the_forecast_beats_the_recent_mean(large_book):
     claims, suppliers = frames(large_book, CLAIMS, SUPPLIERS)
     cutoff = pd.Timestamp(closing.FORECAST_CUTOFF)
-    counts = pd.crosstab(claims.supplier_id.map(suppliers.set_index("id").country), (claims.created - cutoff).dt.days // 7)
+    country = claims.supplier_id.map(suppliers.set_index("id").country)
+    counts = pd.crosstab(country, (claims.created - cutoff).dt.days // 7)
     actual, baseline = counts[list(range(8))], counts[list(range(-8, 0))].mean(axis=1)
 
-    result = forecast.forecast_claims(large_book, closing.FORECAST_CUTOFF).toPandas().pivot(index="country", columns="week_start")
+    result = indexed(forecast.forecast_claims(large_book, closing.FORECAST_CUTOFF)).pivot(columns="week_start")
     assert (result.actual_claims.to_numpy() == actual.to_numpy()).all() and (result.forecast_claims >= 0).all(axis=None)
-    errors = [(result.forecast_claims - result.actual_claims).abs().mean(axis=None), actual.sub(baseline, axis=0).abs().mean(axis=None)]
+    misses = result.forecast_claims - result.actual_claims, actual.sub(baseline, axis=0)
+    errors = [missed.abs().mean(axis=None) for missed in misses]
     assert errors[0] < errors[1] and reported(large_book) == pytest.approx(errors)
 
 
 def test_the_forecast_ignores_the_weeks_that_it_predicts(messy_book):
     claims, suppliers = messy_book.read_all(CLAIMS, SUPPLIERS)
     known = claims.where(F.col("created").cast("date") < closing.FORECAST_CUTOFF)
-    both = [forecast.weekly_forecast(rows, suppliers, closing.FORECAST_CUTOFF).drop("actual_claims") for rows in (claims, known)]
+    both = [forecast.weekly_forecast(rows, suppliers, closing.FORECAST_CUTOFF) for rows in (claims, known)]
+    both = [rows.drop("actual_claims") for rows in both]
     assert sorted(both[0].collect()) == sorted(both[1].collect()) != []
 
 
@@ -106,14 +117,15 @@ def test_segments_explain_most_of_the_difference_between_suppliers(large_book):
     counts = pd.crosstab(ledger.hotel_statement_id.map(claims.set_index("id").supplier_id), ledger.status_id)
     counts = counts[counts.sum(axis=1) >= 10]
 
-    result = segments.segment_suppliers(large_book).toPandas().set_index("supplier_id").sort_index()
+    result = indexed(segments.segment_suppliers(large_book))
     shares = result.filter(like="share")
     assert list(result.index) == list(counts.index) and result.segment.between(0, 5).all()
     assert shares.mul(result.decisions, axis=0).to_numpy() == pytest.approx(counts.to_numpy())
     within = shares - shares.groupby(result.segment).transform("mean")
     assert (within**2).to_numpy().sum() <= 0.5 * ((shares - shares.mean()) ** 2).to_numpy().sum()
     assert (result.groupby(list(shares)).segment.nunique() == 1).all()
-    assert column_by(large_book.read(segments.SEGMENT_PROFILES), "segment", "suppliers") == result.segment.value_counts().to_dict()
+    sizes = column_by(large_book.read(segments.SEGMENT_PROFILES), "segment", "suppliers")
+    assert sizes == result.segment.value_counts().to_dict()
 
 
 def test_fewer_profiles_than_segments(book_of):
@@ -134,7 +146,10 @@ def test_planted_oddities_and_nothing_else_are_flagged(book_of):
         4: ("CURRENCY", {"currency": "JPY"}),
         5: (None, {"supplier_id": None, "amount": None, "currency": None, "created": None}),
     }
-    usual = {id: {"record_locator": str(id), "amount": price, "created": EARLIER + timedelta(random.randrange(3, 20))} for id, price in prices.items()}
+    usual = {
+        id: {"record_locator": str(id), "amount": price, "created": EARLIER + timedelta(random.randrange(3, 20))}
+        for id, price in prices.items()
+    }
     claims = [claim(id, **{**values, **planted.get(id, (None, {}))[1]}) for id, values in usual.items()]
     orders = [order(id, record_locator=str(id), total_cost=price) for id, price in prices.items()]
     book = book_of((CLAIMS, claims), (ORDERS, orders), (LEDGER, [{"id": 1, "hotel_statement_id": 0, "status_id": 5}]))
@@ -147,7 +162,7 @@ def test_planted_oddities_and_nothing_else_are_flagged(book_of):
 def test_hundredfold_amounts_in_real_tables_are_flagged(spark, sample_dir):
     book = Book.trial_copy(spark, sample_dir)
     pairs = book.read(CLAIMS).join(book.read(ORDERS).drop("id"), BOOKING)
-    inflated = pairs.where("amount = total_cost * 100 AND amount > 0 AND currency = total_cost_currency").select("id").collect()
+    inflated = pairs.where("amount = total_cost * 100 AND amount > 0 AND currency = total_cost_currency").collect()
     scores = column_by(unusual.find_unusual_claims(book), "hotel_statement_id", "amount_score")
     flagged = {id for id, score in scores.items() if score >= unusual.REVIEW_SCORE}
     assert inflated and sum(row.id in flagged for row in inflated) >= 0.9 * len(inflated)
@@ -159,7 +174,8 @@ def test_learned_matching_beats_the_nearest_order_of_the_same_price(large_book):
     first_order = orders.groupby(BOOKING).id.min().rename("order")
     late = claims[claims.created >= closing.MATCHING_CUTOFF].join(first_order, on=BOOKING)
     unmatched = late[late.order.isna()]
-    last = feed.sort_values("message_id").dropna(subset="hotel_statement_id").drop_duplicates("hotel_statement_id", keep="last")
+    messages = feed.sort_values("message_id").dropna(subset="hotel_statement_id")
+    last = messages.drop_duplicates("hotel_statement_id", keep="last")
     labels = last.join(first_order, on=BOOKING).set_index("hotel_statement_id").order.reindex(unmatched.id).dropna()
     priced = unmatched.dropna(subset=["supplier_id", "amount", "currency"]).merge(
         orders.dropna(subset="checkout"),
@@ -169,7 +185,7 @@ def test_learned_matching_beats_the_nearest_order_of_the_same_price(large_book):
     priced["apart"] = (priced.checkout - priced.created_x).abs()
     baseline = priced.sort_values(["apart", "id_y"]).groupby("id_x").id_y.first()
 
-    result = order_matching.suggest_orders(large_book, closing.MATCHING_CUTOFF).toPandas().set_index("hotel_statement_id")
+    result = indexed(order_matching.suggest_orders(large_book, closing.MATCHING_CUTOFF))
     assert sorted(result.index) == sorted(unmatched.id)
     assert result.corrected_order_id.dropna().to_dict() == labels.to_dict()
     assert (result.score.between(0, 1) == result.suggested_order_id.isin(orders.id)).all()

@@ -33,10 +33,10 @@ def outcome_of(billed: dict, expected: dict, terms: dict) -> str:
         pattern = billed["currency"].ljust(3).translate(str.maketrans("_%", "?*"))
         if not fnmatchcase(expected["total_cost_currency"].ljust(3), pattern):
             return "WRONG_CURRENCY"
-    figures = billed["amount"], expected["total_cost"], terms["conciliation_tolerance_perc"], terms["conciliation_tolerance_max"]
-    if None in figures:
+    amount, cost = billed["amount"], expected["total_cost"]
+    percent, cap = terms["conciliation_tolerance_perc"], terms["conciliation_tolerance_max"]
+    if None in (amount, cost, percent, cap):
         return "ERROR_TOLERANCE"
-    amount, cost, percent, cap = figures
     return "CONCILIATED" if cost - amount < min(amount * percent / 100, cap) else "ERROR_TOLERANCE"
 
 
@@ -53,7 +53,8 @@ def run_model(claims: list[dict], orders: list[dict], suppliers: list[dict], spe
     def orders_for(billed):
         return [row for row in pending(orders) if booking(row) and booking(row) == booking(billed)]
 
-    queue = sorted((row["statement_locator"].rstrip(" "), row["id"], row) for row in pending(claims) if row["statement_locator"] is not None)
+    stated = [row for row in pending(claims) if row["statement_locator"] is not None]
+    queue = sorted((row["statement_locator"].rstrip(" "), row["id"], row) for row in stated)
     skipped = {name for name, _, row in queue if row["supplier_id"] not in terms or len(orders_for(row)) > 1}
     for billed in (row for name, _, row in queue if name not in skipped):
         billed["status"] = "NOT_FOUND"
@@ -79,7 +80,8 @@ def test_a_dispute_leaves_the_order_for_the_next_claim_and_a_payment_does_not(bo
     claims = [claim(3, amount="50"), claim(4, record_locator="abc123"), claim(5), claim(1, statement_locator="S2")]
     book = book_of((SUPPLIERS, [supplier()]), (LEGACY_CLAIMS, claims), (LEGACY_ORDERS, [order()]))
     added = legacy.reconcile_legacy(book, AS_OF)
-    assert column_by(added, "hotel_statement_id", "status") == {3: "ERROR_TOLERANCE", 4: "CONCILIATED", 5: "NOT_FOUND", 1: "NOT_FOUND"}
+    statuses = column_by(added, "hotel_statement_id", "status")
+    assert statuses == {3: "ERROR_TOLERANCE", 4: "CONCILIATED", 5: "NOT_FOUND", 1: "NOT_FOUND"}
     assert column_by(book.read(LEGACY_CLAIMS), "id", "modified") == {3: AS_OF, 4: AS_OF, 5: EARLIER, 1: EARLIER}
 
 
@@ -104,14 +106,17 @@ def test_skipped_statements_are_reported_or_fail_a_strict_run(messy_book, messy_
 
 
 def test_one_statement_is_decided_or_refused_as_a_whole(book_of):
-    claims = [claim(1), claim(2, supplier_id=None), claim(3, statement_locator="S2   "), claim(4, statement_locator="S22")]
+    claims = [claim(1), claim(2, supplier_id=None)]
+    claims += [claim(3, statement_locator="S2   "), claim(4, statement_locator="S22")]
     book = book_of((SUPPLIERS, [supplier()]), (LEGACY_CLAIMS, claims), (LEGACY_ORDERS, [order()]))
     with pytest.raises(RuleViolation, match="NO_SUPPLIER"):
         legacy.reconcile_statement(book, "S1", AS_OF)
     assert book.version == 0
-    assert column_by(legacy.reconcile_statement(book, "S2 ", AS_OF), "hotel_statement_id", "statement_locator") == {3: "S2"}
+    added = legacy.reconcile_statement(book, "S2 ", AS_OF)
+    assert column_by(added, "hotel_statement_id", "statement_locator") == {3: "S2"}
     assert legacy.reconcile_statement(book, "S2", AS_OF).count() == 0
-    assert column_by(book.read(LEGACY_CLAIMS), "id", "status") == {1: "PENDING", 2: "PENDING", 3: "CONCILIATED", 4: "PENDING"}
+    statuses = column_by(book.read(LEGACY_CLAIMS), "id", "status")
+    assert statuses == {1: "PENDING", 2: "PENDING", 3: "CONCILIATED", 4: "PENDING"}
     assert column_by(book.read(LEGACY_ORDERS), "id", "status") == {11: "CONCILIATED"}
 
 

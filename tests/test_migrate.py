@@ -24,7 +24,8 @@ def test_every_row_is_moved_or_held_back_with_its_values_unchanged(messy_book):
     for _ in range(2):
         migrate.migrate(messy_book)
         for old_table, table in ((LEGACY_CLAIMS, CLAIMS), (LEGACY_ORDERS, ORDERS)):
-            old, moved, held = (bag(rows.select(*table.columns)) for rows in messy_book.read_all(old_table, table, migrate.held_back(old_table)))
+            stored = messy_book.read_all(old_table, table, migrate.held_back(old_table))
+            old, moved, held = (bag(rows.select(*table.columns)) for rows in stored)
             assert moved and held and moved + held == old
     old_ledger = messy_book.read(LEGACY_LEDGER).drop("statement_locator", "status")
     assert bag(messy_book.read(LEDGER).drop("status_id")) == bag(old_ledger)
@@ -49,7 +50,8 @@ def test_a_repair_is_complete_and_can_be_undone(messy_book):
 
 
 def test_upper_case_follows_unicode(book_of):
-    book = book_of((LEGACY_CLAIMS, [claim(1, record_locator="straß"), claim(2, record_locator="STRASS"), claim(3, record_locator="ıi")]))
+    spellings = {1: "straß", 2: "STRASS", 3: "ıi"}
+    book = book_of((LEGACY_CLAIMS, [claim(id, record_locator=locator) for id, locator in spellings.items()]))
     assert column_by(locators.repair(book), "id", "new_locator") == {1: "STRASS", 2: None, 3: "II"}
 
 
@@ -58,6 +60,8 @@ def test_a_repeated_cut_over_keeps_its_decisions(spark, messy_book):
     again = Book(spark, messy_book.location)
     assert added > 0 and migrate.cut_over(again, AS_OF).count() == 0
     assert again.read(LEDGER).count() == again.read(LEGACY_LEDGER).count() + added
+    with pytest.raises(RuleViolation, match="since it was migrated"):
+        migrate.migrate(again)
 
 
 @pytest.mark.parametrize("backfill, status", [(True, "CONCILIATED"), (False, "PENDING")])

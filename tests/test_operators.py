@@ -22,12 +22,14 @@ def many_partitions(spark):
 
 def scattered_ids() -> list[int]:
     random = Random(3)
-    ids = {*range(-50, 50), -(2**63), 2**63 - 1, *(random.getrandbits(bits) for bits in range(10, 63) for _ in range(8))}
+    ids = {*range(-50, 50), -(2**63), 2**63 - 1}
+    ids.update(random.getrandbits(bits) for bits in range(10, 63) for _ in range(8))
     return random.sample(sorted(ids), len(ids))
 
 
-def test_new_ids_follow_the_key_without_gaps(spark):
-    keys = scattered_ids()
+@pytest.mark.parametrize("size", [0, 100, 500])
+def test_new_ids_follow_the_key_without_gaps(spark, size):
+    keys = scattered_ids()[:size]
     numbered = assign_ids(spark.createDataFrame([(key,) for key in keys], "key bigint"), "key", after=70)
     assert column_by(numbered, "key", "id") == {key: number for number, key in enumerate(sorted(keys), 71)}
 
@@ -43,13 +45,15 @@ def test_groups_are_numbered_separately(spark):
 
 def test_running_totals_carry_across_slices(spark):
     random = Random(4)
-    rows = [(id, random.choice([None] * 5 + ["hot"] * 5 + [str(id % 40)]), random.randrange(3), random.randrange(-5, 9)) for id in range(900)]
+    groups = [random.choice([None] * 5 + ["hot"] * 5 + [str(id % 40)]) for id in range(900)]
+    rows = [(id, group, random.randrange(3), random.randrange(-5, 9)) for id, group in enumerate(groups)]
     sums, expected = Counter(), {}
     for id, group, _, value in sorted(rows, key=lambda row: (-row[2], row[0])):
         sums[group] += value
         expected[id] = sums[group]
     frame = spark.createDataFrame(rows, "id bigint, group string, size int, value int")
-    assert column_by(running_total(frame, ["group"], [F.desc("size"), "id"], F.col("value"), "sum"), "id", "sum") == expected
+    totalled = running_total(frame, ["group"], [F.desc("size"), "id"], F.col("value"), "sum")
+    assert column_by(totalled, "id", "sum") == expected
 
 
 def test_components_of_a_long_chain_a_large_star_and_a_pair(spark):
@@ -66,15 +70,17 @@ def test_nearest_targets_on_both_sides(spark):
 
     def events(size: int, keys: int) -> list[tuple]:
         start = datetime(2024, 3, 1)
-        return [(id, random.choice([0, random.randrange(keys)]), start + timedelta(hours=random.randrange(900))) for id in range(size)]
+        times = [start + timedelta(hours=random.randrange(900)) for _ in range(size)]
+        return [(id, random.choice([0, random.randrange(keys)]), time) for id, time in enumerate(times)]
 
     probes, targets = events(400, 30), events(300, 25)
     frames = [spark.createDataFrame(rows, "id bigint, key bigint, time timestamp_ntz") for rows in (probes, targets)]
     found = nearest_in_time(*frames).select("id", "before.id", "after.id").collect()
     expected = []
     for id, key, time in probes:
+        offsets = [(when - time, target) for target, its_key, when in targets if its_key == key]
         sides = [
-            [(abs(when - time), target) for target, its_key, when in targets if its_key == key and sign * (when - time) >= timedelta(0)]
+            [(abs(offset), target) for offset, target in offsets if sign * offset >= timedelta(0)]
             for sign in (-1, 1)
         ]
         expected.append((id, *(min(side)[1] if side else None for side in sides)))

@@ -1,5 +1,7 @@
 """Restoring a book from its text dump."""
 
+from collections import Counter
+
 import pytest
 
 from tallyfolio import Book
@@ -26,8 +28,8 @@ def test_every_line_is_loaded_or_quarantined_unchanged(spark, messy_book, messy_
         assert rejected and records(target.read(reload.rejected_lines(dump)).orderBy("line_no")) == rejected
 
         shown = [column for column in reload.LOAD_REPORT.columns if column in dump.target.columns]
-        loaded = [{column: row[column] for column in shown} for row in verdicts.values() if row["verdict"] == reload.LOADED]
-        assert records(target.read(dump.target).select(*shown).orderBy("id")) == sorted(loaded, key=lambda row: row["id"])
+        loaded = [tuple(row[column] for column in shown) for row in verdicts.values() if row["verdict"] == "LOADED"]
+        assert bag(target.read(dump.target).select(*shown)) == Counter(loaded)
 
 
 def test_starting_over_replaces_the_book_and_a_refused_load_leaves_it(spark, messy_book, tmp_path):

@@ -18,7 +18,18 @@ from tallyfolio.sources.schemas import CLAIMS, DECISION, FEED, LEDGER, ORDERS, S
 from tallyfolio.sources.tables import stream_table
 from tallyfolio.streaming import claims, feed, ledger
 from tallyfolio.streaming.runner import follow
-from tests.support import AS_OF, EARLIER, assert_as_defined, bag, claim, column_by, order, stored_rows, supplier, to_arrow
+from tests.support import (
+    AS_OF,
+    EARLIER,
+    assert_as_defined,
+    bag,
+    claim,
+    column_by,
+    order,
+    stored_rows,
+    supplier,
+    to_arrow,
+)
 
 RECONCILE = partial(claims.reconcile_arrivals, as_of=AS_OF)
 
@@ -48,13 +59,14 @@ class Inbox:
         pq.write_table(to_arrow(table, rows), self.folder / table.name / f"{next(self.numbers)}.parquet")
 
     def drain(self, book: Book) -> Book:
-        streams = [stream_table(self.spark, table, str(self.folder / table.name), batch_bytes=1) for table in self.tables]
+        follow_folder = partial(stream_table, self.spark, batch_bytes=1)
+        streams = [follow_folder(table, str(self.folder / table.name)) for table in self.tables]
         self.job(*streams, book).awaitTermination()
         return Book(self.spark, book.location)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_crashes_give_the_defined_result(spark, messy_book, messy_dir, tmp_path, monkeypatch, name):
+def test_shuffled_batches_and_crashes_change_nothing(spark, messy_book, messy_dir, tmp_path, monkeypatch, name):
     job, tables, kept = STREAMS[name]
     inbox = Inbox(spark, tmp_path, job, tables)
     shuffled = {table.name: stored_rows(messy_dir, table) for table in tables}
@@ -110,7 +122,8 @@ def test_a_late_claim_unites_two_batches(spark, book_of, tmp_path):
     book = inbox.drain(book_of())
     assert book.read(claims.STATEMENT_BATCHES).count() == 2
     inbox.deliver(CLAIMS, [claim(1, created=EARLIER + timedelta(minutes=30))])
-    assert list(bag(inbox.drain(book).read(claims.STATEMENT_BATCHES))) == [(1, EARLIER, EARLIER + timedelta(minutes=60), 3, 1)]
+    united = inbox.drain(book).read(claims.STATEMENT_BATCHES)
+    assert united.collect() == [(1, EARLIER, EARLIER + timedelta(minutes=60), 3, 1)]
 
 
 def test_later_acceptances_withdraw_an_alert(spark, book_of, tmp_path):
