@@ -16,11 +16,12 @@ from tallyfolio.plans import instalments, intake, legacy, locators, maintenance,
 from tallyfolio.plans import queries as plan_queries
 from tallyfolio.profiling import queries as profiling_queries
 from tallyfolio.quality import queries as quality_queries
-from tallyfolio.quality.constraints import RuleViolation, require_none
+from tallyfolio.quality.constraints import require_none
 from tallyfolio.reports import queries as report_queries
 from tallyfolio.session import build_session
 from tallyfolio.sources.book import Book, OverlappingRun
-from tallyfolio.sources.schemas import CLAIMS, FEED, LEDGER, ORDERS
+from tallyfolio.sources.files import Location
+from tallyfolio.sources.schemas import CLAIMS, FEED, LEDGER, ORDERS, Table
 from tallyfolio.sources.tables import stream_table
 from tallyfolio.streaming import claims as claim_streams
 from tallyfolio.streaming import feed as feed_streams
@@ -73,6 +74,7 @@ def _reconcile(book: Book, options: Options) -> DataFrame:
     """Decide every outstanding claim and append the decisions to the ledger."""
     if options.instalments:
         added = instalments.reconcile_in_instalments(book, options.as_of, options.instalments, options.stop_after)
+        print(f"Instalments left: {instalments.instalments_left(book)}")
     elif options.with_reports:
         added = payments.reconcile_and_pay(book, options.as_of)
     else:
@@ -167,21 +169,28 @@ def _stream(book: Book, options: Options) -> None:
     job(*streams, book, every=options.every, **run_time).awaitTermination()
 
 
-def _query(book: Book, options: Options) -> DataFrame | None:
+def _query(book: Book, options: Options) -> DataFrame:
     """Run a ready-made query on a book or a plain folder of tables, which stays as it is."""
     query = ready_made_queries()[options.name]
     run_time = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    result = query(book.spark, book.location, **run_time)
-    return result.write.parquet(options.output) if options.output else result
+    return query(book.spark, book.location, **run_time)
 
 
-def _export(book: Book, options: Options) -> DataFrame | None:
-    """Show a table of the book, or write it out as plain Parquet."""
+def _named_table(book: Book, name: str) -> Table:
     tables = book.tables()
-    if options.name not in tables:
-        raise FileNotFoundError(f"The book has no table {options.name}. It has: {', '.join(sorted(tables))}")
-    rows = book.read(tables[options.name])
-    return rows.write.parquet(options.output) if options.output else rows
+    if name not in tables:
+        raise FileNotFoundError(f"The book has no table {name}. It has: {', '.join(sorted(tables))}")
+    return tables[name]
+
+
+def _compact(book: Book, options: Options) -> None:
+    """Fold the small files of any one table together."""
+    maintenance.compact(book, _named_table(book, options.name))
+
+
+def _export(book: Book, options: Options) -> DataFrame:
+    """Show a table of the book, or write it out as plain Parquet."""
+    return book.read(_named_table(book, options.name))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -190,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, timed: bool = False, strict: bool = False) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action, source=None, table=None)
+        sub.set_defaults(action=action, source=None, table=None, output=None, stop_after=None)
         sub.add_argument("--book", required=True, metavar="FOLDER", help="where the book is kept")
         if action not in (_query, _export):
             start = sub.add_mutually_exclusive_group()
@@ -226,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     command("cut-over", _cut_over, timed=True, strict=True)
     command("check", _check)
     command("rebuild", _rebuild)
+    command("compact", _compact).add_argument("name", metavar="TABLE")
     sub = command("stream", _stream, timed=True)
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--follow", nargs="+", required=True, metavar="FOLDER")
@@ -243,14 +253,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and show a summary of what it did. A job that refuses to run gives exit code 1."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if vars(options).get("stop_after") is not None and not options.instalments:
+    if options.stop_after is not None and not options.instalments:
         parser.error("--stop-after needs --instalments")
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        summary = options.action(Book(spark, options.book, options.source or dict(options.table or ())), options)
-    except (RuleViolation, OverlappingRun, FileNotFoundError) as refusal:
-        print(refusal, file=sys.stderr)
+        if options.output and Location(spark, options.output).exists():
+            raise FileExistsError(f"The output folder {options.output} exists already")
+        result = options.action(Book(spark, options.book, options.source or dict(options.table or ())), options)
+    except (ValueError, OverlappingRun, FileNotFoundError, FileExistsError) as refusal:
+        print(f"tallyfolio: {refusal}", file=sys.stderr)
         return 1
-    if summary is not None:
-        summary.show(truncate=False)
+    if options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(truncate=False)
     return 0

@@ -48,6 +48,11 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """A thin selection from a large table, regrouped so that writing it doesn't leave a tiny file per task."""
+    return rows.hint("rebalance")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, whose columns are lined up by name."""
     return reduce(DataFrame.unionByName, parts)

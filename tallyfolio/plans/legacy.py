@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.status import outcome_name
 from tallyfolio.operators import statements
 from tallyfolio.operators.decisions import ledger_rows
+from tallyfolio.operators.groups import gathered
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import BOOKING, fold_case
 from tallyfolio.operators.statements import STATEMENT
@@ -75,7 +76,7 @@ def reconcile_legacy(book: Book, as_of: datetime, ignore_case: bool = True, stri
         if strict:
             require_none(failures, "Some pending claims have no supplier or several orders")
         decided = statements.decide_statements(looked_up, as_of)
-        return _publish(book, decided, as_of, Replace(LOOKUP_FAILURES, failures))
+        return _publish(book, decided, as_of, Replace(LOOKUP_FAILURES, gathered(failures)))
 
 
 @contextmanager
@@ -121,7 +122,7 @@ def reconcile_by_status(book: Book, as_of: datetime) -> DataFrame:
     claims, orders, suppliers = book.read_all(LEGACY_CLAIMS, LEGACY_ORDERS, SUPPLIERS)
     claims = statements.unpadded(claims, STATEMENT)
     with cached(statements.look_up_pending(claims, orders, suppliers, ignore_case=False)) as looked_up:
-        failures = Replace(LOOKUP_FAILURES, statements.lookup_failures(looked_up))
+        failures = Replace(LOOKUP_FAILURES, gathered(statements.lookup_failures(looked_up)))
         return _publish(book, statements.decide_one_by_one(looked_up, as_of), as_of, failures)
 
 

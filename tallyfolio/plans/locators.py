@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.operators.groups import filled, repeated_values, stack_tables
+from tallyfolio.operators.groups import filled, gathered, repeated_values, stack_tables
 from tallyfolio.operators.joins import lookup
 from tallyfolio.sources.book import Append, Book, Replace, Upsert
 from tallyfolio.sources.schemas import COUNT, ID, LEGACY_CLAIMS, LEGACY_ORDERS, TEXT, Table
@@ -83,5 +83,5 @@ def link_orders(orders: DataFrame, claims: DataFrame) -> DataFrame:
 def link(book: Book) -> DataFrame:
     """Write the old orders with their claim's id as ``linked_payment_order``; return those left ambiguous."""
     book.commit(Replace(LINKED_ORDERS, link_orders(*book.read_all(LEGACY_ORDERS, LEGACY_CLAIMS))))
-    book.commit(Replace(AMBIGUOUS_LINKS, book.read(LINKED_ORDERS).where(F.col("claim_count") > 1)))
+    book.commit(Replace(AMBIGUOUS_LINKS, gathered(book.read(LINKED_ORDERS).where(F.col("claim_count") > 1))))
     return book.read(AMBIGUOUS_LINKS)

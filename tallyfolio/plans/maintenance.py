@@ -31,12 +31,18 @@ def check_tables(book: Book) -> DataFrame:
     return stack_tables({table.name: check(book.read(table)) for table in (SUPPLIERS, CLAIMS, ORDERS, LEDGER)})
 
 
-def clustered(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows sorted by ``keys`` across even, well-filled files, so that Parquet statistics find a key.
+def clustered(book: Book, table: Table, *keys: str, divide_by: str | None = None) -> Replace:
+    """The table sorted by ``keys`` across even, well-filled files, so that Parquet statistics find a key.
 
-    The id is the last part of the range, which lets a hot key spread over as many files as it needs.
+    The table's key is the last part of the range, which lets a hot value spread over as many files as it needs.
     """
-    return rows.repartitionByRange(*keys, "id").sortWithinPartitions(*keys, "id")
+    order = list(dict.fromkeys(column for column in (divide_by, *keys, *table.key) if column))
+    return Replace(table, book.read(table).repartitionByRange(*order).sortWithinPartitions(*order), divide_by)
+
+
+def compact(book: Book, table: Table) -> None:
+    """Fold the many small appends and upserts that a stream leaves in a table into a few files."""
+    book.commit(clustered(book, table, divide_by=book.divided_by(table)))
 
 
 def gather_statistics(book: Book, tables: Sequence[Table], exact: bool) -> DataFrame:
@@ -67,11 +73,10 @@ def rebuild(book: Book) -> DataFrame:
     Claims and orders are arranged by supplier and locator. The ledger gets one folder per outcome, arranged
     by claim. All earlier appends and upserts are folded in.
     """
-    claims, orders, ledger = book.read_all(CLAIMS, ORDERS, LEDGER)
     book.commit(
-        Replace(CLAIMS, clustered(claims, *BOOKING)),
-        Replace(ORDERS, clustered(orders, *BOOKING)),
-        Replace(LEDGER, clustered(ledger, "status_id", "hotel_statement_id"), divide_by="status_id"),
+        clustered(book, CLAIMS, *BOOKING),
+        clustered(book, ORDERS, *BOOKING),
+        clustered(book, LEDGER, "hotel_statement_id", divide_by="status_id"),
     )
     gather_statistics(book, [CLAIMS, ORDERS, LEDGER], exact=False)
     return control_totals(book)

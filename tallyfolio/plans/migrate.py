@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfolio import outcomes
 from tallyfolio.functions.status import outcome_code, status_name
 from tallyfolio.operators.decisions import decide_outstanding, ledger_rows
-from tallyfolio.operators.groups import repeated_values, stack_tables
+from tallyfolio.operators.groups import gathered, repeated_values, stack_tables
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.statements import STATEMENT
 from tallyfolio.operators.views import current_outcomes, status_dictionary
@@ -99,7 +99,7 @@ def migrate(book: Book, strict: bool = False, backfill_status: bool = True) -> N
         broken = judged.where(F.col("verdict") != MIGRATED)
         if strict:
             require_none(broken.select("id", "record_locator", "verdict"), f"{old_table.name} breaks a locator rule")
-        changes += [Replace(table, _migrated(judged)), Replace(held_back(old_table), broken)]
+        changes += [Replace(table, _migrated(judged)), Replace(held_back(old_table), gathered(broken))]
     book.commit(*changes, notes={_NOTE: book.version + 1})
 
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.operators.groups import repeated_values, stack_tables
+from tallyfolio.operators.groups import gathered, repeated_values, stack_tables
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import flag_known_supplier
 from tallyfolio.plans.legacy import reconcile_legacy
@@ -114,7 +114,7 @@ def load_tables(dumped: Book, target: Book, strict: bool = False) -> DataFrame:
     changes = [Replace(LEGACY_LEDGER, LEGACY_LEDGER.empty(target.spark)), Replace(LOAD_REPORT, report)]
     for dump, lines in judged:
         rejected = lines.where(F.col("verdict") != LOADED).select("line_no", "raw.*", "verdict")
-        changes += [Replace(dump.target, _loaded(lines)), Replace(rejected_lines(dump), rejected)]
+        changes += [Replace(dump.target, _loaded(lines)), Replace(rejected_lines(dump), gathered(rejected))]
     target.commit(*changes)
     return target.read(LOAD_REPORT)
 

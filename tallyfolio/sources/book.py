@@ -63,6 +63,7 @@ class _Folders:
     plain: list[str] = field(default_factory=list)
     divided: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    divided_by: str | None = None
 
 
 class Book:
@@ -93,6 +94,8 @@ class Book:
     def _start_from(self, source: str | Mapping[str, str] | None) -> None:
         if isinstance(source, str):
             original = Book(self.spark, source)
+            if not original._tables:
+                raise FileNotFoundError(f"There are no tables at {original.location}")
             self._tables, self._schemas, self.notes = original._tables, original._schemas, original.notes
         elif source:
             paths = {name: Location(self.spark, path).absolute() for name, path in source.items()}
@@ -109,6 +112,8 @@ class Book:
 
     def refresh(self) -> None:
         """Move on to the latest commit."""
+        if self.version and not self._commit_file(self.version + 1).exists():
+            return
         entries = Location(self.spark, f"{self.location}/commits").names()
         latest = max((int(entry[:-5]) for entry in entries if entry.endswith(".json")), default=0)
         if latest > self.version:
@@ -141,6 +146,10 @@ class Book:
         """The rows of a table that the first run of a job creates."""
         return self.read(table) if self.holds(table) else table.empty(self.spark)
 
+    def divided_by(self, table: Table) -> str | None:
+        """The column by whose values the table was last written into subfolders, if any."""
+        return self._tables[table.name].divided_by
+
     def last_appended(self, table: Table) -> DataFrame:
         """Only the rows of the table's latest undivided append."""
         return read_table(self.spark, table, self._tables[table.name].plain[-1])
@@ -185,7 +194,7 @@ class Book:
             return self._write_upsert(change, kept, path)
         if change.divide_by:
             table.conform(change.rows).write.partitionBy(change.divide_by).parquet(path)
-            return replace(kept, divided=[*kept.divided, path])
+            return replace(kept, divided=[*kept.divided, path], divided_by=change.divide_by)
         table.conform(change.rows).write.parquet(path)
         return replace(kept, plain=[*kept.plain, path])
 

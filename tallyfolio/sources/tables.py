@@ -21,8 +21,11 @@ def read_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, table: Table, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a Parquet folder as files land in it. A single file gives a stream of one batch."""
-    if Location(spark, path).is_file():
+    location = Location(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"There is no folder or file to follow at {path}")
+    if location.is_file():
         # The file source takes a folder or a pattern, so the file is named by a pattern that only it fits.
-        folder, name = path.rsplit("/", 1)
+        folder, name = location.absolute().rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
     return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(path)

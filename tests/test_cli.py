@@ -39,6 +39,18 @@ def test_a_stream_runs_until_it_has_caught_up(spark, messy_dir, tmp_path):
     assert_as_defined(spark.read.parquet(exported), messy_dir, "stream_supplier_payables")
 
 
-def test_a_missing_table_is_reported(tmp_path, capsys):
-    assert main(["reconcile", "--book", str(tmp_path)]) == 1
-    assert "has no table" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        ("reconcile", "has no table"),
+        ("reconcile --source {tables}/nowhere", "no tables at"),
+        ("reconcile --source {tables} --as-of 2025-01-01T00:00+02:00", "without a zone"),
+        ("catch-up --source {tables} --first-day 2024-12-01 --last-day 2024-09-01", "before the first"),
+        ("check --source {tables}", "break a table rule"),
+        ("stream land-feed --follow {tables}/nowhere", "to follow at"),
+        ("export conciliation --output {tables}", "exists already"),
+    ],
+)
+def test_mistakes_are_explained(messy_dir, tmp_path, capsys, arguments, complaint):
+    assert main([*arguments.format(tables=messy_dir).split(), "--book", str(tmp_path)]) == 1
+    assert complaint in capsys.readouterr().err
