@@ -27,23 +27,32 @@ def is_checkout_pending(checkout: Column, as_of: Column) -> Column:
     return checkout > as_of
 
 
+def has_wildcard(currency: Column) -> Column:
+    return currency.contains("_") | currency.contains("%")
+
+
+def _as_regex(pattern: Column) -> Column:
+    """A wildcard pattern as a regular expression that, unlike LIKE's, cannot backtrack for ever.
+
+    Hotels write these patterns. The text between two ``%`` is pinned to its first occurrence, which loses no match.
+    """
+    literal = F.translate(F.regexp_replace(pattern, r"[\p{Punct}&&[^_%]]", r"\\$0"), "_", ".")
+    pinned = F.regexp_replace(literal, "%([^%]*)(?=%)", "(?>.*?$1)")
+    return F.concat(F.lit(r"(?s)\A"), F.replace(pinned, F.lit("%"), F.lit(".*")), F.lit(r"\z"))
+
+
 def is_wrong_currency(cost_currency: Column, currency: Column) -> Column:
     """Whether the order's currency fails to fit the claim's, which is read as a pattern.
 
     ``_`` stands for one character and ``%`` for any number. Case counts, nothing can be escaped, and
     shorter values are padded with spaces to three characters.
     """
-
-    def padded(code: Column) -> Column:
-        return F.rpad(code, F.greatest(F.length(code), F.lit(CURRENCY_LENGTH)), " ")
-
-    pattern = F.replace(padded(currency), F.lit("\\"), F.lit("\\\\"))
-    # LIKE compiles its pattern anew for every row, so the equal codes of nearly all claims go around it.
-    return (cost_currency != currency) & ~F.like(padded(cost_currency), pattern)
-
-
-def has_wildcard(currency: Column) -> Column:
-    return currency.contains("_") | currency.contains("%")
+    expected, claimed = (
+        F.rpad(code, F.greatest(F.length(code), F.lit(CURRENCY_LENGTH)), " ") for code in (cost_currency, currency)
+    )
+    fits = F.when(has_wildcard(currency), F.rlike(expected, _as_regex(claimed))).otherwise(expected == claimed)
+    # Nearly all claims are settled by the first, cheap test.
+    return (cost_currency != currency) & ~fits
 
 
 def within_tolerance(difference: Column, amount: Column, percent: Column, cap: Column) -> Column:

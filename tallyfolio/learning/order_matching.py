@@ -8,7 +8,7 @@ claim's supplier or locator without listing them all, however many there are.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.times import day_of, moment, seconds_between, span
@@ -16,7 +16,8 @@ from tallyfolio.learning.evaluation import publish_predictions
 from tallyfolio.learning.logistic import fit_weights, probability, weights_table
 from tallyfolio.operators.groups import filled, first_per_group, last_per_group
 from tallyfolio.operators.joins import lookup
-from tallyfolio.operators.matching import BOOKING, as_orders, claim_terms, orders_by_booking, without_counterpart
+from tallyfolio.operators.likeness import with_masked_keys
+from tallyfolio.operators.matching import BOOKING, claim_terms, orders_by_booking, without_counterpart
 from tallyfolio.operators.nearest import nearest_in_time
 from tallyfolio.sources.book import Book, Replace
 from tallyfolio.sources.schemas import CLAIMS, FEED, ID, ORDERS, Table
@@ -51,22 +52,15 @@ def _with_traits(rows: DataFrame, amount: str, currency: str) -> DataFrame:
     return rows.withColumns({"locator": F.nullif(F.upper(F.trim("record_locator")), F.lit("")), "price": price})
 
 
-def _shortened(locator: Column, position: Column) -> Column:
-    """The locator less one character. Two locators are near if this can make them equal."""
-    return F.overlay(locator, F.lit(""), position, 1)
-
-
 def _agreement_keys(rows: DataFrame) -> DataFrame:
-    """One row per ``key``: the locator, the supplier, or it and a shortened locator; with and without price."""
-    part, locator, price = F.col("part"), F.col("locator"), F.col("price")
-    loose = (
-        F.when(part < 0, F.when(locator.isNotNull(), F.xxhash64(locator)))
-        .when(F.col("supplier_id").isNull(), None)
-        .otherwise(F.xxhash64("supplier_id", F.when(part > 0, _shortened(locator, part))))
-    )
-    parts = rows.withColumn("part", F.explode(F.sequence(F.lit(-1), F.coalesce(F.length(locator), F.lit(0)))))
-    keys = F.array("loose", F.when(price.isNotNull(), F.xxhash64("loose", price)))
-    return filled(parts.withColumn("loose", loose), "loose").select("id", "time", F.explode(keys).alias("key"))
+    """One row per ``key``: the locator, the supplier, or it and a masked locator; with and without price."""
+    by_locator = F.array(F.when(F.col("locator").isNotNull(), F.xxhash64("locator")))
+    masks = F.array_append(F.coalesce("masked_keys", F.array()), F.lit(0).cast("bigint"))
+    by_supplier = F.transform(masks, lambda mask: F.xxhash64("supplier_id", mask))
+    loose = F.when(F.col("supplier_id").isNull(), by_locator).otherwise(F.concat(by_locator, by_supplier))
+    keyed = with_masked_keys(rows, "locator").select("id", "time", "price", F.explode(loose).alias("loose"))
+    keys = F.array("loose", F.when(F.col("price").isNotNull(), F.xxhash64("loose", "price")))
+    return filled(keyed, "loose").select("id", "time", F.explode(keys).alias("key"))
 
 
 def _price_keys(rows: DataFrame, time: str) -> DataFrame:
@@ -98,18 +92,16 @@ def candidate_pairs(unmatched: DataFrame, claims: DataFrame, orders: DataFrame,
         "id", *_TRAITS, "checkout", "coalesce(checkout, created) AS time", "claimed IS NULL AS unclaimed"
     )
     offers = staged(offers)
-    described = as_orders(offers.withColumn("order", F.struct("*")), "order")
+    described = offers.withColumnRenamed("id", "payment_order_id")
     pairs = lookup(_nearest_orders(seekers, offers), described, ["payment_order_id"], "inner")
-
-    def variants(locator: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(locator)), lambda position: _shortened(locator, position))
+    pairs = with_masked_keys(pairs, "locator").select("hotel_statement_id", F.struct("*").alias("order"))
 
     agreements = {f"same_{trait}": F.col(trait) == F.col(f"order.{trait}") for trait in _TRAITS}
-    agreements["near_locator"] = F.arrays_overlap(variants(F.col("locator")), variants(F.col("order.locator")))
+    agreements["near_locator"] = F.arrays_overlap("masked_keys", "order.masked_keys")
     weeks_off = F.abs(seconds_between(F.col("time"), F.col("order.time"))) / timedelta(weeks=1).total_seconds()
-    return pairs.join(seekers, "hotel_statement_id").select(
+    return pairs.join(with_masked_keys(seekers, "locator"), "hotel_statement_id").select(
         "hotel_statement_id",
-        "payment_order_id",
+        "order.payment_order_id",
         "created",
         "corrected_order_id",
         "order.unclaimed",

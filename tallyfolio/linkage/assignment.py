@@ -16,7 +16,7 @@ from tallyfolio.functions.times import day_of
 from tallyfolio.linkage.queues import RUN_COLUMNS, pair_partition
 from tallyfolio.operators.groups import filled, stack
 from tallyfolio.operators.joins import lookup
-from tallyfolio.operators.matching import both_sides, unclaimed_orders, without_counterpart
+from tallyfolio.operators.matching import leftovers
 from tallyfolio.operators.ordering import number_by_id, so_far
 from tallyfolio.sources.scratch import cached, staged
 
@@ -30,17 +30,9 @@ _MOST_SORTED_ROWS = 250_000
 _PIECE = 10_000
 
 
-def _queue_up(claims: DataFrame, orders: DataFrame) -> DataFrame:
+def _queue_up(sides: DataFrame) -> DataFrame:
     """The rows of each price that both sides have, with a number for the ``price``, their ``day`` and ``place``."""
-    dated = both_sides(
-        claims.withColumn("day", F.unix_date(day_of("created"))),
-        orders.withColumn("day", F.unix_date(day_of("checkout"))).withColumnsRenamed(
-            {"total_cost": "amount", "total_cost_currency": "currency"}
-        ),
-        "id",
-        "day",
-        *_PRICE,
-    )
+    dated = sides.select("id", "is_claim", *_PRICE, F.unix_date(day_of("time")).alias("day"))
     with cached(filled(dated, "day", *_PRICE)) as rows:
         lowest_claim = F.min(F.when(F.col("is_claim"), F.col("id")))
         shared = (
@@ -108,20 +100,17 @@ def _spell_out(runs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def assign_by_price(claims: DataFrame, orders: DataFrame, reach: int = 60, ids_per_task: int = 250_000) -> DataFrame:
-    """Pair claims with orders of the same price whose checkout is at most ``reach`` days from the claim.
+def assign_unmatched(
+    claims: DataFrame, orders: DataFrame, ledger: DataFrame, reach: int = 60, ids_per_task: int = 250_000
+) -> DataFrame:
+    """Pair unmatched claims with unclaimed orders of their price that check out within ``reach`` days of them.
 
     ``ids_per_task`` bounds memory, not the result: a price whose ties need more ids gets further passes.
     """
-    rows = _queue_up(claims, orders)
+    rows = _queue_up(leftovers(claims, orders, ledger))
     queues = rows.groupBy(*_QUEUE).agg(F.count("*").alias("size"), F.lit(0).cast("bigint").alias("taken"))
     passes = [_pair_once(rows, queues, reach, ids_per_task)]
     while not passes[-1].where(F.col("length") == 0).isEmpty():
         queues = _still_open(queues, passes[-1])
         passes.append(_pair_once(rows, queues, reach, ids_per_task))
     return _spell_out(stack(passes), rows)
-
-
-def assign_unmatched(claims: DataFrame, orders: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The second matching pass: claims whose locator finds no order, paired with orders that nobody claims."""
-    return assign_by_price(without_counterpart(claims, orders), unclaimed_orders(orders, claims, ledger))

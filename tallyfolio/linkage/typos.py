@@ -4,38 +4,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.operators.groups import filled
-from tallyfolio.operators.matching import as_claims, as_orders, unclaimed_orders, without_counterpart
+from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.likeness import with_masked_keys
+from tallyfolio.operators.matching import leftovers
+from tallyfolio.sources.scratch import staged
 
 
-def _masked(locator: str) -> Column:
-    return F.overlay(locator, F.lit("?"), F.col("typo_position"))
-
-
-def _by_position(rows: DataFrame, locator: str) -> DataFrame:
-    """One row per character of the locator, keyed by a hash of the locator with that character masked."""
-    located = filled(rows, "supplier_id").withColumnRenamed("record_locator", locator).where(F.col(locator) != "")
-    positions = located.withColumn("typo_position", F.explode(F.sequence(F.lit(1), F.length(locator))))
-    return positions.withColumn("rest", F.xxhash64(_masked(locator)))
+def _keys(rows: DataFrame, id_name: str) -> DataFrame:
+    return with_masked_keys(rows, "record_locator").select(
+        F.col("id").alias(id_name), "supplier_id", F.posexplode_outer("masked_keys").alias("index", "key")
+    )
 
 
 def typo_suggestions(claims: DataFrame, orders: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every unmatched claim with every unclaimed order of its supplier whose locator differs in one position.
 
-    Such locators are equal once that position is masked, so an equi-join finds exactly these pairs without
-    comparing a supplier's claims with all of its orders. Equal locators cannot meet: they would be a match.
+    An equi-join on masked locators finds these pairs without comparing a supplier's claims with all of its
+    orders. Equal locators cannot meet, as they would be a match. The texts are compared once more at the
+    end, in case two hashes collide.
     """
-    booking = ("supplier_id", "record_locator")
-    unmatched = as_claims(without_counterpart(claims, orders), *booking, "amount", "currency")
-    unclaimed = as_orders(unclaimed_orders(orders, claims, ledger), *booking, "total_cost", "total_cost_currency")
-    pairs = _by_position(unmatched, "claim_locator").join(
-        _by_position(unclaimed, "order_locator"), ["rest", "supplier_id", "typo_position"]
+    located = filled(leftovers(claims, orders, ledger), "supplier_id").where(F.col("record_locator") != "")
+    rows = staged(located.drop("time"))
+    unmatched, unclaimed = rows.where("is_claim"), rows.where("NOT is_claim")
+    pairs = _keys(unmatched, "hotel_statement_id").join(
+        _keys(unclaimed, "payment_order_id"), ["key", "supplier_id", "index"]
     )
-    same_amount = (F.col("amount") == F.col("total_cost")) & (F.col("currency") == F.col("total_cost_currency"))
-    return pairs.where(_masked("claim_locator") == _masked("order_locator")).select(
+    for side, id_name, name in ((unmatched, "hotel_statement_id", "claim"), (unclaimed, "payment_order_id", "order")):
+        details = side.select("id", "record_locator", F.struct("amount", "currency"))
+        pairs = lookup(pairs, details.toDF(id_name, f"{name}_locator", name), [id_name], "inner")
+
+    def masked(locator: str) -> Column:
+        return F.overlay(locator, F.lit("?"), F.col("index") + 1)
+
+    same_amount = F.expr("claim.amount = order.amount AND claim.currency = order.currency")
+    return pairs.where(masked("claim_locator") == masked("order_locator")).select(
         "hotel_statement_id",
         "payment_order_id",
         "claim_locator",
         "order_locator",
-        "typo_position",
+        (F.col("index") + 1).alias("typo_position"),
         same_amount.eqNullSafe(True).alias("same_amount"),
     )

@@ -65,6 +65,21 @@ def unclaimed_orders(orders: DataFrame, claims: DataFrame, ledger: DataFrame) ->
     return without_counterpart(available_orders(orders, ledger), claims)
 
 
+def leftovers(claims: DataFrame, orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What the exact match leaves over, in one table: unmatched claims and unclaimed orders.
+
+    An order's cost stands as its ``amount`` and ``currency``. ``time`` is a claim's creation or an order's checkout.
+    """
+    as_claimed = {"total_cost": "amount", "total_cost_currency": "currency", "checkout": "time"}
+    return both_sides(
+        without_counterpart(claims, orders).withColumnRenamed("created", "time"),
+        unclaimed_orders(orders, claims, ledger).withColumnsRenamed(as_claimed),
+        "id",
+        *BOOKING,
+        *as_claimed.values(),
+    )
+
+
 def with_known_supplier(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The claims or orders whose supplier exists."""
     return lookup(rows, as_suppliers(suppliers), ["supplier_id"], "left_semi")

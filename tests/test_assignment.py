@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 import pytest
 
 from tallyfolio.definitions import sql_definition
-from tallyfolio.linkage.assignment import assign_by_price
+from tallyfolio.linkage.assignment import assign_unmatched
 from tallyfolio.linkage.queries import assign_unmatched_claims
 from tallyfolio.linkage.queues import Queue, pair_queues
-from tallyfolio.sources.schemas import CLAIMS, ORDERS
+from tallyfolio.sources.schemas import CLAIMS, LEDGER, ORDERS
 from tests.support import EARLIER, bag, claim, order, records, run_sql
 
 
@@ -50,17 +50,19 @@ def test_the_query_makes_the_greedy_choice(spark, request, tables):
 
 def test_ties_that_need_more_ids_than_a_task_may_hold_take_further_passes(book_of):
     random = Random(6)
-    claims = [claim(id, created=EARLIER + timedelta(days=random.choice([0, 2, 4, 5]))) for id in range(70)]
+    days = [EARLIER + timedelta(days=random.choice([0, 2, 4, 5])) for _ in range(70)]
+    claims = [claim(id, record_locator=None, created=day) for id, day in enumerate(days)]
     orders = [order(id, checkout=EARLIER + timedelta(days=random.choice([1, 3, 5, 64]))) for id in range(60)]
-    sides = book_of((CLAIMS, claims), (ORDERS, orders)).read_all(CLAIMS, ORDERS)
-    assert set(bag(assign_by_price(*sides, ids_per_task=56))) == greedy(candidates(*map(records, sides)))
+    sides = book_of((CLAIMS, claims), (ORDERS, orders)).read_all(CLAIMS, ORDERS, LEDGER)
+    assert set(bag(assign_unmatched(*sides, ids_per_task=56))) == greedy(candidates(*map(records, sides[:2])))
 
 
 def test_a_hot_price_is_paired_without_listing_its_candidates(spark, book_of):
-    one_claim, one_order = book_of((CLAIMS, [claim()]), (ORDERS, [order()])).read_all(CLAIMS, ORDERS)
+    book = book_of((CLAIMS, [claim(record_locator=None)]), (ORDERS, [order()]))
+    one_claim, one_order, ledger = book.read_all(CLAIMS, ORDERS, LEDGER)
     claims = one_claim.withColumn("id", F.expr("explode(sequence(1L, 300000))"))
     orders = one_order.withColumn("id", F.expr("explode(sequence(7L, 7 * 120000, 7))"))
-    pairs = assign_by_price(claims, orders, ids_per_task=10)
+    pairs = assign_unmatched(claims, orders, ledger, ids_per_task=10)
     in_step = F.every(F.col("payment_order_id") == 7 * F.col("hotel_statement_id"))
     assert pairs.agg(F.count("*"), in_step).first() == (120_000, True)
 

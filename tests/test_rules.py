@@ -3,9 +3,12 @@
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 import pytest
 
 from tallyfolio import Book, outcomes
+from tallyfolio.functions.rules import is_wrong_currency
 from tallyfolio.functions.times import moment
 from tallyfolio.plans.reconcile import reconcile
 from tallyfolio.sources.schemas import CLAIMS, LEDGER, ORDERS, SUPPLIERS
@@ -41,6 +44,7 @@ CASES = {
     "long code is not cut": ({"currency": "USDX"}, {}, {}, "WRONG_CURRENCY", None),
     "backslash escapes nothing": ({"currency": "U\\_"}, {"total_cost_currency": "U\\D"}, {}, "CONCILIATED", "0"),
     "dot is no wildcard": ({"currency": "U.D"}, {}, {}, "WRONG_CURRENCY", None),
+    "many wildcards": ({"currency": "%a" * 20 + "b"}, {"total_cost_currency": "a" * 60}, {}, "WRONG_CURRENCY", None),
     "blank currency": ({"currency": ""}, {}, {}, "WRONG_CURRENCY", None),
     "null currency": ({"currency": None}, {}, {}, "CONCILIATED", "0"),
     "null checkout": ({}, {"checkout": None}, {}, "CONCILIATED", "0"),
@@ -78,6 +82,17 @@ def test_outcome_and_ledger_columns(decisions, case):
     assert row["created"] == row["modified"] == AS_OF
 
 
+def test_currency_patterns_agree_with_like(spark):
+    def word(seed: int, alphabet: str) -> Column:
+        letters = [F.substring(F.lit(alphabet), F.pmod(F.hash("id", F.lit(seed + n)), 9) + 1, 1) for n in range(5)]
+        return F.substring(F.concat(*letters), 1, F.pmod(F.hash("id", F.lit(-seed)), 3) + 3)
+
+    pairs = spark.range(200_000).select(word(10, "aab.\\$\n€_").alias("text"), word(20, "a.\\$_%%%]").alias("pattern"))
+    fits = F.like("text", "pattern", F.lit("!"))
+    counted = pairs.groupBy(fits, ~is_wrong_currency(F.col("text"), F.col("pattern"))).count().collect()
+    assert {row[:2] for row in counted} == {(True, True), (False, False)}
+
+
 def test_a_run_time_with_a_zone_is_refused(spark):
     with pytest.raises(ValueError, match="without a zone"):
         moment(datetime(2025, 1, 1, tzinfo=timezone.utc))
