@@ -122,6 +122,13 @@ def best_orders(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def suggest_with_stored_model(book: Book, since: datetime) -> DataFrame:
+    """Suggest orders for the unmatched claims created from ``since`` on, without training again."""
+    claims, orders, feed, weights = book.read_all(CLAIMS, ORDERS, FEED, MATCHING_WEIGHTS)
+    unmatched = staged(unmatched_with_labels(claims.where(F.col("created") >= moment(since)), orders, feed))
+    return best_orders(candidate_pairs(unmatched, claims, orders, timedelta(days=book.notes[_DELAY_NOTE])), weights)
+
+
 def suggest_orders(book: Book, cutoff: datetime) -> DataFrame:
     """Learn from corrected claims created before ``cutoff``, and suggest an order for each later unmatched claim.
 

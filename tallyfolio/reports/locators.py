@@ -29,7 +29,10 @@ def locator_coverage(claims: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def locator_capacity(claims: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per month: codes first used, codes used so far, and how many months the rest would last at that pace."""
+    """Per month: codes first used, codes used so far, and how many months the rest would last at that pace.
+
+    Codes are reduced to monthly counts first, so the running sum sees one row per month of the calendar.
+    """
     uses = filled(both_sides(claims, orders, "record_locator", "created"), "created")
     monthly = (
         uses.where(F.col("record_locator").rlike(_CODE))

@@ -7,9 +7,10 @@ runs only the first to finish can publish. Nothing that was published is ever ov
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, astuple, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 import json
 from typing import Any
 import uuid
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.operators.changes import SEQUENCE, WITHDRAWN, apply_changes
+from tallyfolio.operators.groups import stack
 from tallyfolio.session import side_by_side
 from tallyfolio.sources.files import Location
 from tallyfolio.sources.schemas import INPUT_TABLES, Table
@@ -66,6 +68,13 @@ class _Folders:
     divided_by: str | None = None
 
 
+def _by_parent(paths: list[str]) -> dict[str, list[str]]:
+    groups = defaultdict(list)
+    for path in paths:
+        groups[path.rsplit("/", 1)[0]].append(path)
+    return groups
+
+
 class Book:
     """The tables at ``location``, as of the latest commit when it was opened or refreshed.
 
@@ -115,7 +124,7 @@ class Book:
         if self.version and not self._commit_file(self.version + 1).exists():
             return
         entries = Location(self.spark, f"{self.location}/commits").names()
-        latest = max((int(entry[:-5]) for entry in entries if entry.endswith(".json")), default=0)
+        latest = max((int(entry.removesuffix(".json")) for entry in entries if entry.endswith(".json")), default=0)
         if latest > self.version:
             self._adopt(latest, json.loads(self._commit_file(latest).read_text()))
 
@@ -155,12 +164,12 @@ class Book:
         return read_table(self.spark, table, self._tables[table.name].plain[-1])
 
     def _scan(self, table: Table, folders: _Folders) -> DataFrame:
-        scans = [read_table(self.spark, table, *folders.plain)] if folders.plain else []
-        for parent in dict.fromkeys(path.rsplit("/", 1)[0] for path in folders.divided):
-            paths = [path for path in folders.divided if path.startswith(f"{parent}/")]
+        # The source is scanned apart from the book's own folders, as it may be partitioned in a way of its own.
+        scans = [read_table(self.spark, table, *paths) for paths in _by_parent(folders.plain).values()]
+        for parent, paths in _by_parent(folders.divided).items():
             reader = self.spark.read.schema(table.ddl).option("basePath", parent)
             scans.append(reader.parquet(*paths).select(*table.columns))
-        return reduce(DataFrame.unionByName, scans) if scans else table.empty(self.spark)
+        return stack(scans) if scans else table.empty(self.spark)
 
     def _scan_changes(self, table: Table, folders: _Folders) -> DataFrame:
         change_sets = Table(table.name, {**table.columns, WITHDRAWN: "boolean", SEQUENCE: "bigint"})

@@ -99,6 +99,13 @@ def test_a_divided_table_is_read_one_folder_at_a_time(spark, tmp_path):
     assert sorted(row.id for row in copy.read(NOTES).where("text = 'a'").collect()) == [1, 4, 6]
 
 
+def test_rows_appended_to_a_partitioned_source_are_read_with_it(spark, tmp_path):
+    notes(spark, "(1, 'a'), (2, 'b')").write.partitionBy("text").parquet(str(tmp_path / "notes.parquet"))
+    book = Book(spark, str(tmp_path / "book"), str(tmp_path))
+    book.commit(Append(NOTES, notes(spark, "(3, 'c')")))
+    assert contents(book) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in staged(spark.range(3)).inputFiles())
 

@@ -202,3 +202,5 @@ def test_learned_matching_ignores_the_corrections_that_it_predicts(messy_book):
     before = suggestions()
     messy_book.commit(Replace(FEED, messy_book.read(FEED).where(~F.col("hotel_statement_id").isin(list(before)))))
     assert any(before.values()) and suggestions() == before
+    stored = order_matching.suggest_with_stored_model(messy_book, closing.MATCHING_CUTOFF)
+    assert column_by(stored, "hotel_statement_id", "suggested_order_id").items() <= before.items()
