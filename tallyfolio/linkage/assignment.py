@@ -22,6 +22,7 @@ from tallyfolio.sources.scratch import cached, staged
 
 _PRICE = ["supplier_id", "currency", "amount"]
 _QUEUE = ["price", "is_claim", "day"]
+_PAIR = ["hotel_statement_id", "payment_order_id", "supplier_id", "amount", "days_apart"]
 
 # The queues of a price with more rows than this are numbered block by block instead of in one sort.
 _MOST_SORTED_ROWS = 250_000
@@ -48,19 +49,24 @@ def _queue_up(sides: DataFrame) -> DataFrame:
             return staged(placed.select(*_QUEUE, "place", "id", "supplier_id", "amount"))
 
 
-def _pair_once(rows: DataFrame, queues: DataFrame, reach: int, ids_per_task: int) -> DataFrame:
-    """The runs that follow from the queues' lengths and at most ``ids_per_task`` ids at their fronts."""
+def _pair_once(rows: DataFrame, queues: DataFrame, reach: int, ids_per_task: int, pool: bool) -> DataFrame:
+    """The runs that follow from the queues' lengths and some of their ids.
+
+    A price shows ``ids_per_task`` ids from the fronts of its queues, and half as many again for every doubling
+    of the distance from the front.
+    """
     depth = F.ceil(ids_per_task / F.count("*").over(Window.partitionBy("price")))
-    at_front = (F.col("place") > F.col("taken")) & (F.col("place") <= F.col("taken") + F.col("depth"))
-    fronts = (
-        lookup(rows, queues.withColumn("depth", depth), _QUEUE, "inner", where=at_front)
+    distance = F.col("place") - F.col("taken")
+    is_shown = (distance > 0) & (distance <= F.col("depth") * distance.bitwiseAND(-distance))
+    outlines = (
+        lookup(rows, queues.withColumn("depth", depth), _QUEUE, "inner", where=is_shown)
         .repartition("price")
         .groupBy(*_QUEUE, "size", "taken")
-        .agg(F.sort_array(F.collect_list("id")).alias("front"))
+        .agg(*(F.sort_array(F.collect_list(column)).alias(f"{column}s") for column in ("place", "id")))
         .sortWithinPartitions("price")
     )
     schema = ", ".join(f"{column} bigint" for column in RUN_COLUMNS)
-    runs = fronts.mapInPandas(partial(pair_partition, reach=reach), schema)
+    runs = outlines.mapInPandas(partial(pair_partition, reach=reach, pool=pool), schema)
     return staged(runs.withColumns({day: F.col(day).cast("int") for day in ("claim_day", "order_day")}))
 
 
@@ -96,10 +102,22 @@ def _spell_out(runs: DataFrame, rows: DataFrame) -> DataFrame:
         .join(claims, ["price", "claim_day", "claim_place"])
         .join(orders, ["price", "order_day", "order_place"])
         .withColumn("days_apart", F.abs(F.col("claim_day") - F.col("order_day")))
-        .select("hotel_statement_id", "payment_order_id", "supplier_id", "amount", "days_apart")
+        .select(*_PAIR, "price", "claim_day", "order_day")
     )
 
 
+def _in_id_order(pairs: DataFrame, day: str) -> DataFrame:
+    """The pairs with the partners of each queue at each distance dealt out again, lowest ids to each other."""
+    pairs, pooled = staged(pairs), ["price", day, "days_apart"]
+
+    def numbered(id_column: str, *columns: str) -> DataFrame:
+        side = pairs.select(*pooled, id_column, *(column for column in columns if column != day))
+        return number_by_id(side, id_column, "turn", by=pooled)
+
+    claims = numbered("hotel_statement_id", "claim_day", "supplier_id", "amount")
+    return claims.join(numbered("payment_order_id", "order_day"), [*pooled, "turn"])
+
+
 def assign_unmatched(
     claims: DataFrame, orders: DataFrame, ledger: DataFrame, reach: int = 60, ids_per_task: int = 250_000
 ) -> DataFrame:
@@ -109,8 +127,11 @@ def assign_unmatched(
     """
     rows = _queue_up(leftovers(claims, orders, ledger))
     queues = rows.groupBy(*_QUEUE).agg(F.count("*").alias("size"), F.lit(0).cast("bigint").alias("taken"))
-    passes = [_pair_once(rows, queues, reach, ids_per_task)]
+    passes = [_pair_once(rows, queues, reach, ids_per_task, pool=False)]
     while not passes[-1].where(F.col("length") == 0).isEmpty():
         queues = _still_open(queues, passes[-1])
-        passes.append(_pair_once(rows, queues, reach, ids_per_task))
-    return _spell_out(stack(passes), rows)
+        passes.append(_pair_once(rows, queues, reach, ids_per_task, pool=True))
+    pairs = [_spell_out(passes[0], rows)]
+    if len(passes) > 1:
+        pairs.append(_in_id_order(_in_id_order(_spell_out(stack(passes[1:]), rows), "claim_day"), "order_day"))
+    return stack(part.select(*_PAIR) for part in pairs)

@@ -1,9 +1,11 @@
 """The step of the one-to-one assignment that runs inside a task: pairing up the day queues of one price.
 
-A queue holds the free claims, or the free orders, of one day in id order. It is described by counts and by
-the ids at its front, so its length doesn't matter here. Pairs come out as runs of consecutive places.
+A queue holds the claims, or the orders, of one day in id order. It is described by its length and by the ids
+at a few of its places, so its size doesn't matter here. Pairs come out as runs of consecutive places.
 """
 
+from __future__ import annotations
+
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,45 +23,69 @@ _RUNS_PER_BATCH = 10_000
 
 @dataclass
 class Queue:
-    """``size`` rows of one day, of which ``taken`` are paired; ``front`` lists ids from place ``start`` on."""
+    """``size`` rows of one day, of which the first ``taken`` are paired. ``ids`` stand at ``places``, from 1."""
 
     day: int
     size: int
     taken: int
-    start: int
-    front: Sequence[int]
+    places: Sequence[int]
+    ids: Sequence[int]
 
-    def __bool__(self) -> bool:
-        return self.taken < self.size
+    def __len__(self) -> int:
+        return self.size - self.taken
 
-    def ahead_of(self, rival: "Queue | None") -> int:
+    def ahead_of(self, rival: Queue | None) -> int:
         """How many of the next rows are known to have a lower id than every free row of ``rival``."""
         if not rival:
-            return self.size - self.taken
-        own, theirs = self.taken - self.start, rival.taken - rival.start
-        if theirs >= len(rival.front):
-            return 0
-        return max(bisect_left(self.front, rival.front[theirs]) - own, 0)
+            return len(self)
+        lower = bisect_left(self.ids, rival.ids[bisect_right(rival.places, rival.taken + 1) - 1])
+        return max(self.places[lower - 1] - self.taken, 0) if lower else 0
 
+    def among_first(self, count: int, rival: Queue) -> int:
+        """How many of the next rows are known to be among the ``count`` lowest free ones here and in ``rival``."""
 
-def pair_queues(claims: dict[int, Queue], orders: dict[int, Queue], reach: int) -> Iterator[tuple[int, ...]]:
-    """Runs of pairs, nearest days first. A last run of length 0 says that more ids are needed to go on.
+        def latest_turn(index: int) -> int:
+            higher = bisect_left(rival.ids, self.ids[index])
+            rivals_before = rival.places[higher] - 1 if higher < len(rival.ids) else rival.size
+            return self.places[index] - self.taken + max(rivals_before - rival.taken, 0)
 
-    At a given distance a queue faces at most two others, one on each side. Its next rows can be paired for
-    as long as they come before the rival for the same partner, and that partner's rows before theirs.
-    """
-    order_days, by_distance = sorted(orders), defaultdict(list)
+        certain = bisect_right(range(len(self.ids)), count, key=latest_turn)
+        by_ids = self.places[certain - 1] - self.taken if certain else 0
+        return min(max(by_ids, count - len(rival), 0), len(self))
+
+
+def _by_distance(claims: dict[int, Queue], orders: dict[int, Queue], reach: int) -> list[list[tuple[Queue, Queue]]]:
+    order_days, facing = sorted(orders), defaultdict(list)
     for claim in claims.values():
         first, end = bisect_left(order_days, claim.day - reach), bisect_right(order_days, claim.day + reach)
         for day in order_days[first:end]:
-            by_distance[abs(day - claim.day)].append((claim, orders[day]))
-    for distance, facing in sorted(by_distance.items()):
+            facing[abs(day - claim.day)].append((claim, orders[day]))
+    return [facing[distance] for distance in sorted(facing)]
+
+
+def _run_length(claim: Queue, order: Queue, claims: dict[int, Queue], orders: dict[int, Queue], pool: bool) -> int:
+    """How many rows two queues can pair now. Each may face one more queue as far away on its other side."""
+    step = order.day - claim.day
+    rival_claim = claims.get(order.day + step) if step else None
+    rival_order = orders.get(claim.day - step) if step else None
+    if pool and rival_order and not rival_claim and not claims.get(rival_order.day - step):
+        return order.among_first(len(claim), rival_order)
+    if pool and rival_claim and not rival_order and not orders.get(rival_claim.day + step):
+        return claim.among_first(len(order), rival_claim)
+    return min(claim.ahead_of(rival_claim), order.ahead_of(rival_order))
+
+
+def pair_queues(claims: dict[int, Queue], orders: dict[int, Queue], reach: int, pool: bool) -> Iterator[tuple]:
+    """Runs of pairs, nearest days first. A last run of length 0 says that other ids are needed to go on.
+
+    With ``pool``, a queue that has two equally near partners to itself takes their rows in bulk. It gets the
+    right rows, but not interleaved, so the caller has to put them back in id order.
+    """
+    for facing in _by_distance(claims, orders, reach):
         while facing := [(claim, order) for claim, order in facing if claim and order]:
             stalled = True
             for claim, order in facing:
-                rival_claim = claims.get(2 * order.day - claim.day) if distance else None
-                rival_order = orders.get(2 * claim.day - order.day) if distance else None
-                if length := min(claim.ahead_of(rival_claim), order.ahead_of(rival_order)):
+                if length := _run_length(claim, order, claims, orders, pool):
                     yield claim.day, claim.taken, order.day, order.taken, length
                     claim.taken += length
                     order.taken += length
@@ -69,18 +95,18 @@ def pair_queues(claims: dict[int, Queue], orders: dict[int, Queue], reach: int)
                 return
 
 
-def _runs(rows: Iterable[tuple], reach: int) -> Iterator[tuple[int, ...]]:
+def _runs(rows: Iterable[tuple], reach: int, pool: bool) -> Iterator[tuple]:
     for price, queues in groupby(rows, key=lambda row: row.price):
         claims, orders = {}, {}
         for row in queues:
             side = claims if row.is_claim else orders
-            side[row.day] = Queue(row.day, row.size, row.taken, row.taken, row.front.tolist())
-        yield from ((price, *run) for run in pair_queues(claims, orders, reach))
+            side[row.day] = Queue(row.day, row.size, row.taken, row.places.tolist(), row.ids.tolist())
+        yield from ((price, *run) for run in pair_queues(claims, orders, reach, pool))
 
 
-def pair_partition(batches: Iterable[pd.DataFrame], reach: int) -> Iterator[pd.DataFrame]:
+def pair_partition(batches: Iterable[pd.DataFrame], reach: int, pool: bool) -> Iterator[pd.DataFrame]:
     """Turn a partition's queues, which arrive sorted by price, into runs."""
-    runs = _runs((row for batch in batches for row in batch.itertuples(index=False)), reach)
+    runs = _runs((row for batch in batches for row in batch.itertuples(index=False)), reach, pool)
     while some := list(islice(runs, _RUNS_PER_BATCH)):
         yield pd.DataFrame(some, columns=RUN_COLUMNS)
 

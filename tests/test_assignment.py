@@ -50,9 +50,10 @@ def test_the_query_makes_the_greedy_choice(spark, request, tables):
 
 def test_ties_that_need_more_ids_than_a_task_may_hold_take_further_passes(book_of):
     random = Random(6)
-    days = [EARLIER + timedelta(days=random.choice([0, 2, 4, 5])) for _ in range(70)]
+    days = [EARLIER + timedelta(days=random.choice([0, 2, 4, 5, 20, 20, 38, 42])) for _ in range(140)]
     claims = [claim(id, record_locator=None, created=day) for id, day in enumerate(days)]
-    orders = [order(id, checkout=EARLIER + timedelta(days=random.choice([1, 3, 5, 64]))) for id in range(60)]
+    days = [EARLIER + timedelta(days=random.choice([1, 3, 5, 19, 19, 21, 40, 102])) for _ in range(130)]
+    orders = [order(id, checkout=day) for id, day in enumerate(days)]
     sides = book_of((CLAIMS, claims), (ORDERS, orders)).read_all(CLAIMS, ORDERS, LEDGER)
     assert set(bag(assign_unmatched(*sides, ids_per_task=56))) == greedy(candidates(*map(records, sides[:2])))
 
@@ -71,20 +72,34 @@ def ids_by_day(days: list[int]) -> dict[int, list[int]]:
     return {day: [id for id, its_day in enumerate(days) if its_day == day] for day in days}
 
 
-@settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.integers(0, 9), max_size=25), st.lists(st.integers(0, 9), max_size=25), st.integers(1, 4))
-def test_queues_pair_greedily_however_few_ids_they_show(claim_days, order_days, depth):
+def in_id_order(pairs: set[tuple], side: int, days: list[int]) -> set[tuple]:
+    pools = defaultdict(list)
+    for pair in pairs:
+        pools[days[pair[side]], pair[2]].append(pair)
+    return {pair for pool in pools.values() for pair in zip(*map(sorted, zip(*pool)))}
+
+
+FEW_DAYS = st.lists(st.integers(0, 9), min_size=1, max_size=4)
+DAYS = FEW_DAYS.flatmap(lambda days: st.lists(st.sampled_from(days), min_size=9))
+
+
+@settings(max_examples=600, deadline=None, database=None)
+@given(DAYS, DAYS, st.integers(1, 4), st.booleans())
+def test_queues_pair_greedily_however_few_ids_they_show(claim_days, order_days, spacing, pool):
     claims, orders = sides = ids_by_day(claim_days), ids_by_day(order_days)
-    queues = [{day: Queue(day, len(ids), 0, 0, []) for day, ids in side.items()} for side in sides]
+    queues = [{day: Queue(day, len(ids), 0, [], []) for day, ids in side.items()} for side in sides]
     chosen, finished = set(), False
     while not finished:
         for side, its_queues in zip(sides, queues):
             for queue in its_queues.values():
-                queue.start, queue.front = queue.taken, side[queue.day][queue.taken :][:depth]
-        runs = list(pair_queues(*queues, reach=5))
+                queue.places = range(queue.taken + 1, queue.size + 1, spacing)
+                queue.ids = side[queue.day][queue.taken :: spacing]
+        runs = list(pair_queues(*queues, reach=5, pool=pool))
         for claim_day, claims_before, order_day, orders_before, length in (run for run in runs if run[-1]):
             pairs = zip(claims[claim_day][claims_before:][:length], orders[order_day][orders_before:])
             chosen.update((*pair, abs(claim_day - order_day)) for pair in pairs)
         finished = all(run[-1] for run in runs)
+    if pool:
+        chosen = in_id_order(in_id_order(chosen, 0, claim_days), 1, order_days)
     pairs = [(abs(one - other), i, j) for i, one in enumerate(claim_days) for j, other in enumerate(order_days)]
     assert chosen == greedy(pair for pair in pairs if pair[0] <= 5)
