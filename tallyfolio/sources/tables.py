@@ -28,4 +28,6 @@ def stream_table(spark: SparkSession, table: Table, path: str, batch_bytes: int
         # The file source takes a folder or a pattern, so the file is named by a pattern that only it fits.
         folder, name = location.absolute().rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default Spark would pass over a file that is moved in more than a week after it was written.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(table.ddl).options(**options).parquet(path)

@@ -12,7 +12,7 @@ from tallyfolio.learning import billing_delay, forecast, order_matching, rejecti
 from tallyfolio.learning.evaluation import MODEL_REPORT
 from tallyfolio.sources.book import Replace
 from tallyfolio.sources.schemas import CLAIMS, FEED, LEDGER, ORDERS, SUPPLIERS
-from tests.support import EARLIER, claim, column_by, order
+from tests.support import EARLIER, claim, column_by, order, supplier
 
 BOOKING = ["supplier_id", "record_locator"]
 
@@ -51,6 +51,22 @@ def test_rejection_risk_beats_the_supplier_rate(large_book):
     assert errors[0] < 0.9 * errors[1] and reported(large_book) == pytest.approx(errors)
 
 
+def test_a_careless_supplier_and_a_bad_currency_are_learned(book_of):
+    early = datetime(2024, 1, 1)
+    currencies = ["usd" if id % 10 < 2 else "USD" for id in range(200)]
+    claims = [claim(id, supplier_id=id % 2, currency=currency, created=early) for id, currency in enumerate(currencies)]
+    codes = [2 if row["currency"] == "usd" else 3 if row["supplier_id"] == 0 else 5 for row in claims]
+    claims += [claim(200), claim(201, supplier_id=0), claim(202, currency="usd"), claim(203, supplier_id=7)]
+    claims += [{"id": 204, "created": EARLIER}, claim(205, created=None), claim(206), claim(207)]
+    codes += [5, 3, 2, 5, 4, 5, None]
+    ledger = [{"id": id, "hotel_statement_id": id, "status_id": code} for id, code in enumerate(codes)]
+    ledger += [{"id": 1000 + id, "hotel_statement_id": id, "status_id": 5} for id in (201, 206)]
+    book = book_of((CLAIMS, claims), (LEDGER, ledger), (SUPPLIERS, [supplier(0), supplier(1)]))
+    result = indexed(rejection.predict_rejection(book, closing.REJECTION_CUTOFF))
+    assert result.rejected.to_dict() == {200: False, 201: True, 202: True, 203: False, 204: True}
+    assert result.risk[200] < 0.1 and min(result.risk[201], result.risk[202]) > 0.9 and result.risk.between(0, 1).all()
+
+
 def test_rejection_risk_ignores_the_outcomes_that_it_predicts(messy_book):
     def risks():
         predicted = rejection.predict_rejection(messy_book, closing.REJECTION_CUTOFF)
@@ -104,6 +120,17 @@ def test_the_forecast_beats_the_recent_mean(large_book):
     assert errors[0] < errors[1] and reported(large_book) == pytest.approx(errors)
 
 
+def test_a_four_week_cycle_is_forecast(book_of):
+    cutoff = datetime(2024, 11, 4)
+    times = [cutoff + timedelta(weeks=week) for week in range(-23, 8, 4) for _ in range(20)]
+    claims = [claim(id, created=time) for id, time in enumerate(times)]
+    claims += [claim(900, created=None), *(claim(900 + id, supplier_id=id, created=cutoff) for id in (2, 3, 4))]
+    book = book_of((CLAIMS, claims), (SUPPLIERS, [supplier(1, country="AR"), supplier(2, country="US"), supplier(3)]))
+    result = indexed(forecast.forecast_claims(book, cutoff.date())).sort_values("week_start")
+    assert set(result.index) == {"AR"} and list(result.actual_claims) == [0, 20, 0, 0] * 2
+    assert list(result.forecast_claims) == pytest.approx(list(result.actual_claims), abs=0.5)
+
+
 def test_the_forecast_ignores_the_weeks_that_it_predicts(messy_book):
     claims, suppliers = messy_book.read_all(CLAIMS, SUPPLIERS)
     known = claims.where(F.col("created").cast("date") < closing.FORECAST_CUTOFF)
@@ -128,6 +155,18 @@ def test_segments_explain_most_of_the_difference_between_suppliers(large_book):
     assert sizes == result.segment.value_counts().to_dict()
 
 
+def test_suppliers_with_different_habits_never_share_a_segment(book_of):
+    random = Random(9)
+    habits = {id: [1, 2, 5][id % 3] for id in range(30)}
+    decided = [(id, random.choice([code] * 19 + [3])) for id, code in habits.items() for _ in range(30)]
+    decided += [(30, 5)] * 9 + [(30, None), (30, 9)] + [(31, 5), (None, 5), (99, 5)] * 10
+    ledger = [{"id": row, "hotel_statement_id": id, "status_id": code} for row, (id, code) in enumerate(decided)]
+    claims = [claim(id, supplier_id=id) for id in range(31)] + [claim(31, supplier_id=None)]
+    result = indexed(segments.segment_suppliers(book_of((CLAIMS, claims), (LEDGER, ledger))))
+    assert list(result.index) == list(habits)
+    assert (pd.Series(habits).groupby(result.segment).nunique() == 1).all()
+
+
 def test_fewer_profiles_than_segments(book_of):
     ledger = [{"id": id, "hotel_statement_id": id % 2, "status_id": 5} for id in range(20)]
     book = book_of((CLAIMS, [claim(0), claim(1, supplier_id=2)]), (LEDGER, ledger))
@@ -193,6 +232,24 @@ def test_learned_matching_beats_the_nearest_order_of_the_same_price(large_book):
     assert rates[0] > rates[1] + 0.1 and reported(large_book) == pytest.approx(rates)
 
 
+def test_each_kind_of_slip_is_traced_to_its_order(book_of):
+    random = Random(10)
+    orders, claims, feed = [], [], []
+    for id in range(240):
+        locator, day = f"{random.getrandbits(24):06X}", datetime(2024, 5, 1) + timedelta(id)
+        # Made-up slips: a typo, the wrong supplier, and no locator but a telling amount.
+        slip = [{"record_locator": "Z" + locator[1:]}, {"supplier_id": None}, {"record_locator": None}][id % 3]
+        price = str(200 + id) if id % 3 == 2 else "100"
+        orders.append(order(id, record_locator=locator, total_cost=price, checkout=day))
+        claims.append({**claim(id, record_locator=locator, amount=price, created=day + timedelta(id % 11)), **slip})
+        feed.append({**claim(record_locator=locator), "message_id": id, "hotel_statement_id": id, "received": day})
+    claims += [{"id": 900, "created": EARLIER}, claim(901, created=None)]
+    book = book_of((ORDERS, orders), (CLAIMS, claims), (FEED, feed))
+    found = order_matching.suggest_orders(book, closing.MATCHING_CUTOFF)
+    late = {row["id"]: row["id"] for row in claims[:240] if row["created"] >= closing.MATCHING_CUTOFF}
+    assert column_by(found, "hotel_statement_id", "suggested_order_id") == {**late, 900: None}
+
+
 def test_learned_matching_ignores_the_corrections_that_it_predicts(messy_book):
     def suggestions():
         found = order_matching.suggest_orders(messy_book, closing.MATCHING_CUTOFF)

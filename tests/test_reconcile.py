@@ -77,6 +77,17 @@ def test_the_result_does_not_depend_on_partitioning_or_join_method(spark, messy_
         assert_as_defined(reconcile(messy_book, AS_OF).select(*DECISION), messy_dir, "reconcile_claims")
 
 
+def test_losing_everything_cached_just_before_the_write_changes_nothing(spark, messy_book, messy_dir, monkeypatch):
+    commit = messy_book.commit
+
+    def commit_after_loss(*changes, notes):
+        spark.catalog.clearCache()
+        commit(*changes, notes=notes)
+
+    monkeypatch.setattr(messy_book, "commit", commit_after_loss)
+    assert_as_defined(reconcile(messy_book, AS_OF).select(*DECISION), messy_dir, "reconcile_claims")
+
+
 def test_catching_up_decides_each_claim_on_its_first_night(book_of):
     night = datetime(2024, 10, 10)
     later = night + timedelta(seconds=1)

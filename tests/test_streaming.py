@@ -4,6 +4,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 from itertools import count
+import os
 from random import Random
 
 import pyarrow.parquet as pq
@@ -116,12 +117,13 @@ def test_claims_that_are_delivered_twice_are_decided_once(spark, book_of, tmp_pa
     assert column_by(book.read(LEDGER), "hotel_statement_id", "payment_order_id") == {1: 11, 2: 11}
 
 
-def test_a_late_claim_unites_two_batches(spark, book_of, tmp_path):
+def test_a_late_claim_in_an_old_file_unites_two_batches(spark, book_of, tmp_path):
     inbox = Inbox(spark, tmp_path, claims.track_statement_batches, [CLAIMS])
     inbox.deliver(CLAIMS, [claim(2), claim(3, created=EARLIER + timedelta(minutes=60))])
     book = inbox.drain(book_of())
     assert book.read(claims.STATEMENT_BATCHES).count() == 2
     inbox.deliver(CLAIMS, [claim(1, created=EARLIER + timedelta(minutes=30))])
+    os.utime(tmp_path / CLAIMS.name / "1.parquet", (EARLIER.timestamp(),) * 2)
     united = inbox.drain(book).read(claims.STATEMENT_BATCHES)
     assert united.collect() == [(1, EARLIER, EARLIER + timedelta(minutes=60), 3, 1)]
 
