@@ -26,17 +26,19 @@ def lookup(
 
     Adaptive execution splits a hot key over many tasks, but only if the join has both of its shuffles to
     itself. It silently doesn't when a side was just aggregated on the key, or when the next step groups by
-    it, which is the usual case here. Joining on the key's hash as well gives the join a partitioning of its
-    own, and lets it sort on one number rather than on text. ``where`` adds a condition on both sides.
+    it, which is the usual case here. Joining on a hash column as well, and dropping that afterwards, gives the
+    join a partitioning that no other step can share. ``where`` adds a condition on both sides.
     """
-    theirs = [f"_their_{column}" for column in on]
-    equal = "<=>" if nulls_match else "="
-    terms = [f"xxhash64({', '.join(on)}) = xxhash64({', '.join(theirs)})"]
-    terms += [f"{column} {equal} {their}" for column, their in zip(on, theirs)]
-    condition = F.expr(" AND ".join(terms))
-    if where is not None:
-        condition &= where
-    return rows.join(table.withColumnsRenamed(dict(zip(on, theirs))), condition, how).drop(*theirs)
+    hashed = f"xxhash64({', '.join(on)})"
+    theirs = {column: f"_their_{column}" for column in on}
+    ours = rows.selectExpr("*", f"{hashed} AS _hash")
+    other = table.selectExpr(
+        *(f"`{column}` AS `{theirs.get(column, column)}`" for column in table.columns), f"{hashed} AS _their_hash"
+    )
+    terms = [f"{column} {'<=>' if nulls_match else '='} {their}" for column, their in theirs.items()]
+    condition = F.expr(" AND ".join(["_hash = _their_hash", *terms]))
+    joined = ours.join(other, condition if where is None else condition & where, how)
+    return joined.drop("_hash", "_their_hash", *theirs.values())
 
 
 def not_named(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:

@@ -20,8 +20,8 @@ _PAIRING = [*BOOKING, "currency"]
 # Quantile sketches are off by at most one rank in this many.
 _ACCURACY = 10_000
 
-# A large set of values is stood in for by this many, which shifts no rank by more than half a step.
-_STAND_INS = 500
+# A large set of values is stood in for by this many, which shifts no rank by more than 0.15 percent.
+_STAND_INS = 1000
 
 # Theta sketches are exact up to 2**14 values, and have a standard error of 0.8 percent beyond.
 _SKETCH_BITS = 14
@@ -91,25 +91,17 @@ def _sketched_quantiles(amounts: DataFrame, costs: DataFrame) -> DataFrame:
 def _weighted_quantiles(amounts: DataFrame, costs: DataFrame) -> DataFrame:
     """The same result from stand-ins on both sides, for accounts whose pairs are too many to list."""
     amounts = _stand_ins(amounts, _PAIRING, "amount").withColumnRenamed("weight", "claims")
-    pairs = lookup(amounts, _stand_ins(costs, _PAIRING, "total_cost"), _PAIRING, "inner").select(
-        *_ACCOUNT, rules.gap().alias("gap"), (F.col("claims") * F.col("weight")).alias("pairs")
-    )
-    # Sketches take no weights, so each weight is split into powers of two, which are summarised one by one.
-    bits = pairs.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("pairs")) - 1)))
-    powers = bits.withColumn("power", F.expr("pairs & shiftleft(1L, bit)")).where("power > 0 OR pairs = 0")
-    points = _stand_ins(staged(powers.select(*_ACCOUNT, "gap", "power")), [*_ACCOUNT, "power"], "gap")
-    weight = F.col("power") * F.col("weight")
-    ranked = points.withColumns(
-        {
-            "reached": F.sum(weight).over(so_far(_ACCOUNT, "gap")),
-            "pair_count": F.sum(weight).over(Window.partitionBy(*_ACCOUNT)),
-        }
-    )
-    quantiles = [
-        F.min(F.when(F.col("reached") >= share * F.col("pair_count"), F.col("gap"))).alias(name)
-        for name, share in QUANTILES.items()
-    ]
-    return ranked.groupBy(*_ACCOUNT, "pair_count").agg(*_extremes(), *quantiles)
+    joined = lookup(amounts, _stand_ins(costs, _PAIRING, "total_cost"), _PAIRING, "inner")
+    gaps = staged(joined.select(*_ACCOUNT, rules.gap().alias("gap"), F.expr("claims * weight AS pairs")))
+    exact = gaps.groupBy(*_ACCOUNT).agg(F.sum("pairs").alias("pair_count"), *_extremes())
+
+    # Sketches take no weights, so gaps are summarised in classes whose weights agree to a tenth of a percent.
+    classed = gaps.where("pairs > 0").withColumn("log_pairs", F.round(F.log("pairs"), 3))
+    weight = F.exp("log_pairs") * F.col("weight")
+    reached = F.sum(weight).over(so_far(_ACCOUNT, "gap")) / F.sum(weight).over(Window.partitionBy(*_ACCOUNT))
+    ranked = _stand_ins(classed, [*_ACCOUNT, "log_pairs"], "gap").withColumn("reached", reached)
+    quantiles = [F.expr(f"min(gap) FILTER (WHERE reached >= {share}) AS {name}") for name, share in QUANTILES.items()]
+    return exact.join(ranked.groupBy(*_ACCOUNT).agg(*quantiles), _ACCOUNT)
 
 
 def gap_quantiles(claims: DataFrame, orders: DataFrame, crowd: int = 16) -> DataFrame:

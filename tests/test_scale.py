@@ -9,6 +9,7 @@ import pytest
 from tallyfolio import Book
 from tallyfolio.cli import ready_made_queries
 from tallyfolio.operators import matching, statements, views
+from tallyfolio.operators.joins import lookup
 from tallyfolio.plans.locators import link_orders
 from tallyfolio.plans.reconcile import preview
 from tallyfolio.reports.suppliers import most_disputed
@@ -69,6 +70,16 @@ def test_a_booking_that_is_hot_on_both_sides_is_split_and_not_multiplied(spark,
         assert "skew=true" in plan_of(per_booking)
 
 
+def test_two_lookups_in_a_row_on_one_hot_key_are_both_split(spark, plan_of):
+    claims = with_hot_keys(spark, CLAIMS)
+    for name in ("first", "second"):
+        keys = spark.range(1000).selectExpr("id AS supplier_id", f"id AS {name}").distinct()
+        claims = lookup(claims, keys, ["supplier_id"])
+    summary = claims.agg(F.sum("first"), F.sum("second"), F.max("modified"))
+    summary.collect()
+    assert plan_of(summary).count("skew=true") == 2
+
+
 def test_a_claim_that_was_decided_over_and_over_is_split(spark, plan_of):
     shown = views.claims_with_status(with_hot_keys(spark, CLAIMS), with_hot_keys(spark, LEDGER))
     per_status = shown.groupBy("status").agg(F.count("*").alias("rows"), F.max("modified"))
