@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 import inspect
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,11 @@ def _tally(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).count().orderBy(*columns)
 
 
+def _with_failures(book: Book, added: DataFrame) -> DataFrame:
+    failures = book.read(legacy.LOOKUP_FAILURES).select(F.concat(F.lit("undecided: "), "reason"))
+    return _tally(added.select("status").union(failures), "status")
+
+
 def _reconcile(book: Book, options: Options) -> DataFrame:
     """Decide every outstanding claim and append the decisions to the ledger."""
     if options.instalments:
@@ -97,12 +103,12 @@ def _statements(book: Book, options: Options) -> DataFrame:
     ignore_case = not options.exact_case
     if options.only is not None:
         return _tally(legacy.reconcile_statement(book, options.only, options.as_of, ignore_case), "status")
-    return _tally(legacy.reconcile_legacy(book, options.as_of, ignore_case, options.strict), "status")
+    return _with_failures(book, legacy.reconcile_legacy(book, options.as_of, ignore_case, options.strict))
 
 
 def _by_status(book: Book, options: Options) -> DataFrame:
     """Decide the pending claims of the old schema singly, by exact locator."""
-    return _tally(legacy.reconcile_by_status(book, options.as_of), "status")
+    return _with_failures(book, legacy.reconcile_by_status(book, options.as_of))
 
 
 def _admit(book: Book, options: Options) -> DataFrame:
@@ -255,11 +261,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if options.stop_after is not None and not options.instalments:
         parser.error("--stop-after needs --instalments")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tallyfolio").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         if options.output and Location(spark, options.output).exists():
             raise FileExistsError(f"The output folder {options.output} exists already")
-        result = options.action(Book(spark, options.book, options.source or dict(options.table or ())), options)
+        source = options.source or dict(options.table or ())
+        book = Book(spark, options.book, source)
+        if source and not book.version:
+            book.require_declared_columns()
+        result = options.action(book, options)
     except (ValueError, OverlappingRun, FileNotFoundError, FileExistsError) as refusal:
         print(f"tallyfolio: {refusal}", file=sys.stderr)
         return 1

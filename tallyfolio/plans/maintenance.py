@@ -11,6 +11,7 @@ from tallyfolio.operators.groups import stack_tables
 from tallyfolio.operators.matching import BOOKING
 from tallyfolio.profiling.columns import ESTIMATED_STATISTICS, EXACT_STATISTICS, profile_table
 from tallyfolio.quality.constraints import rule_violations
+from tallyfolio.session import session_settings
 from tallyfolio.sources.book import Book, Replace, Upsert
 from tallyfolio.sources.schemas import CLAIMS, ID, LEDGER, ORDERS, SUPPLIER_DUMP, SUPPLIERS, Table
 
@@ -21,6 +22,9 @@ _CONTROLS = (
     (LEDGER, "status_id", "conciliated_amount"),
 )
 
+# Adjacent ranges are merged until they are at least this large, even if that leaves cores idle.
+_FULL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32m"}
+
 
 def check_tables(book: Book) -> DataFrame:
     """The rows of the four current tables that break a key, reference, width or locator rule.
@@ -42,7 +46,8 @@ def clustered(book: Book, table: Table, *keys: str, divide_by: str | None = None
 
 def compact(book: Book, table: Table) -> None:
     """Fold the many small appends and upserts that a stream leaves in a table into a few files."""
-    book.commit(clustered(book, table, divide_by=book.divided_by(table)))
+    with session_settings(book.spark, _FULL_FILES):
+        book.commit(clustered(book, table, divide_by=book.divided_by(table)))
 
 
 def gather_statistics(book: Book, tables: Sequence[Table], exact: bool) -> DataFrame:
@@ -73,10 +78,11 @@ def rebuild(book: Book) -> DataFrame:
     Claims and orders are arranged by supplier and locator. The ledger gets one folder per outcome, arranged
     by claim. All earlier appends and upserts are folded in.
     """
-    book.commit(
-        clustered(book, CLAIMS, *BOOKING),
-        clustered(book, ORDERS, *BOOKING),
-        clustered(book, LEDGER, "hotel_statement_id", divide_by="status_id"),
-    )
+    with session_settings(book.spark, _FULL_FILES):
+        book.commit(
+            clustered(book, CLAIMS, *BOOKING),
+            clustered(book, ORDERS, *BOOKING),
+            clustered(book, LEDGER, "hotel_statement_id", divide_by="status_id"),
+        )
     gather_statistics(book, [CLAIMS, ORDERS, LEDGER], exact=False)
     return control_totals(book)

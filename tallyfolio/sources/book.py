@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, astuple, dataclass, field, replace
 from functools import partial
 import json
+import logging
 from typing import Any
 import uuid
 
@@ -26,6 +27,8 @@ from tallyfolio.sources.schemas import INPUT_TABLES, Table
 from tallyfolio.sources.scratch import fresh_folder
 from tallyfolio.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 # Upserts are folded into their table once there are this many, or once they outweigh it.
 MOST_CHANGE_SETS = 64
 
@@ -137,6 +140,14 @@ class Book:
         """The tables that the book holds, by name."""
         return {name: table for name, table in self._schemas.items() if name in self._tables}
 
+    def require_declared_columns(self) -> None:
+        """Raise ValueError if a table's first folder lacks a column, which a typed scan would read as null."""
+        for name, table in self.tables().items():
+            for path in self._tables[name].plain[:1]:
+                stored = {column.lower() for column in self.spark.read.parquet(path).columns}
+                if missing := [column for column in table.columns if column not in stored]:
+                    raise ValueError(f"The table {name} at {path} lacks the columns {missing}")
+
     def holds(self, table: Table) -> bool:
         return table.name in self._tables
 
@@ -193,6 +204,7 @@ class Book:
         except FileExistsError as error:
             raise OverlappingRun(f"The book at {self.location} has changed since it was read") from error
         self._adopt(self.version + 1, state)
+        _log.info("Published version %d of %s: %s", self.version, self.location, ", ".join(names))
 
     def _write(self, change: Change) -> _Folders:
         """Write one change to a new folder and tell where the table lies once that is published."""

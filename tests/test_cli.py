@@ -30,6 +30,30 @@ def test_from_dump_to_report(spark, messy_dir, tmp_path, capsys):
     assert spark.read.parquet(report).select("stuck").distinct().collect() == [(True,)]
 
 
+@pytest.mark.parametrize(
+    "arguments, shown",
+    [
+        ("reconcile --instalments 2 --stop-after 1", "Instalments left: 1"),
+        ("reconcile --with-reports", "CONCILIATED"),
+        ("catch-up --first-day 2024-09-01 --last-day 2024-12-01", "NOT_FOUND"),
+        ("retry", "CONCILIATED"),
+        ("admit", "LOCATOR_TAKEN"),
+        ("merge-feed", "LOCKED"),
+        ("close", "decided_now"),
+        ("statements --exact-case", "undecided: SEVERAL_ORDERS"),
+        ("statements --only nothing", "status"),
+        ("by-status", "undecided: NO_SUPPLIER"),
+        ("restore --dump {tables}", "NOT_FOUND"),
+        ("migrate", "REPEATED_LOCATOR"),
+        ("rebuild", "600"),
+        ("compact claim_feed", ""),
+    ],
+)
+def test_each_command_publishes_and_sums_up(spark, messy_dir, tmp_path, capsys, arguments, shown):
+    assert main([*arguments.format(tables=messy_dir).split(), "--book", str(tmp_path), "--source", messy_dir]) == 0
+    assert shown in capsys.readouterr().out and Book(spark, str(tmp_path)).version > 0
+
+
 def test_a_stream_runs_until_it_has_caught_up(spark, messy_dir, tmp_path):
     book = ["--book", str(tmp_path), "--source", messy_dir]
     command = ["stream", "payables", *book, "--follow", table_path(messy_dir, LEDGER)]
@@ -46,6 +70,7 @@ def test_a_stream_runs_until_it_has_caught_up(spark, messy_dir, tmp_path):
         ("reconcile --source {tables}/nowhere", "no tables at"),
         ("reconcile --source {tables} --as-of 2025-01-01T00:00+02:00", "without a zone"),
         ("catch-up --source {tables} --first-day 2024-12-01 --last-day 2024-09-01", "before the first"),
+        ("reconcile --table conciliation {tables}/legacy_conciliation.parquet", "lacks the columns ['status_id']"),
         ("check --source {tables}", "break a table rule"),
         ("stream land-feed --follow {tables}/nowhere", "to follow at"),
         ("export conciliation --output {tables}", "exists already"),
