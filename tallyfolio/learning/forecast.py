@@ -1,7 +1,8 @@
 """How many claims each country will send in the coming weeks.
 
-Hotels bill weekly, every other week or every four weeks, so a country's volume repeats every four weeks. The
-forecast is the country's recent level, spread over the four weeks as it has been in the past half year.
+The forecast starts from the country's recent level. It is scaled by the order book, since stays that are
+booked turn into claims, and spread over the weeks as in the past half year: hotels bill weekly, every other
+week or every four weeks, so a country's volume repeats every four.
 """
 
 from datetime import date, timedelta
@@ -15,7 +16,7 @@ from tallyfolio.operators.groups import filled
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import as_suppliers
 from tallyfolio.sources.book import Book
-from tallyfolio.sources.schemas import CLAIMS, COUNT, DATE, SUPPLIERS, TEXT, Table
+from tallyfolio.sources.schemas import CLAIMS, COUNT, DATE, ORDERS, SUPPLIERS, TEXT, Table
 
 WEEKLY_FORECAST = Table(
     "weekly_claim_forecast",
@@ -23,59 +24,98 @@ WEEKLY_FORECAST = Table(
     key=("country", "week_start"),
 )
 
+# The forecast covers this many weeks, and takes its level from as many before the cut-off.
+WEEKS = 8
+
 _CYCLE_WEEKS = 4
-_LEVEL_WEEKS = 8
 _PATTERN_WEEKS = 24
+_BILLING_DELAY_WEEKS = 2
 
+# Every week of the order book starts with this many stays, which steadies the growth of a small country.
+_PRIOR_STAYS = 5
 
-def weekly_forecast(claims: DataFrame, suppliers: DataFrame, cutoff: date, weeks: int = 8) -> DataFrame:
-    """Per country and week from ``cutoff`` on: the forecast, the recent mean as ``baseline``, and the actual count.
 
-    Only claims created before ``cutoff`` go into the forecast.
-    """
-    phases = range(_CYCLE_WEEKS)
-    week = F.floor(F.datediff(day_of("created"), F.lit(cutoff)) / 7)
-    located = lookup(
-        filled(claims, "created").select("supplier_id", week.alias("week")),
-        as_suppliers(filled(suppliers, "country"), "country"),
-        ["supplier_id"],
-        "inner",
-    )
+def _week(column: str, cutoff: date) -> Column:
+    """The time's week, counted from 0 at the cut-off."""
+    return F.floor(F.datediff(day_of(column), F.lit(cutoff)) / 7)
+
+
+def _count_by_country(rows: DataFrame, suppliers: DataFrame, **weeks: Column) -> DataFrame:
+    countries = as_suppliers(filled(suppliers, "country"), "country")
+    return lookup(rows.withColumns(weeks), countries, ["supplier_id"], "inner").groupBy("country", *weeks).count()
 
-    def claims_in(some_weeks: range) -> Column:
-        return F.sum(F.when(F.col("week").isin(*some_weeks), F.col("count")).otherwise(0))
 
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
+def _claim_history(claims: DataFrame, suppliers: DataFrame, cutoff: date) -> DataFrame:
+    """Per country that has billed: its recent ``level``, the ``swing`` of each cycle week, and ``actual`` counts."""
+
+    def claims_in(weeks: range) -> Column:
+        return _count_where(F.col("week").isin(*weeks))
+
+    phases = [range(phase - _PATTERN_WEEKS, 0, _CYCLE_WEEKS) for phase in range(_CYCLE_WEEKS)]
     history = (
-        located.groupBy("country", "week")
-        .count()
+        _count_by_country(filled(claims, "created"), suppliers, week=_week("created", cutoff))
         .groupBy("country")
         .agg(
             F.min("week").alias("first_week"),
-            (claims_in(range(-_LEVEL_WEEKS, 0)) / _LEVEL_WEEKS).alias("level"),
-            F.array(*(claims_in(range(phase - _PATTERN_WEEKS, 0, _CYCLE_WEEKS)) for phase in phases)).alias("pattern"),
-            F.array(*(claims_in(range(ahead, ahead + 1)) for ahead in range(weeks))).alias("actual"),
+            (claims_in(range(-WEEKS, 0)) / WEEKS).alias("level"),
+            F.array(*map(claims_in, phases)).alias("pattern"),
+            F.array(*(claims_in(range(week, week + 1)) for week in range(WEEKS))).alias("actual"),
         )
         .where(F.col("first_week") < 0)
     )
-    pattern = [F.col("pattern")[phase] for phase in phases]
+    pattern = [F.col("pattern")[phase] for phase in range(_CYCLE_WEEKS)]
     even = F.greatest(sum(pattern), F.lit(1)) / _CYCLE_WEEKS
     # A pattern is trusted only as far as it is more uneven than chance alone would make it.
     chi_square, by_chance = sum(F.pow(count - even, 2) for count in pattern) / even, _CYCLE_WEEKS - 1
-    history = history.withColumns({"even": even, "trust": 1 - by_chance / F.greatest(chi_square, F.lit(by_chance))})
-
-    def outlook(ahead: int) -> Column:
-        swing = F.col("trust") * (pattern[ahead % _CYCLE_WEEKS] / F.col("even") - 1)
-        return F.struct(
-            F.lit(cutoff + timedelta(weeks=ahead)).alias("week_start"),
-            F.col("actual")[ahead].alias("actual_claims"),
-            (F.col("level") * (1 + swing)).alias("forecast_claims"),
-        )
+    trusted = history.withColumn("trust", 1 - by_chance / F.greatest(chi_square, F.lit(by_chance)))
+    return trusted.withColumn("swing", F.array(*(F.col("trust") * (count / even - 1) for count in pattern)))
+
 
-    return history.select("country", F.inline(F.array(*map(outlook, range(weeks)))), F.col("level").alias("baseline"))
+def _order_book_growth(orders: DataFrame, suppliers: DataFrame, cutoff: date) -> DataFrame:
+    """Per country: the stays booked for the coming weeks, as a multiple of those booked as far ahead last time.
+
+    The highest and the lowest weekly ratio are left out, so that one bulk entry doesn't pass for growth.
+    """
+    billing_week = _week("checkout", cutoff) + _BILLING_DELAY_WEEKS
+    relevant = orders.where(billing_week.between(-WEEKS, WEEKS - 1))
+
+    def booked(week: int, as_of_week: int) -> Column:
+        return _count_where((F.col("week") == as_of_week + week) & (F.col("entered") < as_of_week)) + _PRIOR_STAYS
+
+    ratios = F.sort_array(F.array(*(F.log(booked(week, 0) / booked(week, -WEEKS)) for week in range(WEEKS))))
+    middle = [F.col("ratios")[rank] for rank in range(1, WEEKS - 1)]
+    return (
+        _count_by_country(relevant, suppliers, week=billing_week, entered=_week("created", cutoff))
+        .groupBy("country")
+        .agg(ratios.alias("ratios"))
+        .select("country", F.exp(sum(middle) / len(middle)).alias("growth"))
+    )
+
+
+def weekly_forecast(claims: DataFrame, orders: DataFrame, suppliers: DataFrame, cutoff: date) -> DataFrame:
+    """Per country and week from ``cutoff`` on: the forecast, the recent mean as ``baseline``, and the actual count.
+
+    Only claims and orders created before ``cutoff`` go into the forecast.
+    """
+    growth = _order_book_growth(orders, suppliers, cutoff)
+    countries = _claim_history(claims, suppliers, cutoff).join(growth, "country", "left").fillna(1.0, ["growth"])
+    outlook = [
+        F.struct(
+            F.lit(cutoff + timedelta(weeks=week)).alias("week_start"),
+            F.col("actual")[week].alias("actual_claims"),
+            (F.col("level") * F.col("growth") * (1 + F.col("swing")[week % _CYCLE_WEEKS])).alias("forecast_claims"),
+        )
+        for week in range(WEEKS)
+    ]
+    return countries.select("country", F.inline(F.array(*outlook)), F.col("level").alias("baseline"))
 
 
-def forecast_claims(book: Book, cutoff: date, weeks: int = 8) -> DataFrame:
+def forecast_claims(book: Book, cutoff: date) -> DataFrame:
     """Store the forecast for the weeks from ``cutoff`` on, and report its error beside the baseline's."""
-    forecast = weekly_forecast(*book.read_all(CLAIMS, SUPPLIERS), cutoff, weeks)
+    forecast = weekly_forecast(*book.read_all(CLAIMS, ORDERS, SUPPLIERS), cutoff)
     errors = [F.abs(F.col(guess) - F.col("actual_claims")) for guess in ("forecast_claims", "baseline")]
     return publish_predictions(book, WEEKLY_FORECAST, forecast, "mean absolute error", *errors)

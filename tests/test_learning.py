@@ -132,9 +132,9 @@ def test_a_four_week_cycle_is_forecast(book_of):
 
 
 def test_the_forecast_ignores_the_weeks_that_it_predicts(messy_book):
-    claims, suppliers = messy_book.read_all(CLAIMS, SUPPLIERS)
-    known = claims.where(F.col("created").cast("date") < closing.FORECAST_CUTOFF)
-    both = [forecast.weekly_forecast(rows, suppliers, closing.FORECAST_CUTOFF) for rows in (claims, known)]
+    *facts, suppliers = messy_book.read_all(CLAIMS, ORDERS, SUPPLIERS)
+    known = [rows.where(F.col("created").cast("date") < closing.FORECAST_CUTOFF) for rows in facts]
+    both = [forecast.weekly_forecast(*tables, suppliers, closing.FORECAST_CUTOFF) for tables in (facts, known)]
     both = [rows.drop("actual_claims") for rows in both]
     assert sorted(both[0].collect()) == sorted(both[1].collect()) != []
 
