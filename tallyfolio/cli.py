@@ -175,6 +175,11 @@ def _stream(book: Book, options: Options) -> None:
     job(*streams, book, every=options.every, **run_time).awaitTermination()
 
 
+def _relay(book: Book, options: Options) -> None:
+    """Pass the ledger's new rows on to a folder that the ledger streams can follow."""
+    ledger_streams.relay_ledger(book, options.to)
+
+
 def _query(book: Book, options: Options) -> DataFrame:
     """Run a ready-made query on a book or a plain folder of tables, which stays as it is."""
     query = ready_made_queries()[options.name]
@@ -246,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--follow", nargs="+", required=True, metavar="FOLDER")
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or so")
+    command("relay", _relay).add_argument("--to", required=True, metavar="FOLDER")
     sub = command("query", _query, timed=True)
     sub.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")

@@ -2,11 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfolio.functions.times import epoch_seconds, span
+from tallyfolio.functions.times import day_of, epoch_seconds, span
 from tallyfolio.operators.changes import WITHDRAWN
 from tallyfolio.operators.decisions import classify, ledger_rows
 from tallyfolio.operators.groups import filled
@@ -25,7 +25,7 @@ from tallyfolio.operators.matching import (
 from tallyfolio.operators.ordering import so_far
 from tallyfolio.plans.reconcile import append_ledger
 from tallyfolio.sources.book import Append, Book, Replace, Upsert
-from tallyfolio.sources.schemas import COUNT, ID, LEDGER, MONEY, ORDERS, SUPPLIERS, TEXT, TIME, Table
+from tallyfolio.sources.schemas import COUNT, DATE, ID, LEDGER, MONEY, ORDERS, SUPPLIERS, TEXT, TIME, Table
 from tallyfolio.sources.scratch import cached
 from tallyfolio.streaming.runner import Notes, follow, stored_near, value_range
 
@@ -36,7 +36,11 @@ OPEN_BOOKINGS = Table(
     {**_BOOKING, "payment_order_id": ID, "total_cost": MONEY, "total_cost_currency": TEXT, "checkout": TIME},
     key=tuple(BOOKING),
 )
-ARRIVALS = Table("stream_arrivals", {"id": ID, **_BOOKING, "created": TIME, "is_claim": "boolean"}, ("is_claim", "id"))
+ARRIVALS = Table(
+    "stream_arrivals",
+    {"id": ID, **_BOOKING, "created": TIME, "is_claim": "boolean", "day": DATE},
+    key=("is_claim", "id"),
+)
 CLAIM_ORDER_PAIRS = Table(
     "claim_order_pairs",
     {"hotel_statement_id": ID, "payment_order_id": ID, "supplier_id": ID, "state": TEXT},
@@ -44,7 +48,14 @@ CLAIM_ORDER_PAIRS = Table(
 )
 STATEMENT_BATCHES = Table(
     "statement_batches",
-    {"supplier_id": ID, "first_created": TIME, "last_created": TIME, "claim_count": COUNT, "first_claim_id": ID},
+    {
+        "supplier_id": ID,
+        "first_created": TIME,
+        "last_created": TIME,
+        "claim_count": COUNT,
+        "first_claim_id": ID,
+        "last_day": DATE,
+    },
     key=("supplier_id", "first_created"),
 )
 
@@ -55,15 +66,19 @@ LONGEST_WAIT = timedelta(days=30)
 # A longer pause between two claims of a supplier starts a new batch.
 LONGEST_PAUSE = timedelta(minutes=30)
 
+_RUN_NOTE = "stream_run_time"
+
 
 def reconcile_arrivals(claims: DataFrame, book: Book, as_of: datetime, every: str | None = None) -> StreamingQuery:
     """Decide a stream of claims at ``as_of`` and append each decision to the book's ledger exactly once.
 
-    The available orders are worked out and stored when the stream first starts. No batch repeats that join,
-    and none is affected by what an earlier batch decided, so the ledger ends up as after one batch run.
+    The available orders are worked out and stored once per run time. No batch repeats that join, and none is
+    affected by what an earlier one decided, so the ledger ends up as after one batch run. Start the stream
+    again with a later ``as_of`` for it to see newer orders and checkouts.
     """
-    if not book.holds(OPEN_BOOKINGS):
-        book.commit(Replace(OPEN_BOOKINGS, orders_by_booking(available_orders(*book.read_all(ORDERS, LEDGER)))))
+    if book.notes.get(_RUN_NOTE) != as_of.isoformat():
+        bookings = orders_by_booking(available_orders(*book.read_all(ORDERS, LEDGER)))
+        book.commit(Replace(OPEN_BOOKINGS, bookings), notes={_RUN_NOTE: as_of.isoformat()})
 
     def decide(batch: DataFrame, notes: Notes) -> None:
         undecided = undecided_claims(batch, stored_near(book, LEDGER, "hotel_statement_id", batch.select("id")))
@@ -95,7 +110,7 @@ def match_late_orders(claims: DataFrame, orders: DataFrame, book: Book, every: s
     """
 
     def pair(batch: DataFrame, notes: Notes) -> None:
-        earlier = stored_near(book, ARRIVALS, "created", batch.select("created"), margin=LONGEST_LEAD)
+        earlier = stored_near(book, ARRIVALS, "day", batch.select("day"), margin=LONGEST_LEAD.days)
         new_claims, new_orders = batch.where("is_claim"), batch.where("NOT is_claim")
         all_orders = earlier.where("NOT is_claim").unionByName(new_orders)
         of_old_claims = pair_in_time(earlier.where("is_claim"), new_orders)
@@ -111,10 +126,10 @@ def match_late_orders(claims: DataFrame, orders: DataFrame, book: Book, every: s
             book.commit(Append(ARRIVALS, filled(batch, *BOOKING)), Upsert(CLAIM_ORDER_PAIRS, changes), notes=notes)
 
     arrivals = filled(both_sides(claims, orders, "id", *BOOKING, "created"), "created")
-    return follow(arrivals, book, "match_late_orders", pair, every)
+    return follow(arrivals.withColumn("day", day_of("created")), book, "match_late_orders", pair, every)
 
 
-def _burst_figures() -> list:
+def _burst_figures() -> list[Column]:
     return [
         F.min("first_created").alias("first_created"),
         F.max("last_created").alias("last_created"),
@@ -152,19 +167,28 @@ def unite_bursts(bursts: DataFrame) -> DataFrame:
     )
 
 
+def _batches_within_reach(book: Book, bursts: DataFrame) -> DataFrame:
+    """The stored batches that the new bursts might extend: those of their suppliers, around their days."""
+    if not book.holds(STATEMENT_BATCHES):
+        return STATEMENT_BATCHES.empty(book.spark)
+    start, end = value_range(bursts.select(day_of("first_created")), margin=LONGEST_PAUSE.days + 1)
+    around = book.read(STATEMENT_BATCHES).where((F.col("last_day") >= start) & (day_of("first_created") <= end))
+    return lookup(around, bursts.select("supplier_id").distinct(), ["supplier_id"], "left_semi")
+
+
 def track_statement_batches(claims: DataFrame, book: Book, every: str | None = None) -> StreamingQuery:
     """Keep each supplier's bursts of claims in ``statement_batches``. A late claim can unite two of them."""
+    key = list(STATEMENT_BATCHES.key)
 
     def regroup(batch: DataFrame, notes: Notes) -> None:
         with cached(bursts_by_slot(batch)) as bursts:
-            nearby = book.read_or_empty(STATEMENT_BATCHES)
-            if book.holds(STATEMENT_BATCHES):
-                start, end = value_range(batch.select("created"), margin=LONGEST_PAUSE)
-                nearby = nearby.where((F.col("last_created") >= start) & (F.col("first_created") <= end))
-                nearby = lookup(nearby, bursts.select("supplier_id").distinct(), ["supplier_id"], "left_semi")
-            united = unite_bursts(bursts.unionByName(nearby))
-            key = list(STATEMENT_BATCHES.key)
-            changes = united.join(nearby.select(*key), key, "full").withColumn(WITHDRAWN, F.col("claim_count").isNull())
+            stored = _batches_within_reach(book, bursts).drop("last_day")
+            changes = (
+                unite_bursts(bursts.unionByName(stored))
+                .join(stored.select(*key, F.col("claim_count").alias("stored_count")), key, "full")
+                .where("NOT claim_count <=> stored_count")
+                .withColumns({"last_day": day_of("last_created"), WITHDRAWN: F.col("claim_count").isNull()})
+            )
             book.commit(Upsert(STATEMENT_BATCHES, changes), notes=notes)
 
     timed = filled(claims, "supplier_id", "created").select("id", "supplier_id", "created")

@@ -8,12 +8,14 @@ from tallyfolio import outcomes
 from tallyfolio.functions.status import has_outcome, is_accepted, outcome_name
 from tallyfolio.functions.times import week_of
 from tallyfolio.operators.changes import WITHDRAWN
-from tallyfolio.operators.groups import filled, first_per_group, sums
-from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.groups import filled, first_per_group, gathered, sums
+from tallyfolio.operators.joins import lookup, not_named
 from tallyfolio.operators.matching import as_claims, as_orders
 from tallyfolio.sources.book import Book, Upsert
-from tallyfolio.sources.schemas import CLAIMS, COUNT, DATE, ID, MONEY, ORDERS, TEXT, TIME, TOTAL, Table
+from tallyfolio.sources.files import Location
+from tallyfolio.sources.schemas import CLAIMS, COUNT, DATE, ID, LEDGER, MONEY, ORDERS, TEXT, TIME, TOTAL, Table
 from tallyfolio.sources.scratch import cached
+from tallyfolio.sources.tables import read_table
 from tallyfolio.streaming.runner import Notes, combine_with_stored, follow, value_range
 
 CLAIM_STATUS = Table(
@@ -50,6 +52,18 @@ ALERT_WEEKS = 4
 ALERT_PERCENT = 40
 
 
+def relay_ledger(book: Book, folder: str) -> None:
+    """Append to ``folder`` the book's ledger rows that it lacks, for the streams here to follow.
+
+    A book's own folders won't do, as they also hold unpublished and rewritten files. What is missing is found
+    from the folder itself, so a relay that was cut short is completed by the next.
+    """
+    rows = book.read(LEDGER)
+    if Location(book.spark, folder).exists():
+        rows = not_named(rows, read_table(book.spark, LEDGER, folder), "id")
+    gathered(rows).write.mode("append").parquet(folder)
+
+
 def track_claim_status(ledger: DataFrame, book: Book, every: str | None = None) -> StreamingQuery:
     """Keep each claim's current and first outcome in ``claim_status``, whatever order the rows arrive in.
 
@@ -125,6 +139,7 @@ def watch_rejections(ledger: DataFrame, book: Book, every: str | None = None) ->
     """
     alarming = (F.col("decisions") >= ALERT_DECISIONS) & (F.col("refused") * 100 >= F.col("decisions") * ALERT_PERCENT)
     periods = F.explode(F.array(*(F.date_sub("week_start", 7 * back) for back in range(ALERT_WEEKS))))
+    figures = [F.bool_or(alarming).alias("may_be_listed"), *sums("decisions", "refused")]
 
     def update(batch: DataFrame, notes: Notes) -> None:
         claims = book.read(CLAIMS).where(F.col("id").between(*value_range(batch.select("hotel_statement_id"))))
@@ -134,12 +149,9 @@ def watch_rejections(ledger: DataFrame, book: Book, every: str | None = None) ->
             .agg(F.count("*").alias("decisions"), F.count_if("is_refused").alias("refused"))
         )
         with cached(weekly.withColumn("period_start", periods)) as added:
-            counts = combine_with_stored(book, REJECTION_COUNTS, added, "period_start", *sums("decisions", "refused"))
-            book.commit(
-                Upsert(REJECTION_COUNTS, counts),
-                Upsert(REJECTION_ALERTS, counts.withColumn(WITHDRAWN, ~alarming)),
-                notes=notes,
-            )
+            counts = combine_with_stored(book, REJECTION_COUNTS, added, "period_start", *figures)
+            alerts = counts.where(alarming | F.col("may_be_listed")).withColumn(WITHDRAWN, ~alarming)
+            book.commit(Upsert(REJECTION_COUNTS, counts), Upsert(REJECTION_ALERTS, alerts), notes=notes)
 
     decisions = filled(ledger.where(has_outcome()), "hotel_statement_id", "created").select(
         "hotel_statement_id", week_of("created").alias("week_start"), has_outcome(*outcomes.REFUSED).alias("is_refused")

@@ -39,7 +39,8 @@ def stream_match_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_statement_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the statements that the current schema doesn't record, as bursts of one supplier's claims."""
-    return _caught_up(spark, data_dir, claims.track_statement_batches, CLAIMS).read_or_empty(claims.STATEMENT_BATCHES)
+    book = _caught_up(spark, data_dir, claims.track_statement_batches, CLAIMS)
+    return book.read_or_empty(claims.STATEMENT_BATCHES).drop("last_day")
 
 
 def stream_upsert_claims(spark: SparkSession, data_dir: str) -> DataFrame:

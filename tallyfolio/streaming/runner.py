@@ -1,14 +1,12 @@
 """Running a stream into a book exactly once, and reaching the stored rows that a batch touches."""
 
 from collections.abc import Callable, Mapping
-from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfolio.functions.times import span
 from tallyfolio.operators.joins import lookup
 from tallyfolio.session import session_settings
 from tallyfolio.sources.book import Book, OverlappingRun
@@ -54,26 +52,25 @@ def follow(
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def stored_near(
-    book: Book, table: Table, column: str, values: DataFrame, margin: timedelta | None = None
-) -> DataFrame:
+def value_range(values: DataFrame, margin: int = 0) -> tuple[Column, Column]:
+    """The least and greatest id or date in the one-column ``values``, widened by ``margin``, as literals."""
+    ((column, kind),) = values.dtypes
+    extremes = values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(text).cast(kind) for text in extremes)
+    return low - margin, high + margin
+
+
+def stored_near(book: Book, table: Table, column: str, values: DataFrame, margin: int = 0) -> DataFrame:
     """The stored rows whose ``column`` lies in the range of the one-column ``values``, give or take ``margin``.
 
-    Ids and times mostly rise as rows arrive, so the range lets the scan skip nearly all older files.
+    Ids and dates mostly rise as rows arrive, so the range lets the scan skip nearly all older files. Spark
+    skips nothing on a time without a zone, which is why tables that are searched by time also store the date.
     """
     if not book.holds(table):
         return table.empty(book.spark)
     return book.read(table).where(F.col(column).between(*value_range(values, margin)))
 
 
-def value_range(values: DataFrame, margin: timedelta | None = None) -> tuple[Column, Column]:
-    """The least and greatest of the one-column ``values`` as literals, which Parquet scans can filter on."""
-    ((column, kind),) = values.dtypes
-    extremes = values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(text).cast(kind) for text in extremes)
-    return (low - span(margin), high + span(margin)) if margin else (low, high)
-
-
 def combine_with_stored(book: Book, table: Table, rows: DataFrame, near: str, *aggregates: Column) -> DataFrame:
     """The new value of every key in ``rows``: ``aggregates`` over those rows and the key's stored row."""
     stored = stored_near(book, table, near, rows.select(near))

@@ -6,7 +6,8 @@ from tallyfolio import Book
 from tallyfolio.cli import main
 from tallyfolio.sources.schemas import CLAIMS, DECISION, LEDGER, ORDERS, SUPPLIERS
 from tallyfolio.sources.tables import table_path
-from tests.support import assert_as_defined
+from tallyfolio.streaming.ledger import CLAIM_STATUS
+from tests.support import assert_as_defined, bag
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,6 +55,17 @@ def test_each_command_publishes_and_sums_up(spark, messy_dir, tmp_path, capsys,
     assert shown in capsys.readouterr().out and Book(spark, str(tmp_path)).version > 0
 
 
+def test_a_stream_keeps_up_with_the_relayed_ledger(spark, messy_dir, tmp_path):
+    book, outbox = ["--book", str(tmp_path / "book"), "--source", messy_dir], str(tmp_path / "outbox")
+    for job in ("retry", "reconcile"):
+        for command in ([job], ["relay", "--to", outbox], ["stream", "claim-status", "--follow", outbox]):
+            assert main([*command, *book]) == 0
+    ledger, status = Book(spark, str(tmp_path / "book")).read_all(LEDGER, CLAIM_STATUS)
+    assert bag(spark.read.parquet(outbox)) == bag(ledger)
+    counted = ledger.where("hotel_statement_id IS NOT NULL AND status_id BETWEEN 1 AND 5").groupBy("hotel_statement_id")
+    assert bag(status.select("hotel_statement_id", "decisions")) == bag(counted.count())
+
+
 def test_a_stream_runs_until_it_has_caught_up(spark, messy_dir, tmp_path):
     book = ["--book", str(tmp_path), "--source", messy_dir]
     command = ["stream", "payables", *book, "--follow", table_path(messy_dir, LEDGER)]

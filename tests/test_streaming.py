@@ -99,7 +99,7 @@ def test_shuffled_batches_and_crashes_change_nothing(spark, messy_book, messy_di
         added = book.read(LEDGER).where(f"id > {max(row['id'] for row in stored_rows(messy_dir, LEDGER))}")
         assert_as_defined(added.select(*DECISION), messy_dir, name, ignoring=["id"])
     else:
-        assert_as_defined(book.read(kept), messy_dir, name)
+        assert_as_defined(book.read(kept).drop("last_day"), messy_dir, name)
     if kept is feed.FEED_BY_DAY:
         landed = book.read(feed.LANDED_MESSAGES)
         assert bag(landed.drop("day")) == bag(book.read(FEED).distinct())
@@ -117,6 +117,17 @@ def test_claims_that_are_delivered_twice_are_decided_once(spark, book_of, tmp_pa
     assert column_by(book.read(LEDGER), "hotel_statement_id", "payment_order_id") == {1: 11, 2: 11}
 
 
+def test_a_later_run_time_sees_new_orders_and_no_longer_the_used_ones(spark, book_of, tmp_path):
+    inbox = Inbox(spark, tmp_path, RECONCILE, [CLAIMS])
+    inbox.deliver(CLAIMS, [claim(1)])
+    book = inbox.drain(book_of((SUPPLIERS, [supplier()]), (ORDERS, [order()])))
+    book.commit(Append(ORDERS, spark.createDataFrame(to_arrow(ORDERS, [order(12, record_locator="NEW")]))))
+    inbox.job = partial(claims.reconcile_arrivals, as_of=AS_OF + timedelta(days=1))
+    inbox.deliver(CLAIMS, [claim(2), claim(3, record_locator="NEW")])
+    paid_from = column_by(inbox.drain(book).read(LEDGER), "hotel_statement_id", "payment_order_id")
+    assert paid_from == {1: 11, 2: None, 3: 12}
+
+
 def test_a_late_claim_in_an_old_file_unites_two_batches(spark, book_of, tmp_path):
     inbox = Inbox(spark, tmp_path, claims.track_statement_batches, [CLAIMS])
     inbox.deliver(CLAIMS, [claim(2), claim(3, created=EARLIER + timedelta(minutes=60))])
@@ -124,7 +135,7 @@ def test_a_late_claim_in_an_old_file_unites_two_batches(spark, book_of, tmp_path
     assert book.read(claims.STATEMENT_BATCHES).count() == 2
     inbox.deliver(CLAIMS, [claim(1, created=EARLIER + timedelta(minutes=30))])
     os.utime(tmp_path / CLAIMS.name / "1.parquet", (EARLIER.timestamp(),) * 2)
-    united = inbox.drain(book).read(claims.STATEMENT_BATCHES)
+    united = inbox.drain(book).read(claims.STATEMENT_BATCHES).drop("last_day")
     assert united.collect() == [(1, EARLIER, EARLIER + timedelta(minutes=60), 3, 1)]
 
 
