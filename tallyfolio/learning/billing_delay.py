@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.times import day_of, moment
 from tallyfolio.learning.evaluation import publish_predictions
-from tallyfolio.operators.groups import filled
+from tallyfolio.operators.groups import filled, median_days
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import BOOKING, as_orders
 from tallyfolio.sources.book import Book, Replace
@@ -74,8 +74,7 @@ def train_delay_model(book: Book, labelled: DataFrame) -> None:
 
     Delays are whole days, so a median needs one counter per distinct delay however many orders there are.
     """
-    histogram = labelled.groupBy("delay_days").count()
-    overall = histogram.agg(F.percentile("delay_days", 0.5, F.col("count"))).first()[0] or 0.0
+    overall = median_days(labelled, F.col("delay_days"))
     median, orders = F.median("delay_days"), F.count("*")
     usual = (median * orders + overall * _PRIOR_ORDERS) / (orders + _PRIOR_ORDERS)
     delays = labelled.groupBy("supplier_id").agg(median.alias("median_delay"), usual.alias("usual_delay"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.times import day_of, moment, seconds_between, span
 from tallyfolio.learning.evaluation import publish_predictions
 from tallyfolio.learning.logistic import fit_weights, probability, weights_table
-from tallyfolio.operators.groups import filled, first_per_group, last_per_group
+from tallyfolio.operators.groups import filled, first_per_group, last_per_group, median_days
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.likeness import with_masked_keys
 from tallyfolio.operators.matching import BOOKING, claim_terms, orders_by_booking, without_counterpart
@@ -138,8 +138,7 @@ def suggest_orders(book: Book, cutoff: datetime) -> DataFrame:
     unmatched = staged(unmatched_with_labels(claims, orders, feed))
     is_late = F.col("created") >= moment(cutoff)
     teaches = ~is_late & F.col("corrected_order_id").isNotNull()
-    delay = F.percentile_approx(F.datediff(day_of("created"), day_of("corrected_checkout")), 0.5)
-    delay_days = unmatched.where(teaches).agg(delay).first()[0] or 0
+    delay_days = median_days(unmatched.where(teaches), F.datediff(day_of("created"), day_of("corrected_checkout")))
 
     pairs = staged(candidate_pairs(unmatched.where(teaches | is_late), claims, orders, timedelta(days=delay_days)))
     examples = pairs.where(teaches).withColumn("meant", F.col("payment_order_id") == F.col("corrected_order_id"))

@@ -43,6 +43,12 @@ def repeated_values(rows: DataFrame, column: str, position: str) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def median_days(rows: DataFrame, days: Column) -> float:
+    """The exact median of a whole number of days, from one count per distinct value; 0 if there are none."""
+    histogram = rows.groupBy(days.alias("days")).count()
+    return histogram.agg(F.percentile("days", 0.5, F.col("count"))).first()[0] or 0.0
+
+
 def sums(*columns: str) -> list[Column]:
     """The sum of each column under its own name."""
     return [F.sum(column).alias(column) for column in columns]

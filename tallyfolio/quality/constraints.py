@@ -27,6 +27,11 @@ def is_not_upper_case(column: str) -> Column:
     return F.col(column) != F.upper(column)
 
 
+def is_too_long(column: str, width: int) -> Column:
+    """Whether the text takes more than ``width`` bytes in UTF-8."""
+    return F.octet_length(column) > width
+
+
 def uppercase_violations(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` differs from its upper-case form."""
     return rows.where(is_not_upper_case(column))
@@ -50,28 +55,31 @@ def foreign_key_violations(rows: DataFrame, column: str, targets: DataFrame) ->
     return lookup(filled(rows, column), known, [column], "left_anti")
 
 
-def is_too_long(column: str, width: int) -> Column:
-    return F.octet_length(column) > width
+def _finding(rule: Column | str, column: str) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")).alias("finding")
 
 
-def rule_violations(rows: DataFrame, widths: Mapping[str, int], suppliers: DataFrame) -> DataFrame:
-    """Each ``id`` of a current-schema table with each ``rule`` that it breaks and the ``column_name`` concerned."""
+def _findings_within_rows(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """The rules that a row can break on its own, all tested in one scan."""
+    tests = [(is_too_long(column, widths[column]), "TOO_LONG", column) for column in rows.columns if column in widths]
+    if "status_id" in rows.columns:
+        tests.append((~has_outcome(), "UNKNOWN_OUTCOME", "status_id"))
+    if "record_locator" in rows.columns:
+        tests.append((is_not_upper_case("record_locator"), "NOT_UPPER_CASE", "record_locator"))
+    findings = F.array(*(F.when(broken, _finding(rule, column)) for broken, rule, column in tests))
+    return filled(rows.select("id", F.explode(findings).alias("finding")), "finding")
 
-    def finding(rule: Column | str, column: str) -> Column:
-        return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
-    limited = [column for column in rows.columns if column in widths]
-    within_row = {("TOO_LONG", column): is_too_long(column, widths[column]) for column in limited}
-    across_rows = [(primary_key_violations(rows.select("id")), finding(F.col("problem"), "id"))]
-    if "status_id" in rows.columns:
-        within_row["UNKNOWN_OUTCOME", "status_id"] = ~has_outcome()
+def rule_violations(rows: DataFrame, widths: Mapping[str, int], suppliers: DataFrame) -> DataFrame:
+    """Each ``id`` of a current-schema table with each ``rule`` that it breaks and the ``column_name`` concerned."""
+    found = [
+        _findings_within_rows(rows, widths),
+        primary_key_violations(rows).select("id", _finding(F.col("problem"), "id")),
+    ]
     if "record_locator" in rows.columns:
-        within_row["NOT_UPPER_CASE", "record_locator"] = is_not_upper_case("record_locator")
-        across_rows += [
-            (unique_violations(rows, "record_locator"), finding("REPEATED_LOCATOR", "record_locator")),
-            (foreign_key_violations(rows, "supplier_id", suppliers), finding("UNKNOWN_SUPPLIER", "supplier_id")),
-        ]
-    findings = [F.when(broken, finding(*named)) for named, broken in within_row.items()]
-    parts = [rows.select("id", F.explode(F.array(*findings)).alias("finding"))]
-    parts += [broken.select("id", found.alias("finding")) for broken, found in across_rows]
-    return filled(stack(parts), "finding").select("id", "finding.*")
+        repeated = unique_violations(rows, "record_locator")
+        found.append(repeated.select("id", _finding("REPEATED_LOCATOR", "record_locator")))
+    if "supplier_id" in rows.columns:
+        orphans = foreign_key_violations(rows, "supplier_id", suppliers)
+        found.append(orphans.select("id", _finding("UNKNOWN_SUPPLIER", "supplier_id")))
+    return stack(found).select("id", "finding.*")

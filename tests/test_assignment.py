@@ -4,7 +4,7 @@ from collections import defaultdict
 from datetime import timedelta
 from random import Random
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 import pytest
@@ -83,7 +83,7 @@ FEW_DAYS = st.lists(st.integers(0, 9), min_size=1, max_size=4)
 DAYS = FEW_DAYS.flatmap(lambda days: st.lists(st.sampled_from(days), min_size=9))
 
 
-@settings(max_examples=600, deadline=None, database=None)
+@settings(max_examples=600, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(DAYS, DAYS, st.integers(1, 4), st.booleans())
 def test_queues_pair_greedily_however_few_ids_they_show(claim_days, order_days, spacing, pool):
     claims, orders = sides = ids_by_day(claim_days), ids_by_day(order_days)

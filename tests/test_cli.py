@@ -46,6 +46,9 @@ def test_from_dump_to_report(spark, messy_dir, tmp_path, capsys):
         ("by-status", "undecided: NO_SUPPLIER"),
         ("restore --dump {tables}", "NOT_FOUND"),
         ("migrate", "REPEATED_LOCATOR"),
+        ("link", "claim_count"),
+        ("profile --exact", "distinct_count"),
+        ("model forecast --cutoff 2024-11-04", "2024-11-11"),
         ("rebuild", "600"),
         ("compact claim_feed", ""),
     ],

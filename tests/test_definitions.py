@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyfolio.cli import ready_made_queries
+from tallyfolio.catalog import ready_made_queries
 from tallyfolio.definitions import has_sql_definition
 from tests.support import assert_as_defined
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from tallyfolio import Book
-from tallyfolio.cli import ready_made_queries
+from tallyfolio.catalog import ready_made_queries
 from tallyfolio.operators import matching, statements, views
 from tallyfolio.operators.joins import lookup
 from tallyfolio.plans.locators import link_orders
