@@ -63,6 +63,9 @@ STATEMENT_BATCHES = Table(
 LONGEST_LEAD = timedelta(days=400)
 LONGEST_WAIT = timedelta(days=30)
 
+# Up to this many orders of a booking are simply compared with each of its claims.
+_FEW_ORDERS = 64
+
 # A longer pause between two claims of a supplier starts a new batch.
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -92,15 +95,20 @@ def reconcile_arrivals(claims: DataFrame, book: Book, as_of: datetime, every: st
 def pair_in_time(claims: DataFrame, orders: DataFrame) -> DataFrame:
     """Each claim with every order of its booking that was created in its time range, and the pair's ``state``.
 
-    This is an inner join so that a booking can be split over tasks whichever side it is hot on.
+    These are inner joins, so a booking can be split over tasks whichever side it is hot on. If one has many
+    orders, claims first find the days with orders in their range, and meet only the orders of those days.
     """
-    claimed, ordered = F.col("created"), F.col("ordered")
-    in_range = ordered.between(claimed - span(LONGEST_LEAD), claimed + span(LONGEST_WAIT))
-    entered = as_orders(orders, *BOOKING, "created").withColumnRenamed("created", "ordered")
-    state = F.when(ordered <= claimed, "ON_TIME").otherwise("LATE_ORDER")
-    return lookup(as_claims(claims, *BOOKING, "created"), entered, BOOKING, "inner", where=in_range).select(
-        "hotel_statement_id", "payment_order_id", "supplier_id", state.alias("state")
-    )
+    entered = as_orders(filled(orders, *BOOKING), *BOOKING, F.col("created").alias("ordered"))
+    waiting = as_claims(claims, *BOOKING, "created")
+    earliest, latest = F.col("created") - span(LONGEST_LEAD), F.col("created") + span(LONGEST_WAIT)
+    key = BOOKING
+    if not entered.groupBy(F.xxhash64(*BOOKING)).count().where(F.col("count") > _FEW_ORDERS).isEmpty():
+        entered, key = entered.withColumn("order_day", day_of("ordered")), [*BOOKING, "order_day"]
+        within_days = F.col("order_day").between(earliest.cast("date"), latest.cast("date"))
+        waiting = lookup(waiting, entered.select(*key).distinct(), BOOKING, "inner", where=within_days)
+    pairs = lookup(waiting, entered, key, "inner", where=F.col("ordered").between(earliest, latest))
+    state = F.when(F.col("ordered") <= F.col("created"), "ON_TIME").otherwise("LATE_ORDER")
+    return pairs.select("hotel_statement_id", "payment_order_id", "supplier_id", state.alias("state"))
 
 
 def match_late_orders(claims: DataFrame, orders: DataFrame, book: Book, every: str | None = None) -> StreamingQuery:

@@ -128,6 +128,18 @@ def test_a_later_run_time_sees_new_orders_and_no_longer_the_used_ones(spark, boo
     assert paid_from == {1: 11, 2: None, 3: 12}
 
 
+def test_a_placeholder_meets_only_the_orders_in_its_time_range(spark):
+    def arrivals(size: int, offset: str):
+        created = f"TIMESTAMP_NTZ '2024-05-01 12:00:00' + make_dt_interval({offset}) AS created"
+        return spark.range(size).selectExpr("id", "1L AS supplier_id", "'TBA' AS record_locator", created)
+
+    # Orders 0 and 1 lie on the two ends of the range, and all others an hour or more beyond.
+    days = "CASE WHEN id IN (0, 2) THEN 30 WHEN id IN (1, 3) THEN -400 ELSE 31 END"
+    orders = arrivals(200_000, f"{days}, CASE id WHEN 2 THEN 1 WHEN 3 THEN -1 ELSE 0 END")
+    pairs = claims.pair_in_time(arrivals(200_000, "0"), orders).groupBy("payment_order_id", "state").count()
+    assert sorted(pairs.collect()) == [(0, "LATE_ORDER", 200_000), (1, "ON_TIME", 200_000)]
+
+
 def test_a_late_claim_in_an_old_file_unites_two_batches(spark, book_of, tmp_path):
     inbox = Inbox(spark, tmp_path, claims.track_statement_batches, [CLAIMS])
     inbox.deliver(CLAIMS, [claim(2), claim(3, created=EARLIER + timedelta(minutes=60))])
