@@ -18,6 +18,7 @@ from tallyfolio.operators.groups import filled, stack
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import leftovers
 from tallyfolio.operators.ordering import number_by_id, so_far
+from tallyfolio.session import always_splitting
 from tallyfolio.sources.scratch import cached, staged
 
 _PRICE = ["supplier_id", "currency", "amount"]
@@ -67,7 +68,8 @@ def _pair_once(rows: DataFrame, queues: DataFrame, reach: int, ids_per_task: int
     )
     schema = ", ".join(f"{column} bigint" for column in RUN_COLUMNS)
     runs = outlines.mapInPandas(partial(pair_partition, reach=reach, pool=pool), schema)
-    return staged(runs.withColumns({day: F.col(day).cast("int") for day in ("claim_day", "order_day")}))
+    with always_splitting(rows.sparkSession):
+        return staged(runs.withColumns({day: F.col(day).cast("int") for day in ("claim_day", "order_day")}))
 
 
 def _still_open(queues: DataFrame, runs: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ Each job appends to the ledger and writes the outcomes back to claims and orders
 decision shows in all three tables or in none.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,6 +19,7 @@ from tallyfolio.operators.matching import BOOKING, fold_case
 from tallyfolio.operators.statements import STATEMENT
 from tallyfolio.plans.reconcile import append_ledger
 from tallyfolio.quality.constraints import require_none
+from tallyfolio.session import always_splitting
 from tallyfolio.sources.book import Book, Change, Replace, Upsert
 from tallyfolio.sources.schemas import (
     COUNT,
@@ -40,6 +40,8 @@ LOOKUP_FAILURES = Table(
     key=("hotel_statement_id",),
 )
 
+_LARGE_STATEMENT = 100_000
+
 
 def look_up_statements(book: Book, ignore_case: bool = True) -> DataFrame:
     """The pending claims of all statements, each with its supplier, its order and any reason for failure."""
@@ -79,26 +81,23 @@ def reconcile_legacy(book: Book, as_of: datetime, ignore_case: bool = True, stri
         return _publish(book, decided, as_of, Replace(LOOKUP_FAILURES, gathered(failures)))
 
 
-@contextmanager
-def _look_up_one(book: Book, statement_locator: str, ignore_case: bool) -> Iterator[DataFrame]:
-    """The lookups of one statement. Its bookings filter the orders before those are shuffled."""
-    claims, orders, suppliers = book.read_all(LEGACY_CLAIMS, LEGACY_ORDERS, SUPPLIERS)
-    if ignore_case:
-        claims, orders = fold_case(claims), fold_case(orders)
-    with cached(statements.pending_by_status(statements.statement_claims(claims, statement_locator))) as billed:
-        wanted = lookup(orders, billed.select(*BOOKING).distinct(), BOOKING, "left_semi")
-        with cached(statements.look_up_pending(billed, wanted, suppliers, ignore_case=False)) as looked_up:
-            yield looked_up
-
-
 def reconcile_statement(book: Book, statement_locator: str, as_of: datetime, ignore_case: bool = True) -> DataFrame:
     """Decide the pending claims of one statement and return the rows added to the ledger.
 
-    If any of them has no supplier or several orders, the whole statement is refused with RuleViolation.
+    If any of them has no supplier or several orders, the whole statement is refused with RuleViolation. The
+    bookings of an ordinary statement filter the orders as they are scanned. A very large statement, which may
+    be one booking over and over, is joined by shuffles instead.
     """
-    with _look_up_one(book, statement_locator, ignore_case) as looked_up:
-        require_none(statements.lookup_failures(looked_up), f"Statement {statement_locator!r} is refused")
-        return _publish(book, statements.decide_one_by_one(looked_up, as_of), as_of)
+    claims, orders, suppliers = book.read_all(LEGACY_CLAIMS, LEGACY_ORDERS, SUPPLIERS)
+    if ignore_case:
+        claims, orders = fold_case(claims), fold_case(orders)
+    billed = statements.pending_by_status(statements.statement_claims(claims, statement_locator))
+    with cached(billed, eager=False):
+        joins = always_splitting(book.spark) if billed.count() > _LARGE_STATEMENT else nullcontext()
+        wanted = lookup(orders, billed.select(*BOOKING).distinct(), BOOKING, "left_semi")
+        with joins, cached(statements.look_up_pending(billed, wanted, suppliers, ignore_case=False)) as looked_up:
+            require_none(statements.lookup_failures(looked_up), f"Statement {statement_locator!r} is refused")
+            return _publish(book, statements.decide_one_by_one(looked_up, as_of), as_of)
 
 
 def busiest_statement(book: Book, ignore_case: bool = True) -> str | None:

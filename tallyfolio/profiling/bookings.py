@@ -58,7 +58,7 @@ def _stand_ins(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Small groups stay as they are. A large one becomes evenly spaced quantiles, plus its two extremes with no
     weight, so that its count, minimum and maximum remain exact.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > _STAND_INS).drop("count")
+    large = staged(rows.groupBy(*keys).count().where(F.col("count") > _STAND_INS).drop("count"))
     kept = lookup(rows, large, keys, "left_anti").select(*keys, value, F.lit(1).cast("bigint").alias("weight"))
     midpoints = [(step + 0.5) / _STAND_INS for step in range(_STAND_INS)]
     summaries = (

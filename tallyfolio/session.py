@@ -2,12 +2,17 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# This rule drops a join whose other side turns out empty, and the splitting of its hot key along with it.
+_KEEP_EMPTY_JOINS = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
+
 # These settings affect speed only: every job gives the same rows in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +20,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rows of one key compress so well that millions of them stay under the default of 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    **_KEEP_EMPTY_JOINS,
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,6 +48,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def always_splitting(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for joins in which one key may hold not just a large share of the rows but nearly all of them.
+
+    If Spark switched such a join to a broadcast after shuffling it, it would read the shuffle with one task per
+    filled partition, which is a single task.
+    """
+    thresholds = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    return session_settings(spark, {**_KEEP_EMPTY_JOINS, **dict.fromkeys(thresholds, "-1")})
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, so that the last tasks of one don't leave the cluster idle."""
     if len(actions) == 1:

@@ -13,7 +13,7 @@ from tallyfolio.operators.joins import lookup
 from tallyfolio.plans.locators import link_orders
 from tallyfolio.plans.reconcile import preview
 from tallyfolio.reports.suppliers import most_disputed
-from tallyfolio.session import session_settings
+from tallyfolio.session import always_splitting, session_settings
 from tallyfolio.sources.schemas import CLAIMS, LEDGER, LEGACY_CLAIMS, LEGACY_ORDERS, SUPPLIERS, Table
 from tests.support import AS_OF
 
@@ -80,6 +80,16 @@ def test_two_lookups_in_a_row_on_one_hot_key_are_both_split(spark, plan_of):
     assert plan_of(summary).count("skew=true") == 2
 
 
+@pytest.mark.parametrize("partners", [0, 1])
+def test_a_key_that_holds_all_rows_is_split_however_little_there_is_to_look_up(spark, plan_of, partners):
+    few = spark.range(1000).groupBy("id").count().where(f"count * {partners} > id").toDF("supplier_id", "count")
+    copies = with_hot_keys(spark, CLAIMS).where("id % 3 = 0")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), always_splitting(spark):
+        summary = lookup(copies, few, ["supplier_id"]).agg(F.sum("count"), F.max("modified"))
+        summary.collect()
+    assert "skew=true" in plan_of(summary)
+
+
 def test_a_claim_that_was_decided_over_and_over_is_split(spark, plan_of):
     shown = views.claims_with_status(with_hot_keys(spark, CLAIMS), with_hot_keys(spark, LEDGER))
     per_status = shown.groupBy("status").agg(F.count("*").alias("rows"), F.max("modified"))
