@@ -2,6 +2,9 @@
 
 Unlike in the ledger-driven job, claims here take turns: an accepted claim uses its order up for every
 later claim of the same run, while a disputed one leaves it pending.
+
+Blocked statements and contested orders are staged. They are usually few, and once Spark knows their size it
+applies them to the claims without shuffling those again.
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,7 @@ from tallyfolio.operators.decisions import classify
 from tallyfolio.operators.groups import filled
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import claim_terms, flag_known_supplier, match_orders, tolerances
+from tallyfolio.sources.scratch import staged
 
 STATEMENT = "statement_locator"
 
@@ -62,7 +66,7 @@ def lookup_failures(looked_up: DataFrame) -> DataFrame:
 
 def in_sound_statements(looked_up: DataFrame) -> DataFrame:
     """The claims of those statements in which every pending claim can be decided."""
-    blocked = lookup_failures(looked_up).select(STATEMENT).distinct()
+    blocked = staged(lookup_failures(looked_up).select(STATEMENT).distinct())
     return lookup(looked_up, blocked, [STATEMENT], "left_anti")
 
 
@@ -73,7 +77,7 @@ def first_claim_wins(classified: DataFrame, turn: Sequence[str]) -> DataFrame:
     aggregation replaces the loop, and only contested orders are joined back.
     """
     place = F.struct(*turn)
-    contested = (
+    contested = staged(
         filled(classified, "payment_order_id")
         .groupBy("payment_order_id")
         .agg(F.min(F.when(is_accepted(), place)).alias("taken_at"), F.max(place).alias("last_claim"))
