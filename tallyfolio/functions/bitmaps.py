@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def word_of(id_column: str) -> Column:
+def word_of(id_column: Column | str) -> Column:
     """The number of the word that holds the id."""
     return F.shiftright(id_column, 6)
 
 
-def bit_of(id_column: str) -> Column:
+def bit_of(id_column: Column | str) -> Column:
     """A word in which only the id's bit is set."""
-    return F.expr(f"shiftleft(1L, {id_column} & 63)")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(id_column, F.lit(64)).cast("int"))
