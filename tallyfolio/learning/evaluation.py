@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.sources.book import Book, Replace, Upsert
+from tallyfolio.sources.book import Book, Replace
 from tallyfolio.sources.schemas import COUNT, TEXT, Table
 from tallyfolio.sources.scratch import cached
+from tallyfolio.sources.updates import Upsert
 
 # One row per table of predictions: the measure's value for the model and for its baseline.
 MODEL_REPORT = Table(

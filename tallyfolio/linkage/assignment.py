@@ -1,15 +1,19 @@
 """Pairing unmatched claims one-to-one with unclaimed orders of the same price and a close date.
 
 The result is that of a greedy choice by fewest days apart, then lowest claim id, then lowest order id. It is
-reached without listing candidates. Rows of one price (supplier, currency and amount) and one day differ only
-in their ids and are always used up in id order, so they form a queue. Queues are paired by their lengths, and
-ids are consulted only where two days are equally near. A price that holds a third of all rows therefore
-reaches its task as a few hundred queues.
+reached without listing candidates.
+
+Nearly every price (supplier, currency and amount) has all its claims, or all its orders, on one day. Its other rows
+line up by their distance from that day, and the two lines are joined place by place.
+
+Only a price with several days on both sides needs more. Its rows of one day are always used up in id order, so they
+form a queue. Queues are paired by their lengths, and ids are consulted only where two days are equally near. A price
+that holds a third of all rows therefore reaches its task as a few hundred queues.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.times import day_of
@@ -17,48 +21,66 @@ from tallyfolio.linkage.queues import RUN_COLUMNS, pair_partition
 from tallyfolio.operators.groups import filled, stack
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import leftovers
-from tallyfolio.operators.ordering import number_by_id, so_far
-from tallyfolio.session import always_splitting
-from tallyfolio.sources.scratch import cached, staged
+from tallyfolio.operators.ordering import running_total
+from tallyfolio.sources.scratch import staged
 
 _PRICE = ["supplier_id", "currency", "amount"]
 _QUEUE = ["price", "is_claim", "day"]
 _PAIR = ["hotel_statement_id", "payment_order_id", "supplier_id", "amount", "days_apart"]
 
-# The queues of a price with more rows than this are numbered block by block instead of in one sort.
-_MOST_SORTED_ROWS = 250_000
-
 # A long run is spelled out in pieces of this many pairs, which are spread over the cluster.
 _PIECE = 10_000
 
 
-def _queue_up(sides: DataFrame) -> DataFrame:
-    """The rows of each price that both sides have, with a number for the ``price``, their ``day`` and ``place``."""
+def _only_day(side: Column) -> Column:
+    days = F.when(side, F.col("day"))
+    return F.when(F.min(days) == F.max(days), F.min(days))
+
+
+def _line_up(sides: DataFrame, reach: int) -> DataFrame:
+    """The rows of each price that both sides have, with a number for the ``price`` and their ``place``, from 1.
+
+    If one side has a single day, each side is one line, by ``distance`` from it. Otherwise each day is a queue.
+    """
     dated = sides.select("id", "is_claim", *_PRICE, F.unix_date(day_of("time")).alias("day"))
-    with cached(filled(dated, "day", *_PRICE)) as rows:
-        lowest_claim = F.min(F.when(F.col("is_claim"), F.col("id")))
-        shared = (
-            rows.groupBy(*_PRICE)
-            .agg(lowest_claim.alias("price"), F.count_if("is_claim").alias("claims"), F.count("*").alias("rows"))
-            .where("claims > 0 AND claims < rows")
-        )
-        with cached(lookup(rows, shared, _PRICE, "inner")) as contenders:
-            is_hot = F.col("rows") > _MOST_SORTED_ROWS
-            placed = contenders.where(~is_hot).withColumn("place", F.count("*").over(so_far(_QUEUE, "id")))
-            if not contenders.where(is_hot).isEmpty():
-                placed = placed.union(number_by_id(contenders.where(is_hot), "id", "place", by=_QUEUE))
-            return staged(placed.select(*_QUEUE, "place", "id", "supplier_id", "amount"))
-
-
-def _pair_once(rows: DataFrame, queues: DataFrame, reach: int, ids_per_task: int, pool: bool) -> DataFrame:
-    """The runs that follow from the queues' lengths and some of their ids.
+    rows, is_claim = staged(filled(dated, "day", *_PRICE)), F.col("is_claim")
+    prices = rows.groupBy(*_PRICE).agg(
+        F.min(F.when(is_claim, F.col("id"))).alias("price"),
+        F.count_if(~is_claim).alias("orders"),
+        F.coalesce(_only_day(is_claim), _only_day(~is_claim)).alias("centre"),
+    )
+    contenders = lookup(rows, prices.where("price IS NOT NULL AND orders > 0"), _PRICE, "inner").withColumns(
+        {"distance": F.abs(F.col("day") - F.col("centre")), "queue": F.when(F.isnull("centre"), F.col("day"))}
+    )
+    in_reach = contenders.where(F.isnull("distance") | (F.col("distance") <= reach)).drop("currency", "orders", "centre")
+    return staged(running_total(in_reach, ["price", "is_claim", "queue"], ["distance", "id"], F.lit(1), "place"))
+
+
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    claims = rows.where("is_claim").selectExpr(
+        "price", "day AS claim_day", "place AS claim_place", "id AS hotel_statement_id", "supplier_id", "amount"
+    )
+    orders = rows.where("NOT is_claim").selectExpr(
+        "price", "day AS order_day", "place AS order_place", "id AS payment_order_id"
+    )
+    return claims, orders
+
+
+def _pair_lines(rows: DataFrame) -> DataFrame:
+    claims, orders = _sides(rows)
+    return claims.withColumn("order_place", F.col("claim_place")).join(orders, ["price", "order_place"])
+
+
+def _pair_once(rows: DataFrame, reach: int, ids_per_task: int) -> DataFrame:
+    """The runs that follow from the lengths of the queues of free ``rows`` and some of their ids.
 
     A price shows ``ids_per_task`` ids from the fronts of its queues, and half as many again for every doubling
     of the distance from the front.
     """
+    queues = rows.groupBy(*_QUEUE).agg(F.max("place").alias("size"), (F.min("place") - 1).alias("taken"))
     depth = F.ceil(ids_per_task / F.count("*").over(Window.partitionBy("price")))
-    distance = F.col("place") - F.col("taken")
-    is_shown = (distance > 0) & (distance <= F.col("depth") * distance.bitwiseAND(-distance))
+    behind = F.col("place") - F.col("taken")
+    is_shown = behind <= F.col("depth") * behind.bitwiseAND(-behind)
     outlines = (
         lookup(rows, queues.withColumn("depth", depth), _QUEUE, "inner", where=is_shown)
         .repartition("price")
@@ -67,73 +89,52 @@ def _pair_once(rows: DataFrame, queues: DataFrame, reach: int, ids_per_task: int
         .sortWithinPartitions("price")
     )
     schema = ", ".join(f"{column} bigint" for column in RUN_COLUMNS)
-    runs = outlines.mapInPandas(partial(pair_partition, reach=reach, pool=pool), schema)
-    with always_splitting(rows.sparkSession):
-        return staged(runs.withColumns({day: F.col(day).cast("int") for day in ("claim_day", "order_day")}))
+    runs = outlines.mapInArrow(partial(pair_partition, reach=reach), schema)
+    return staged(runs.withColumns({day: F.col(day).cast("int") for day in ("claim_day", "order_day")}))
 
 
-def _still_open(queues: DataFrame, runs: DataFrame) -> DataFrame:
-    """The queues of the prices that asked for more ids, moved on by ``runs``."""
-    used = (
-        runs.unpivot(["price", "length"], ["claim_day", "order_day"], "side", "day")
-        .groupBy("price", (F.col("side") == "claim_day").alias("is_claim"), "day")
-        .agg(F.sum("length").alias("used"))
+def _still_free(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that ``runs`` leave free in the prices that asked for more ids."""
+    ends = stack(
+        runs.selectExpr("price", f"{is_claim} AS is_claim", f"{side}_day AS day", f"{side}s_before + length AS taken")
+        for side, is_claim in (("claim", True), ("order", False))
     )
-    unfinished = queues.join(runs.where(F.col("length") == 0), "price", "left_semi").join(used, _QUEUE, "left")
-    taken = F.col("taken") + F.coalesce("used", F.lit(0))
-    return staged(unfinished.select(*_QUEUE, "size", taken.alias("taken")).where("taken < size"))
+    taken = ends.groupBy(*_QUEUE).agg(F.max("taken").alias("taken"))
+    unfinished = lookup(rows, runs.where(F.col("length") == 0).select("price"), ["price"], "left_semi")
+    return staged(lookup(unfinished, taken, _QUEUE, "left_anti", where=F.col("place") <= F.col("taken")))
 
 
 def _spell_out(runs: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per pair of the runs, with the ids that stand at its two places."""
-    last = F.col("length")
-    pairs = (
+    last, (claims, orders) = F.col("length"), _sides(rows)
+    return (
         runs.where(last > 0)
         .withColumn("piece", F.explode(F.sequence(F.lit(1), last, F.lit(_PIECE))))
         .repartition("price", "claim_day", "claims_before", "piece")
         .withColumn("step", F.explode(F.sequence("piece", F.least(F.col("piece") + (_PIECE - 1), last))))
-    )
-    claims = rows.where("is_claim").selectExpr(
-        "price", "day AS claim_day", "place AS claim_place", "id AS hotel_statement_id", "supplier_id", "amount"
-    )
-    orders = rows.where("NOT is_claim").selectExpr(
-        "price", "day AS order_day", "place AS order_place", "id AS payment_order_id"
-    )
-    return (
-        pairs.withColumns({f"{side}_place": F.col(f"{side}s_before") + F.col("step") for side in ("claim", "order")})
+        .withColumns({f"{side}_place": F.col(f"{side}s_before") + F.col("step") for side in ("claim", "order")})
         .join(claims, ["price", "claim_day", "claim_place"])
         .join(orders, ["price", "order_day", "order_place"])
-        .withColumn("days_apart", F.abs(F.col("claim_day") - F.col("order_day")))
-        .select(*_PAIR, "price", "claim_day", "order_day")
     )
 
 
-def _in_id_order(pairs: DataFrame, day: str) -> DataFrame:
-    """The pairs with the partners of each queue at each distance dealt out again, lowest ids to each other."""
-    pairs, pooled = staged(pairs), ["price", day, "days_apart"]
-
-    def numbered(id_column: str, *columns: str) -> DataFrame:
-        side = pairs.select(*pooled, id_column, *(column for column in columns if column != day))
-        return number_by_id(side, id_column, "turn", by=pooled)
-
-    claims = numbered("hotel_statement_id", "claim_day", "supplier_id", "amount")
-    return claims.join(numbered("payment_order_id", "order_day"), [*pooled, "turn"])
-
-
 def assign_unmatched(
-    claims: DataFrame, orders: DataFrame, ledger: DataFrame, reach: int = 60, ids_per_task: int = 250_000
+    claims: DataFrame, orders: DataFrame, ledger: DataFrame, reach: int = 60, ids_per_task: int = 500_000
 ) -> DataFrame:
     """Pair unmatched claims with unclaimed orders of their price that check out within ``reach`` days of them.
 
-    ``ids_per_task`` bounds memory, not the result: a price whose ties need more ids gets further passes.
+    ``ids_per_task`` bounds memory, not the result. A price whose ties need more ids gets further passes, which read
+    only its free rows. A pass stops early only after using up a queue's even share of the ids, so there are at most
+    as many further passes as that share fits into the number of pairs.
     """
-    rows = _queue_up(leftovers(claims, orders, ledger))
-    queues = rows.groupBy(*_QUEUE).agg(F.count("*").alias("size"), F.lit(0).cast("bigint").alias("taken"))
-    passes = [_pair_once(rows, queues, reach, ids_per_task, pool=False)]
-    while not passes[-1].where(F.col("length") == 0).isEmpty():
-        queues = _still_open(queues, passes[-1])
-        passes.append(_pair_once(rows, queues, reach, ids_per_task, pool=True))
-    pairs = [_spell_out(passes[0], rows)]
-    if len(passes) > 1:
-        pairs.append(_in_id_order(_in_id_order(_spell_out(stack(passes[1:]), rows), "claim_day"), "order_day"))
-    return stack(part.select(*_PAIR) for part in pairs)
+    rows = _line_up(leftovers(claims, orders, ledger), reach)
+    free = queued = filled(rows, "queue")
+    passes = []
+    while not free.isEmpty():
+        passes.append(_pair_once(free, reach, ids_per_task))
+        free = _still_free(free, passes[-1])
+    pairs = [_pair_lines(filled(rows, "distance"))]
+    if passes:
+        pairs.append(_spell_out(stack(passes), queued))
+    days_apart = F.abs(F.col("claim_day") - F.col("order_day"))
+    return stack(part.withColumn("days_apart", days_apart).select(*_PAIR) for part in pairs)

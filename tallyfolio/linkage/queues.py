@@ -11,9 +11,10 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
+from operator import itemgetter
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 RUN_COLUMNS = ["price", "claim_day", "claims_before", "order_day", "orders_before", "length"]
@@ -41,18 +42,6 @@ class Queue:
         lower = bisect_left(self.ids, rival.ids[bisect_right(rival.places, rival.taken + 1) - 1])
         return max(self.places[lower - 1] - self.taken, 0) if lower else 0
 
-    def among_first(self, count: int, rival: Queue) -> int:
-        """How many of the next rows are known to be among the ``count`` lowest free ones here and in ``rival``."""
-
-        def latest_turn(index: int) -> int:
-            higher = bisect_left(rival.ids, self.ids[index])
-            rivals_before = rival.places[higher] - 1 if higher < len(rival.ids) else rival.size
-            return self.places[index] - self.taken + max(rivals_before - rival.taken, 0)
-
-        certain = bisect_right(range(len(self.ids)), count, key=latest_turn)
-        by_ids = self.places[certain - 1] - self.taken if certain else 0
-        return min(max(by_ids, count - len(rival), 0), len(self))
-
 
 def _by_distance(claims: dict[int, Queue], orders: dict[int, Queue], reach: int) -> list[list[tuple[Queue, Queue]]]:
     order_days, facing = sorted(orders), defaultdict(list)
@@ -63,29 +52,21 @@ def _by_distance(claims: dict[int, Queue], orders: dict[int, Queue], reach: int)
     return [facing[distance] for distance in sorted(facing)]
 
 
-def _run_length(claim: Queue, order: Queue, claims: dict[int, Queue], orders: dict[int, Queue], pool: bool) -> int:
+def _run_length(claim: Queue, order: Queue, claims: dict[int, Queue], orders: dict[int, Queue]) -> int:
     """How many rows two queues can pair now. Each may face one more queue as far away on its other side."""
     step = order.day - claim.day
     rival_claim = claims.get(order.day + step) if step else None
     rival_order = orders.get(claim.day - step) if step else None
-    if pool and rival_order and not rival_claim and not claims.get(rival_order.day - step):
-        return order.among_first(len(claim), rival_order)
-    if pool and rival_claim and not rival_order and not orders.get(rival_claim.day + step):
-        return claim.among_first(len(order), rival_claim)
     return min(claim.ahead_of(rival_claim), order.ahead_of(rival_order))
 
 
-def pair_queues(claims: dict[int, Queue], orders: dict[int, Queue], reach: int, pool: bool) -> Iterator[tuple]:
-    """Runs of pairs, nearest days first. A last run of length 0 says that other ids are needed to go on.
-
-    With ``pool``, a queue that has two equally near partners to itself takes their rows in bulk. It gets the
-    right rows, but not interleaved, so the caller has to put them back in id order.
-    """
+def pair_queues(claims: dict[int, Queue], orders: dict[int, Queue], reach: int) -> Iterator[tuple]:
+    """Runs of pairs, nearest days first. A last run of length 0 says that other ids are needed to go on."""
     for facing in _by_distance(claims, orders, reach):
         while facing := [(claim, order) for claim, order in facing if claim and order]:
             stalled = True
             for claim, order in facing:
-                if length := _run_length(claim, order, claims, orders, pool):
+                if length := _run_length(claim, order, claims, orders):
                     yield claim.day, claim.taken, order.day, order.taken, length
                     claim.taken += length
                     order.taken += length
@@ -95,20 +76,19 @@ def pair_queues(claims: dict[int, Queue], orders: dict[int, Queue], reach: int,
                 return
 
 
-def _runs(rows: Iterable[tuple], reach: int, pool: bool) -> Iterator[tuple]:
-    for price, queues in groupby(rows, key=lambda row: row.price):
+def _runs(outlines: Iterable[tuple], reach: int) -> Iterator[tuple]:
+    for price, queues in groupby(outlines, key=itemgetter(0)):
         claims, orders = {}, {}
-        for row in queues:
-            side = claims if row.is_claim else orders
-            side[row.day] = Queue(row.day, row.size, row.taken, row.places.tolist(), row.ids.tolist())
-        yield from ((price, *run) for run in pair_queues(claims, orders, reach, pool))
+        for _, is_claim, day, *outline in queues:
+            (claims if is_claim else orders)[day] = Queue(day, *outline)
+        yield from ((price, *run) for run in pair_queues(claims, orders, reach))
 
 
-def pair_partition(batches: Iterable[pd.DataFrame], reach: int, pool: bool) -> Iterator[pd.DataFrame]:
+def pair_partition(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
     """Turn a partition's queues, which arrive sorted by price, into runs."""
-    runs = _runs((row for batch in batches for row in batch.itertuples(index=False)), reach, pool)
+    runs = _runs((outline for batch in batches for outline in zip(*batch.to_pydict().values())), reach)
     while some := list(islice(runs, _RUNS_PER_BATCH)):
-        yield pd.DataFrame(some, columns=RUN_COLUMNS)
+        yield pa.record_batch(list(map(list, zip(*some))), names=RUN_COLUMNS)
 
 
 # Tasks get this module with the function, so executors don't need the package installed.

@@ -4,12 +4,13 @@ A plain window sorts each group in one task. These operators cut a group into bo
 piece, and give every row the total of the pieces before its own.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+import operator
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyfolio.operators.groups import filled
 from tallyfolio.operators.joins import lookup
 from tallyfolio.sources.scratch import staged
 
@@ -17,8 +18,6 @@ from tallyfolio.sources.scratch import staged
 BLOCK_BITS = 18
 _TIER_BITS = 23
 
-_MOST_LISTED_BLOCKS = 128
-
 
 def so_far(by: Sequence[str], *order: str | Column) -> WindowSpec:
     """The window from the start of a group to the current row, for groups known to be small."""
@@ -63,18 +62,8 @@ def number_by_id(rows: DataFrame, id_column: str, name: str, by: Sequence[str] =
 
 
 def assign_ids(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
-    """Give the rows the ids that follow ``after``, without gaps, in the order of the unique number ``key``.
-
-    A nightly run or a stream batch spans a few blocks, whose offsets go straight into the plan. Any more
-    than that are summed up and joined on the cluster.
-    """
-    sizes = sorted(rows.groupBy(id_block(key)).count().take(_MOST_LISTED_BLOCKS + 1))
-    if len(sizes) > _MOST_LISTED_BLOCKS:
-        return number_by_id(rows, key, "id").withColumn("id", F.col("id") + after)
-    starts = accumulate((size for _, size in sizes), initial=after)
-    offsets = ", ".join(f"{block}L, {start}L" for (block, _), start in zip(sizes, starts))
-    place = F.row_number().over(Window.partitionBy(id_block(key)).orderBy(key))
-    return rows.withColumn("id", F.expr(f"CAST(map({offsets}) AS map<bigint, bigint>)")[id_block(key)] + place)
+    """Give the rows the ids that follow ``after``, without gaps, in the order of the unique number ``key``."""
+    return number_by_id(rows, key, "id").withColumn("id", F.col("id") + after)
 
 
 def highest_id(rows: DataFrame) -> int:
@@ -82,19 +71,38 @@ def highest_id(rows: DataFrame) -> int:
     return max(rows.agg(F.max("id")).first()[0] or 0, 0)
 
 
-def running_total(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+def _running(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    name: str,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add the sum of ``value`` over each group up to and including the row. ``order`` must have no ties.
+    """Rows are cut into even slices by range of group and order, so a hot group spans many slices.
 
-    Rows are cut into even slices by range of group and order, so a hot group spans many slices. The slices
-    come from a sample and would differ on a second reading, which is why they are staged.
+    The slices come from a sample and would differ on a second reading, which is why they are staged.
     """
     sliced = rows.repartitionByRange(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_value": value})
-    local = staged(sliced.withColumn(name, F.sum("_value").over(so_far(["_slice", *by], *order))))
-    slices = local.groupBy(*by, "_slice").agg(F.sum("_value").alias("_value"))
-    before = F.sum("_value").over(so_far(by, "_slice")) - F.col("_value")
+    local = staged(sliced.withColumn(name, aggregate("_value").over(so_far(["_slice", *by], *order))))
+    slices = local.groupBy(*by, "_slice").agg(aggregate("_value").alias("_value"))
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only a group that began in an earlier slice carries anything over: at most one per slice.
-    carried = slices.select(*by, "_slice", before.alias("_before")).where(F.col("_before") != 0)
+    carried = filled(slices.select(*by, "_slice", aggregate("_value").over(earlier).alias("_before")), "_before")
     joined = lookup(local, carried, [*by, "_slice"], nulls_match=True)
-    return joined.select(*rows.columns, (F.col(name) + F.coalesce("_before", F.lit(0))).alias(name))
+    return joined.select(*rows.columns, F.coalesce(combine(F.col(name), F.col("_before")), name, "_before").alias(name))
+
+
+def running_total(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over each group up to and including the row. Ties in ``order`` fall either way."""
+    return _running(rows, by, order, value, name, F.sum, operator.add)
+
+
+def running_least(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the least ``value`` of each group up to and including the row."""
+    return _running(rows, by, order, value, name, F.min, F.least)

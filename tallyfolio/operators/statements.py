@@ -51,8 +51,9 @@ def look_up_pending(claims: DataFrame, orders: DataFrame, suppliers: DataFrame,
     """Every pending claim with its tolerances, its pending order and the ``reason`` why it cannot be decided.
 
     The reason is NO_SUPPLIER or SEVERAL_ORDERS, and null for a sound claim. Having no order is no failure.
+    ``billed_locator`` is the locator as the claim spells it, whether or not case is ignored.
     """
-    pending = claim_terms(pending_by_status(claims), STATEMENT)
+    pending = claim_terms(pending_by_status(claims), STATEMENT).withColumn("billed_locator", F.col("record_locator"))
     supplied = flag_known_supplier(pending, tolerances(suppliers), "tolerance_perc", "tolerance_max")
     matched = match_orders(supplied, pending_by_status(orders), ignore_case)
     reason = F.when(~F.col("supplier_known"), "NO_SUPPLIER").when(F.col("order_count") > 1, "SEVERAL_ORDERS")
@@ -102,12 +103,12 @@ def decide_one_by_one(looked_up: DataFrame, as_of: datetime) -> DataFrame:
     return first_claim_wins(classify(looked_up.where(F.col("reason").isNull()), as_of), ["hotel_statement_id"])
 
 
-def update_claim_status(claims: DataFrame, decided: DataFrame, as_of: datetime, how: str = "left") -> DataFrame:
-    """The claims with their outcomes as status; with ``how="inner"``, only the decided ones.
+def update_claim_status(claims: DataFrame, decided: DataFrame, as_of: datetime) -> DataFrame:
+    """The claims with their outcomes as status.
 
     Not finding an order changes the status but doesn't count as a modification.
     """
-    joined = claims.join(decided.select(F.col("hotel_statement_id").alias("id"), "status_id"), "id", how)
+    joined = claims.join(decided.select(F.col("hotel_statement_id").alias("id"), "status_id"), "id", "left")
     touched = F.col("status_id") != outcomes.NOT_FOUND
     changes = {
         "status": F.coalesce(outcome_name(F.col("status_id")), "status"),
@@ -116,11 +117,11 @@ def update_claim_status(claims: DataFrame, decided: DataFrame, as_of: datetime,
     return joined.withColumns(changes).drop("status_id")
 
 
-def update_order_status(orders: DataFrame, decided: DataFrame, as_of: datetime, how: str = "left") -> DataFrame:
-    """The orders with the accepted ones marked; with ``how="inner"``, only those. No other outcome counts."""
+def update_order_status(orders: DataFrame, decided: DataFrame, as_of: datetime) -> DataFrame:
+    """The orders with the accepted ones marked. No other outcome counts."""
     paid = decided.where(is_accepted()).select(F.col("payment_order_id").alias("id"), "status_id")
     changes = {
         "status": F.coalesce(outcome_name(F.col("status_id")), "status"),
         "modified": F.when(is_accepted(), moment(as_of)).otherwise(F.col("modified")),
     }
-    return orders.join(paid, "id", how).withColumns(changes).drop("status_id")
+    return orders.join(paid, "id", "left").withColumns(changes).drop("status_id")

@@ -55,7 +55,8 @@ def _commit_next(book: Book) -> None:
     # Another job may have decided some of these claims while the run stood still.
     since = book.read(LEDGER).where(F.col("id") > run["after"])
     decided = classify(candidates(undecided_claims(claims, since), orders, book.read(SUPPLIERS)), as_of)
-    append_ledger(book, ledger_rows(decided, as_of), notes={_NOTE: {**run, "committed": run["committed"] + 1}})
+    progress = {_NOTE: {**run, "committed": run["committed"] + 1}}
+    append_ledger(book, ledger_rows(decided, as_of), as_of, notes=progress)
 
 
 def reconcile_in_instalments(

@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.status import has_outcome, status_name
-from tallyfolio.operators.changes import WITHDRAWN
 from tallyfolio.operators.groups import filled, first_per_group, last_per_group, repeated_values
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import as_claims, flag_known_supplier
 from tallyfolio.operators.ordering import highest_id
 from tallyfolio.plans.reconcile import reconcile
 from tallyfolio.quality.constraints import is_not_upper_case, is_too_long
-from tallyfolio.sources.book import Append, Book, Replace, Upsert
+from tallyfolio.sources.book import Append, Book, Replace
 from tallyfolio.sources.schemas import (
-    CLAIM_VERSION,
     CLAIMS,
     FEED,
     ID,
@@ -27,6 +25,7 @@ from tallyfolio.sources.schemas import (
     Table,
 )
 from tallyfolio.sources.scratch import cached, staged
+from tallyfolio.sources.updates import WITHDRAWN, Upsert
 
 ADMITTED = "ADMITTED"
 
@@ -36,6 +35,9 @@ _JUDGED_MESSAGE = {**FEED.columns, "verdict": TEXT}
 ADMITTED_CLAIMS = Table("admitted_claims", _JUDGED_MESSAGE, key=("hotel_statement_id",))
 REFUSED_CLAIMS = Table("refused_claims", _JUDGED_MESSAGE, key=("hotel_statement_id",))
 
+# The versions that a checked merge turned away.
+REFUSED_MESSAGES = Table("refused_messages", {**FEED.columns, "reason": TEXT}, key=("message_id",))
+
 # Messages that name no claim or carry no time, and so cannot be ordered among a claim's versions.
 UNUSABLE_MESSAGES = Table("unusable_messages", FEED.columns, key=("message_id",))
 
@@ -63,28 +65,31 @@ def is_usable() -> Column:
     return F.col("hotel_statement_id").isNotNull() & F.col("modified").isNotNull()
 
 
-def screen_new_claims(feed: DataFrame, claims: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The first message of each claim that is not stored yet, with the table rule it breaks as ``verdict``."""
-    first = first_per_group(filled(feed, "hotel_statement_id"), ["hotel_statement_id"], by=["message_id"])
-    new = first.join(as_claims(claims), "hotel_statement_id", "left_anti")
-    taken = filled(claims, "record_locator").select("record_locator", F.lit(True).alias("taken")).distinct()
+def _screen(messages: DataFrame, claims: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The messages with the first table rule that each breaks on its own, or against a stored claim, as ``reason``."""
+    holders = filled(claims, "record_locator").groupBy("record_locator")
+    holders = holders.agg(F.min("id").alias("first_holder"), F.max("id").alias("last_holder"))
     too_long = [is_too_long(column, TEXT_BYTES[column]) for column in ("record_locator", "currency")]
-    verdict = (
+    own = F.col("hotel_statement_id")
+    reason = (
         F.when(too_long[0] | too_long[1], "TOO_LONG")
         .when(is_not_upper_case("record_locator"), "NOT_UPPER_CASE")
         .when(F.col("supplier_id").isNotNull() & ~F.col("supplier_known"), "UNKNOWN_SUPPLIER")
-        .when(F.col("taken"), "LOCATOR_TAKEN")
+        .when((F.col("first_holder") != own) | (F.col("last_holder") != own), "LOCATOR_TAKEN")
     )
-    checked = lookup(flag_known_supplier(new, suppliers), taken, ["record_locator"])
-    return checked.select(*FEED.columns, verdict.alias("verdict"))
+    checked = lookup(flag_known_supplier(messages, suppliers), holders, ["record_locator"])
+    return checked.select(*messages.columns, reason.alias("reason"))
 
 
-def settle_admissions(screened: DataFrame) -> DataFrame:
-    """Admit the claims that broke no rule, but of those that share a locator only the first to arrive."""
-    contested = repeated_values(screened.where(F.col("verdict").isNull()), "record_locator", "message_id")
-    outcome = F.when(F.col("message_id") > F.col("first"), "LOCATOR_REPEATED").otherwise(ADMITTED)
-    settled = lookup(screened, contested, ["record_locator"])
-    return settled.select(*FEED.columns, F.coalesce("verdict", outcome).alias("verdict"))
+def apply_table_rules(messages: DataFrame, claims: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The messages, one per claim, with the ``reason`` why each may not be stored; null if it may.
+
+    Of the otherwise sound messages that share a locator, only the first to arrive gets it.
+    """
+    with cached(_screen(messages, claims, suppliers)) as screened:
+        contested = repeated_values(screened.where(F.col("reason").isNull()), "record_locator", "message_id")
+        reason = F.coalesce("reason", F.when(F.col("message_id") > F.col("first"), "LOCATOR_REPEATED"))
+        return staged(lookup(screened, contested, ["record_locator"]).select(*messages.columns, reason.alias("reason")))
 
 
 def admit_claims(book: Book, notes: dict | None = None) -> DataFrame:
@@ -92,8 +97,10 @@ def admit_claims(book: Book, notes: dict | None = None) -> DataFrame:
 
     A refused claim is judged again by every run, and leaves the quarantine once it is admitted.
     """
-    with cached(screen_new_claims(*book.read_all(FEED, CLAIMS, SUPPLIERS))) as screened:
-        judged = staged(settle_admissions(screened))
+    feed, claims, suppliers = book.read_all(FEED, CLAIMS, SUPPLIERS)
+    first = first_per_group(filled(feed, "hotel_statement_id"), ["hotel_statement_id"], by=["message_id"])
+    checked = apply_table_rules(first.join(as_claims(claims), "hotel_statement_id", "left_anti"), claims, suppliers)
+    judged = checked.select(*FEED.columns, F.coalesce("reason", F.lit(ADMITTED)).alias("verdict"))
     is_admitted = F.col("verdict") == ADMITTED
     admitted = judged.where(is_admitted)
     book.commit(
@@ -119,22 +126,47 @@ def plan_merge(feed: DataFrame, claims: DataFrame, ledger: DataFrame) -> DataFra
     return (
         winners.join(stored, "hotel_statement_id", "left")
         .join(decided.distinct(), "hotel_statement_id", "left")
-        .select(F.col("hotel_statement_id").alias("id"), *CLAIM_VERSION, action.alias("action"))
+        .select(F.col("hotel_statement_id").alias("id"), *FEED.columns, action.alias("action"))
     )
 
 
+def _changes_a_claim() -> Column:
+    return F.col("action").isin("INSERTED", "UPDATED")
+
+
+def _set_aside(feed: DataFrame) -> Upsert:
+    return Upsert(UNUSABLE_MESSAGES, feed.where(~is_usable()).distinct())
+
+
 def merge_feed(book: Book) -> DataFrame:
     """Merge the latest version of each claim into the claims table; return that table with each ``action``.
 
-    Decided claims are locked, and a version never replaces one that is as new.
+    Decided claims are locked, and a version never replaces one that is as new. No table rule is checked.
     """
     feed, claims, ledger = book.read_all(FEED, CLAIMS, LEDGER)
     planned = staged(plan_merge(feed, claims, ledger))
+    book.commit(Upsert(CLAIMS, planned.where(_changes_a_claim())), _set_aside(feed))
+    return book.read(CLAIMS).join(planned.select("id", "action"), "id", "left").fillna("UNCHANGED", ["action"])
+
+
+def merge_feed_checked(book: Book) -> DataFrame:
+    """``merge_feed`` under the table rules, so that no correction can give two claims the same order.
+
+    A version that breaks a rule goes to ``refused_messages``, and leaves it once a later merge accepts it. Its claim
+    stays as it was, and is returned as REFUSED with the ``reason``, even if it is new and so isn't stored.
+    """
+    feed, claims, suppliers, ledger = book.read_all(FEED, CLAIMS, SUPPLIERS, LEDGER)
+    planned = staged(plan_merge(feed, claims, ledger))
+    checked, is_sound = apply_table_rules(planned.where(_changes_a_claim()), claims, suppliers), F.isnull("reason")
     book.commit(
-        Upsert(CLAIMS, planned.where(F.col("action").isin("INSERTED", "UPDATED"))),
-        Upsert(UNUSABLE_MESSAGES, feed.where(~is_usable()).distinct()),
+        Upsert(CLAIMS, checked.where(is_sound)),
+        Upsert(REFUSED_MESSAGES, checked.withColumn(WITHDRAWN, is_sound)),
+        _set_aside(feed),
     )
-    return book.read(CLAIMS).join(planned.select("id", "action"), "id", "left").fillna("UNCHANGED", ["action"])
+    actions = checked.unionByName(planned.where(~_changes_a_claim()), allowMissingColumns=True).select(
+        "id", F.when(is_sound, F.col("action")).otherwise("REFUSED").alias("action"), "reason"
+    )
+    return book.read(CLAIMS).join(actions, "id", "full").fillna("UNCHANGED", ["action"])
 
 
 def closing_status(claims: DataFrame, admitted: DataFrame, ledger: DataFrame, ledger_mark: int) -> DataFrame:

@@ -1,16 +1,16 @@
 """The status-driven reconciliations of the old schema.
 
-Each job appends to the ledger and writes the outcomes back to claims and orders in a single commit, so a
-decision shows in all three tables or in none.
+Each job appends to the ledger and the trail and writes the outcomes back to claims and orders in a single commit,
+so a decision shows in all four tables or in none.
 """
 
-from contextlib import nullcontext
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.status import outcome_name
+from tallyfolio.functions.status import is_accepted, outcome_label, outcome_name
 from tallyfolio.operators import statements
 from tallyfolio.operators.decisions import ledger_rows
 from tallyfolio.operators.groups import gathered
@@ -19,8 +19,7 @@ from tallyfolio.operators.matching import BOOKING, fold_case
 from tallyfolio.operators.statements import STATEMENT
 from tallyfolio.plans.reconcile import append_ledger
 from tallyfolio.quality.constraints import require_none
-from tallyfolio.session import always_splitting
-from tallyfolio.sources.book import Book, Change, Replace, Upsert
+from tallyfolio.sources.book import Append, Book, Change, Replace
 from tallyfolio.sources.schemas import (
     COUNT,
     ID,
@@ -29,9 +28,11 @@ from tallyfolio.sources.schemas import (
     LEGACY_ORDERS,
     SUPPLIERS,
     TEXT,
+    TIME,
     Table,
 )
 from tallyfolio.sources.scratch import cached, staged
+from tallyfolio.sources.updates import Revise
 
 # The claims that the latest run could not decide, with the statements that they held back and the reason.
 LOOKUP_FAILURES = Table(
@@ -40,7 +41,20 @@ LOOKUP_FAILURES = Table(
     key=("hotel_statement_id",),
 )
 
-_LARGE_STATEMENT = 100_000
+# Every decision of every run, with the order that the claim was compared with, which the ledger may omit.
+LEGACY_TRAIL = Table(
+    "legacy_audit_trail",
+    {
+        "hotel_statement_id": ID,
+        STATEMENT: TEXT,
+        "supplier_id": ID,
+        "record_locator": TEXT,
+        "payment_order_id": ID,
+        "label": TEXT,
+        "run_time": TIME,
+    },
+    key=("run_time", "hotel_statement_id"),
+)
 
 
 def look_up_statements(book: Book, ignore_case: bool = True) -> DataFrame:
@@ -55,13 +69,20 @@ def preview_statements(book: Book, as_of: datetime, ignore_case: bool = True) ->
 
 
 def _publish(book: Book, decided: DataFrame, as_of: datetime, *reports: Change) -> DataFrame:
-    claims, orders = book.read_all(LEGACY_CLAIMS, LEGACY_ORDERS)
-    rows = ledger_rows(decided, as_of, STATEMENT, outcome_name(F.col("status_id")).alias("status"))
+    code, compared = F.col("status_id"), F.col("payment_order_id").alias("compared_order_id")
+    status = outcome_name(code).alias("status")
+    rows = ledger_rows(decided, as_of, STATEMENT, status, "supplier_id", "billed_locator", compared)
+    logged = {"record_locator": "billed_locator", "payment_order_id": "compared_order_id", "run_time": "created"}
+    trail = rows.withColumns({"label": outcome_label(code), **{name: F.col(value) for name, value in logged.items()}})
+    claim_ids = rows.select(F.col("hotel_statement_id").alias("id"))
+    order_ids = rows.where(is_accepted()).select(F.col("payment_order_id").alias("id"))
     return append_ledger(
         book,
         rows,
-        Upsert(LEGACY_CLAIMS, statements.update_claim_status(claims, rows, as_of, how="inner")),
-        Upsert(LEGACY_ORDERS, statements.update_order_status(orders, rows, as_of, how="inner")),
+        as_of,
+        Revise(LEGACY_CLAIMS, claim_ids, partial(statements.update_claim_status, decided=rows, as_of=as_of)),
+        Revise(LEGACY_ORDERS, order_ids, partial(statements.update_order_status, decided=rows, as_of=as_of)),
+        Append(LEGACY_TRAIL, trail),
         *reports,
         ledger=LEGACY_LEDGER,
     )
@@ -84,20 +105,16 @@ def reconcile_legacy(book: Book, as_of: datetime, ignore_case: bool = True, stri
 def reconcile_statement(book: Book, statement_locator: str, as_of: datetime, ignore_case: bool = True) -> DataFrame:
     """Decide the pending claims of one statement and return the rows added to the ledger.
 
-    If any of them has no supplier or several orders, the whole statement is refused with RuleViolation. The
-    bookings of an ordinary statement filter the orders as they are scanned. A very large statement, which may
-    be one booking over and over, is joined by shuffles instead.
+    If any of them has no supplier or several orders, the whole statement is refused with RuleViolation. Its
+    bookings and their orders are staged, so that Spark knows how few they are before it shuffles anything for them.
     """
     claims, orders, suppliers = book.read_all(LEGACY_CLAIMS, LEGACY_ORDERS, SUPPLIERS)
-    if ignore_case:
-        claims, orders = fold_case(claims), fold_case(orders)
     billed = statements.pending_by_status(statements.statement_claims(claims, statement_locator))
-    with cached(billed, eager=False):
-        joins = always_splitting(book.spark) if billed.count() > _LARGE_STATEMENT else nullcontext()
-        wanted = lookup(orders, billed.select(*BOOKING).distinct(), BOOKING, "left_semi")
-        with joins, cached(statements.look_up_pending(billed, wanted, suppliers, ignore_case=False)) as looked_up:
-            require_none(statements.lookup_failures(looked_up), f"Statement {statement_locator!r} is refused")
-            return _publish(book, statements.decide_one_by_one(looked_up, as_of), as_of)
+    bookings, orders = (fold_case(billed), fold_case(orders)) if ignore_case else (billed, orders)
+    wanted = lookup(orders, staged(bookings.select(*BOOKING).distinct()), BOOKING, "left_semi")
+    with cached(statements.look_up_pending(billed, staged(gathered(wanted)), suppliers, ignore_case)) as looked_up:
+        require_none(statements.lookup_failures(looked_up), f"Statement {statement_locator!r} is refused")
+        return _publish(book, statements.decide_one_by_one(looked_up, as_of), as_of)
 
 
 def busiest_statement(book: Book, ignore_case: bool = True) -> str | None:

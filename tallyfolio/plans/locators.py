@@ -1,13 +1,16 @@
 """Preparing old-schema locators for the migration: repairing them, or replacing them with a key."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.operators.groups import filled, gathered, repeated_values, stack_tables
 from tallyfolio.operators.joins import lookup
-from tallyfolio.sources.book import Append, Book, Replace, Upsert
+from tallyfolio.sources.book import Append, Book, Replace
 from tallyfolio.sources.schemas import COUNT, ID, LEGACY_CLAIMS, LEGACY_ORDERS, TEXT, Table
 from tallyfolio.sources.scratch import cached
+from tallyfolio.sources.updates import Revise
 
 # Every locator that a repair has changed. ``repair`` is the version of the book that the repair published.
 LOCATOR_REPAIRS = Table(
@@ -41,12 +44,18 @@ def locator_repairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _set_locators(book: Book, log: DataFrame, column: str) -> list[Upsert]:
-    def changed_rows(table: Table) -> DataFrame:
-        values = log.where(F.col("table_name") == table.name).select("id", F.col(column).alias("record_locator"))
-        return book.read(table).drop("record_locator").join(values, "id")
+def _with_locators(rows: DataFrame, values: DataFrame) -> DataFrame:
+    locator = F.when(F.col("wanted").isNull(), F.col("record_locator")).otherwise(F.col("wanted.locator"))
+    return rows.join(values, "id", "left").withColumn("record_locator", locator)
+
 
-    return [Upsert(table, changed_rows(table)) for table in _REPAIRED]
+def _set_locators(book: Book, log: DataFrame, column: str) -> list[Revise]:
+    def revise(table: Table) -> Revise:
+        wanted = F.struct(F.col(column).alias("locator")).alias("wanted")
+        values = log.where(F.col("table_name") == table.name).select("id", wanted)
+        return Revise(table, values.select("id"), partial(_with_locators, values=values))
+
+    return [revise(table) for table in _REPAIRED]
 
 
 def repair(book: Book) -> DataFrame:
@@ -57,10 +66,21 @@ def repair(book: Book) -> DataFrame:
     return book.last_appended(LOCATOR_REPAIRS)
 
 
-def undo_repair(book: Book, repair_version: int) -> None:
-    """Put back the locators that the repair with this number changed."""
+def undo_repair(book: Book, repair_version: int) -> DataFrame:
+    """Put back the locators that the repair with this number changed, from its log alone.
+
+    Returns every claim and order as now stored, with its ``repaired_locator`` before and whether it was ``restored``.
+    """
+
+    def both_tables(*columns: str) -> DataFrame:
+        return stack_tables({table.name: book.read(table).selectExpr("id", *columns) for table in _REPAIRED})
+
+    row, shown = ["table_name", "id"], ("supplier_id", "status", "modified")
     log = book.read(LOCATOR_REPAIRS).where(F.col("repair") == repair_version)
+    repaired = both_tables("record_locator AS repaired_locator")
     book.commit(*_set_locators(book, log, "old_locator"))
+    joined = both_tables("record_locator", *shown).join(repaired, row).join(log.select(*row, "repair"), row, "left")
+    return joined.select(*row, "repaired_locator", "record_locator", F.isnotnull("repair").alias("restored"), *shown)
 
 
 def link_orders(orders: DataFrame, claims: DataFrame) -> DataFrame:

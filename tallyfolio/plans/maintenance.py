@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.money import total
 from tallyfolio.operators.groups import stack_tables
 from tallyfolio.operators.matching import BOOKING
+from tallyfolio.operators.views import status_dictionary
 from tallyfolio.profiling.columns import ESTIMATED_STATISTICS, EXACT_STATISTICS, profile_table
 from tallyfolio.quality.constraints import rule_violations
-from tallyfolio.session import session_settings
-from tallyfolio.sources.book import Book, Replace, Upsert
-from tallyfolio.sources.schemas import CLAIMS, ID, LEDGER, ORDERS, SUPPLIER_DUMP, SUPPLIERS, Table
+from tallyfolio.sources.book import Book, Replace
+from tallyfolio.sources.files import Location
+from tallyfolio.sources.schemas import CLAIMS, ID, LEDGER, ORDERS, OUTCOME_NAMES, SUPPLIER_DUMP, SUPPLIERS, Table
+from tallyfolio.sources.updates import Upsert
 
 # Each rebuilt table, with the column that its control totals are grouped by and the one that they add up.
 _CONTROLS = (
@@ -22,8 +25,8 @@ _CONTROLS = (
     (LEDGER, "status_id", "conciliated_amount"),
 )
 
-# Adjacent ranges are merged until they are at least this large, even if that leaves cores idle.
-_FULL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32m"}
+# A rewritten table gets one file for about this many bytes, even if that leaves cores idle.
+FILE_BYTES = 128 << 20
 
 
 def check_tables(book: Book) -> DataFrame:
@@ -35,19 +38,21 @@ def check_tables(book: Book) -> DataFrame:
     return stack_tables({table.name: check(book.read(table)) for table in (SUPPLIERS, CLAIMS, ORDERS, LEDGER)})
 
 
-def clustered(book: Book, table: Table, *keys: str, divide_by: str | None = None) -> Replace:
+def clustered(
+    book: Book, table: Table, *keys: str, divide_by: str | None = None, file_bytes: int = FILE_BYTES
+) -> Replace:
     """The table sorted by ``keys`` across even, well-filled files, so that Parquet statistics find a key.
 
     The table's key is the last part of the range, which lets a hot value spread over as many files as it needs.
     """
     order = list(dict.fromkeys(column for column in (divide_by, *keys, *table.key) if column))
-    return Replace(table, book.read(table).repartitionByRange(*order).sortWithinPartitions(*order), divide_by)
+    files = math.ceil(sum(Location(book.spark, part.path).size() for part in book.parts(table)) / file_bytes)
+    return Replace(table, book.read(table).repartitionByRange(files or 1, *order).sortWithinPartitions(*order), divide_by)
 
 
 def compact(book: Book, table: Table) -> None:
-    """Fold the many small appends and upserts that a stream leaves in a table into a few files."""
-    with session_settings(book.spark, _FULL_FILES):
-        book.commit(clustered(book, table, divide_by=book.divided_by(table)))
+    """Fold the many small folders that a stream leaves in a table into a few files, in the order of its key."""
+    book.commit(clustered(book, table, divide_by=book.divided_by(table)))
 
 
 def gather_statistics(book: Book, tables: Sequence[Table], exact: bool) -> DataFrame:
@@ -72,17 +77,21 @@ def control_totals(book: Book) -> DataFrame:
     return stack_tables({table.name: totals(book.read(table), group, amount) for table, group, amount in _CONTROLS})
 
 
-def rebuild(book: Book) -> DataFrame:
-    """Compact claims, orders and ledger, refresh their statistics, and return the new tables' control totals.
+def rebuild(book: Book, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Compact the current tables, refresh the statistics of each, and return the new tables' control totals.
 
     Claims and orders are arranged by supplier and locator. The ledger gets one folder per outcome, arranged
-    by claim. All earlier appends and upserts are folded in.
+    by claim. The suppliers, if the book holds them, and the table of outcome codes are written too.
     """
-    with session_settings(book.spark, _FULL_FILES):
-        book.commit(
-            clustered(book, CLAIMS, *BOOKING),
-            clustered(book, ORDERS, *BOOKING),
-            clustered(book, LEDGER, "hotel_statement_id", divide_by="status_id"),
-        )
-    gather_statistics(book, [CLAIMS, ORDERS, LEDGER], exact=False)
+    arrange = partial(clustered, book, file_bytes=file_bytes)
+    changes = [
+        arrange(CLAIMS, *BOOKING),
+        arrange(ORDERS, *BOOKING),
+        arrange(LEDGER, "hotel_statement_id", divide_by="status_id"),
+        Replace(OUTCOME_NAMES, status_dictionary(book.spark)),
+    ]
+    if book.holds(SUPPLIERS):
+        changes.append(arrange(SUPPLIERS))
+    book.commit(*changes)
+    gather_statistics(book, [change.table for change in changes], exact=False)
     return control_totals(book)

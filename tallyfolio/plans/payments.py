@@ -1,11 +1,13 @@
 """What a run hands on to other departments: the remittance for treasury and the trail for auditors.
 
-Each run time has tables of its own. They can be written ahead of the run, as often as needed, each time
-replacing the last; or together with the run's ledger rows, which makes them final.
+Each run time has one folder for each of these records, ``<record>/<run time>``, which can be read as plain Parquet
+and never holds more than one edition. Records can be drafted ahead of the run as often as needed. They are final
+as soon as the ledger moves on, since the claims that they list could then no longer be decided again.
 """
 
 from dataclasses import replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +15,14 @@ from pyspark.sql import functions as F
 from tallyfolio.functions import rules
 from tallyfolio.functions.money import total
 from tallyfolio.functions.status import is_accepted
+from tallyfolio.functions.times import moment
 from tallyfolio.operators.decisions import audit_trail, ledger_rows
+from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import as_suppliers
-from tallyfolio.plans.reconcile import append_ledger, preview
+from tallyfolio.plans.reconcile import append_ledger, latest_run, preview
 from tallyfolio.quality.constraints import RuleViolation
-from tallyfolio.sources.book import Book, Replace
-from tallyfolio.sources.schemas import COUNT, ID, MONEY, SUPPLIERS, TEXT, TOTAL, Table
+from tallyfolio.sources.book import Book, Reissue
+from tallyfolio.sources.schemas import COUNT, ID, LEDGER, MONEY, SUPPLIERS, TEXT, TOTAL, Table
 from tallyfolio.sources.scratch import cached
 
 _BOOKED = {"hotel_statement_id": ID, "supplier_id": ID, "record_locator": TEXT, "payment_order_id": ID}
@@ -43,22 +47,33 @@ REMITTANCES = Table(
     key=("supplier_id", "currency"),
 )
 
-_PAID_NOTE = "latest_paid_run"
-
+_RECORDS = (AUDIT_TRAIL, REMITTANCE_LINES, REMITTANCES)
 
-def _run_name(as_of: datetime) -> str:
-    return f"{as_of:%Y%m%dT%H%M%S}"
+_PAID_NOTE = "latest_paid_run"
+_DRAFTS_NOTE = "drafted_runs"
 
 
 def of_run(table: Table, as_of: datetime) -> Table:
     """The copy of ``table`` that belongs to the run at ``as_of``."""
-    return replace(table, name=f"{table.name}/{_run_name(as_of)}")
+    return replace(table, name=f"{table.name}/{as_of:%Y%m%dT%H%M%S}")
+
+
+def _drafted_runs(book: Book) -> list[str]:
+    """The run times whose records were drafted from the ledger as it is now."""
+    return book.notes.get(_DRAFTS_NOTE, {}).get(book.edition(LEDGER), [])
 
 
-def _require_unpaid(book: Book, as_of: datetime) -> None:
-    """A run that was made has nothing left to decide, so writing it again would blank its records."""
-    if _run_name(as_of) <= book.notes.get(_PAID_NOTE, ""):
-        raise RuleViolation(f"The records up to run {book.notes[_PAID_NOTE]} are final; choose a later run time")
+def _draft_notes(book: Book, as_of: datetime) -> dict[str, Any]:
+    return {_DRAFTS_NOTE: {book.edition(LEDGER): sorted({*_drafted_runs(book), as_of.isoformat()})}}
+
+
+def _decide(book: Book, as_of: datetime) -> DataFrame:
+    """What the run decides, unless another job has come first: writing the records then would blank them."""
+    decided = preview(book, as_of)
+    is_recorded = any(book.holds(of_run(table, as_of)) for table in _RECORDS)
+    if as_of <= latest_run(book) or (is_recorded and as_of.isoformat() not in _drafted_runs(book)):
+        raise RuleViolation(f"The ledger has moved on, so the records of {as_of} are final; choose a later run time")
+    return decided
 
 
 def remittance_lines(decided: DataFrame) -> DataFrame:
@@ -79,32 +94,48 @@ def remittance_totals(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     return totals.join(as_suppliers(suppliers, "legal_name", "tax_payer_id"), "supplier_id")
 
 
-def _remittance(book: Book, lines: DataFrame, as_of: datetime) -> list[Replace]:
+def _remittance(book: Book, lines: DataFrame, as_of: datetime) -> list[Reissue]:
     totals = remittance_totals(lines, book.read(SUPPLIERS))
-    return [Replace(of_run(REMITTANCE_LINES, as_of), lines), Replace(of_run(REMITTANCES, as_of), totals)]
+    return [Reissue(of_run(REMITTANCE_LINES, as_of), lines), Reissue(of_run(REMITTANCES, as_of), totals)]
 
 
 def write_remittance(book: Book, as_of: datetime) -> DataFrame:
     """Write the payments that the run at ``as_of`` will make, with the lines behind them; return the former."""
-    _require_unpaid(book, as_of)
-    with cached(remittance_lines(preview(book, as_of))) as lines:
-        book.commit(*_remittance(book, lines, as_of))
+    with cached(remittance_lines(_decide(book, as_of))) as lines:
+        book.commit(*_remittance(book, lines, as_of), notes=_draft_notes(book, as_of))
     return book.read(of_run(REMITTANCES, as_of))
 
 
 def write_audit_trail(book: Book, as_of: datetime) -> DataFrame:
     """Write and return the trail of what the run at ``as_of`` will decide."""
-    _require_unpaid(book, as_of)
     trail = of_run(AUDIT_TRAIL, as_of)
-    book.commit(Replace(trail, audit_trail(preview(book, as_of))))
+    book.commit(Reissue(trail, audit_trail(_decide(book, as_of))), notes=_draft_notes(book, as_of))
     return book.read(trail)
 
 
 def reconcile_and_pay(book: Book, as_of: datetime) -> DataFrame:
-    """Make the run and publish its ledger rows, remittance and trail in one commit; return the ledger rows."""
-    _require_unpaid(book, as_of)
-    with cached(preview(book, as_of)) as decided:
-        trail = Replace(of_run(AUDIT_TRAIL, as_of), audit_trail(decided))
-        remittance = _remittance(book, remittance_lines(decided), as_of)
-        notes = {_PAID_NOTE: _run_name(as_of)}
-        return append_ledger(book, ledger_rows(decided, as_of), trail, *remittance, notes=notes)
+    """Make the run and publish its ledger rows, remittance and trail in one commit; return the ledger rows.
+
+    Repeating the run changes nothing and returns the same rows.
+    """
+    trail = of_run(AUDIT_TRAIL, as_of)
+    if book.notes.get(_PAID_NOTE) == as_of.isoformat():
+        of_that_time = book.read(LEDGER).where(F.col("created") == moment(as_of))
+        first = of_that_time.groupBy("hotel_statement_id").agg(F.min("id").alias("id"))
+        return of_that_time.join(first.join(book.read(trail), "hotel_statement_id", "left_semi"), "id", "left_semi")
+    with cached(_decide(book, as_of)) as decided:
+        records = [Reissue(trail, audit_trail(decided)), *_remittance(book, remittance_lines(decided), as_of)]
+        return append_ledger(book, ledger_rows(decided, as_of), as_of, *records, notes={_PAID_NOTE: as_of.isoformat()})
+
+
+def run_statement(book: Book, added: DataFrame, as_of: datetime) -> DataFrame:
+    """The ledger rows ``added`` by a paid run, each beside what its trail and its remittance say about the claim."""
+    trail, lines, totals = book.read_all(*(of_run(table, as_of) for table in _RECORDS))
+    totals = totals.select(*REMITTANCES.key, F.col("payable").alias("payment_total"))
+    paid = lookup(lines, totals, REMITTANCES.key, "inner", nulls_match=True).selectExpr(
+        "hotel_statement_id", "payable AS paid_amount", "currency AS paid_currency", "payment_total"
+    )
+    logged = trail.withColumnRenamed("payment_order_id", "matched_order_id")
+    booked = ("id", "hotel_statement_id", "status_id", "payment_order_id", "conciliated_amount", "adjustment_amount")
+    joined = added.join(logged, "hotel_statement_id").join(paid, "hotel_statement_id", "left")
+    return joined.select(*booked, *logged.columns[1:], *paid.columns[1:])

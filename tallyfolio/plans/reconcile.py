@@ -25,22 +25,46 @@ from tallyfolio.operators.ordering import assign_ids, highest_id, so_far
 from tallyfolio.session import side_by_side
 from tallyfolio.sources.book import Append, Book, Change
 from tallyfolio.sources.schemas import CLAIMS, LEDGER, ORDERS, SUPPLIERS, Table
-from tallyfolio.sources.scratch import cached, staged
+from tallyfolio.sources.scratch import cached, drain, staged
+
+
+def _ledger_note(ledger: Table) -> str:
+    return f"appends_to_{ledger.name}"
+
+
+def latest_run(book: Book, ledger: Table = LEDGER) -> datetime:
+    """The latest run time at which any job has appended to the book's ledger."""
+    return datetime.fromisoformat(book.notes.get(_ledger_note(ledger), {}).get("as_of", datetime.min.isoformat()))
+
+
+def last_ledger_id(book: Book, ledger: Table = LEDGER) -> int:
+    """The highest id that the ledger has ever held. After a run, only the rows of that run need be read for it."""
+    note = book.notes.get(_ledger_note(ledger))
+    if not note:
+        return highest_id(book.read(ledger))
+    since = book.last_appended(ledger) if book.edition(ledger).endswith(note["edition"]) else book.read(ledger)
+    return max(note["after"], highest_id(since))
+
+
+def ledger_notes(book: Book, change: Change, after: int, as_of: datetime = datetime.min) -> dict[str, Any]:
+    """The notes for a ``change`` to a ledger, before which its ids went up to ``after``."""
+    as_of = max(as_of, latest_run(book, change.table))
+    return {_ledger_note(change.table): {"as_of": as_of.isoformat(), "after": after, "edition": change.edition}}
 
 
 def append_ledger(
     book: Book,
     rows: DataFrame,
+    as_of: datetime,
     *together_with: Change,
     ledger: Table = LEDGER,
     notes: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Give one row per claim the next ledger ids, commit them with any other changes, and read them back."""
     with cached(rows, eager=False):
-        numbered, last_id = side_by_side(
-            book.spark, lambda: assign_ids(rows, "hotel_statement_id"), lambda: highest_id(book.read(ledger))
-        )
-        book.commit(Append(ledger, numbered.withColumn("id", F.col("id") + last_id)), *together_with, notes=notes)
+        after, _ = side_by_side(book.spark, lambda: last_ledger_id(book, ledger), lambda: drain(rows.select()))
+        added = Append(ledger, assign_ids(rows, "hotel_statement_id", after))
+        book.commit(added, *together_with, notes={**ledger_notes(book, added, after, as_of), **(notes or {})})
     return book.last_appended(ledger)
 
 
@@ -51,7 +75,7 @@ def preview(book: Book, as_of: datetime) -> DataFrame:
 
 def reconcile(book: Book, as_of: datetime) -> DataFrame:
     """Decide every outstanding claim and return the rows added to the ledger. A second run adds none."""
-    return append_ledger(book, ledger_rows(preview(book, as_of), as_of))
+    return append_ledger(book, ledger_rows(preview(book, as_of), as_of), as_of)
 
 
 def _with_first_run(rows: DataFrame, first_day: date, last_day: date, name: str) -> DataFrame:
@@ -98,7 +122,7 @@ def catch_up(book: Book, first_day: date, last_day: date) -> DataFrame:
     if last_day < first_day:
         raise ValueError(f"The last run day, {last_day}, is before the first, {first_day}")
     decided = decide_missed_runs(*book.read_all(CLAIMS, ORDERS, SUPPLIERS, LEDGER), first_day, last_day)
-    return append_ledger(book, ledger_rows(decided, F.col("run_time")))
+    return append_ledger(book, ledger_rows(decided, F.col("run_time")), datetime.combine(last_day, time.min))
 
 
 def parked_claims(claims: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -121,5 +145,5 @@ def retry_parked(book: Book, as_of: datetime) -> DataFrame:
     matched = candidates(parked_claims(claims, ledger), available_orders(orders, ledger), suppliers, "old_status_id")
     changed = classify(matched, as_of).where(F.col("status_id") != F.col("old_status_id"))
     rows = staged(ledger_rows(changed, as_of, "old_status_id"))
-    append_ledger(book, rows)
+    append_ledger(book, rows, as_of)
     return rows

@@ -1,11 +1,16 @@
-"""Restoring an old-schema book from its text dump."""
+"""Restoring an old-schema book from its text dump.
 
+Each dump is parsed in one pass and written once, divided by verdict: the folder of the loaded lines is the table.
+"""
+
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.parsing import read_value
 from tallyfolio.operators.groups import gathered, repeated_values, stack_tables
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import flag_known_supplier
@@ -13,7 +18,8 @@ from tallyfolio.plans.legacy import reconcile_legacy
 from tallyfolio.quality.constraints import require_none
 from tallyfolio.quality.dumps import has_bad_value, parse_lines
 from tallyfolio.session import side_by_side
-from tallyfolio.sources.book import Book, Replace
+from tallyfolio.sources.book import Book, Change, Part, Replace
+from tallyfolio.sources.files import Location
 from tallyfolio.sources.schemas import (
     CLAIM_DUMP,
     DUMPS,
@@ -59,14 +65,22 @@ def rejected_lines(dump: Dump) -> Table:
     return Table(f"{dump.name}_rejected", {**dump.lines.columns, "verdict": TEXT}, key=("line_no",))
 
 
-def judge_lines(lines: DataFrame, dump: Dump, suppliers: DataFrame | None = None) -> DataFrame:
+def _first_sound_lines(lines: DataFrame, dump: Dump) -> DataFrame:
+    """For each id that several sound lines have, the ``first``. Only the lines whose id repeats are read in full."""
+    parsed = parse_lines(lines, dump)
+    repeated = staged(repeated_values(parsed, "id", "line_no").select(F.col("id").alias("repeated_id")))
+    suspects = lines.withColumn("repeated_id", read_value(F.col("id"), ID))
+    suspects = parse_lines(staged(gathered(lookup(suspects, repeated, ["repeated_id"], "left_semi"))), dump)
+    return repeated_values(suspects.where(~has_bad_value(dump)), "id", "line_no")
+
+
+def judge_lines(lines: DataFrame, dump: Dump, firsts: DataFrame, suppliers: DataFrame | None = None) -> DataFrame:
     """Every line with its typed values and ``verdict``; rejected lines also keep their ``raw`` text.
 
-    Of the sound lines that share an id, the first is loaded. Supplier references are checked if
+    Of the sound lines that share an id, the one in ``firsts`` is loaded. Supplier references are checked if
     ``suppliers`` is given.
     """
-    parsed = parse_lines(lines, dump).withColumn("bad", has_bad_value(dump))
-    checked = lookup(parsed, repeated_values(parsed.where(~F.col("bad")), "id", "line_no"), ["id"])
+    checked = lookup(parse_lines(lines, dump).withColumn("bad", has_bad_value(dump)), firsts, ["id"])
     verdict = (
         F.when(F.col("bad"), "BAD_VALUE")
         .when(F.col("id").isNull(), "NULL_ID")
@@ -80,6 +94,20 @@ def judge_lines(lines: DataFrame, dump: Dump, suppliers: DataFrame | None = None
     return judged.select("line_no", "verdict", raw, *dump.target.columns)
 
 
+@dataclass(frozen=True)
+class _Load(Change):
+    """Makes the lines that ``store`` has filed as loaded the whole table, without writing them again."""
+
+    def store(self, book: Book, judged: DataFrame) -> DataFrame:
+        folder = self.new_part(book).path
+        judged.write.parquet(folder, partitionBy="verdict")
+        return book.spark.read.schema(judged.schema).parquet(folder)
+
+    def write(self, book: Book) -> list[Part]:
+        loaded = f"{self.new_part(book).path}/verdict={LOADED}"
+        return [Part(loaded, loaded)] if Location(book.spark, loaded).exists() else []
+
+
 def _loaded(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") == LOADED)
 
@@ -99,9 +127,12 @@ def load_tables(dumped: Book, target: Book, strict: bool = False) -> DataFrame:
     Rejected lines go to the tables ``<dump>_rejected``. With ``strict``, any of them fails the load instead.
     The tables are published in one commit, so a failed load leaves the earlier one in place.
     """
+    loads = {dump.name: _Load(dump.target) for dump in DUMPS}
+    searches = (partial(_first_sound_lines, dumped.read(dump.lines), dump) for dump in DUMPS)
+    firsts = dict(zip(loads, side_by_side(target.spark, *searches)))
 
     def judge(dump: Dump, known: DataFrame | None = None) -> DataFrame:
-        return staged(judge_lines(dumped.read(dump.lines), dump, known))
+        return loads[dump.name].store(target, judge_lines(dumped.read(dump.lines), dump, firsts[dump.name], known))
 
     suppliers = judge(SUPPLIER_DUMP)
     facts = side_by_side(target.spark, *(partial(judge, dump, _loaded(suppliers)) for dump in (ORDER_DUMP, CLAIM_DUMP)))
@@ -114,7 +145,7 @@ def load_tables(dumped: Book, target: Book, strict: bool = False) -> DataFrame:
     changes = [Replace(LEGACY_LEDGER, LEGACY_LEDGER.empty(target.spark)), Replace(LOAD_REPORT, report)]
     for dump, lines in judged:
         rejected = lines.where(F.col("verdict") != LOADED).select("line_no", "raw.*", "verdict")
-        changes += [Replace(dump.target, _loaded(lines)), Replace(rejected_lines(dump), gathered(rejected))]
+        changes += [loads[dump.name], Replace(rejected_lines(dump), gathered(rejected))]
     target.commit(*changes)
     return target.read(LOAD_REPORT)
 

@@ -1,26 +1,22 @@
 """Spark session set-up."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# This rule drops a join whose other side turns out empty, and the splitting of its hot key along with it.
-_KEEP_EMPTY_JOINS = {
-    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
-}
-
-# These settings affect speed only: every job gives the same rows in any session.
+# These settings affect speed only: every job gives the same rows in any session, and none changes its settings.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rows of one key compress so well that millions of them stay under the default of 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    **_KEEP_EMPTY_JOINS,
+    # This rule drops a join whose other side turns out empty, and the splitting of its hot key along with it.
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,30 +28,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def always_splitting(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for joins in which one key may hold not just a large share of the rows but nearly all of them.
-
-    If Spark switched such a join to a broadcast after shuffling it, it would read the shuffle with one task per
-    filled partition, which is a single task.
-    """
-    thresholds = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    return session_settings(spark, {**_KEEP_EMPTY_JOINS, **dict.fromkeys(thresholds, "-1")})
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which no other job or thread gets to see."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

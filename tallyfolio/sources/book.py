@@ -1,81 +1,109 @@
-"""A book: Parquet tables that jobs change together or not at all.
+"""A book: plain Parquet tables that jobs change together or not at all.
 
-A commit writes its rows to new folders and then adds one small numbered file that lists the folders of
-every table. Readers follow the highest number, so they never see unfinished rows, and of two overlapping
-runs only the first to finish can publish. Nothing that was published is ever overwritten or removed.
+A commit writes its rows to new folders and then adds one small numbered file that says where every table lies.
+Readers follow the highest number, so they never see unfinished rows, and of two overlapping runs only the first
+to finish can publish. Reading a table is a scan and nothing more. No published file is ever altered or removed.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import asdict, astuple, dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, field
 from functools import partial
 import json
 import logging
-from typing import Any
+from typing import Any, NamedTuple
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyfolio.operators.changes import SEQUENCE, WITHDRAWN, apply_changes
 from tallyfolio.operators.groups import stack
 from tallyfolio.session import side_by_side
 from tallyfolio.sources.files import Location
 from tallyfolio.sources.schemas import INPUT_TABLES, Table
 from tallyfolio.sources.scratch import fresh_folder
-from tallyfolio.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
 
-# Upserts are folded into their table once there are this many, or once they outweigh it.
-MOST_CHANGE_SETS = 64
+# For each session and table name that is offered to SQL, the location of the book that it shows.
+_offered: dict[tuple[SparkSession, str], str] = {}
 
 
 class OverlappingRun(RuntimeError):
     """Another run changed the book after this one read it. Nothing of this run was published."""
 
 
+class Part(NamedTuple):
+    """A file or folder of a table. The names of the folders below ``base`` may hold column values."""
+
+    path: str
+    base: str
+    divided_by: str | None = None
+
+
 @dataclass(frozen=True)
-class Change:
-    """Rows to be written to a table, optionally in one subfolder per value of ``divide_by``."""
+class Change(ABC):
+    """Something that a commit does to one table. ``edition`` ends the name of the folder that it writes."""
 
     table: Table
-    rows: DataFrame
-    divide_by: str | None = None
+    edition: str = field(default_factory=lambda: uuid.uuid4().hex, kw_only=True)
 
+    @abstractmethod
+    def write(self, book: Book) -> list[Part]:
+        """Write the new files, and tell where the table lies once they are published."""
 
-class Append(Change):
-    """Add rows with new keys and leave the earlier rows alone."""
+    def new_part(self, book: Book, divide_by: str | None = None) -> Part:
+        base = f"{book.location}/{self.table.name}"
+        return Part(f"{base}/commit=v{book.version + 1}-{self.edition}", base, divide_by)
+
+    def write_part(self, book: Book, rows: DataFrame, divide_by: str | None) -> Part:
+        part = self.new_part(book, divide_by)
+        self.table.conform(rows).write.parquet(part.path, partitionBy=divide_by)
+        return part
 
+    def moves(self, book: Book) -> list[tuple[str, str]]:
+        """Folders to be renamed, from and to, once the change is published."""
+        return []
 
+
+@dataclass(frozen=True)
 class Replace(Change):
-    """Make these rows the whole table."""
+    """Make these rows the whole table, optionally in one subfolder per value of ``divide_by``."""
 
+    rows: DataFrame
+    divide_by: str | None = None
 
-class Upsert(Change):
-    """Insert or update rows by the table's key; a true ``withdrawn`` column deletes the key instead.
+    def write(self, book: Book) -> list[Part]:
+        return [self.write_part(book, self.rows, self.divide_by)]
 
-    Each key may occur once. Only these rows are written, so the cost follows the change and not the table.
-    """
+
+class Append(Replace):
+    """Add rows with new keys and leave the earlier rows alone."""
+
+    def write(self, book: Book) -> list[Part]:
+        return book.parts(self.table) + super().write(book)
 
 
 @dataclass(frozen=True)
-class _Folders:
-    """Where a table lies: folders of rows, folders of rows divided by a column, and upserts on top."""
+class Reissue(Change):
+    """Replace a table whose folder others read without the book, and which so may hold one edition only.
 
-    plain: list[str] = field(default_factory=list)
-    divided: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    divided_by: str | None = None
+    The rows wait in ``drafts`` until they are published, and the edition before them is kept in ``superseded``.
+    """
 
+    rows: DataFrame
 
-def _by_parent(paths: list[str]) -> dict[str, list[str]]:
-    groups = defaultdict(list)
-    for path in paths:
-        groups[path.rsplit("/", 1)[0]].append(path)
-    return groups
+    def write(self, book: Book) -> list[Part]:
+        self.table.conform(self.rows).write.parquet(f"{book.location}/drafts/{self.edition}")
+        return [self.new_part(book)]
+
+    def moves(self, book: Book) -> list[tuple[str, str]]:
+        new = self.new_part(book)
+        earlier = [part.path for part in book.parts(self.table) if part.base == new.base]
+        aside = [(path, f"{book.location}/superseded{path.removeprefix(book.location)}") for path in earlier]
+        return [*aside, (f"{book.location}/drafts/{self.edition}", new.path)]
 
 
 class Book:
@@ -92,7 +120,7 @@ class Book:
         self.location = Location(spark, location).absolute()
         self.version = 0
         self.notes: dict[str, Any] = {}
-        self._tables: dict[str, _Folders] = {}
+        self._parts: dict[str, list[Part]] = {}
         self._schemas = {table.name: table for table in INPUT_TABLES}
         self.refresh()
         if not self.version:
@@ -106,18 +134,16 @@ class Book:
     def _start_from(self, source: str | Mapping[str, str] | None) -> None:
         if isinstance(source, str):
             original = Book(self.spark, source)
-            if not original._tables:
+            if not original._parts:
                 raise FileNotFoundError(f"There are no tables at {original.location}")
-            self._tables, self._schemas, self.notes = original._tables, original._schemas, original.notes
-        elif source:
+            self._parts, self._schemas, self.notes = original._parts, original._schemas, original.notes
+            return
+        if source:
             paths = {name: Location(self.spark, path).absolute() for name, path in source.items()}
-            self._tables = {name: _Folders([path]) for name, path in paths.items()}
         else:
-            self._tables = {
-                entry.removesuffix(".parquet"): _Folders([f"{self.location}/{entry}"])
-                for entry in Location(self.spark, self.location).names()
-                if entry.endswith(".parquet")
-            }
+            entries = [entry for entry in Location(self.spark, self.location).names() if entry.endswith(".parquet")]
+            paths = {entry.removesuffix(".parquet"): f"{self.location}/{entry}" for entry in entries}
+        self._parts = {name: [Part(path, path)] for name, path in paths.items()}
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.location}/commits/{version:012d}.json")
@@ -132,72 +158,90 @@ class Book:
             self._adopt(latest, json.loads(self._commit_file(latest).read_text()))
 
     def _adopt(self, version: int, state: dict[str, Any]) -> None:
+        """Take on a published state. Its moves are made here, so that they follow even if its run has stopped."""
+        for old, new in state["moves"]:
+            Location(self.spark, old).move_if_there(new)
         self.version, self.notes = version, state["notes"]
-        self._tables = {name: _Folders(**folders) for name, folders in state["tables"].items()}
+        self._parts = {name: [Part(*part) for part in parts] for name, parts in state["tables"].items()}
         self._schemas = {name: Table(name, columns, tuple(key)) for name, columns, key in state["schemas"]}
+        shown = [table for name, table in self.tables().items() if _offered.get((self.spark, name)) == self.location]
+        self.offer_to_sql(*shown)
+
+    def offer_to_sql(self, *tables: Table) -> None:
+        """Let SQL in this session read the tables by name, as of the latest commit that the session makes or sees."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+            _offered[self.spark, table.name] = self.location
 
     def tables(self) -> dict[str, Table]:
         """The tables that the book holds, by name."""
-        return {name: table for name, table in self._schemas.items() if name in self._tables}
+        return {name: table for name, table in self._schemas.items() if name in self._parts}
+
+    def holds(self, table: Table) -> bool:
+        return table.name in self._parts
+
+    def parts(self, table: Table) -> list[Part]:
+        """Where the table lies, with what was written last at the end."""
+        return self._parts.get(table.name, [])
+
+    def edition(self, table: Table) -> str:
+        """A text that changes whenever the table does, and ends with the ``edition`` of that change."""
+        return "".join(part.path for part in self.parts(table)[-1:])
+
+    def divided_by(self, table: Table) -> str | None:
+        """The column by whose values the table was last written into subfolders, if any."""
+        return next((part.divided_by for part in reversed(self.parts(table)) if part.divided_by), None)
 
     def require_declared_columns(self) -> None:
-        """Raise ValueError if a table's first folder lacks a column, which a typed scan would read as null."""
+        """Raise ValueError if any part of a table lacks a column, which a typed scan would read as null."""
         for name, table in self.tables().items():
-            for path in self._tables[name].plain[:1]:
-                stored = {column.lower() for column in self.spark.read.parquet(path).columns}
-                if missing := [column for column in table.columns if column not in stored]:
-                    raise ValueError(f"The table {name} at {path} lacks the columns {missing}")
-
-    def holds(self, table: Table) -> bool:
-        return table.name in self._tables
+            for part in self.parts(table):
+                if self.scan(table, [part]).inputFiles():
+                    stored = {column.lower() for column in self._scan_alike([part], None).columns}
+                    if missing := [column for column in table.columns if column not in stored]:
+                        raise ValueError(f"The table {name} at {part.path} lacks the columns {missing}")
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A missing table is an error: a lost ledger must not look like an empty one."""
         if not self.holds(table):
             raise FileNotFoundError(f"The book at {self.location} has no table {table.name}")
-        folders = self._tables[table.name]
-        rows = self._scan(table, folders)
-        return apply_changes(rows, self._scan_changes(table, folders), table.key) if folders.changes else rows
+        return self.read_or_empty(table)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table that the first run of a job creates."""
-        return self.read(table) if self.holds(table) else table.empty(self.spark)
-
-    def divided_by(self, table: Table) -> str | None:
-        """The column by whose values the table was last written into subfolders, if any."""
-        return self._tables[table.name].divided_by
+        return self.scan(table, self.parts(table))
 
     def last_appended(self, table: Table) -> DataFrame:
-        """Only the rows of the table's latest undivided append."""
-        return read_table(self.spark, table, self._tables[table.name].plain[-1])
-
-    def _scan(self, table: Table, folders: _Folders) -> DataFrame:
-        # The source is scanned apart from the book's own folders, as it may be partitioned in a way of its own.
-        scans = [read_table(self.spark, table, *paths) for paths in _by_parent(folders.plain).values()]
-        for parent, paths in _by_parent(folders.divided).items():
-            reader = self.spark.read.schema(table.ddl).option("basePath", parent)
-            scans.append(reader.parquet(*paths).select(*table.columns))
+        """Only the rows that the table's latest change wrote."""
+        return self.scan(table, self.parts(table)[-1:])
+
+    def scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts. One scan takes only parts whose folders are laid out alike."""
+        alike = defaultdict(list)
+        for part in parts:
+            alike[part.base, part.divided_by].append(part)
+        scans = [self._scan_alike(group, table.ddl).selectExpr(*table.columns) for group in alike.values()]
         return stack(scans) if scans else table.empty(self.spark)
 
-    def _scan_changes(self, table: Table, folders: _Folders) -> DataFrame:
-        change_sets = Table(table.name, {**table.columns, WITHDRAWN: "boolean", SEQUENCE: "bigint"})
-        return self._scan(change_sets, _Folders(folders.changes))
+    def _scan_alike(self, parts: Sequence[Part], schema: str | None) -> DataFrame:
+        options = {} if parts[0].path == parts[0].base else {"basePath": parts[0].base}
+        return self.spark.read.load([part.path for part in parts], "parquet", schema, **options)
 
     def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Write the changes and publish them together, with ``notes`` that a job keeps for its next run."""
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"A commit takes one change per table, not {names}")
-        written = side_by_side(self.spark, *(partial(self._write, change) for change in changes))
-        tables = {**self._tables, **dict(zip(names, written))}
+        written = side_by_side(self.spark, *(partial(change.write, self) for change in changes))
         schemas = {**self.tables(), **{change.table.name: change.table for change in changes}}
         state = {
-            "tables": {name: asdict(folders) for name, folders in tables.items()},
-            "notes": {**self.notes, **(notes or {})},
+            "tables": {**self._parts, **dict(zip(names, written))},
             "schemas": [astuple(table) for table in schemas.values()],
+            "notes": {**self.notes, **(notes or {})},
+            "moves": [move for change in changes for move in change.moves(self)],
         }
         try:
             self._commit_file(self.version + 1).create_text(json.dumps(state, indent=1))
@@ -205,39 +249,3 @@ class Book:
             raise OverlappingRun(f"The book at {self.location} has changed since it was read") from error
         self._adopt(self.version + 1, state)
         _log.info("Published version %d of %s: %s", self.version, self.location, ", ".join(names))
-
-    def _write(self, change: Change) -> _Folders:
-        """Write one change to a new folder and tell where the table lies once that is published."""
-        table = change.table
-        path = f"{self.location}/{table.name}/commit=v{self.version + 1}-{uuid.uuid4().hex}"
-        kept = _Folders() if isinstance(change, Replace) else self._tables.get(table.name, _Folders())
-        if isinstance(change, Upsert):
-            return self._write_upsert(change, kept, path)
-        if change.divide_by:
-            table.conform(change.rows).write.partitionBy(change.divide_by).parquet(path)
-            return replace(kept, divided=[*kept.divided, path], divided_by=change.divide_by)
-        table.conform(change.rows).write.parquet(path)
-        return replace(kept, plain=[*kept.plain, path])
-
-    def _write_upsert(self, change: Upsert, kept: _Folders, path: str) -> _Folders:
-        table, rows = change.table, change.rows
-        if WITHDRAWN not in rows.columns:
-            rows = rows.withColumn(WITHDRAWN, F.lit(False))
-        if kept == _Folders():
-            table.conform(rows.where(~F.col(WITHDRAWN))).write.parquet(path)
-            return _Folders([path])
-        rows = table.conform(rows, WITHDRAWN).withColumn(SEQUENCE, F.lit(self.version + 1).cast("bigint"))
-        if self._worth_folding(kept):
-            all_changes = self._scan_changes(table, kept).unionByName(rows)
-            apply_changes(self._scan(table, kept), all_changes, table.key).write.parquet(path)
-            return _Folders([path])
-        rows.write.parquet(path)
-        return replace(kept, changes=[*kept.changes, path])
-
-    def _worth_folding(self, folders: _Folders) -> bool:
-        def size(paths: list[str]) -> int:
-            return sum(Location(self.spark, path).size() for path in paths)
-
-        if len(folders.changes) >= MOST_CHANGE_SETS:
-            return True
-        return bool(folders.changes) and size(folders.changes) >= size(folders.plain + folders.divided)

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whatever file system Spark is set up to reach."""
 
+from contextlib import suppress
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -67,6 +68,16 @@ class Location:
             self._files.delete(draft, False)
             raise FileExistsError(self.absolute()) from error
 
+    def move_if_there(self, destination: str) -> None:
+        """Rename this folder to a path that nothing else uses. It is no error if someone else has done so."""
+        target = self._hadoop("Path")(destination)
+        if self.exists():
+            self._files.mkdirs(target.getParent())
+            with suppress(Py4JJavaError):
+                self._files.rename(self._path, target)
+            if self.exists():
+                raise OSError(f"Could not move {self.absolute()} to {destination}")
+
     def new_temporary_folder(self, label: str) -> str:
         """Make a fresh folder below this one, which is removed again when the application ends."""
         folder = self._hadoop("Path")(self._path, f"{label}-{uuid.uuid4().hex}")

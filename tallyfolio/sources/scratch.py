@@ -8,7 +8,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfolio.session import session_settings
 from tallyfolio.sources.files import Location
 
 
@@ -52,8 +51,7 @@ def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
 
     If ``eager``, they are computed right away, so that several readers don't race to do it and know their size.
     """
-    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
+    rows.persist()
     try:
         if eager:
             drain(rows.select())

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfolio.session import sibling_session
 from tallyfolio.sources.files import Location
 from tallyfolio.sources.schemas import Table
 
 # A stream that starts on a long backlog works through it in batches of at most this size.
 BATCH_BYTES = 64 * 1024**3
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def table_path(folder: str, table: Table) -> str:
     """Where a plain folder of tables keeps ``table``."""
@@ -20,7 +28,10 @@ def read_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, table: Table, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Follow a Parquet folder as files land in it. A single file gives a stream of one batch."""
+    """Follow a Parquet folder as files land in it. A single file gives a stream of one batch.
+
+    The stream has a session of its own, in which queries keep their state on disk.
+    """
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"There is no folder or file to follow at {path}")
@@ -30,4 +41,4 @@ def stream_table(spark: SparkSession, table: Table, path: str, batch_bytes: int
         path = f"{folder}/{{{name}}}"
     # By default Spark would pass over a file that is moved in more than a week after it was written.
     options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(table.ddl).options(**options).parquet(path)
+    return sibling_session(spark, _STATE_ON_DISK).readStream.schema(table.ddl).options(**options).parquet(path)

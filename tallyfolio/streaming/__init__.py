@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables of a book up to date.
 
 Money is never dropped for being late, so no job sets a watermark. State lives on disk instead: in the book,
-committed together with each batch's output, or in RocksDB. A batch writes only the rows it changes.
+committed together with each batch's output, or in RocksDB. A batch shuffles only the stored rows that may
+concern it, and rewrites only the files in which a row changes.
 """

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfolio.functions.times import day_of, epoch_seconds, span
-from tallyfolio.operators.changes import WITHDRAWN
 from tallyfolio.operators.decisions import classify, ledger_rows
 from tallyfolio.operators.groups import filled
 from tallyfolio.operators.joins import lookup, not_named
@@ -23,23 +22,26 @@ from tallyfolio.operators.matching import (
     with_tolerances,
 )
 from tallyfolio.operators.ordering import so_far
+from tallyfolio.operators.sieve import SHELF, shelved
 from tallyfolio.plans.reconcile import append_ledger
-from tallyfolio.sources.book import Append, Book, Replace, Upsert
-from tallyfolio.sources.schemas import COUNT, DATE, ID, LEDGER, MONEY, ORDERS, SUPPLIERS, TEXT, TIME, Table
+from tallyfolio.session import side_by_side
+from tallyfolio.sources.book import Append, Book, Replace
+from tallyfolio.sources.schemas import CODE, COUNT, DATE, ID, LEDGER, MONEY, ORDERS, SUPPLIERS, TEXT, TIME, Table
 from tallyfolio.sources.scratch import cached
-from tallyfolio.streaming.runner import Notes, follow, stored_near, value_range
+from tallyfolio.sources.updates import WITHDRAWN, Upsert
+from tallyfolio.streaming.runner import Notes, follow, stored_near
 
-_BOOKING = {"supplier_id": ID, "record_locator": TEXT}
+_BOOKING = {SHELF: CODE, "supplier_id": ID, "record_locator": TEXT}
 
 OPEN_BOOKINGS = Table(
     "stream_open_bookings",
     {**_BOOKING, "payment_order_id": ID, "total_cost": MONEY, "total_cost_currency": TEXT, "checkout": TIME},
-    key=tuple(BOOKING),
+    key=tuple(_BOOKING),
 )
 ARRIVALS = Table(
     "stream_arrivals",
     {"id": ID, **_BOOKING, "created": TIME, "is_claim": "boolean", "day": DATE},
-    key=("is_claim", "id"),
+    key=(SHELF, "is_claim", "id"),
 )
 CLAIM_ORDER_PAIRS = Table(
     "claim_order_pairs",
@@ -63,9 +65,6 @@ STATEMENT_BATCHES = Table(
 LONGEST_LEAD = timedelta(days=400)
 LONGEST_WAIT = timedelta(days=30)
 
-# Up to this many orders of a booking are simply compared with each of its claims.
-_FEW_ORDERS = 64
-
 # A longer pause between two claims of a supplier starts a new batch.
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -75,19 +74,26 @@ _RUN_NOTE = "stream_run_time"
 def reconcile_arrivals(claims: DataFrame, book: Book, as_of: datetime, every: str | None = None) -> StreamingQuery:
     """Decide a stream of claims at ``as_of`` and append each decision to the book's ledger exactly once.
 
-    The available orders are worked out and stored once per run time. No batch repeats that join, and none is
-    affected by what an earlier one decided, so the ledger ends up as after one batch run. Start the stream
+    The available orders are worked out and stored by booking once per run time. No batch repeats that join, and
+    none is affected by what an earlier one decided, so the ledger ends up as after one batch run. Start the stream
     again with a later ``as_of`` for it to see newer orders and checkouts.
     """
     if book.notes.get(_RUN_NOTE) != as_of.isoformat():
         bookings = orders_by_booking(available_orders(*book.read_all(ORDERS, LEDGER)))
-        book.commit(Replace(OPEN_BOOKINGS, bookings), notes={_RUN_NOTE: as_of.isoformat()})
+        arranged = shelved(bookings, BOOKING, "payment_order_id")
+        book.commit(Replace(OPEN_BOOKINGS, arranged), notes={_RUN_NOTE: as_of.isoformat()})
 
     def decide(batch: DataFrame, notes: Notes) -> None:
-        undecided = undecided_claims(batch, stored_near(book, LEDGER, "hotel_statement_id", batch.select("id")))
-        supplied = with_tolerances(claim_terms(undecided.dropDuplicates(["id"])), book.read(SUPPLIERS))
-        decided = classify(lookup(supplied, book.read(OPEN_BOOKINGS), BOOKING), as_of)
-        append_ledger(book, ledger_rows(decided, as_of), notes=notes)
+        with cached(batch.dropDuplicates(["id"])) as arrived:
+            ledger, suppliers, orders = side_by_side(
+                book.spark,
+                lambda: stored_near(book, LEDGER, as_claims(arrived)),
+                lambda: stored_near(book, SUPPLIERS, arrived.select(F.col("supplier_id").alias("id"))),
+                lambda: stored_near(book, OPEN_BOOKINGS, arrived.select(*BOOKING)),
+            )
+            supplied = with_tolerances(claim_terms(undecided_claims(arrived, ledger)), suppliers)
+            decided = classify(lookup(supplied, orders, BOOKING), as_of)
+            append_ledger(book, ledger_rows(decided, as_of), as_of, notes=notes)
 
     return follow(claims.select("id", *BOOKING, "amount", "currency"), book, "reconcile", decide, every)
 
@@ -95,22 +101,35 @@ def reconcile_arrivals(claims: DataFrame, book: Book, as_of: datetime, every: st
 def pair_in_time(claims: DataFrame, orders: DataFrame) -> DataFrame:
     """Each claim with every order of its booking that was created in its time range, and the pair's ``state``.
 
-    These are inner joins, so a booking can be split over tasks whichever side it is hot on. If one has many
-    orders, claims first find the days with orders in their range, and meet only the orders of those days.
+    These are inner joins, so a booking can be split over tasks whichever side it is hot on. Claims first
+    find the days with orders in their range, and meet only the orders of those days.
     """
     entered = as_orders(filled(orders, *BOOKING), *BOOKING, F.col("created").alias("ordered"))
     waiting = as_claims(claims, *BOOKING, "created")
     earliest, latest = F.col("created") - span(LONGEST_LEAD), F.col("created") + span(LONGEST_WAIT)
-    key = BOOKING
-    if not entered.groupBy(F.xxhash64(*BOOKING)).count().where(F.col("count") > _FEW_ORDERS).isEmpty():
-        entered, key = entered.withColumn("order_day", day_of("ordered")), [*BOOKING, "order_day"]
-        within_days = F.col("order_day").between(earliest.cast("date"), latest.cast("date"))
-        waiting = lookup(waiting, entered.select(*key).distinct(), BOOKING, "inner", where=within_days)
+    entered, key = entered.withColumn("order_day", day_of("ordered")), [*BOOKING, "order_day"]
+    within_days = F.col("order_day").between(earliest.cast("date"), latest.cast("date"))
+    waiting = lookup(waiting, entered.select(*key).distinct(), BOOKING, "inner", where=within_days)
     pairs = lookup(waiting, entered, key, "inner", where=F.col("ordered").between(earliest, latest))
     state = F.when(F.col("ordered") <= F.col("created"), "ON_TIME").otherwise("LATE_ORDER")
     return pairs.select("hotel_statement_id", "payment_order_id", "supplier_id", state.alias("state"))
 
 
+def _day_range(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The first and the last day of a time column, as literals."""
+    first, last = rows.agg(F.min(day_of(time)).cast("string"), F.max(day_of(time)).cast("string")).first()
+    return F.lit(first).cast("date"), F.lit(last).cast("date")
+
+
+def _earlier_arrivals(book: Book, new: DataFrame, back: timedelta, ahead: timedelta) -> DataFrame:
+    """The stored arrivals that may share a booking with ``new`` and were created that near to it."""
+    if not book.holds(ARRIVALS):
+        return new.limit(0)
+    first, last = _day_range(new, "created")
+    stored = stored_near(book, ARRIVALS, new.select(*BOOKING))
+    return stored.where(F.col("day").between(first - back.days, last + ahead.days)).drop(SHELF)
+
+
 def match_late_orders(claims: DataFrame, orders: DataFrame, book: Book, every: str | None = None) -> StreamingQuery:
     """Pair two streams into ``claim_order_pairs``. A claim is listed as UNMATCHED until an order turns up.
 
@@ -118,10 +137,13 @@ def match_late_orders(claims: DataFrame, orders: DataFrame, book: Book, every: s
     """
 
     def pair(batch: DataFrame, notes: Notes) -> None:
-        earlier = stored_near(book, ARRIVALS, "day", batch.select("day"), margin=LONGEST_LEAD.days)
         new_claims, new_orders = batch.where("is_claim"), batch.where("NOT is_claim")
-        all_orders = earlier.where("NOT is_claim").unionByName(new_orders)
-        of_old_claims = pair_in_time(earlier.where("is_claim"), new_orders)
+        old_orders, old_claims = side_by_side(
+            book.spark,
+            lambda: _earlier_arrivals(book, new_claims, LONGEST_LEAD, LONGEST_WAIT).where("NOT is_claim"),
+            lambda: _earlier_arrivals(book, new_orders, LONGEST_WAIT, LONGEST_LEAD).where("is_claim"),
+        )
+        all_orders, of_old_claims = old_orders.unionByName(new_orders), pair_in_time(old_claims, new_orders)
         with cached(pair_in_time(new_claims, all_orders)) as of_new_claims:
             waiting = as_claims(not_named(new_claims, of_new_claims, "hotel_statement_id"), "supplier_id")
             done_waiting = of_old_claims.select("hotel_statement_id", F.lit(True).alias(WITHDRAWN)).distinct()
@@ -131,7 +153,8 @@ def match_late_orders(claims: DataFrame, orders: DataFrame, book: Book, every: s
                 .withColumn(WITHDRAWN, F.lit(False))
                 .unionByName(done_waiting, allowMissingColumns=True)
             )
-            book.commit(Append(ARRIVALS, filled(batch, *BOOKING)), Upsert(CLAIM_ORDER_PAIRS, changes), notes=notes)
+            arrived = Append(ARRIVALS, shelved(filled(batch, *BOOKING), BOOKING, "id"))
+            book.commit(arrived, Upsert(CLAIM_ORDER_PAIRS, changes), notes=notes)
 
     arrivals = filled(both_sides(claims, orders, "id", *BOOKING, "created"), "created")
     return follow(arrivals.withColumn("day", day_of("created")), book, "match_late_orders", pair, every)
@@ -179,9 +202,11 @@ def _batches_within_reach(book: Book, bursts: DataFrame) -> DataFrame:
     """The stored batches that the new bursts might extend: those of their suppliers, around their days."""
     if not book.holds(STATEMENT_BATCHES):
         return STATEMENT_BATCHES.empty(book.spark)
-    start, end = value_range(bursts.select(day_of("first_created")), margin=LONGEST_PAUSE.days + 1)
-    around = book.read(STATEMENT_BATCHES).where((F.col("last_day") >= start) & (day_of("first_created") <= end))
-    return lookup(around, bursts.select("supplier_id").distinct(), ["supplier_id"], "left_semi")
+    (first, last), reach = _day_range(bursts, "first_created"), LONGEST_PAUSE.days + 1
+    suppliers = bursts.select("supplier_id")
+    around = (F.col("last_day") >= first - reach) & (day_of("first_created") <= last + reach)
+    stored = stored_near(book, STATEMENT_BATCHES, suppliers).where(around)
+    return lookup(stored, suppliers.distinct(), ["supplier_id"], "left_semi")
 
 
 def track_statement_batches(claims: DataFrame, book: Book, every: str | None = None) -> StreamingQuery:

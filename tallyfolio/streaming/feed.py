@@ -8,10 +8,12 @@ from tallyfolio.functions.times import day_of, seconds_between
 from tallyfolio.operators.groups import filled, stack, sums
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import as_claims
+from tallyfolio.operators.sieve import SHELF, shelved
 from tallyfolio.plans.intake import UNUSABLE_MESSAGES, VERSION_ORDER, is_usable
-from tallyfolio.sources.book import Append, Book, Upsert
-from tallyfolio.sources.schemas import CLAIM_VERSION, CLAIMS, COUNT, DATE, FEED, ID, TEXT, Table
+from tallyfolio.sources.book import Append, Book, Replace
+from tallyfolio.sources.schemas import CLAIM_VERSION, CLAIMS, CODE, COUNT, DATE, FEED, ID, TEXT, Table
 from tallyfolio.sources.scratch import cached
+from tallyfolio.sources.updates import Upsert
 from tallyfolio.streaming.runner import Notes, combine_with_stored, follow, stored_near
 
 MERGED_MESSAGES = Table("merged_messages", {"message_id": ID}, key=("message_id",))
@@ -26,9 +28,9 @@ FEED_BY_DAY = Table(
     {"day": DATE, "messages": COUNT, "unusable": COUNT, "late": COUNT, "max_delay_seconds": COUNT},
     key=("day",),
 )
-FEED_HOLDERS = Table(
-    "feed_locator_holders", {"locator": TEXT, "hotel_statement_id": ID}, key=("locator", "hotel_statement_id")
-)
+_HOLDER = {"locator": TEXT, "hotel_statement_id": ID}
+FEED_HOLDERS = Table("feed_locator_holders", {**_HOLDER, SHELF: CODE}, key=(SHELF, *_HOLDER))
+STORED_HOLDERS = Table("stored_locator_holders", FEED_HOLDERS.columns, FEED_HOLDERS.key)
 LOCATOR_CONFLICTS = Table(
     "locator_conflicts",
     {"locator": TEXT, "holders": COUNT, "stored_holders": COUNT, "first_claim_id": ID, "last_claim_id": ID},
@@ -37,6 +39,8 @@ LOCATOR_CONFLICTS = Table(
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
+_HOLDERS_NOTE = "claims_behind_stored_holders"
+
 
 def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Each message of the batch once, unless it was seen before. Redeliveries are identical rows."""
@@ -48,10 +52,10 @@ def track_latest_claims(feed: DataFrame, book: Book, every: str | None = None) -
     version = F.max_by(F.struct("message_id", *CLAIM_VERSION), F.struct(*VERSION_ORDER)).alias("version")
 
     def merge(batch: DataFrame, notes: Notes) -> None:
-        seen = stored_near(book, MERGED_MESSAGES, "message_id", batch.select("message_id"))
+        seen = stored_near(book, MERGED_MESSAGES, batch.select("message_id"))
         with cached(_unseen(batch, seen)) as fresh:
             usable = fresh.where(is_usable()).withColumn("versions", F.lit(1))
-            latest = combine_with_stored(book, LATEST_CLAIMS, usable, "hotel_statement_id", version, *sums("versions"))
+            latest = combine_with_stored(book, LATEST_CLAIMS, usable, version, *sums("versions"))
             book.commit(
                 Upsert(LATEST_CLAIMS, latest.select("hotel_statement_id", "version.*", "versions")),
                 Upsert(UNUSABLE_MESSAGES, fresh.where(~is_usable())),
@@ -77,8 +81,8 @@ def land_feed(feed: DataFrame, book: Book, every: str | None = None) -> Streamin
     figures = [*sums("messages", "unusable", "late"), F.max("max_delay_seconds").alias("max_delay_seconds")]
 
     def land(batch: DataFrame, notes: Notes) -> None:
-        with cached(_unseen(batch, stored_near(book, LANDED_MESSAGES, "day", batch.select("day")))) as fresh:
-            daily = combine_with_stored(book, FEED_BY_DAY, fresh.withColumns(measures), "day", *figures)
+        with cached(_unseen(batch, stored_near(book, LANDED_MESSAGES, batch.select("day", "message_id")))) as fresh:
+            daily = combine_with_stored(book, FEED_BY_DAY, fresh.withColumns(measures), *figures)
             landed = Append(LANDED_MESSAGES, fresh.hint("rebalance", "day"), divide_by="day")
             book.commit(landed, Upsert(FEED_BY_DAY, daily), notes=notes)
 
@@ -91,14 +95,26 @@ def _holders(claims: DataFrame) -> DataFrame:
     return held.where(F.col("locator") != "")
 
 
+def _by_locator(holders: DataFrame) -> DataFrame:
+    return shelved(holders, ["locator"], "hotel_statement_id")
+
+
 def watch_locator_conflicts(feed: DataFrame, book: Book, every: str | None = None) -> StreamingQuery:
-    """Keep in ``locator_conflicts`` every incoming locator that several claims hold, in the feed or stored."""
+    """Keep in ``locator_conflicts`` every incoming locator that several claims hold, in the feed or stored.
+
+    The stored claims are arranged by locator when the stream starts, unless they are unchanged since the last time.
+    """
+    if book.notes.get(_HOLDERS_NOTE) != book.edition(CLAIMS):
+        holders = _holders(as_claims(book.read(CLAIMS), "record_locator"))
+        book.commit(Replace(STORED_HOLDERS, _by_locator(holders)), notes={_HOLDERS_NOTE: book.edition(CLAIMS)})
 
     def check(batch: DataFrame, notes: Notes) -> None:
         with cached(batch.distinct()) as incoming:
-            touched = incoming.select("locator").distinct()
-            earlier = lookup(book.read_or_empty(FEED_HOLDERS), touched, ["locator"], "left_semi")
-            stored = lookup(_holders(as_claims(book.read(CLAIMS), "record_locator")), touched, ["locator"], "left_semi")
+            touched = incoming.select("locator")
+            earlier, stored = (
+                lookup(stored_near(book, table, touched), touched.distinct(), ["locator"], "left_semi").drop(SHELF)
+                for table in (FEED_HOLDERS, STORED_HOLDERS)
+            )
             conflicts = (
                 stack(rows.withColumn("stored", F.lit(rows is stored)) for rows in (incoming, earlier, stored))
                 .groupBy("locator", "hotel_statement_id")
@@ -112,7 +128,7 @@ def watch_locator_conflicts(feed: DataFrame, book: Book, every: str | None = Non
                 )
                 .where(F.col("holders") > 1)
             )
-            first_seen = incoming.join(earlier, list(FEED_HOLDERS.key), "left_anti")
+            first_seen = _by_locator(incoming.join(earlier, list(_HOLDER), "left_anti"))
             book.commit(Upsert(LOCATOR_CONFLICTS, conflicts), Append(FEED_HOLDERS, first_seen), notes=notes)
 
     return follow(_holders(feed), book, "locator_conflicts", check, every)

@@ -7,16 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyfolio import outcomes
 from tallyfolio.functions.status import has_outcome, is_accepted, outcome_name
 from tallyfolio.functions.times import week_of
-from tallyfolio.operators.changes import WITHDRAWN
 from tallyfolio.operators.groups import filled, first_per_group, gathered, sums
 from tallyfolio.operators.joins import lookup, not_named
 from tallyfolio.operators.matching import as_claims, as_orders
-from tallyfolio.sources.book import Book, Upsert
+from tallyfolio.sources.book import Book
 from tallyfolio.sources.files import Location
 from tallyfolio.sources.schemas import CLAIMS, COUNT, DATE, ID, LEDGER, MONEY, ORDERS, TEXT, TIME, TOTAL, Table
 from tallyfolio.sources.scratch import cached
 from tallyfolio.sources.tables import read_table
-from tallyfolio.streaming.runner import Notes, combine_with_stored, follow, value_range
+from tallyfolio.sources.updates import WITHDRAWN, Upsert
+from tallyfolio.streaming.runner import Notes, combine_with_stored, follow, stored_near
 
 CLAIM_STATUS = Table(
     "claim_status",
@@ -39,12 +39,14 @@ COUNTED_PAYMENTS = Table(
     key=("payment_order_id",),
 )
 WEEKLY_PAYABLES = Table(
-    "weekly_payables", {**_PAY_WEEK, "order_count": COUNT, "payable": TOTAL, "adjustment": TOTAL}, tuple(_PAY_WEEK)
+    "weekly_payables",
+    {**_PAY_WEEK, "order_count": COUNT, "payable": TOTAL, "adjustment": TOTAL},
+    key=("week_start", "supplier_id", "currency"),
 )
 
 _PERIOD = {"supplier_id": ID, "period_start": DATE, "decisions": COUNT, "refused": COUNT}
-REJECTION_COUNTS = Table("rejection_counts", _PERIOD, key=("supplier_id", "period_start"))
-REJECTION_ALERTS = Table("rejection_alerts", _PERIOD, key=("supplier_id", "period_start"))
+REJECTION_COUNTS = Table("rejection_counts", _PERIOD, key=("period_start", "supplier_id"))
+REJECTION_ALERTS = Table("rejection_alerts", _PERIOD, key=("period_start", "supplier_id"))
 
 # An alert needs this many decisions within a period of this many weeks, and this percentage of them refused.
 ALERT_DECISIONS = 5
@@ -102,20 +104,17 @@ def track_payables(ledger: DataFrame, book: Book, every: str | None = None) -> S
     """
 
     def update(batch: DataFrame, notes: Notes) -> None:
-        in_range = F.col("payment_order_id").between(*value_range(batch.select("payment_order_id")))
-        orders = as_orders(book.read(ORDERS), "supplier_id", F.col("total_cost_currency").alias("currency"))
-        counted = book.read_or_empty(COUNTED_PAYMENTS).where(in_range)
+        orders = stored_near(book, ORDERS, batch.select(F.col("payment_order_id").alias("id")))
+        counted = stored_near(book, COUNTED_PAYMENTS, batch.select("payment_order_id"))
         winners = (
             first_per_group(batch, ["payment_order_id"], by=["conciliation_id"])
-            .join(orders.where(in_range), "payment_order_id")
+            .join(as_orders(orders, "supplier_id", F.col("total_cost_currency").alias("currency")), "payment_order_id")
             .join(counted.select("payment_order_id", F.struct("*").alias("ousted")), "payment_order_id", "left")
             .where("ousted IS NULL OR conciliation_id < ousted.conciliation_id")
         )
         with cached(winners):
             entries = _entries(winners, 1).union(_entries(filled(winners, "ousted").select("ousted.*"), -1))
-            totals = combine_with_stored(
-                book, WEEKLY_PAYABLES, entries, "week_start", *sums("order_count", "payable", "adjustment")
-            )
+            totals = combine_with_stored(book, WEEKLY_PAYABLES, entries, *sums("order_count", "payable", "adjustment"))
             book.commit(
                 Upsert(COUNTED_PAYMENTS, winners),
                 Upsert(WEEKLY_PAYABLES, totals.withColumn(WITHDRAWN, F.col("order_count") == 0)),
@@ -142,14 +141,14 @@ def watch_rejections(ledger: DataFrame, book: Book, every: str | None = None) ->
     figures = [F.bool_or(alarming).alias("may_be_listed"), *sums("decisions", "refused")]
 
     def update(batch: DataFrame, notes: Notes) -> None:
-        claims = book.read(CLAIMS).where(F.col("id").between(*value_range(batch.select("hotel_statement_id"))))
+        claims = stored_near(book, CLAIMS, batch.select(F.col("hotel_statement_id").alias("id")))
         weekly = (
             lookup(batch, as_claims(filled(claims, "supplier_id"), "supplier_id"), ["hotel_statement_id"], "inner")
             .groupBy("supplier_id", "week_start")
             .agg(F.count("*").alias("decisions"), F.count_if("is_refused").alias("refused"))
         )
         with cached(weekly.withColumn("period_start", periods)) as added:
-            counts = combine_with_stored(book, REJECTION_COUNTS, added, "period_start", *figures)
+            counts = combine_with_stored(book, REJECTION_COUNTS, added, *figures)
             alerts = counts.where(alarming | F.col("may_be_listed")).withColumn(WITHDRAWN, ~alarming)
             book.commit(Upsert(REJECTION_COUNTS, counts), Upsert(REJECTION_ALERTS, alerts), notes=notes)
 

@@ -4,25 +4,17 @@ from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfolio.operators.joins import lookup
-from tallyfolio.session import session_settings
+from tallyfolio.operators.sieve import SHELF, may_be_among
 from tallyfolio.sources.book import Book, OverlappingRun
 from tallyfolio.sources.files import Location
-from tallyfolio.sources.schemas import Table
+from tallyfolio.sources.schemas import INPUT_TABLES, Table
 from tallyfolio.sources.scratch import drain
 
 Notes = Mapping[str, Any]
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def follow(
     stream: DataFrame, book: Book, name: str, step: Callable[[DataFrame, Notes], None], every: str | None
@@ -48,31 +40,23 @@ def follow(
         drain(batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
-    with session_settings(book.spark, _STATE_ON_DISK):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-def value_range(values: DataFrame, margin: int = 0) -> tuple[Column, Column]:
-    """The least and greatest id or date in the one-column ``values``, widened by ``margin``, as literals."""
-    ((column, kind),) = values.dtypes
-    extremes = values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(text).cast(kind) for text in extremes)
-    return low - margin, high + margin
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def stored_near(book: Book, table: Table, column: str, values: DataFrame, margin: int = 0) -> DataFrame:
-    """The stored rows whose ``column`` lies in the range of the one-column ``values``, give or take ``margin``.
+def stored_near(book: Book, table: Table, keys: DataFrame) -> DataFrame:
+    """The stored rows that may have one of ``keys``, so that what a batch shuffles follows the batch.
 
-    Ids and dates mostly rise as rows arrive, so the range lets the scan skip nearly all older files. Spark
-    skips nothing on a time without a zone, which is why tables that are searched by time also store the date.
+    Files are skipped by the first key column, or by shelf if the table has one. Spark skips nothing on a time
+    without a zone, which is why tables that are searched by time also store the date.
     """
-    if not book.holds(table):
+    if not book.holds(table) and table not in INPUT_TABLES:
         return table.empty(book.spark)
-    return book.read(table).where(F.col(column).between(*value_range(values, margin)))
+    return book.read(table).where(may_be_among(keys, on_shelves=SHELF in table.columns))
 
 
-def combine_with_stored(book: Book, table: Table, rows: DataFrame, near: str, *aggregates: Column) -> DataFrame:
+def combine_with_stored(book: Book, table: Table, rows: DataFrame, *aggregates: Column) -> DataFrame:
     """The new value of every key in ``rows``: ``aggregates`` over those rows and the key's stored row."""
-    stored = stored_near(book, table, near, rows.select(near))
-    touched = lookup(stored, rows.select(*table.key).distinct(), table.key, "left_semi", nulls_match=True)
-    return table.conform(rows).unionByName(touched).groupBy(*table.key).agg(*aggregates)
+    rows = table.conform(rows)
+    keys = rows.select(*table.key)
+    touched = lookup(stored_near(book, table, keys), keys.distinct(), table.key, "left_semi", nulls_match=True)
+    return rows.unionByName(touched).groupBy(*table.key).agg(*aggregates)

@@ -5,7 +5,7 @@ import pytest
 from tallyfolio import Book, build_session
 from tallyfolio.sources.schemas import INPUT_TABLES, Table
 from tests import messy
-from tests.support import write_tables
+from tests.support import bag, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -51,13 +53,24 @@ def messy_book(spark, messy_dir, tmp_path) -> Book:
 
 
 @pytest.fixture
-def book_of(spark, tmp_path_factory):
-    """Makes a book from pairs of a table and its rows. The other input tables are empty."""
+def folder_of(tmp_path_factory):
+    """Makes a folder of tables from pairs of a table and its rows. The other input tables are empty."""
 
-    def make(*contents: tuple[Table, list[dict]]) -> Book:
+    def make(*contents: tuple[Table, list[dict]]) -> str:
         given = {table.name: rows for table, rows in contents}
         folder = tmp_path_factory.mktemp("tables")
-        write_tables(folder, [(table, given.get(table.name, [])) for table in INPUT_TABLES])
-        return Book(spark, str(tmp_path_factory.mktemp("book")), str(folder))
+        return write_tables(folder, [(table, given.get(table.name, [])) for table in INPUT_TABLES])
 
     return make
+
+
+@pytest.fixture
+def book_of(spark, folder_of, tmp_path_factory):
+    """Makes a book that starts from such a folder."""
+    return lambda *contents: Book(spark, str(tmp_path_factory.mktemp("book")), folder_of(*contents))
+
+
+@pytest.fixture
+def answer(spark, folder_of):
+    """Gives the rows of a ready-made query on pairs of a table and its rows."""
+    return lambda query, *contents: bag(query(spark, folder_of(*contents)))

@@ -1,7 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -9,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.definitions import sql_definition
 from tallyfolio.sources import schemas
@@ -27,6 +28,22 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, then put the earlier values back."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def supplier(id=1, percent="5", cap="10", **other) -> dict:
     return {"id": id, "conciliation_tolerance_perc": percent, "conciliation_tolerance_max": cap, **other}
 
@@ -42,6 +59,19 @@ def order(id=11, **other) -> dict:
     return {"id": id, **usual, "checkout": EARLIER, "status": "PENDING", **_times(), **other}
 
 
+def decision(id=1, claim_id=1, order_id=11, status_id=5, **other) -> dict:
+    """A ledger row, by default the payment of the default claim from the default order."""
+    usual = {"conciliated_amount": "100", "conciliated_amount_currency": "USD", "adjustment_amount": "0"}
+    named = {"id": id, "hotel_statement_id": claim_id, "payment_order_id": order_id, "status_id": status_id}
+    return {**named, **usual, **_times(), **other}
+
+
+def message(message_id=1, claim_id=1, **other) -> dict:
+    """A version of a claim in the feed that is newer than the default claim."""
+    named = {"message_id": message_id, "hotel_statement_id": claim_id}
+    return {**claim(modified=AS_OF), **named, "received": AS_OF, **other}
+
+
 def _times() -> dict:
     return {"created": EARLIER, "modified": EARLIER}
 
@@ -79,12 +109,13 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
 
 
-def bag(rows: DataFrame | pa.Table) -> Counter:
-    """The rows without their order, with floating-point values cut to nine digits."""
-    return Counter(
-        tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row.values())
-        for row in records(rows)
-    )
+def rows(*given: Iterable) -> Counter:
+    """Rows without their order, with floating-point values cut to nine digits."""
+    return Counter(tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row) for row in given)
+
+
+def bag(table: DataFrame | pa.Table) -> Counter:
+    return rows(*(row.values() for row in records(table)))
 
 
 def column_by(rows: DataFrame, key: str, column: str) -> dict:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from tallyfolio.definitions import sql_definition
+from tallyfolio.linkage import assignment
 from tallyfolio.linkage.assignment import assign_unmatched
 from tallyfolio.linkage.queries import assign_unmatched_claims
 from tallyfolio.linkage.queues import Queue, pair_queues
@@ -40,6 +41,19 @@ def candidates(claims: list[dict], orders: list[dict]):
                     yield days, row["id"], other["id"], *price[:2]
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list[int]:
+    """The number of rows that each pass over queues starts from."""
+    sizes, pair_once = [], assignment._pair_once
+
+    def counted(rows, *settings):
+        sizes.append(rows.count())
+        return pair_once(rows, *settings)
+
+    monkeypatch.setattr(assignment, "_pair_once", counted)
+    return sizes
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 def test_the_query_makes_the_greedy_choice(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -58,7 +72,7 @@ def test_ties_that_need_more_ids_than_a_task_may_hold_take_further_passes(book_o
     assert set(bag(assign_unmatched(*sides, ids_per_task=56))) == greedy(candidates(*map(records, sides[:2])))
 
 
-def test_a_hot_price_is_paired_without_listing_its_candidates(spark, book_of):
+def test_a_hot_price_is_paired_without_listing_its_candidates(spark, book_of, passes):
     book = book_of((CLAIMS, [claim(record_locator=None)]), (ORDERS, [order()]))
     one_claim, one_order, ledger = book.read_all(CLAIMS, ORDERS, LEDGER)
     claims = one_claim.withColumn("id", F.expr("explode(sequence(1L, 300000))"))
@@ -66,17 +80,38 @@ def test_a_hot_price_is_paired_without_listing_its_candidates(spark, book_of):
     pairs = assign_unmatched(claims, orders, ledger, ids_per_task=10)
     in_step = F.every(F.col("payment_order_id") == 7 * F.col("hotel_statement_id"))
     assert pairs.agg(F.count("*"), in_step).first() == (120_000, True)
+    assert passes == []
 
 
-def ids_by_day(days: list[int]) -> dict[int, list[int]]:
-    return {day: [id for id, its_day in enumerate(days) if its_day == day] for day in days}
+def test_a_price_with_one_day_on_either_side_needs_only_joins(book_of, passes):
+    random = Random(7)
 
+    def day(is_fixed: bool):
+        return EARLIER + timedelta(days=0 if is_fixed else random.choice([-61, -60, -3, 0, 3, 60]))
+
+    claims = [claim(id, record_locator=None, amount=id % 9, created=day(id % 9 < 4)) for id in range(90)]
+    orders = [order(id, total_cost=id % 9, checkout=day(id % 9 >= 4)) for id in range(70)]
+    sides = book_of((CLAIMS, claims), (ORDERS, orders)).read_all(CLAIMS, ORDERS, LEDGER)
+    assert set(bag(assign_unmatched(*sides))) == greedy(candidates(*map(records, sides[:2])))
+    assert passes == []
 
-def in_id_order(pairs: set[tuple], side: int, days: list[int]) -> set[tuple]:
-    pools = defaultdict(list)
-    for pair in pairs:
-        pools[days[pair[side]], pair[2]].append(pair)
-    return {pair for pool in pools.values() for pair in zip(*map(sorted, zip(*pool)))}
+
+def test_alternating_days_take_a_bounded_number_of_passes_over_ever_fewer_rows(book_of, passes):
+    def day(id: int, first: int):
+        return EARLIER + timedelta(days=first + 2 * (id % 2))
+
+    # The first 400 rows of each side have one price; the others fall into small ones that one pass settles.
+    claims = [claim(id, record_locator=None, amount=max(id // 4, 99), created=day(id, 0)) for id in range(600)]
+    orders = [order(id, total_cost=max(id // 4, 99), checkout=day(id, 1)) for id in range(600)]
+    sides = book_of((CLAIMS, claims), (ORDERS, orders)).read_all(CLAIMS, ORDERS, LEDGER)
+    assert set(bag(assign_unmatched(*sides, ids_per_task=320))) == greedy(candidates(*map(records, sides[:2])))
+    share = 320 // 4
+    assert 1 < len(passes) <= 1 + 400 // share
+    assert passes[0] == 1200 and all(rows <= 800 - 2 * share * nth for nth, rows in enumerate(passes[1:], 1))
+
+
+def ids_by_day(days: list[int]) -> dict[int, list[int]]:
+    return {day: [id for id, its_day in enumerate(days) if its_day == day] for day in days}
 
 
 FEW_DAYS = st.lists(st.integers(0, 9), min_size=1, max_size=4)
@@ -84,8 +119,8 @@ DAYS = FEW_DAYS.flatmap(lambda days: st.lists(st.sampled_from(days), min_size=9)
 
 
 @settings(max_examples=600, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(DAYS, DAYS, st.integers(1, 4), st.booleans())
-def test_queues_pair_greedily_however_few_ids_they_show(claim_days, order_days, spacing, pool):
+@given(DAYS, DAYS, st.integers(1, 4))
+def test_queues_pair_greedily_however_few_ids_they_show(claim_days, order_days, spacing):
     claims, orders = sides = ids_by_day(claim_days), ids_by_day(order_days)
     queues = [{day: Queue(day, len(ids), 0, [], []) for day, ids in side.items()} for side in sides]
     chosen, finished = set(), False
@@ -94,12 +129,10 @@ def test_queues_pair_greedily_however_few_ids_they_show(claim_days, order_days,
             for queue in its_queues.values():
                 queue.places = range(queue.taken + 1, queue.size + 1, spacing)
                 queue.ids = side[queue.day][queue.taken :: spacing]
-        runs = list(pair_queues(*queues, reach=5, pool=pool))
+        runs = list(pair_queues(*queues, reach=5))
         for claim_day, claims_before, order_day, orders_before, length in (run for run in runs if run[-1]):
             pairs = zip(claims[claim_day][claims_before:][:length], orders[order_day][orders_before:])
             chosen.update((*pair, abs(claim_day - order_day)) for pair in pairs)
         finished = all(run[-1] for run in runs)
-    if pool:
-        chosen = in_id_order(in_id_order(chosen, 0, claim_days), 1, order_days)
     pairs = [(abs(one - other), i, j) for i, one in enumerate(claim_days) for j, other in enumerate(order_days)]
     assert chosen == greedy(pair for pair in pairs if pair[0] <= 5)

@@ -1,16 +1,17 @@
 """Books: all-or-nothing commits, copies, and upserts."""
 
 from pathlib import Path
+import re
 from types import SimpleNamespace
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 import pytest
 
-from tallyfolio.sources import book as books
-from tallyfolio.sources.book import Append, Book, OverlappingRun, Replace, Upsert
+from tallyfolio.sources.book import Append, Book, OverlappingRun, Replace
 from tallyfolio.sources.schemas import CLAIMS, LEDGER, Table
 from tallyfolio.sources.scratch import shared_folder, staged
+from tallyfolio.sources.updates import Upsert
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"})
 OTHER = Table("other", NOTES.columns)
@@ -72,9 +73,7 @@ def test_tables_can_come_from_separate_places(spark, messy_dir, tmp_path):
         book.read(LEDGER)
 
 
-@pytest.mark.parametrize("most_change_sets", [1, 64])
-def test_upserts_insert_update_and_delete(spark, tmp_path, monkeypatch, most_change_sets):
-    monkeypatch.setattr(books, "MOST_CHANGE_SETS", most_change_sets)
+def test_upserts_insert_update_and_delete(spark, tmp_path):
     book = Book(spark, str(tmp_path))
     book.commit(Append(NOTES, spark.range(5000).withColumn("text", F.lit("old"))))
     book.commit(Upsert(NOTES, notes(spark, "(1, 'first'), (2, 'first'), (NULL, 'first'), (-1, 'first')")))
@@ -85,6 +84,30 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, monkeypatch, most_cha
     assert len(stored) == 5000
 
 
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, capsys):
+    source = tmp_path / "two words é"
+    rows = spark.range(4000, numPartitions=4).selectExpr("id", "if(id < 2000, 'a:b', 'c d') AS text")
+    rows.write.partitionBy("text").parquet(str(source / "notes.parquet"))
+    book = Book(spark, str(tmp_path / "the book"), str(source))
+    before = set(book.read(NOTES).inputFiles())
+    book.commit(Upsert(NOTES, notes(spark, "(1001, 'new'), (1002, 'new'), (9999, 'new')")))
+    book.commit(Upsert(NOTES, notes(spark, "(1002, 'newer'), (3000, 'newer')")))
+    assert len(before & set(book.read(NOTES).inputFiles())) == 2
+    assert dict(book.read(NOTES).groupBy("text").count().collect()) == {"a:b": 1998, "c d": 1999, "new": 2, "newer": 2}
+    book.read(NOTES).explain()
+    assert not re.search("Join|Exchange|Aggregate", capsys.readouterr().out)
+
+
+def test_a_missing_column_is_found_in_any_part(spark, tmp_path):
+    book = Book(spark, str(tmp_path))
+    book.commit(Append(NOTES, notes(spark, "(1, 'a')"), divide_by="text"))
+    book.require_declared_columns()
+    book.commit(Append(Table(NOTES.name, {"id": "bigint"}), spark.range(1)))
+    book.commit(Append(NOTES, notes(spark, "(2, 'b')")))
+    with pytest.raises(ValueError, match="lacks the columns"):
+        book.require_declared_columns()
+
+
 def test_a_divided_table_is_read_one_folder_at_a_time(spark, tmp_path):
     book = Book(spark, str(tmp_path / "original"))
     book.commit(Append(NOTES, notes(spark, "(1, 'a'), (2, 'b'), (3, NULL)"), divide_by="text"))

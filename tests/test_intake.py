@@ -4,9 +4,21 @@ import pytest
 
 from tallyfolio import Book
 from tallyfolio.plans import intake
+from tallyfolio.plans.reconcile import reconcile
 from tallyfolio.sources.book import Append
-from tallyfolio.sources.schemas import CLAIMS, FEED, LEDGER, SUPPLIERS
-from tests.support import AS_OF, assert_as_defined, bag, claim, column_by, stored_rows, supplier, to_arrow
+from tallyfolio.sources.schemas import CLAIMS, FEED, LEDGER, ORDERS, SUPPLIERS
+from tests.support import (
+    AS_OF,
+    assert_as_defined,
+    bag,
+    claim,
+    column_by,
+    message,
+    order,
+    stored_rows,
+    supplier,
+    to_arrow,
+)
 
 
 def test_admitted_claims_are_appended_once_and_the_rest_quarantined(messy_book):
@@ -41,6 +53,29 @@ def test_merging_the_same_feed_again_changes_nothing(messy_book, messy_dir):
     assert column_by(messy_book.read(intake.UNUSABLE_MESSAGES), "message_id", "received").keys() == unusable
 
 
+def test_a_correction_that_reuses_a_locator_is_quarantined_and_cannot_pay_an_order_twice(book_of):
+    claims = [claim(1), claim(2, record_locator="OWN"), claim(3, record_locator="KEPT")]
+    refused = {
+        "LOCATOR_TAKEN": message(1, 2),
+        "NOT_UPPER_CASE": message(2, 4, record_locator="new"),
+        "UNKNOWN_SUPPLIER": message(3, 5, record_locator="NEW", supplier_id=9),
+        "LOCATOR_REPEATED": message(5, 7, record_locator="NEW"),
+        "TOO_LONG": message(6, 8, record_locator="ÉÉÉÉ"),
+    }
+    sound = [message(4, 6, record_locator="NEW"), message(7, 3, record_locator="KEPT"), message(8, None)]
+    book = book_of((SUPPLIERS, [supplier()]), (ORDERS, [order()]), (CLAIMS, claims), (FEED, [*refused.values(), *sound] * 2))
+    actions = column_by(intake.merge_feed_checked(book), "id", "action")
+    assert actions == {1: "UNCHANGED", 3: "UPDATED", 6: "INSERTED", **dict.fromkeys([2, 4, 5, 7, 8], "REFUSED")}
+    quarantine = book.read(intake.REFUSED_MESSAGES)
+    assert column_by(quarantine, "reason", "message_id") == {why: row["message_id"] for why, row in refused.items()}
+    assert bag(quarantine.drop("reason")) == bag(to_arrow(FEED, list(refused.values())))
+
+    intake.merge_feed_checked(book)
+    assert column_by(book.read(CLAIMS), "id", "record_locator") == {1: "ABC123", 2: "OWN", 3: "KEPT", 6: "NEW"}
+    assert (book.read(intake.REFUSED_MESSAGES).count(), book.read(intake.UNUSABLE_MESSAGES).count()) == (5, 1)
+    assert reconcile(book, AS_OF).where("status_id = 5").count() == 1
+
+
 @pytest.mark.parametrize("failing_stage", ["reconcile", "closing_status"])
 def test_a_stopped_close_is_simply_started_again(spark, messy_book, messy_dir, monkeypatch, failing_stage):
     def crash(*_):

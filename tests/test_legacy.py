@@ -1,6 +1,7 @@
 """The old-schema jobs, against a model that decides one claim at a time."""
 
 from fnmatch import fnmatchcase
+from functools import partial
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -64,7 +65,7 @@ def run_model(claims: list[dict], orders: list[dict], suppliers: list[dict], spe
                 expected.update(status="CONCILIATED", modified=AS_OF)
 
 
-@settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(seed=st.integers(0, 10**6), ignore_case=st.booleans())
 def test_the_stored_tables_end_up_as_in_the_model(spark, book_of, seed, ignore_case):
     book = book_of(*messy.tables(seed))
@@ -97,6 +98,22 @@ def test_three_tables_change_in_one_commit_and_a_second_run_adds_nothing(spark,
     assert [bag(rows) for rows in again.read_all(*THREE_TABLES)] == after
 
 
+@pytest.mark.parametrize(
+    "job", [legacy.reconcile_legacy, legacy.reconcile_by_status, partial(legacy.reconcile_statement, statement_locator="S1")]
+)
+def test_every_job_logs_the_order_behind_each_decision_once(book_of, job):
+    claims = [claim(1, currency="EUR"), claim(2), claim(3, statement_locator="S1  "), claim(4, record_locator=None)]
+    book = book_of((SUPPLIERS, [supplier()]), (LEGACY_CLAIMS, claims), (LEGACY_ORDERS, [order()]))
+    for _ in range(2):
+        job(book, as_of=AS_OF)
+        assert sorted(book.read(legacy.LEGACY_TRAIL).collect()) == [
+            (1, "S1", 1, "ABC123", 11, "Wrong Currency", AS_OF),
+            (2, "S1", 1, "ABC123", 11, "Conciliated", AS_OF),
+            (3, "S1", 1, "ABC123", None, "Not Found", AS_OF),
+            (4, "S1", 1, None, None, "Not Found", AS_OF),
+        ]
+
+
 def test_skipped_statements_are_reported_or_fail_a_strict_run(messy_book, messy_dir):
     with pytest.raises(RuleViolation):
         legacy.reconcile_legacy(messy_book, AS_OF, strict=True)

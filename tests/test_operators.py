@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 import pytest
 
 from tallyfolio.operators.components import connected_components, star_links
+from tallyfolio.operators.dominance import least_on_offer
 from tallyfolio.operators.nearest import nearest_in_time
 from tallyfolio.operators.ordering import assign_ids, number_by_id, running_total
-from tallyfolio.session import session_settings
-from tests.support import column_by
+from tallyfolio.operators.sieve import may_be_among, shelved
+from tests.support import column_by, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -56,6 +57,37 @@ def test_running_totals_carry_across_slices(spark):
     assert column_by(totalled, "id", "sum") == expected
 
 
+def test_the_least_offer_in_force_at_a_time_and_a_position(spark):
+    random, ids = Random(8), scattered_ids()
+    probes = [(random.randrange(4), position, random.randrange(20)) for position in ids]
+    ends = sorted(random.choices(ids, k=300)) + [None] * 5
+    offers = [(random.randrange(3), value, random.choice([None, *range(20)]), until) for value, until in enumerate(ends)]
+    expected = {}
+    for key, position, time in probes:
+        for its_key, value, since, until in offers:
+            if its_key == key and (since or 0) <= time and (until is None or until > position):
+                expected.setdefault(position, value)
+    asking = spark.createDataFrame(probes, "key int, position bigint, time int")
+    offering = spark.createDataFrame(offers, "key int, value int, time int, until bigint")
+    assert column_by(least_on_offer(asking, offering, ["key"]), "position", "value") == expected
+
+
+def test_a_key_with_many_probes_and_many_offers_is_not_multiplied(spark):
+    probes = spark.range(30_000).selectExpr("0 AS key", "2 * id AS position", "id AS time")
+    offers = spark.range(30_000).selectExpr("0 AS key", "id AS value", "id - 5000 AS time", "2 * id + 1 AS until")
+    found = least_on_offer(probes, offers, ["key"])
+    assert found.agg(F.count("*"), F.every(F.col("position") == 2 * F.col("value"))).first() == (30_000, True)
+
+
+@pytest.mark.parametrize("wanted", [[], [None], [None, "0", "FF", "zz"]])
+def test_a_sieve_passes_its_keys_and_hardly_anything_else(spark, wanted):
+    rows = shelved(spark.range(50_000).selectExpr("id", "nullif(hex(id), 'A') AS key"), ["key"], "id")
+    test = may_be_among(spark.createDataFrame([(key,) for key in wanted], "key string"), on_shelves=True)
+    passed = {row.key for row in rows.where(test).collect()}
+    assert passed >= set(wanted) - {"zz"} and len(passed) < 12
+    assert rows.where(~test).count() == 50_000 - len(passed)
+
+
 def test_components_of_a_long_chain_a_large_star_and_a_pair(spark):
     chain = spark.range(600).selectExpr("id AS node", "explode(array(id, id + 1)) AS key")
     star = spark.range(1000, 6000).selectExpr("id", "-1")

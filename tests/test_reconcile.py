@@ -11,9 +11,9 @@ from tallyfolio.plans import instalments, payments
 from tallyfolio.plans.reconcile import catch_up, reconcile, retry_parked
 from tallyfolio.quality.constraints import RuleViolation
 from tallyfolio.reports import queries as reports
-from tallyfolio.session import session_settings
+from tallyfolio.sources.files import Location
 from tallyfolio.sources.schemas import CLAIMS, DECISION, LEDGER, ORDERS, SUPPLIERS
-from tests.support import AS_OF, assert_as_defined, bag, claim, column_by, order, records, supplier
+from tests.support import AS_OF, assert_as_defined, bag, claim, column_by, order, records, session_settings, supplier
 
 JOBS = {
     "reconcile": lambda book: reconcile(book, AS_OF),
@@ -142,15 +142,70 @@ def test_remittance_lines_add_up_and_are_replaced_when_written_again(messy_book)
     assert all(row["payable"] + row["adjustment"] == row["expected_cost"] for row in totals)
 
 
+def plain_records(book: Book) -> list[Counter]:
+    """The trail, lines and totals of the run, as someone reads them who knows nothing about books."""
+    tables = (payments.AUDIT_TRAIL, payments.REMITTANCE_LINES, payments.REMITTANCES)
+    folders = {f"{book.location}/{payments.of_run(table, AS_OF).name}": table for table in tables}
+    return [
+        bag(book.spark.read.parquet(folder).select(*table.columns))
+        for folder, table in folders.items()
+        if Location(book.spark, folder).names()
+    ]
+
+
+def test_the_folders_of_a_run_hold_each_record_once_however_often_it_is_written(messy_book):
+    editions = []
+    for _ in range(2):
+        payments.write_remittance(messy_book, AS_OF)
+        payments.write_audit_trail(messy_book, AS_OF)
+        editions.append(plain_records(messy_book))
+    payments.reconcile_and_pay(messy_book, AS_OF)
+    assert len(editions[0]) == 3 and all(set(record.values()) == {1} for record in editions[0])
+    assert editions[0] == editions[1] == plain_records(messy_book)
+
+
 def test_a_paid_run_publishes_its_records_together_and_for_good(messy_book, messy_dir):
-    assert_as_defined(payments.reconcile_and_pay(messy_book, AS_OF).select(*DECISION), messy_dir, "reconcile_claims")
-    with pytest.raises(RuleViolation, match="final"):
-        payments.reconcile_and_pay(messy_book, AS_OF)
+    for _ in range(2):
+        added = payments.reconcile_and_pay(messy_book, AS_OF)
+        assert_as_defined(added.select(*DECISION), messy_dir, "reconcile_claims")
+    for write in (payments.write_remittance, payments.write_audit_trail):
+        with pytest.raises(RuleViolation, match="final"):
+            write(messy_book, AS_OF)
     assert messy_book.version == 1
     assert_as_defined(messy_book.read(payments.of_run(payments.REMITTANCES, AS_OF)), messy_dir, "supplier_remittance")
     assert_as_defined(messy_book.read(payments.of_run(payments.AUDIT_TRAIL, AS_OF)), messy_dir, "audit_trail")
 
 
+@pytest.mark.parametrize("days_earlier, drafted", [(0, True), (1, True), (0, False)])
+def test_no_other_job_can_lead_to_blank_records(book_of, days_earlier, drafted):
+    book = book_of((SUPPLIERS, [supplier()]), (CLAIMS, [claim()]), (ORDERS, [order()]))
+    if drafted:
+        assert payments.write_remittance(book, AS_OF).count() == 1
+    before = plain_records(book)
+    reconcile(book, AS_OF - timedelta(days=days_earlier))
+    for write in (payments.write_remittance, payments.write_audit_trail, payments.reconcile_and_pay):
+        with pytest.raises(RuleViolation, match="final"):
+            write(book, AS_OF)
+    assert plain_records(book) == before
+
+
+@pytest.mark.parametrize("step, published", [("create_text", 0), ("move_if_there", 1)])
+def test_a_stopped_payment_run_shows_whole_or_not_at_all(spark, book_of, monkeypatch, step, published):
+    def crash(*_):
+        raise ConnectionError("lost the cluster")
+
+    book = book_of((SUPPLIERS, [supplier()]), (CLAIMS, [claim()]), (ORDERS, [order()]))
+    book.commit()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, step, crash)
+        payments.reconcile_and_pay(book, AS_OF)
+    assert plain_records(book) == []
+    restarted = Book(spark, book.location)
+    assert (restarted.read(LEDGER).count(), len(plain_records(restarted))) == (published, 3 * published)
+    assert payments.reconcile_and_pay(restarted, AS_OF).count() == 1
+    assert [record.total() for record in plain_records(restarted)] == [1, 1, 1]
+
+
 def test_status_views_show_a_run_to_sql(spark, book_of):
     book = book_of((SUPPLIERS, [supplier()]), (CLAIMS, [claim()]), (ORDERS, [order()]))
     reconcile(book, AS_OF)

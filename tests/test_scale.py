@@ -13,9 +13,9 @@ from tallyfolio.operators.joins import lookup
 from tallyfolio.plans.locators import link_orders
 from tallyfolio.plans.reconcile import preview
 from tallyfolio.reports.suppliers import most_disputed
-from tallyfolio.session import always_splitting, session_settings
 from tallyfolio.sources.schemas import CLAIMS, LEDGER, LEGACY_CLAIMS, LEGACY_ORDERS, SUPPLIERS, Table
-from tests.support import AS_OF
+from tallyfolio.sources.scratch import staged
+from tests.support import AS_OF, session_settings
 
 # Under these settings small tables are planned as large ones are: nothing is broadcast, and hot keys are split.
 AS_IF_LARGE = {
@@ -81,13 +81,18 @@ def test_two_lookups_in_a_row_on_one_hot_key_are_both_split(spark, plan_of):
 
 
 @pytest.mark.parametrize("partners", [0, 1])
-def test_a_key_that_holds_all_rows_is_split_however_little_there_is_to_look_up(spark, plan_of, partners):
+def test_a_key_that_holds_all_rows_is_split_or_not_shuffled_at_all(spark, plan_of, partners):
     few = spark.range(1000).groupBy("id").count().where(f"count * {partners} > id").toDF("supplier_id", "count")
     copies = with_hot_keys(spark, CLAIMS).where("id % 3 = 0")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), always_splitting(spark):
-        summary = lookup(copies, few, ["supplier_id"]).agg(F.sum("count"), F.max("modified"))
+
+    def plan_with(table: DataFrame) -> str:
+        summary = lookup(copies, table, ["supplier_id"]).agg(F.sum("count"), F.max("modified"))
         summary.collect()
-    assert "skew=true" in plan_of(summary)
+        return plan_of(summary)
+
+    assert "skew=true" in plan_with(few)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert "hashpartitioning" not in plan_with(staged(few))
 
 
 def test_a_claim_that_was_decided_over_and_over_is_split(spark, plan_of):

@@ -26,7 +26,9 @@ from tests.support import (
     bag,
     claim,
     column_by,
+    message,
     order,
+    session_settings,
     stored_rows,
     supplier,
     to_arrow,
@@ -178,3 +180,41 @@ def test_a_batch_is_redone_when_another_job_commits_first(spark, book_of, tmp_pa
     assert finished.read(CLAIMS).count() == 1 and "other job" in finished.notes
     with pytest.raises(FileNotFoundError, match="is missing"):
         inbox.drain(Book.trial_copy(spark, book.location))
+
+
+def rows_shuffled_so_far(spark) -> dict[int, int]:
+    """The rows that each recent stage wrote to a shuffle, from the scheduler's own records."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(400)
+    return {(stage := stages.apply(nth)).stageId(): stage.shuffleWriteRecords() for nth in range(stages.size())}
+
+
+@pytest.mark.parametrize("name", ["stream_reconcile_claims", "stream_match_late_orders", "stream_locator_conflicts"])
+def test_ten_rows_after_a_long_history_shuffle_next_to_none_of_it(spark, book_of, tmp_path, name):
+    def spread(size: int, start: int = 0) -> list[dict]:
+        """Rows that serve as claims, orders or messages, with bookings from all over the history."""
+        numbers = enumerate(range(0, history, history // size), start)
+        return [order() | message(id, id, id=id, record_locator=f"{booking:X}") for id, booking in numbers]
+
+    history, (job, tables, kept) = 40_000, STREAMS[name]
+    inbox = Inbox(spark, tmp_path, job, tables)
+    book = book_of((SUPPLIERS, [supplier(id) for id in range(5000)]), (ORDERS, spread(history)), (CLAIMS, spread(history)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        inbox.deliver(tables[0], spread(history))
+        book = inbox.drain(book)
+        before, last_stage = bag(book.read(kept)), max(rows_shuffled_so_far(spark))
+        for table in tables:
+            inbox.deliver(table, spread(10, start=history))
+        book = inbox.drain(book)
+    shuffled = sum(rows for stage, rows in rows_shuffled_so_far(spark).items() if stage > last_stage)
+    assert (bag(book.read(kept)) - before).total() >= 10
+    assert 10 <= shuffled < 600
+
+
+def test_a_stream_keeps_its_state_on_disk_without_changing_the_session(spark, messy_dir):
+    setting, before = "spark.sql.streaming.stateStore.providerClass", spark.conf.getAll
+    own = stream_table(spark, LEDGER, f"{messy_dir}/{LEDGER.name}.parquet").sparkSession.conf
+    assert "RocksDB" in own.get(setting) and own.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
+    assert spark.conf.getAll == before
