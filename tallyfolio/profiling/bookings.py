@@ -1,15 +1,12 @@
 """Estimates of how well each supplier's claims and orders fit together."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.functions import rules
 from tallyfolio.operators.groups import filled
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import BOOKING, both_sides
-from tallyfolio.operators.ordering import so_far
+from tallyfolio.operators.ordering import running_total
 from tallyfolio.sources.scratch import staged
 
 QUANTILES = {"p05": 0.05, "p50": 0.50, "p95": 0.95, "p99": 0.99}
@@ -17,11 +14,8 @@ QUANTILES = {"p05": 0.05, "p50": 0.50, "p95": 0.95, "p99": 0.99}
 _ACCOUNT = ["supplier_id", "currency"]
 _PAIRING = [*BOOKING, "currency"]
 
-# Quantile sketches are off by at most one rank in this many.
-_ACCURACY = 10_000
-
-# A large set of values is stood in for by this many, which shifts no rank by more than 0.15 percent.
-_STAND_INS = 1000
+# A quantile sketch holds this many values per stand-in, which keeps its own error well below that of the stand-ins.
+_SKETCH_FACTOR = 8
 
 # Theta sketches are exact up to 2**14 values, and have a standard error of 0.8 percent beyond.
 _SKETCH_BITS = 14
@@ -52,71 +46,73 @@ def locator_overlap(claims: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _stand_ins(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's values with a whole-number ``weight`` that adds up to the group's size.
-
-    Small groups stay as they are. A large one becomes evenly spaced quantiles, plus its two extremes with no
-    weight, so that its count, minimum and maximum remain exact.
-    """
-    large = staged(rows.groupBy(*keys).count().where(F.col("count") > _STAND_INS).drop("count"))
-    kept = lookup(rows, large, keys, "left_anti").select(*keys, value, F.lit(1).cast("bigint").alias("weight"))
-    midpoints = [(step + 0.5) / _STAND_INS for step in range(_STAND_INS)]
-    summaries = (
-        lookup(rows, large, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("size"),
-            F.concat(
-                F.expr(f"percentile_approx({value}, array{tuple(midpoints)}, {_ACCURACY})"),
-                F.array(F.min(value), F.max(value)),
-            ).alias("values"),
-        )
-    )
-    share = F.expr(f"size * (step + 1) div {_STAND_INS} - size * step div {_STAND_INS}")
-    spread = summaries.select(*keys, "size", F.posexplode("values").alias("step", value))
-    return kept.union(spread.select(*keys, value, F.when(F.col("step") < _STAND_INS, share).otherwise(0)))
-
-
-def _extremes() -> list[Column]:
-    return [F.min("gap").alias("min_gap"), F.max("gap").alias("max_gap")]
+def _evenly_spaced(ascending: str, count: Column) -> Column:
+    """``count`` elements of a sorted array, each from the middle of an equal share of it."""
+    step = F.size(ascending) / count
+    return F.transform(F.sequence(F.lit(0), count - 1), lambda nth: F.get(ascending, ((nth + 0.5) * step).cast("int")))
 
 
-def _sketched_quantiles(amounts: DataFrame, costs: DataFrame) -> DataFrame:
-    pairs = lookup(amounts, costs, _PAIRING, "inner").select(*_ACCOUNT, rules.gap().alias("gap"))
-    estimates = F.percentile_approx("gap", list(QUANTILES.values()), _ACCURACY)
-    quantiles = [estimates[position].alias(name) for position, name in enumerate(QUANTILES)]
-    return pairs.groupBy(*_ACCOUNT).agg(F.count("*").alias("pair_count"), *_extremes(), *quantiles)
+def _booking_sides(cents: DataFrame, stand_ins: int) -> DataFrame:
+    """Per booking and currency that has both: for ``claims`` and ``orders``, the count, extremes and stand-ins."""
+    sides = cents.groupBy(*_PAIRING, "is_claim").agg(
+        F.count("*").alias("count"),
+        F.min("cents").alias("low"),
+        F.max("cents").alias("high"),
+        F.kll_sketch_agg_bigint("cents", _SKETCH_FACTOR * stand_ins).alias("sketch"),
+    )
+    grid = F.expr(f"array({', '.join(f'{(step + 0.5) / stand_ins}d' for step in range(stand_ins))})")
+    # Where all values are equal, every quantile is that value, and the sketch needn't be opened.
+    is_flat = F.col("low") == F.col("high")
+    quantiles = F.when(is_flat, F.array("low")).otherwise(F.kll_sketch_get_quantile_bigint("sketch", grid))
+    sides = sides.withColumn("grid", quantiles)
+    values = _evenly_spaced("grid", F.least("count", F.size("grid"))).alias("values")
+    sides = sides.select(*_PAIRING, "is_claim", F.struct("count", "low", "high", values).alias("side"))
+    both = sides.groupBy(*_PAIRING).agg(F.max_by("side", "is_claim"), F.min_by("side", "is_claim"), F.count("*"))
+    return both.toDF(*_PAIRING, "claims", "orders", "sides").where(F.col("sides") == 2)
 
 
-def _weighted_quantiles(amounts: DataFrame, costs: DataFrame) -> DataFrame:
-    """The same result from stand-ins on both sides, for accounts whose pairs are too many to list."""
-    amounts = _stand_ins(amounts, _PAIRING, "amount").withColumnRenamed("weight", "claims")
-    joined = lookup(amounts, _stand_ins(costs, _PAIRING, "total_cost"), _PAIRING, "inner")
-    gaps = staged(joined.select(*_ACCOUNT, rules.gap().alias("gap"), F.expr("claims * weight AS pairs")))
-    exact = gaps.groupBy(*_ACCOUNT).agg(F.sum("pairs").alias("pair_count"), *_extremes())
+def weighted_gaps(claims: DataFrame, orders: DataFrame, stand_ins: int) -> DataFrame:
+    """Per supplier, currency and ``gap`` in cents: the number of pairs that it stands in for, as ``weight``.
 
-    # Sketches take no weights, so gaps are summarised in classes whose weights agree to a tenth of a percent.
-    classed = gaps.where("pairs > 0").withColumn("log_pairs", F.round(F.log("pairs"), 3))
-    weight = F.exp("log_pairs") * F.col("weight")
-    reached = F.sum(weight).over(so_far(_ACCOUNT, "gap")) / F.sum(weight).over(Window.partitionBy(*_ACCOUNT))
-    ranked = _stand_ins(classed, [*_ACCOUNT, "log_pairs"], "gap").withColumn("reached", reached)
-    quantiles = [F.expr(f"min(gap) FILTER (WHERE reached >= {share}) AS {name}") for name, share in QUANTILES.items()]
-    return exact.join(ranked.groupBy(*_ACCOUNT).agg(*quantiles), _ACCOUNT)
+    A booking gives at most ``stand_ins`` gaps. Its exact number of ``pairs`` and its extremes go with the first.
+    """
+    costs = orders.select(*BOOKING, F.col("total_cost_currency").alias("currency"), F.col("total_cost").alias("amount"))
+    amounts = filled(both_sides(claims, costs, *_PAIRING, "amount"), *_PAIRING, "amount")
+    bookings = _booking_sides(amounts.withColumn("cents", (F.col("amount") * 100).cast("bigint")), stand_ins)
+    differences = F.transform("orders.values", lambda cost: F.transform("claims.values", lambda amount: cost - amount))
+    count, pairs = F.least(F.size("gaps"), F.lit(stand_ins)), F.col("claims.count") * F.col("orders.count")
+    thinned = bookings.withColumn("gaps", F.sort_array(F.flatten(differences))).select(
+        *_ACCOUNT,
+        pairs.alias("pairs"),
+        (pairs / count).alias("weight"),
+        (F.col("orders.low") - F.col("claims.high")).alias("low"),
+        (F.col("orders.high") - F.col("claims.low")).alias("high"),
+        _evenly_spaced("gaps", count).alias("gaps"),
+    )
+    return (
+        thinned.select("*", F.posexplode_outer("gaps").alias("nth", "gap"))
+        .groupBy(*_ACCOUNT, "gap")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.sum(F.when(F.col("nth") == 0, F.col("pairs"))).alias("pairs"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+    )
 
 
-def gap_quantiles(claims: DataFrame, orders: DataFrame, crowd: int = 16) -> DataFrame:
+def gap_quantiles(claims: DataFrame, orders: DataFrame, stand_ins: int = 500) -> DataFrame:
     """Per supplier and currency: count, extremes and estimated quantiles of cost minus claim, over all pairs.
 
-    Pairs are listed only where every booking has at most ``crowd`` orders. An account with a more crowded
-    booking, such as a placeholder locator, is worked out from weighted stand-ins to the same accuracy.
+    Every booking is summarised alike: its amounts, its costs and their differences are each stood in for by at most
+    ``stand_ins`` evenly spaced values. That shifts a rank by 1.5 / ``stand_ins`` of the pairs at most, and the
+    sketches by about a third as much again. Counts and extremes are exact, and no pair of rows is ever listed.
     """
-    amounts = filled(claims, *_PAIRING, "amount").select(*_PAIRING, "amount")
-    costs = orders.select(*BOOKING, F.col("total_cost_currency").alias("currency"), "total_cost")
-    costs = filled(costs, *costs.columns)
-    crowded = staged(costs.groupBy(*_PAIRING).count().where(F.col("count") > crowd).select(*_ACCOUNT).distinct())
-    if crowded.isEmpty():
-        return _sketched_quantiles(amounts, costs)
-    plain, weighted = (
-        [lookup(side, crowded, _ACCOUNT, how) for side in (amounts, costs)] for how in ("left_anti", "left_semi")
-    )
-    return _sketched_quantiles(*plain).unionByName(_weighted_quantiles(*weighted))
+    gaps = staged(weighted_gaps(claims, orders, stand_ins))
+    totals = gaps.groupBy(*_ACCOUNT).agg(F.sum("pairs").alias("pair_count"))
+    ranked = lookup(running_total(gaps, _ACCOUNT, ["gap"], F.col("weight"), "reached"), totals, _ACCOUNT, "inner")
+    figures = {"min_gap": F.min("low"), "max_gap": F.max("high")}
+    for name, share in QUANTILES.items():
+        figures[name] = F.min(F.when(F.col("reached") >= share * F.col("pair_count"), F.col("gap")))
+    as_money = [(cents.cast("decimal(13,0)") / 100).cast("decimal(11,2)").alias(name) for name, cents in figures.items()]
+    return ranked.groupBy(*_ACCOUNT, "pair_count").agg(*as_money)
