@@ -20,6 +20,11 @@ def weights_table(name: str) -> Table:
     return Table(name, {"feature": TEXT, "weight": "double"}, key=("feature",))
 
 
+def _rounded(feature: str) -> Column:
+    """A feature as the model sees it, in fitting and in scoring alike."""
+    return F.round(F.col(feature).cast("double"), 1)
+
+
 def fit_weights(examples: DataFrame, features: Sequence[str], label: str, never_negative: bool = False) -> DataFrame:
     """Fit the boolean ``label`` on the non-null ``features``; return one weight for each, and the intercept.
 
@@ -28,7 +33,7 @@ def fit_weights(examples: DataFrame, features: Sequence[str], label: str, never_
     a prior, which gives a model even if the data has a single label or no rows.
     """
     spark = examples.sparkSession
-    rounded = [F.round(F.col(feature).cast("double"), 1).alias(feature) for feature in features]
+    rounded = [_rounded(feature).alias(feature) for feature in features]
     prior = spark.range(2, numPartitions=1).selectExpr("double(id)", *("0d" for _ in features))
     counted = examples.select(F.col(label).cast("double"), *rounded).union(prior).groupBy(label, *features).count()
     learner = LogisticRegression(labelCol=label, weightCol="count", regParam=1e-3, maxIter=40, tol=1e-3)
@@ -43,7 +48,7 @@ def fit_weights(examples: DataFrame, features: Sequence[str], label: str, never_
 def probability(weights: DataFrame) -> Column:
     """The model in ``weights``, one row per feature, as an expression over the feature columns."""
     terms = [
-        F.lit(weight) if feature == _INTERCEPT else F.col(feature).cast("double") * weight
+        F.lit(weight) if feature == _INTERCEPT else _rounded(feature) * weight
         for feature, weight in sorted(weights.collect())
     ]
     return 1 / (1 + F.exp(-reduce(add, terms)))

@@ -1,20 +1,22 @@
 """Claims that depart from their supplier's normal billing, for fraud review.
 
 Norms are medians and quartiles, so the odd claims that are being looked for barely move them. Each score is
-roughly a number of standard deviations.
+roughly a number of standard deviations. A supplier with few claims is held mostly to the norm of its country, and
+that in turn leans on the whole book, so that a new supplier's first claim cannot be its own yardstick.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.status import status_name
 from tallyfolio.functions.times import day_of
-from tallyfolio.operators.groups import filled
 from tallyfolio.operators.joins import lookup
-from tallyfolio.operators.matching import claim_terms, match_orders
+from tallyfolio.operators.matching import claim_terms, flag_known_supplier, match_orders
 from tallyfolio.operators.views import current_outcomes
 from tallyfolio.sources.book import Book, Replace
-from tallyfolio.sources.schemas import CLAIMS, COUNT, ID, LEDGER, MONEY, ORDERS, TEXT, Table
+from tallyfolio.sources.schemas import CLAIMS, COUNT, ID, LEDGER, MONEY, ORDERS, SUPPLIERS, TEXT, Table
 from tallyfolio.sources.scratch import staged
 
 _NORM = "struct<centre: double, spread: double>"
@@ -46,20 +48,21 @@ UNUSUAL_CLAIMS = Table(
 # A claim with a score of at least this gets a reason and is worth a look.
 REVIEW_SCORE = 4.0
 
-# The spread assumed before a supplier's own is known, and how many claims that assumption is worth.
+# The spread assumed before a group's own is known, and how many claims that and the wider group's centre are worth.
 # Size and markup are logarithms, and delay is in days.
 _ASSUMED_SPREAD = {"size": 1.0, "markup": 0.2, "delay": 20.0}
 _ASSUMED_CLAIMS = 5
 
 
-def describe_claims(claims: DataFrame, orders: DataFrame) -> DataFrame:
+def describe_claims(claims: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Each claim's ``size``, and, as far as its order tells, its ``markup`` on the cost and its ``delay``."""
     expected_currency = (F.col("currency") == F.col("total_cost_currency")).eqNullSafe(True)
     # The inverse hyperbolic sine acts as a logarithm that also takes refunds and zero.
     size = F.asinh(F.col("amount").cast("double"))
-    return match_orders(claim_terms(claims, "created"), orders).select(
+    return match_orders(flag_known_supplier(claim_terms(claims, "created"), suppliers, "country"), orders).select(
         "hotel_statement_id",
         "supplier_id",
+        "country",
         "amount",
         "currency",
         expected_currency.alias("expected_currency"),
@@ -70,22 +73,44 @@ def describe_claims(claims: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _norm(measure: str) -> Column:
-    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000)
-    known, assumed = F.count(measure), _ASSUMED_SPREAD[measure]
+    quartiles, known, assumed = F.col(f"{measure}_quartiles"), F.col(f"{measure}_known"), _ASSUMED_SPREAD[measure]
+
+    def shrunk(own: Column, wider: Column | float) -> Column:
+        return (own * known + wider * _ASSUMED_CLAIMS) / (known + _ASSUMED_CLAIMS)
+
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-    spread = ((quartiles[2] - quartiles[0]) / 1.349 * known + assumed * _ASSUMED_CLAIMS) / (known + _ASSUMED_CLAIMS)
-    spread = F.greatest(spread, F.lit(assumed / 4))
-    return F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias(f"{measure}_norm")
+    spread = F.greatest(shrunk((quartiles[2] - quartiles[0]) / 1.349, assumed), F.lit(assumed / 4))
+    centre = shrunk(quartiles[1], F.col(f"{measure}_norm.centre"))
+    return F.struct(centre.alias("centre"), spread.alias("spread")).alias(f"{measure}_norm")
+
+
+def _quartiles(described: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_quartiles") for name in measures]
+    counts = [F.count(name).alias(f"{name}_known") for name in measures]
+    return described.groupBy(*keys).agg(F.count("*").alias("claims"), *quartiles, *counts)
+
+
+def _centred(value: Column) -> Column:
+    return F.struct(value.cast("double").alias("centre"))
 
 
 def learn_norms(book: Book, described: DataFrame) -> None:
-    """Store what is normal for each supplier, and for each currency that it bills in."""
-    supplied = filled(described, "supplier_id")
-    per_supplier = supplied.groupBy("supplier_id").agg(
-        F.count("*").alias("supplier_claims"), _norm("markup"), _norm("delay")
+    """Store what is normal for each supplier, and for each currency that it bills in. Null counts as a supplier.
+
+    The size of an amount leans on all claims in its currency, since amounts in different ones don't compare.
+    """
+    habits = ("markup", "delay")
+    medians = described.agg(*(F.percentile_approx(name, 0.5, 1000) for name in habits)).first()
+    whole_book = {f"{name}_norm": _centred(F.lit(median)) for name, median in zip(habits, medians)}
+    countries = _quartiles(described, ["country"], habits).withColumns(whole_book).select("country", *map(_norm, habits))
+    suppliers = lookup(_quartiles(described, ["country", "supplier_id"], habits), countries, ["country"], nulls_match=True)
+
+    currencies = described.groupBy("currency").agg(_centred(F.percentile_approx("size", 0.5, 1000)).alias("size_norm"))
+    accounts = lookup(_quartiles(described, ACCOUNT_NORMS.key, ["size"]), currencies, ["currency"], nulls_match=True)
+    book.commit(
+        Replace(SUPPLIER_NORMS, suppliers.select("supplier_id", F.expr("claims AS supplier_claims"), *map(_norm, habits))),
+        Replace(ACCOUNT_NORMS, accounts.select(*ACCOUNT_NORMS.key, F.expr("claims AS account_claims"), _norm("size"))),
     )
-    per_account = supplied.groupBy(*ACCOUNT_NORMS.key).agg(F.count("*").alias("account_claims"), _norm("size"))
-    book.commit(Replace(SUPPLIER_NORMS, per_supplier), Replace(ACCOUNT_NORMS, per_account))
 
 
 def score_claims(book: Book, described: DataFrame) -> DataFrame:
@@ -107,7 +132,7 @@ def score_claims(book: Book, described: DataFrame) -> DataFrame:
     highest = F.coalesce(
         *(F.when(F.col(name) == F.col("score"), name.removesuffix("_score").upper()) for name in scores)
     )
-    normed = lookup(described, book.read(SUPPLIER_NORMS), SUPPLIER_NORMS.key)
+    normed = lookup(described, book.read(SUPPLIER_NORMS), SUPPLIER_NORMS.key, nulls_match=True)
     return (
         lookup(normed, book.read(ACCOUNT_NORMS), ACCOUNT_NORMS.key, nulls_match=True)
         .withColumns(scores)
@@ -118,8 +143,8 @@ def score_claims(book: Book, described: DataFrame) -> DataFrame:
 
 def find_unusual_claims(book: Book) -> DataFrame:
     """Learn the norms, score every claim, and store the scores with the status that the ledger gives it."""
-    claims, orders, ledger = book.read_all(CLAIMS, ORDERS, LEDGER)
-    described = staged(describe_claims(claims, orders))
+    claims, orders, suppliers, ledger = book.read_all(CLAIMS, ORDERS, SUPPLIERS, LEDGER)
+    described = staged(describe_claims(claims, orders, suppliers))
     learn_norms(book, described)
     scored = score_claims(book, described).join(current_outcomes(ledger), "hotel_statement_id", "left")
     book.commit(Replace(UNUSUAL_CLAIMS, scored.withColumn("status", status_name(F.col("status_id")))))

@@ -198,6 +198,18 @@ def test_planted_oddities_and_nothing_else_are_flagged(book_of):
     assert scored.where("score >= 0").count() == 200
 
 
+def test_the_first_claim_of_a_new_supplier_is_held_to_the_norm_of_others(book_of):
+    suppliers = [supplier(id, country=country) for id, country in enumerate(["ES", "ES", "ES", "PT"], 1)]
+    # Made-up claims of a hundred times the cost, each the only one of its supplier, and one sound first claim.
+    firsts = {101: (2, "10000"), 102: (3, "100"), 103: (4, "10000"), 104: (None, "1000000")}
+    billed = {id: (1, "100") for id in range(60)} | firsts
+    claims = [claim(id, record_locator=str(id), supplier_id=by, amount=amount) for id, (by, amount) in billed.items()]
+    orders = [order(id, record_locator=str(id), supplier_id=by) for id, (by, _) in billed.items()]
+    scored = unusual.find_unusual_claims(book_of((SUPPLIERS, suppliers), (CLAIMS, claims), (ORDERS, orders)))
+    flagged = column_by(scored.where("reason IS NOT NULL"), "hotel_statement_id", "reason")
+    assert flagged == {101: "AMOUNT", 103: "AMOUNT", 104: "AMOUNT"}
+
+
 def test_hundredfold_amounts_in_real_tables_are_flagged(spark, sample_dir):
     book = Book.trial_copy(spark, sample_dir)
     pairs = book.read(CLAIMS).join(book.read(ORDERS).drop("id"), BOOKING)
