@@ -13,12 +13,15 @@ from tallyfolio.operators.matching import (
     BOOKING,
     as_claims,
     as_orders,
+    available_orders,
     flag_known_supplier,
     unclaimed_orders,
     undecided_claims,
     with_known_supplier,
+    without_counterpart,
 )
 from tallyfolio.operators.ordering import so_far
+from tallyfolio.sources.scratch import staged
 
 # The last day since checkout that each age band covers.
 _AGE_BANDS = {"DAYS_0_30": 30, "DAYS_31_90": 90, "DAYS_91_180": 180}
@@ -48,25 +51,23 @@ def unclaimed_order_aging(orders: DataFrame, claims: DataFrame, ledger: DataFram
 
 
 def not_found_causes(claims: DataFrame, orders: DataFrame, suppliers: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The claims for which the next run will find no order, with the cause and the order that explains it."""
-    located = as_orders(filled(orders, "record_locator"), *BOOKING)
-    used = filled(ledger, "payment_order_id").select("payment_order_id", F.lit(True).alias("used")).distinct()
-    per_booking = (
-        located.join(used, "payment_order_id", "left")
-        .groupBy(*BOOKING)
-        .agg(F.min("payment_order_id").alias("own_order"), F.bool_or(F.col("used").isNull()).alias("available"))
-    )
-    per_locator = located.groupBy("record_locator").agg(F.min("payment_order_id").alias("any_order"))
+    """The claims for which the next run will find no order, with the cause and the order that explains it.
 
-    due = with_known_supplier(as_claims(undecided_claims(claims, ledger), *BOOKING), suppliers)
-    unmatched = lookup(due, per_booking, BOOKING).where(~F.col("available").eqNullSafe(True))
+    These few claims are staged first, so that only the orders with their locators are looked into.
+    """
+    undecided = as_claims(undecided_claims(claims, ledger), *BOOKING)
+    unmatched = staged(with_known_supplier(without_counterpart(undecided, available_orders(orders, ledger)), suppliers))
+    locators = unmatched.select("record_locator").distinct()
+    namesakes = lookup(as_orders(orders, *BOOKING), locators, ["record_locator"], "left_semi")
+    per_booking = staged(namesakes.groupBy(*BOOKING).agg(F.min("payment_order_id").alias("own_order")))
+    per_locator = per_booking.groupBy("record_locator").agg(F.min("own_order").alias("any_order"))
     cause = (
         F.when(F.col("record_locator").isNull(), "NO_LOCATOR")
         .when(F.col("own_order").isNotNull(), "ORDER_USED")
         .when(F.col("any_order").isNotNull(), "OTHER_SUPPLIER")
         .otherwise("UNKNOWN_LOCATOR")
     )
-    return lookup(unmatched, per_locator, ["record_locator"]).select(
+    return lookup(lookup(unmatched, per_booking, BOOKING), per_locator, ["record_locator"]).select(
         "hotel_statement_id",
         "supplier_id",
         cause.alias("cause"),

@@ -9,19 +9,21 @@ from tallyfolio.functions.status import has_outcome, is_accepted
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.matching import BOOKING, as_claims, as_suppliers, claim_terms, orders_by_booking
 from tallyfolio.operators.views import current_outcomes
+from tallyfolio.sources.scratch import staged
 
 
 def currency_mismatches(claims: DataFrame, orders: DataFrame, ledger: DataFrame) -> DataFrame:
     """Claims refused for their currency, by supplier and pair of currencies.
 
-    The ledger doesn't name their order, so it is looked up again. ``spelling_only`` marks the pairs that
-    differ in nothing but case and spaces.
+    The ledger doesn't name their order, so it is looked up again, among the orders of their bookings alone.
+    ``spelling_only`` marks the pairs that differ in nothing but case and spaces.
     """
     refusals = ledger.where(has_outcome(outcomes.WRONG_CURRENCY)).select("hotel_statement_id").distinct()
-    refused = claim_terms(claims).join(refusals, "hotel_statement_id", "left_semi")
+    refused = staged(claim_terms(claims).join(refusals, "hotel_statement_id", "left_semi"))
+    wanted = lookup(orders, refused.select(*BOOKING).distinct(), BOOKING, "left_semi")
     same_letters = F.upper(F.trim("claimed_currency")) == F.upper(F.trim("expected_currency"))
     return (
-        lookup(refused, orders_by_booking(orders), BOOKING, "inner")
+        lookup(refused, orders_by_booking(wanted), BOOKING, "inner")
         .withColumnsRenamed({"currency": "claimed_currency", "total_cost_currency": "expected_currency"})
         .groupBy("supplier_id", "claimed_currency", "expected_currency")
         .agg(
