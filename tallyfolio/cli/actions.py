@@ -3,13 +3,27 @@
 import argparse
 import inspect
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.catalog import ready_made_queries
 from tallyfolio.functions.status import outcome_name
 from tallyfolio.learning import billing_delay, forecast, order_matching, rejection, segments, unusual
-from tallyfolio.plans import instalments, intake, legacy, locators, maintenance, migrate, payments, reconcile, reload
+from tallyfolio.plans import (
+    archive,
+    backfill,
+    instalments,
+    intake,
+    legacy,
+    locators,
+    maintenance,
+    migrate,
+    payments,
+    reconcile,
+    reload,
+    service,
+)
 from tallyfolio.quality.constraints import require_none
 from tallyfolio.sources.book import Book
 from tallyfolio.sources.schemas import CLAIMS, FEED, LEDGER, ORDERS, SUPPLIERS, Table
@@ -96,6 +110,8 @@ def run_admit(book: Book, options: Options) -> DataFrame:
 
 def run_merge_feed(book: Book, options: Options) -> DataFrame:
     """Merge the feed's latest version of each claim into the claims table."""
+    if options.checked:
+        return _tally(intake.merge_feed_checked(book), "action", "reason")
     return _tally(intake.merge_feed(book), "action")
 
 
@@ -115,10 +131,10 @@ def run_restore(book: Book, options: Options) -> DataFrame:
     return _tally(added, "status")
 
 
-def run_repair(book: Book, options: Options) -> DataFrame | None:
+def run_repair(book: Book, options: Options) -> DataFrame:
     """Make the old-schema locators upper case and unique, or undo such a repair."""
     if options.undo is not None:
-        return locators.undo_repair(book, options.undo)
+        return _tally(locators.undo_repair(book, options.undo), "table_name", "restored")
     return _tally(locators.repair(book), "repair", "table_name")
 
 
@@ -148,6 +164,26 @@ def run_rebuild(book: Book, options: Options) -> DataFrame:
     return maintenance.rebuild(book).groupBy("table_name").agg(F.sum("row_count").alias("rows"))
 
 
+def run_backfill(book: Book, options: Options) -> DataFrame:
+    """Recover the outcome codes that are missing from the ledger."""
+    return _tally(backfill.backfill_outcomes(book), "basis", "status")
+
+
+def run_archive(book: Book, options: Options) -> DataFrame:
+    """Move the bookings that were paid before a cut-off to the archive tables."""
+    archive.archive_settled(book, options.cutoff)
+    return _tally(archive.whereabouts(book), "table_name", "archived")
+
+
+def run_sql(book: Book, options: Options) -> DataFrame:
+    """Run a SQL query over the current tables and the three status views."""
+    service.offer_views(book)
+    try:
+        return book.spark.sql(options.statement)
+    except AnalysisException as mistake:
+        raise ValueError(mistake.getMessage()) from mistake
+
+
 def run_profile(book: Book, options: Options) -> DataFrame:
     """Gather and store column statistics of the current tables."""
     return maintenance.gather_statistics(book, [SUPPLIERS, CLAIMS, ORDERS, LEDGER], options.exact)

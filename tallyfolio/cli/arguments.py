@@ -18,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action, source=None, table=None, output=None, stop_after=None)
         sub.add_argument("--book", required=True, metavar="FOLDER", help="where the book is kept")
-        if action not in (actions.run_query, actions.run_export):
+        if action not in (actions.run_query, actions.run_sql, actions.run_export):
             start = sub.add_mutually_exclusive_group()
             start.add_argument("--source", metavar="FOLDER", help="the tables that a new book starts with")
             start.add_argument("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="one such table")
@@ -38,7 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--last-day", type=date.fromisoformat, required=True, metavar="DAY")
     command("retry", actions.run_retry, timed=True)
     command("admit", actions.run_admit)
-    command("merge-feed", actions.run_merge_feed)
+    sub = command("merge-feed", actions.run_merge_feed)
+    sub.add_argument("--checked", action="store_true", help="quarantine the versions that break a table rule")
     command("close", actions.run_close, timed=True)
 
     sub = command("statements", actions.run_statements, timed=True, strict=True)
@@ -56,6 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("check", actions.run_check)
     command("rebuild", actions.run_rebuild)
+    command("backfill", actions.run_backfill)
+    sub = command("archive", actions.run_archive)
+    sub.add_argument("--cutoff", type=datetime.fromisoformat, required=True, metavar="TIME")
     command("compact", actions.run_compact).add_argument("name", metavar="TABLE")
     sub = command("profile", actions.run_profile)
     sub.add_argument("--exact", action="store_true", help="count rather than estimate")
@@ -72,6 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("query", actions.run_query, timed=True)
     sub.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
+    sub = command("sql", actions.run_sql)
+    sub.add_argument("statement", metavar="QUERY")
+    sub.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
     sub = command("export", actions.run_export)
     sub.add_argument("name", metavar="TABLE")
     sub.add_argument("--output", metavar="FOLDER", help="write the whole table to this new folder")

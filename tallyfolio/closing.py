@@ -9,6 +9,9 @@ RUN_TIME = datetime(2025, 1, 1)
 FIRST_MISSED_RUN = date(2024, 9, 1)
 LAST_MISSED_RUN = date(2025, 1, 1)
 
+# Bookings that were paid before this time are moved to the archive.
+ARCHIVE_CUTOFF = datetime(2024, 7, 1)
+
 # Each model learns from the rows created before its cut-off and is judged on the later ones.
 REJECTION_CUTOFF = datetime(2024, 6, 1)
 BILLING_DELAY_CUTOFF = datetime(2024, 7, 1)

@@ -10,7 +10,7 @@ from tallyfolio.operators.joins import lookup, not_named
 from tallyfolio.sources.schemas import LEGACY_CLAIMS, LEGACY_LEDGER, LEGACY_ORDERS, Table
 
 
-def _view_columns(old_table: Table) -> list[str]:
+def view_columns(old_table: Table) -> list[str]:
     """A view shows what the table showed on the old schema, less the statement."""
     return [column for column in old_table.columns if column != "statement_locator"]
 
@@ -24,7 +24,7 @@ def status_dictionary(spark: SparkSession) -> DataFrame:
 def ledger_with_status(ledger: DataFrame) -> DataFrame:
     """The ledger with outcome names for codes. Rows without a known code are left out."""
     named = ledger.where(has_outcome()).withColumn("status", outcome_name(F.col("status_id")))
-    return named.select(*_view_columns(LEGACY_LEDGER))
+    return named.select(*view_columns(LEGACY_LEDGER))
 
 
 def _with_status(rows: DataFrame, ledger: DataFrame, named_by: str) -> DataFrame:
@@ -44,12 +44,12 @@ def _with_status(rows: DataFrame, ledger: DataFrame, named_by: str) -> DataFrame
 
 def claims_with_status(claims: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every claim, once per decision, with that status and the time of its latest change."""
-    return _with_status(claims, ledger, "hotel_statement_id").select(*_view_columns(LEGACY_CLAIMS))
+    return _with_status(claims, ledger, "hotel_statement_id").select(*view_columns(LEGACY_CLAIMS))
 
 
 def orders_with_status(orders: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every order, once per decision, with that status and the time of its latest change."""
-    return _with_status(orders, ledger, "payment_order_id").select(*_view_columns(LEGACY_ORDERS))
+    return _with_status(orders, ledger, "payment_order_id").select(*view_columns(LEGACY_ORDERS))
 
 
 def current_outcomes(ledger: DataFrame, named_by: str = "hotel_statement_id") -> DataFrame:

@@ -8,13 +8,27 @@ the job itself or use the command line.
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyfolio.closing import FIRST_MISSED_RUN, LAST_MISSED_RUN, RUN_TIME
+from tallyfolio.closing import ARCHIVE_CUTOFF, FIRST_MISSED_RUN, LAST_MISSED_RUN, RUN_TIME
 from tallyfolio.operators.groups import stack_tables
-from tallyfolio.plans import instalments, intake, legacy, locators, maintenance, migrate, payments, reconcile, reload
+from tallyfolio.plans import (
+    archive,
+    backfill,
+    instalments,
+    intake,
+    legacy,
+    locators,
+    maintenance,
+    migrate,
+    payments,
+    reconcile,
+    reload,
+    service,
+)
 from tallyfolio.sources.book import Book
 from tallyfolio.sources.schemas import DECISION, LEGACY_CLAIMS, LEGACY_LEDGER, LEGACY_ORDERS, SETTLEMENT
-from tallyfolio.sources.scratch import fresh_folder
+from tallyfolio.sources.scratch import fresh_folder, staged
 
 
 def reconcile_claims(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
@@ -54,11 +68,24 @@ def supplier_remittance(spark: SparkSession, data_dir: str, as_of: datetime = RU
     return payments.write_remittance(Book.trial_copy(spark, data_dir), as_of)
 
 
+def reconcile_and_pay(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """Publish a run's ledger rows, remittance and trail together; return what the three say about each claim."""
+    book = Book.trial_copy(spark, data_dir)
+    return payments.run_statement(book, payments.reconcile_and_pay(book, as_of), as_of)
+
+
 def reconcile_legacy_statements(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Decide all pending old-schema statements, each as a whole; return the new ledger rows."""
     return legacy.reconcile_legacy(Book.trial_copy(spark, data_dir), as_of)
 
 
+def legacy_audit_trail(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """Log each decision of an old-schema run with the order that the claim was compared with."""
+    book = Book.trial_copy(spark, data_dir)
+    legacy.reconcile_legacy(book, as_of)
+    return book.last_appended(legacy.LEGACY_TRAIL).drop("run_time")
+
+
 def reconcile_statements_exact_case(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """The statement run with case-sensitive locators, which is how it works once they are kept upper case."""
     return legacy.reconcile_legacy(Book.trial_copy(spark, data_dir), as_of, ignore_case=False)
@@ -136,6 +163,13 @@ def repair_locators(spark: SparkSession, data_dir: str) -> DataFrame:
     return locators.repair(Book.trial_copy(spark, data_dir)).drop("repair")
 
 
+def undo_locator_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse taking a locator repair back from its log; return each row's locator after the repair and the undo."""
+    repaired = Book.trial_copy(spark, data_dir)
+    locators.repair(repaired)
+    return locators.undo_repair(Book(spark, repaired.location), repaired.version)
+
+
 def link_orders_to_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp each old order with the id of the one claim that has its locator."""
     book = Book.trial_copy(spark, data_dir)
@@ -156,6 +190,11 @@ def upsert_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.merge_feed(Book.trial_copy(spark, data_dir))
 
 
+def merge_feed_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed under the table rules; return every claim with the action taken or the reason for refusal."""
+    return intake.merge_feed_checked(Book.trial_copy(spark, data_dir))
+
+
 def intake_and_reconcile(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Run the nightly close: admit new claims, decide what is outstanding, and publish every status."""
     return intake.nightly_close(Book.trial_copy(spark, data_dir), as_of)
@@ -164,3 +203,25 @@ def intake_and_reconcile(spark: SparkSession, data_dir: str, as_of: datetime = R
 def rebuild_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the large tables by their lookup keys and refresh statistics; return control totals."""
     return maintenance.rebuild(Book.trial_copy(spark, data_dir))
+
+
+def publish_live_book(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """Rebuild the book and offer its status views; return their totals before and after a run."""
+    book = Book.trial_copy(spark, data_dir)
+    service.go_live(book)
+    before = staged(service.view_totals(spark).select(F.lit("BEFORE").alias("stage"), "*"))
+    reconcile.reconcile(book, as_of)
+    return before.union(service.view_totals(spark).select(F.lit("AFTER"), "*"))
+
+
+def backfill_ledger_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the outcome codes that a migration left empty; return each ledger row's code and what it rests on."""
+    mended = backfill.backfill_outcomes(Book.trial_copy(spark, data_dir))
+    return mended.select("id", "hotel_statement_id", "payment_order_id", "modified", "status_id", "basis")
+
+
+def archive_settled_bookings(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Move the bookings that were paid before the cut-off to the archive; return where every row now is."""
+    book = Book.trial_copy(spark, data_dir)
+    archive.archive_settled(book, cutoff)
+    return archive.whereabouts(book)

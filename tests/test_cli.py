@@ -40,6 +40,9 @@ def test_from_dump_to_report(spark, messy_dir, tmp_path, capsys):
         ("retry", "CONCILIATED"),
         ("admit", "LOCATOR_TAKEN"),
         ("merge-feed", "LOCKED"),
+        ("merge-feed --checked", "LOCATOR_TAKEN"),
+        ("backfill", "COLUMNS"),
+        ("archive --cutoff 2025-01-01", "archived"),
         ("close", "decided_now"),
         ("statements --exact-case", "undecided: SEVERAL_ORDERS"),
         ("statements --only nothing", "status"),
@@ -58,6 +61,13 @@ def test_each_command_publishes_and_sums_up(spark, messy_dir, tmp_path, capsys,
     assert shown in capsys.readouterr().out and Book(spark, str(tmp_path)).version > 0
 
 
+def test_sql_reads_the_status_views_and_explains_mistakes(messy_dir, capsys):
+    assert main(["sql", "--book", messy_dir, "SELECT DISTINCT status FROM claims_with_status"]) == 0
+    assert "PENDING" in capsys.readouterr().out
+    assert main(["sql", "--book", messy_dir, "SELECT * FROM nowhere"]) == 1
+    assert "tallyfolio: [TABLE_OR_VIEW_NOT_FOUND]" in capsys.readouterr().err
+
+
 def test_a_stream_keeps_up_with_the_relayed_ledger(spark, messy_dir, tmp_path):
     book, outbox = ["--book", str(tmp_path / "book"), "--source", messy_dir], str(tmp_path / "outbox")
     for job in ("retry", "reconcile"):
@@ -88,6 +98,7 @@ def test_a_stream_runs_until_it_has_caught_up(spark, messy_dir, tmp_path):
         ("reconcile --table conciliation {tables}/legacy_conciliation.parquet", "lacks the columns ['status_id']"),
         ("check --source {tables}", "break a table rule"),
         ("stream land-feed --follow {tables}/nowhere", "to follow at"),
+        ("sql SELECT", "no table"),
         ("export conciliation --output {tables}", "exists already"),
     ],
 )
