@@ -9,6 +9,9 @@ import numpy as np
 
 from tallyfolio.llm.arrays import offsets_of, owners_of, ranges
 
+# AdaGrad's step sizes for the feature weights and for the transitions.
+_RATES = (0.2, 1.0)
+
 
 @dataclass(frozen=True)
 class Features:
@@ -24,7 +27,9 @@ class Features:
         return np.exp(scores - scores.max(axis=0)).astype(np.float32)
 
 
-def forward_backward(potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each label at each position, and the expected number of each transition.
 
     Positions are regrouped by their step in the chain, longest chains first, so a step is one matrix product.
@@ -75,7 +80,8 @@ def fit(
         marginals, expected = forward_backward(features.potentials(weights).take(items, axis=1), transitions, lengths)
         errors = (np.bincount(items, row, features.count) for row in truth - marginals)
         slope = np.array([np.bincount(slots, row.take(features.items)) for row in errors]) - weights
-        for values, gradient, square, rate in zip((weights, transitions), (slope, observed - expected), squares, (0.2, 1)):
+        gradients = slope, observed - expected
+        for values, gradient, square, rate in zip((weights, transitions), gradients, squares, _RATES):
             square += gradient**2
             values += rate * gradient / np.sqrt(square)
 

@@ -115,7 +115,9 @@ def find_suspects(digests: DataFrame, false_alarms: float) -> KeySet:
 def _by_bytes(suspects: DataFrame) -> GroupedData:
     """Rows, as ``doc`` and its ``precedence``, grouped by ``normalised`` text. Each task folds its own copies first."""
     precedence = F.struct(-F.length(text_or_empty()), F.isnull("doc_id"), "doc_id")
-    rows = suspects.select(F.struct("*").alias("doc"), precedence.alias("precedence"), _normalised().alias("normalised"))
+    rows = suspects.select(
+        F.struct("*").alias("doc"), precedence.alias("precedence"), _normalised().alias("normalised")
+    )
     return rows.groupBy("normalised")
 
 

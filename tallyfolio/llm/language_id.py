@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.llm import crf
-from tallyfolio.llm.arrays import GOLDEN, byte_view, list_array, offsets_of, owners_of, ranges, segment_sums, split_words
+from tallyfolio.llm.arrays import (
+    GOLDEN,
+    byte_view,
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    segment_sums,
+    split_words,
+)
 from tallyfolio.llm.batches import map_texts, valid_text
 from tallyfolio.llm.corpus import uniform
 from tallyfolio.operators.groups import filled, gathered
@@ -137,7 +146,8 @@ def train_language_model(
     ]
     lengths = np.diff(offsets[:-1:_RUNS_PER_CHAIN], append=len(words))
     shape = (len(languages), _LEXICONS + len(languages))
-    return LanguageModel(list(languages), lexicons, *crf.fit(_features(forms, lexicons), words, labels, lengths, shape, steps))
+    weights, transitions = crf.fit(_features(forms, lexicons), words, labels, lengths, shape, steps)
+    return LanguageModel(list(languages), lexicons, weights, transitions)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:

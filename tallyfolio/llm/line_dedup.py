@@ -35,7 +35,9 @@ def _ascii_lower(text: Column) -> Column:
 def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
     """One row per line that is long enough. ``version`` tells apart different texts under one id."""
     split = docs.select("doc_id", F.xxhash64("text").alias("version"), _lines(F.col("text")).alias("lines"))
-    lines = split.select("doc_id", "version", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("position", "line"))
+    lines = split.select(
+        "doc_id", "version", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("position", "line")
+    )
     keys = lines.withColumn("line", F.btrim("line", F.lit(WHITESPACE))).where(F.length("line") >= min_length)
     hashed = F.unhex(F.substring(F.sha2(_ascii_lower(F.col("line")), 256), 1, 32))
     return keys.withColumn("hash", hashed).drop("line")

@@ -214,7 +214,10 @@ def near_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     homes = sets.agg(node).join(components, "node", "left").select(*_SET, F.coalesce("least", "node").alias("home"))
     component_id = F.when(F.isnotnull("doc_id"), F.coalesce("home", "doc_id"))
     return lookup(sketches, homes, _SET).select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 

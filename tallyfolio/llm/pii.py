@@ -183,7 +183,8 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) -
 
 
 def _best_kind(votes: DataFrame) -> DataFrame:
-    return votes.groupBy("identifier").agg(F.max(F.struct("confidence", "kind")).alias("best")).select("identifier", "best.*")
+    best = F.max(F.struct("confidence", "kind")).alias("best")
+    return votes.groupBy("identifier").agg(best).select("identifier", "best.*")
 
 
 def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -207,9 +208,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     A null or empty text has no spans. Ids are only passed on, repeated rows add no evidence, a tie between kinds
     goes to the last by name, other columns are ignored, and no rows give no rows.
     """
-    rows = staged(
-        docs.select("doc_id", _mentions(text_or_empty()).alias("mentions"), F.monotonically_increasing_id().alias("row"))
-    )
+    searched = docs.select("doc_id", _mentions(text_or_empty()).alias("mentions"))
+    rows = staged(searched.withColumn("row", F.monotonically_increasing_id()))
     mentions = rows.select("row", F.inline("mentions"))
     edges = staged(mentions.select(F.explode("patterns").alias("pattern"), "identifier").distinct())
     all_seeds = filled(mentions, "kind").select("identifier", "kind")

@@ -106,10 +106,12 @@ def host_verdicts(measured: DataFrame, rules: Rules) -> DataFrame:
     Copies of a page are one piece of evidence, so a much repeated error page doesn't take its host down.
     """
     pages = measured.select("host", "page", "failed").distinct()
-    hosts = staged(gathered(pages.groupBy("host").agg(F.count("*").alias("pages"), F.count_if("failed").alias("failures"))))
+    counts = pages.groupBy("host").agg(F.count("*").alias("pages"), F.count_if("failed").alias("failures"))
+    hosts = staged(gathered(counts))
     mean, weight = beta_prior(hosts)
     shrunk = F.round((F.col("failures") + mean * weight) / (F.col("pages") + weight), 6)
-    return hosts.withColumns({"host_failure_rate": shrunk, "host_kept": 1 - shrunk >= rules.min_pass_ratio * (1 - mean)})
+    is_kept = 1 - shrunk >= rules.min_pass_ratio * (1 - mean)
+    return hosts.withColumns({"host_failure_rate": shrunk, "host_kept": is_kept})
 
 
 def _verdicts(docs: DataFrame, host: Column | str, rules: Rules) -> DataFrame:

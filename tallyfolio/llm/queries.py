@@ -69,7 +69,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = F.filter("spans", lambda span: ~span.learned)
     return find_personal_data(read_documents(spark, data_dir)).select(
-        "doc_id", *map(count, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )
 
 
@@ -89,12 +92,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document go into a mix of the corpus's size, with sources weighted 1, 2, 3, 1..."""
     docs = read_documents(spark, data_dir)
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return allocate(docs, cyclic_weights(docs)).select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+    allocated = allocate(docs, cyclic_weights(docs))
+    return allocated.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text with the byte-level vocabulary and decode the ids again."""
-    return round_trip(read_documents(spark, data_dir), production_codec(tokenizer_dir)).select("doc_id", *token_digests())
+    encoded = round_trip(read_documents(spark, data_dir), production_codec(tokenizer_dir))
+    return encoded.select("doc_id", *token_digests())
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

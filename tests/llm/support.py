@@ -23,7 +23,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators give to columns of their own, inside or in their results.
-CLASHING = "key word bits doc hash size rank copies kept node version kept_runs draw certain host count c0 _hash".split()
+CLASHING = (
+    "key word bits doc hash size rank copies kept node version kept_runs draw certain host count c0 _hash"
+).split()
 
 
 def to_table(rows: Iterable[tuple]) -> pa.Table:

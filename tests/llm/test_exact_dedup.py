@@ -57,7 +57,9 @@ def test_exactly_one_whole_row_of_each_text_stays(spark):
     docs = corpus(spark, ROWS)
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text", "doc")) == Counter((*rows[0], "extra") for rows in groups_by_hand().values())
+    assert bag(kept.select("doc_id", "text", "doc")) == Counter(
+        (*rows[0], "extra") for rows in groups_by_hand().values()
+    )
 
 
 def test_few_unique_texts_become_suspects(spark):

@@ -22,7 +22,9 @@ def test_weights_match_models_counted_by_hand(spark):
     texts = [*ODD_TEXTS, "a b, a b.", "b a!! b", "a b " * 100_000]
     target, raw = (Counter(ngram for text in some for ngram in ngrams_of(text)) for some in (texts[-3:-1], texts))
     scale = target.total() / raw.total()
-    expected = [sum(math.log((target[ngram] + 10) / (raw[ngram] * scale + 10)) for ngram in ngrams_of(text)) for text in texts]
+    expected = [
+        sum(math.log((target[ngram] + 10) / (raw[ngram] * scale + 10)) for ngram in ngrams_of(text)) for text in texts
+    ]
     docs = corpus(spark, enumerate(texts))
     ratios = fit_log_ratios(corpus(spark, enumerate(texts[-3:-1])), docs)
     assert [row.log_weight for row in sorted(log_weights(docs, ratios).collect())] == pytest.approx(expected)
@@ -32,7 +34,9 @@ def test_texts_like_a_held_out_target_are_kept(spark):
     dice = random.Random(0)
     good = [prose(dice, 80, "ba de ki") for _ in range(300)]
     spam = [prose(dice, 80, "ba de ki").replace(" ", "!! ") for _ in range(40)]
-    docs = corpus(spark, [*enumerate(good[:155]), (None, good[0]), (1, good[1]), *enumerate([*spam, None, "", " "], 1000)])
+    docs = corpus(
+        spark, [*enumerate(good[:155]), (None, good[0]), (1, good[1]), *enumerate([*spam, None, "", " "], 1000)]
+    )
     rows = resample(docs, fit_log_ratios(corpus(spark, enumerate(good[155:])), docs), share=157 / 200).collect()
     assert sorted(row.draw for row in rows) == list(range(1, 201))
     assert all(row.kept == ((row.doc_id or 0) < 1000) for row in rows)

@@ -17,7 +17,11 @@ SYLLABLES = {"aa": "ba de ki lo mu", "bb": "sch ung ke it lo", "cc": "ña ció e
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
     dice = random.Random(0)
-    rows = [(number, prose(dice, 60, SYLLABLES[lang]).replace(" ", " ok ", 9), lang) for number in range(30) for lang in SYLLABLES]
+    rows = [
+        (number, prose(dice, 60, SYLLABLES[lang]).replace(" ", " ok ", 9), lang)
+        for number in range(30)
+        for lang in SYLLABLES
+    ]
     odd = [(None, None, "dd"), (1, "12 34", "ee"), (2, prose(dice, 50), None), (3, "ba" * 50_000, "aa")]
     return train_language_model(corpus(spark, [*rows, *rows[:5], *odd]))
 
@@ -52,7 +56,9 @@ def test_unseen_texts_and_odd_rows(spark, model):
 def test_switches_are_located_and_a_shared_word_follows_its_neighbours(model):
     text = "bamu kiba ok muki baba 42 schung keit ok itsch ungke itke"
     language, score, segments = model.label(pa.array([text]))
-    assert segments.to_pylist() == [[{"lang": "aa", "first_word": 0, "last_word": 4}, {"lang": "bb", "first_word": 6, "last_word": 11}]]
+    assert segments.to_pylist() == [
+        [{"lang": "aa", "first_word": 0, "last_word": 4}, {"lang": "bb", "first_word": 6, "last_word": 11}]
+    ]
     assert (language.to_pylist(), score[0]) == (["bb"], pytest.approx(6 / 11, abs=0.03))
 
 
@@ -63,4 +69,6 @@ def test_any_script_gets_a_learned_language_and_no_letters_get_none(model):
 
 def test_without_labels_everything_is_undetermined(spark):
     docs = corpus(spark, [(1, "some words"), (2, None)])
-    assert {(row.lang_pred, row.score) for row in identify_languages(docs, train_language_model(docs)).collect()} == {("und", 0)}
+    assert {
+        (row.lang_pred, row.score) for row in identify_languages(docs, train_language_model(docs)).collect()
+    } == {("und", 0)}

@@ -35,7 +35,10 @@ def test_matches_brute_force_on_odd_rows_and_a_crowded_line(spark):
     only_four = "\n".join(["Four documents repeat this line many, many times."] * 200)
     rows = [
         *enumerate(ODD_TEXTS),
-        *((20 + number, "\n".join([*dice.choices(pool, k=3), dice.choice([NOTICE, f" {NOTICE.upper()}\r"])])) for number in range(250)),
+        *(
+            (20 + number, "\n".join([*dice.choices(pool, k=3), dice.choice([NOTICE, f" {NOTICE.upper()}\r"])]))
+            for number in range(250)
+        ),
         *((300 + number, "\n".join(["é" * 39, "é" * 40, "É" * 40 if number else "", "😀" * 39])) for number in range(5)),
         *((310 + number, only_four) for number in (0, 1, 2, 3, 3)),
         *[(-5, NOTICE), (None, f"top\n{NOTICE}"), (15, f"{NOTICE}\nsame id"), (15, f"other text\n{NOTICE}\n")],

@@ -24,7 +24,13 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
 
 def test_targets_are_capped_reshared_and_met_whatever_the_partitioning(spark):
     dice = random.Random(0)
-    sizes = {"a": [dice.randint(1, 60) for _ in range(600)] + [0, 5000], "b": [20] * 100, "c": [10] * 10, "d": [0], None: [30] * 80}
+    sizes = {
+        "a": [dice.randint(1, 60) for _ in range(600)] + [0, 5000],
+        "b": [20] * 100,
+        "c": [10] * 10,
+        "d": [0],
+        None: [30] * 80,
+    }
     docs = corpus(spark, [*documents(sizes), (None, "no id", None, "a"), *[(-1, "the same row", None, "a")] * 2])
     rows = allocate(docs, cyclic_weights(docs)).collect()
 

@@ -36,7 +36,9 @@ def edited(dice: random.Random, text: str, edits: int) -> str:
 
 def test_shingle_sets_match_brute_force():
     dice = random.Random(0)
-    texts = [text or "" for text in ODD_TEXTS] + [" ".join(dice.choices(["a", "B", "b", "é" * 9], k=n)) for n in range(60)]
+    texts = [text or "" for text in ODD_TEXTS] + [
+        " ".join(dice.choices(["a", "B", "b", "é" * 9], k=n)) for n in range(60)
+    ]
     hashes, offsets = minhash.shingle_sets(pa.array(texts), 5)
     sets = [(set(own.tolist()), shingles_of(text)) for own, text in zip(np.split(hashes, offsets[1:-1]), texts)]
     assert np.diff(offsets).tolist() == [len(real) for _, real in sets]
@@ -90,7 +92,9 @@ def test_links_that_no_hub_shows_are_found_across_blocks(spark, monkeypatch):
 def test_the_least_id_of_a_group_stays_with_all_its_columns(spark):
     dice = random.Random(4)
     text = prose(dice, 200)
-    docs = corpus(spark, [(7, text), (3, edited(dice, text, 2)), (9, text.upper()), (5, prose(dice, 200)), (6, None), (8, None)])
+    docs = corpus(
+        spark, [(7, text), (3, edited(dice, text, 2)), (9, text.upper()), (5, prose(dice, 200)), (6, None), (8, None)]
+    )
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [3, 5, 6, 8]

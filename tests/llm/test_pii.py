@@ -40,7 +40,9 @@ def learned_values(spark, texts: list[str], **options) -> dict[str, str]:
 
 def test_fixed_formats_match_plain_regular_expressions(spark):
     dice = random.Random(0)
-    parts = ["a", "@", ".", "-", " ", "+", "1", "25", "256", "0000", "😀", "_", "(", "x@y.z", "4111 1111 1111 1111", "1.2.3.4"]
+    parts = [
+        "a", "@", ".", "-", " ", "+", "1", "25", "256", "0000", "😀", "_", "(", "x@y.z", "4111 1111 1111 1111", "1.2.3.4"
+    ]
     texts = [
         *ODD_TEXTS,
         "a@b.c+d@e.f, 1.2.3.4.5.6.7.8, 999.1.1.1.1, 0000000000000001.2.3.4, 99999999999.1.1.1, +4222222222222",
@@ -57,7 +59,9 @@ def test_fixed_formats_match_plain_regular_expressions(spark):
 def test_long_runs_many_matches_and_odd_ids(spark):
     rows = [(1, "a" * 300_000 + " b@c.d"), (2, "1" * 300_000), (3, "x@y" + ".z" * 100_000), (4, "é 10.0.0.1\n" * 5000)]
     found = find_personal_data(corpus(spark, [*rows, (None, "a@b.c"), (5, "a@b.c"), (5, "a@b.c")])).collect()
-    assert sorted((row.doc_id or 0, len(row.spans)) for row in found) == [(0, 1), (1, 1), (2, 0), (3, 1), (4, 5000), (5, 1), (5, 1)]
+    assert sorted((row.doc_id or 0, len(row.spans)) for row in found) == [
+        (0, 1), (1, 1), (2, 0), (3, 1), (4, 5000), (5, 1), (5, 1)
+    ]
     assert next(row.spans[-1][:3] for row in found if row.doc_id == 4) == ("ip", 4999 * 11 + 2, 4999 * 11 + 10)
 
 

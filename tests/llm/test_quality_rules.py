@@ -28,7 +28,10 @@ def test_measures_match_brute_force(spark):
         *(prose(dice, n) for n in (49, 50, 60_000)),
         *(f"{half} {prose(dice, n)} {half}" for n in (29, 30)),
         "spam " * 60_000,
-        *("".join(dice.choices(["a", "b ", "É ", " ", "\n", "\r", "#", "<é> "], k=dice.randint(1, 200))) for _ in range(200)),
+        *(
+            "".join(dice.choices(["a", "b ", "É ", " ", "\n", "\r", "#", "<é> "], k=dice.randint(1, 200)))
+            for _ in range(200)
+        ),
     ]
     rows = [*enumerate(texts), (None, "no id"), (0, "a a a a"), (0, "a a a a")]
     measured = quality_verdicts(corpus(spark, rows)).select("doc_id", *MEASURES, "base_failed")
@@ -39,7 +42,9 @@ def test_the_prior_recovers_the_distribution_of_host_rates(spark):
     dice = np.random.default_rng(0)
     pages = dice.integers(1, 60, 4000)
     failures = dice.binomial(pages, dice.beta(2, 8, len(pages)))
-    mean, weight = beta_prior(spark.createDataFrame(zip(pages.tolist(), failures.tolist()), "pages long, failures long"))
+    mean, weight = beta_prior(
+        spark.createDataFrame(zip(pages.tolist(), failures.tolist()), "pages long, failures long")
+    )
     assert (mean, weight) == (pytest.approx(0.2, abs=0.01), pytest.approx(10, rel=0.2))
 
 
@@ -61,4 +66,6 @@ def test_much_evidence_condemns_a_host_but_little_or_repeated_evidence_does_not(
     docs = corpus(spark, [(None if number % 7 == 0 else number, *row) for number, row in enumerate(rows)])
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select(F.regexp_replace("source", r"\d", ""))) == {("usual",): 30 * 18, ("small",): 1, ("errors",): 10}
+    assert bag(kept.select(F.regexp_replace("source", r"\d", ""))) == {
+        ("usual",): 30 * 18, ("small",): 1, ("errors",): 10
+    }

@@ -75,7 +75,9 @@ def test_languages_of_held_out_documents(spark, sample_dir, sample):
 
 
 def test_the_classifier_keeps_good_documents_and_drops_bad_ones_that_it_was_never_shown(spark, sample_dir, sample):
-    outcomes = Counter((sample[row.doc_id]["quality"], row.kept) for row in queries.quality_classifier(spark, sample_dir).collect())
+    outcomes = Counter(
+        (sample[row.doc_id]["quality"], row.kept) for row in queries.quality_classifier(spark, sample_dir).collect()
+    )
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, True] <= 0.15 * outcomes[0, False]
 
@@ -91,9 +93,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, sample):
     ids = [{row["doc_id"] for row in rows} for rows in after]
 
     assert set(sample) > ids[0] > ids[1] > ids[2] > ids[3] == ids[4]
-    assert ids[0] >= {doc_id for doc_id, row in sample.items() if row["quality"] == 1 and len(words_of(row["text"])) >= 50}
+    assert ids[0] >= {
+        doc_id for doc_id, row in sample.items() if row["quality"] == 1 and len(words_of(row["text"])) >= 50
+    }
     assert len(distinct) == len({"".join(words_of(row["text"])) for row in passed})
     words_before, words_after = (sum(len(words_of(row["text"])) for row in rows) for rows in (unlike, mixed))
     assert words_after == pytest.approx(words_before, rel=0.01)
     assert len(ids[3]) < len(mixed) == len(encoded)
-    assert all(row["decoded_sha256"] == hashlib.sha256(sample[row["doc_id"]]["text"].encode()).hexdigest() for row in encoded)
+    assert all(
+        row["decoded_sha256"] == hashlib.sha256(sample[row["doc_id"]]["text"].encode()).hexdigest() for row in encoded
+    )

@@ -62,7 +62,9 @@ def test_matrix_and_heap_follow_tiktoken_for_any_order_of_ranks(tokens, words):
     ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     expected = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [*words, words[0] * 40]
-    assert BytePairCodec(ranks).encode(pa.array(texts)).to_pylist() == [expected.encode_ordinary(text) for text in texts]
+    assert BytePairCodec(ranks).encode(pa.array(texts)).to_pylist() == [
+        expected.encode_ordinary(text) for text in texts
+    ]
 
 
 def test_encoding_and_decoding_odd_and_long_rows(spark, codec, library):
@@ -91,7 +93,9 @@ def test_the_automaton_counts_like_greedy_longest_match(starting, continuing, wo
 
 
 def test_counting_odd_and_long_rows(spark, tmp_path):
-    starting, continuing = {"one", "ba", "bade", "de", "ki", "a", "lines"}, {"ba", "de", "ki", "kiki", "deba", "aaa", "a"}
+    starting, continuing = {"one", "ba", "bade", "de", "ki", "a", "lines"}, {
+        "ba", "de", "ki", "kiki", "deba", "aaa", "a"
+    }
     (tmp_path / "vocab.txt").write_text("\n".join([*starting, *(f"##{piece}" for piece in continuing), ""]))
     texts = [*ODD_TEXTS, prose(random.Random(0), 50_000, "ba de ki lo"), "a" * 200_000]
     rows = [*enumerate(texts), (None, "bade"), (0, "ba ba"), (0, "ba ba")]
