@@ -102,14 +102,17 @@ def learn_norms(book: Book, described: DataFrame) -> None:
     habits = ("markup", "delay")
     medians = described.agg(*(F.percentile_approx(name, 0.5, 1000) for name in habits)).first()
     whole_book = {f"{name}_norm": _centred(F.lit(median)) for name, median in zip(habits, medians)}
-    countries = _quartiles(described, ["country"], habits).withColumns(whole_book).select("country", *map(_norm, habits))
-    suppliers = lookup(_quartiles(described, ["country", "supplier_id"], habits), countries, ["country"], nulls_match=True)
+    countries = _quartiles(described, ["country"], habits).withColumns(whole_book)
+    countries = countries.select("country", *map(_norm, habits))
+    suppliers = _quartiles(described, ["country", "supplier_id"], habits).withColumnRenamed("claims", "supplier_claims")
+    suppliers = lookup(suppliers, countries, ["country"], nulls_match=True)
 
     currencies = described.groupBy("currency").agg(_centred(F.percentile_approx("size", 0.5, 1000)).alias("size_norm"))
-    accounts = lookup(_quartiles(described, ACCOUNT_NORMS.key, ["size"]), currencies, ["currency"], nulls_match=True)
+    accounts = _quartiles(described, ACCOUNT_NORMS.key, ["size"]).withColumnRenamed("claims", "account_claims")
+    accounts = lookup(accounts, currencies, ["currency"], nulls_match=True)
     book.commit(
-        Replace(SUPPLIER_NORMS, suppliers.select("supplier_id", F.expr("claims AS supplier_claims"), *map(_norm, habits))),
-        Replace(ACCOUNT_NORMS, accounts.select(*ACCOUNT_NORMS.key, F.expr("claims AS account_claims"), _norm("size"))),
+        Replace(SUPPLIER_NORMS, suppliers.select("supplier_id", "supplier_claims", *map(_norm, habits))),
+        Replace(ACCOUNT_NORMS, accounts.select(*ACCOUNT_NORMS.key, "account_claims", _norm("size"))),
     )
 
 

@@ -52,8 +52,9 @@ def _line_up(sides: DataFrame, reach: int) -> DataFrame:
     contenders = lookup(rows, prices.where("price IS NOT NULL AND orders > 0"), _PRICE, "inner").withColumns(
         {"distance": F.abs(F.col("day") - F.col("centre")), "queue": F.when(F.isnull("centre"), F.col("day"))}
     )
-    in_reach = contenders.where(F.isnull("distance") | (F.col("distance") <= reach)).drop("currency", "orders", "centre")
-    return staged(running_total(in_reach, ["price", "is_claim", "queue"], ["distance", "id"], F.lit(1), "place"))
+    in_reach = contenders.where(F.isnull("distance") | (F.col("distance") <= reach))
+    lined = in_reach.drop("currency", "orders", "centre")
+    return staged(running_total(lined, ["price", "is_claim", "queue"], ["distance", "id"], F.lit(1), "place"))
 
 
 def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -47,7 +47,8 @@ def clustered(
     """
     order = list(dict.fromkeys(column for column in (divide_by, *keys, *table.key) if column))
     files = math.ceil(sum(Location(book.spark, part.path).size() for part in book.parts(table)) / file_bytes)
-    return Replace(table, book.read(table).repartitionByRange(files or 1, *order).sortWithinPartitions(*order), divide_by)
+    arranged = book.read(table).repartitionByRange(files or 1, *order).sortWithinPartitions(*order)
+    return Replace(table, arranged, divide_by)
 
 
 def compact(book: Book, table: Table) -> None:

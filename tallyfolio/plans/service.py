@@ -49,7 +49,9 @@ def _status_view(table: Table, old_table: Table, named_by: str) -> str:
 _VIEWS = {
     "ledger_with_status": (_LEDGER_VIEW, "conciliated_amount", "conciliated_amount_currency"),
     "claims_with_status": (_status_view(CLAIMS, LEGACY_CLAIMS, "hotel_statement_id"), "amount", "currency"),
-    "orders_with_status": (_status_view(ORDERS, LEGACY_ORDERS, "payment_order_id"), "total_cost", "total_cost_currency"),
+    "orders_with_status": (
+        _status_view(ORDERS, LEGACY_ORDERS, "payment_order_id"), "total_cost", "total_cost_currency"
+    ),
 }
 
 

@@ -114,5 +114,5 @@ def gap_quantiles(claims: DataFrame, orders: DataFrame, stand_ins: int = 500) ->
     figures = {"min_gap": F.min("low"), "max_gap": F.max("high")}
     for name, share in QUANTILES.items():
         figures[name] = F.min(F.when(F.col("reached") >= share * F.col("pair_count"), F.col("gap")))
-    as_money = [(cents.cast("decimal(13,0)") / 100).cast("decimal(11,2)").alias(name) for name, cents in figures.items()]
-    return ranked.groupBy(*_ACCOUNT, "pair_count").agg(*as_money)
+    money = [(cents.cast("decimal(13,0)") / 100).cast("decimal(11,2)").alias(name) for name, cents in figures.items()]
+    return ranked.groupBy(*_ACCOUNT, "pair_count").agg(*money)

@@ -111,7 +111,9 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
 
 def rows(*given: Iterable) -> Counter:
     """Rows without their order, with floating-point values cut to nine digits."""
-    return Counter(tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row) for row in given)
+    return Counter(
+        tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row) for row in given
+    )
 
 
 def bag(table: DataFrame | pa.Table) -> Counter:

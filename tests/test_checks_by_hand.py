@@ -52,7 +52,8 @@ def test_domain_violations(answer):
 
 def test_primary_key_violations(answer):
     ids = lines("id", "7", " 007 ", None, "", " ", "x", "x", "10000000000", "10000000000", "8")
-    assert answer(queries.primary_key_violations, (CLAIM_DUMP.lines, ids), (ORDER_DUMP.lines, lines("id", "8"))) == rows(
+    found = answer(queries.primary_key_violations, (CLAIM_DUMP.lines, ids), (ORDER_DUMP.lines, lines("id", "8")))
+    assert found == rows(
         (CLAIM_DUMP.name, 1, "REPEATED_ID", 7, 2),
         (CLAIM_DUMP.name, 2, "REPEATED_ID", 7, 2),
         (CLAIM_DUMP.name, 3, "NULL_ID", None, None),
@@ -78,7 +79,9 @@ def test_foreign_key_violations(answer):
 
 def test_uppercase_violations(answer):
     claims = [claim(id, record_locator=locator) for id, locator in enumerate(["ABC", "aBC ", None, "123", "ÄÖ"])]
-    found = answer(queries.uppercase_violations, (LEGACY_CLAIMS, claims), (LEGACY_ORDERS, [order(record_locator="ißé")]))
+    found = answer(
+        queries.uppercase_violations, (LEGACY_CLAIMS, claims), (LEGACY_ORDERS, [order(record_locator="ißé")])
+    )
     assert found == rows((LEGACY_CLAIMS.name, 1, "aBC ", "ABC "), (LEGACY_ORDERS.name, 11, "ißé", "ISSÉ"))
 
 
@@ -105,7 +108,9 @@ def test_check_merged_book(answer):
 def test_unchecked_approvals(answer):
     claims = [claim(1), claim(2, currency=None), claim(3, currency="US_")]
     orders = [order(11), order(12, checkout=None, total_cost_currency=None), order(13, total_cost_currency="US_")]
-    named = [(1, 11, 5), (2, 11, 5), (3, 11, 5), (3, 12, 5), (3, 13, 5), (2, 11, 3), (2, 99, 5), (99, 12, 5), (2, 11, 5)]
+    named = [
+        (1, 11, 5), (2, 11, 5), (3, 11, 5), (3, 12, 5), (3, 13, 5), (2, 11, 3), (2, 99, 5), (99, 12, 5), (2, 11, 5)
+    ]
     ledger = [decision(id, *row) for id, row in enumerate(named)]
     assert answer(queries.unchecked_approvals, (CLAIMS, claims), (ORDERS, orders), (LEDGER, ledger)) == rows(
         (1, 2, 11, 1, 100, False, True, False),
@@ -116,9 +121,13 @@ def test_unchecked_approvals(answer):
 
 
 def test_overpaid_claims(answer):
-    paid = [("100", "-4.99"), ("100", "-5"), ("-100", "-5"), ("1000", "-10"), ("1000", "-9.99"), (None, "-50"), ("9", "50")]
+    paid = [
+        ("100", "-4.99"), ("100", "-5"), ("-100", "-5"), ("1000", "-10"), ("1000", "-9.99"), (None, "-50"), ("9", "50")
+    ]
     ledger = [decision(id, conciliated_amount=amount, adjustment_amount=gap) for id, (amount, gap) in enumerate(paid)]
-    ledger += [decision(7, 2, adjustment_amount="-50"), decision(8, adjustment_amount="-6", conciliated_amount_currency=None)]
+    ledger += [
+        decision(7, 2, adjustment_amount="-50"), decision(8, adjustment_amount="-6", conciliated_amount_currency=None)
+    ]
     stored = (SUPPLIERS, [supplier(1), supplier(2, None, None)]), (CLAIMS, [claim(1), claim(2, supplier_id=2)])
     assert answer(queries.overpaid_claims, *stored, (LEDGER, ledger)) == rows(
         (3, 1, 1, "USD", 1000, 10, 1),
@@ -159,7 +168,9 @@ def test_ledger_replay_audit(answer):
         order(14, total_cost=None, total_cost_currency="EUR"),
     ]
     ledger = [decision(1, 1, 11), decision(2, 1, 11, 3), decision(3, 1, 12), decision(4, 1, 13), decision(5, 1, 14)]
-    ledger += [decision(6, 1, 13, created=None), decision(7, 1, 13, created=AS_OF), decision(8, 1, 11, 2), decision(9, 2, 12)]
+    ledger += [
+        decision(6, 1, 13, created=None), decision(7, 1, 13, created=AS_OF), decision(8, 1, 11, 2), decision(9, 2, 12)
+    ]
     stored = (SUPPLIERS, [supplier()]), (CLAIMS, [claim(1), claim(2, supplier_id=9)]), (ORDERS, orders)
     assert answer(queries.ledger_replay_audit, *stored, (LEDGER, ledger)) == rows(
         (2, 1, 11, 3, 5, Decimal("4.99")), (3, 1, 12, 5, 3, 5), (4, 1, 13, 5, 1, 0), (5, 1, 14, 5, 2, None)

@@ -17,7 +17,8 @@ def test_query_matches_its_definition(spark, sample_dir, messy_dir, empty_dir, n
     def check(folder: str) -> None:
         assert_as_defined(QUERIES[name](spark, folder), folder, name)
 
-    with ThreadPoolExecutor() as pool:
+    # The names of the views belong to the session, so only one book can be live at a time.
+    with ThreadPoolExecutor(1 if name == "publish_live_book" else 3) as pool:
         list(pool.map(check, [sample_dir, messy_dir, empty_dir]))
 
 

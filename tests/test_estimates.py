@@ -115,7 +115,9 @@ def test_gap_quantiles_with_placeholders_on_both_sides(spark):
 def test_a_booking_hot_on_both_sides_keeps_the_bound_with_a_few_hundred_rows(spark):
     def side(size: int, currency: str, value: str):
         amount = f"CAST(pow(pmod(hash(id, {size}), 9000), 2) / 100 AS DECIMAL(10, 2)) AS {value}"
-        return spark.range(size).selectExpr("1L AS supplier_id", "'TBA' AS record_locator", f"'USD' AS {currency}", amount)
+        return spark.range(size).selectExpr(
+            "1L AS supplier_id", "'TBA' AS record_locator", f"'USD' AS {currency}", amount
+        )
 
     claims, orders = side(9000, "currency", "amount"), side(5000, "total_cost_currency", "total_cost")
     assert bookings.weighted_gaps(claims, orders, stand_ins=500).count() <= 500

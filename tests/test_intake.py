@@ -63,7 +63,9 @@ def test_a_correction_that_reuses_a_locator_is_quarantined_and_cannot_pay_an_ord
         "TOO_LONG": message(6, 8, record_locator="ÉÉÉÉ"),
     }
     sound = [message(4, 6, record_locator="NEW"), message(7, 3, record_locator="KEPT"), message(8, None)]
-    book = book_of((SUPPLIERS, [supplier()]), (ORDERS, [order()]), (CLAIMS, claims), (FEED, [*refused.values(), *sound] * 2))
+    book = book_of(
+        (SUPPLIERS, [supplier()]), (ORDERS, [order()]), (CLAIMS, claims), (FEED, [*refused.values(), *sound] * 2)
+    )
     actions = column_by(intake.merge_feed_checked(book), "id", "action")
     assert actions == {1: "UNCHANGED", 3: "UPDATED", 6: "INSERTED", **dict.fromkeys([2, 4, 5, 7, 8], "REFUSED")}
     quarantine = book.read(intake.REFUSED_MESSAGES)

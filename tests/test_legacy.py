@@ -99,7 +99,8 @@ def test_three_tables_change_in_one_commit_and_a_second_run_adds_nothing(spark,
 
 
 @pytest.mark.parametrize(
-    "job", [legacy.reconcile_legacy, legacy.reconcile_by_status, partial(legacy.reconcile_statement, statement_locator="S1")]
+    "job",
+    [legacy.reconcile_legacy, legacy.reconcile_by_status, partial(legacy.reconcile_statement, statement_locator="S1")],
 )
 def test_every_job_logs_the_order_behind_each_decision_once(book_of, job):
     claims = [claim(1, currency="EUR"), claim(2), claim(3, statement_locator="S1  "), claim(4, record_locator=None)]

@@ -61,7 +61,9 @@ def test_the_least_offer_in_force_at_a_time_and_a_position(spark):
     random, ids = Random(8), scattered_ids()
     probes = [(random.randrange(4), position, random.randrange(20)) for position in ids]
     ends = sorted(random.choices(ids, k=300)) + [None] * 5
-    offers = [(random.randrange(3), value, random.choice([None, *range(20)]), until) for value, until in enumerate(ends)]
+    offers = [
+        (random.randrange(3), value, random.choice([None, *range(20)]), until) for value, until in enumerate(ends)
+    ]
     expected = {}
     for key, position, time in probes:
         for its_key, value, since, until in offers:

@@ -27,7 +27,10 @@ def test_pending_statements(answer):
 def test_statement_settlement(answer):
     claims = [
         *[claim(1), claim(2, statement_locator="S1 ", status="CONCILIATED  ")],
-        *(claim(id, statement_locator="S2", status=status) for id, status in enumerate(["PENDING", "WRONG_CURRENCY", None], 3)),
+        *(
+            claim(id, statement_locator="S2", status=status)
+            for id, status in enumerate(["PENDING", "WRONG_CURRENCY", None], 3)
+        ),
         *[claim(6, statement_locator="S3", supplier_id=None), claim(7, statement_locator="S3", status="conciliated")],
         claim(8, statement_locator=None),
     ]
@@ -50,14 +53,18 @@ def test_double_billed_bookings(answer):
 
 
 def test_unclaimed_order_aging(answer):
-    orders = [order(days, record_locator=None, checkout=AS_OF - timedelta(days)) for days in (0, 30, 31, 90, 91, 180, 181)]
+    orders = [
+        order(days, record_locator=None, checkout=AS_OF - timedelta(days)) for days in (0, 30, 31, 90, 91, 180, 181)
+    ]
     orders += [
         order(200, record_locator="LATER", checkout=AS_OF + timedelta(seconds=1), total_cost="-5"),
         order(201, supplier_id=None, checkout=None, total_cost=None, total_cost_currency=None),
         order(202),
         order(203, record_locator="USED"),
     ]
-    stored = (CLAIMS, [claim(1), claim(2, record_locator=None)]), (LEDGER, [decision(1, 9, 203, None)]), (ORDERS, orders)
+    stored = (CLAIMS, [claim(1), claim(2, record_locator=None)]), (
+        LEDGER, [decision(1, 9, 203, None)]
+    ), (ORDERS, orders)
     assert answer(queries.unclaimed_order_aging, *stored) == rows(
         *((1, "USD", band, 2, 200) for band in ("DAYS_0_30", "DAYS_31_90", "DAYS_91_180")),
         (1, "USD", "OVER_180", 1, 100),
@@ -69,12 +76,17 @@ def test_unclaimed_order_aging(answer):
 def test_not_found_causes(answer):
     spellings = ["ABC123", None, "USED", "THEIRS", "abc123", "DECIDED"]
     claims = [*(claim(id, record_locator=locator) for id, locator in enumerate(spellings)), claim(6, supplier_id=9)]
-    booked = [("ABC123", 1), ("ABC123", 1), ("USED", 2), ("USED", 1), ("USED", 1), ("THEIRS", None), ("THEIRS", 2), (None, 1)]
+    booked = [
+        ("ABC123", 1), ("ABC123", 1), ("USED", 2), ("USED", 1), ("USED", 1), ("THEIRS", None), ("THEIRS", 2), (None, 1)
+    ]
     orders = [order(id, record_locator=locator, supplier_id=by) for id, (locator, by) in enumerate(booked, 10)]
     ledger = [decision(id, 5, id) for id in (10, 13, 14)]
     stored = (SUPPLIERS, [supplier()]), (CLAIMS, claims), (ORDERS, orders), (LEDGER, ledger)
     assert answer(queries.not_found_causes, *stored) == rows(
-        (1, 1, "NO_LOCATOR", None), (2, 1, "ORDER_USED", 13), (3, 1, "OTHER_SUPPLIER", 15), (4, 1, "UNKNOWN_LOCATOR", None)
+        (1, 1, "NO_LOCATOR", None),
+        (2, 1, "ORDER_USED", 13),
+        (3, 1, "OTHER_SUPPLIER", 15),
+        (4, 1, "UNKNOWN_LOCATOR", None),
     )
 
 
@@ -131,9 +143,15 @@ def test_supplier_balance_by_month(answer):
 
 def test_realized_margin(answer):
     sold = {"total_amount": "120", "total_amount_currency": "USD"}
-    orders = [order(1, **sold), order(2, **sold), order(3, supplier_id=9, **sold), order(4, total_cost_currency="usd", **sold)]
-    paid = [(1, 3, "1"), (1, 5, "120"), (1, 5, "500"), (2, 5, "121"), (3, 5, "90"), (4, 5, "90"), (5, 5, None), (5, 5, "90")]
-    ledger = [decision(id, 1, order_id, code, conciliated_amount=amount) for id, (order_id, code, amount) in enumerate(paid)]
+    orders = [
+        order(1, **sold), order(2, **sold), order(3, supplier_id=9, **sold), order(4, total_cost_currency="usd", **sold)
+    ]
+    paid = [
+        (1, 3, "1"), (1, 5, "120"), (1, 5, "500"), (2, 5, "121"), (3, 5, "90"), (4, 5, "90"), (5, 5, None), (5, 5, "90")
+    ]
+    ledger = [
+        decision(id, 1, order_id, code, conciliated_amount=amount) for id, (order_id, code, amount) in enumerate(paid)
+    ]
     stored = (SUPPLIERS, [supplier(country="ES")]), (ORDERS, [*orders, order(5, **sold)]), (LEDGER, ledger)
     assert answer(queries.realized_margin, *stored) == rows(
         ("ES", "USD", DECEMBER, 2, 240, 40, -1, 1), (None, "USD", DECEMBER, 1, 120, 20, 30, 0)
@@ -165,7 +183,9 @@ def test_currency_mismatches(answer):
     claims = [claim(1, currency="usd"), claim(2, currency="usd", amount=None), claim(3, currency=None)]
     claims += [claim(4, record_locator="NONE"), claim(5, currency="EUR")]
     ledger = [*(decision(id, claim_id, None, 2) for id, claim_id in enumerate([1, 1, 2, 3, 4])), decision(9, 5, 11)]
-    stored = (CLAIMS, claims), (ORDERS, [order(12, total_cost_currency="EUR"), order(11, total_cost="80")]), (LEDGER, ledger)
+    stored = (CLAIMS, claims), (
+        ORDERS, [order(12, total_cost_currency="EUR"), order(11, total_cost="80")]
+    ), (LEDGER, ledger)
     assert answer(queries.currency_mismatches, *stored) == rows(
         (1, "usd", "USD", 2, 100, 160, True), (1, None, "USD", 1, 100, 80, False)
     )
@@ -173,9 +193,13 @@ def test_currency_mismatches(answer):
 
 def test_inactive_supplier_exposure(answer):
     suppliers = [supplier(id, status=status) for id, status in enumerate([" ACTIVE  ", "active ", None, "SUSPENDED"])]
-    claims = [*(claim(id, supplier_id=id) for id in range(5)), claim(5, amount=None), claim(6, currency=None, amount="-3")]
+    claims = [
+        *(claim(id, supplier_id=id) for id in range(5)), claim(5, amount=None), claim(6, currency=None, amount="-3")
+    ]
     ledger = [decision(1, 1), decision(2, 1), decision(3, 1, status_id=3), decision(4, 3, status_id=None)]
-    assert answer(queries.inactive_supplier_exposure, (SUPPLIERS, suppliers), (CLAIMS, claims), (LEDGER, ledger)) == rows(
+    assert answer(
+        queries.inactive_supplier_exposure, (SUPPLIERS, suppliers), (CLAIMS, claims), (LEDGER, ledger)
+    ) == rows(
         (1, "USD", "active", 1, 100, 1, 0), (1, None, "active", 0, 0, 1, -3), (2, "USD", None, 0, 0, 1, 100)
     )
 
@@ -195,7 +219,9 @@ def test_top_disputed_suppliers(answer):
 def test_migration_status_drift(answer):
     statuses = ["PENDING ", None, " PENDING", "ON_HOLD", "NOT_FOUND", "CONCILIATED"]
     claims = [claim(id, status=status) for id, status in enumerate(statuses)]
-    recorded = [(2, "unknown"), (3, None), (4, "CONCILIATED"), (4, " NOT_FOUND"), (4, "conciliated"), (5, "WRONG_CURRENCY")]
+    recorded = [
+        (2, "unknown"), (3, None), (4, "CONCILIATED"), (4, " NOT_FOUND"), (4, "conciliated"), (5, "WRONG_CURRENCY")
+    ]
     ledger = [decision(id, claim_id, None, status=status) for id, (claim_id, status) in enumerate(recorded)]
     stored = (LEGACY_CLAIMS, claims), (LEGACY_ORDERS, [order(status="CANCELLED")]), (LEGACY_LEDGER, ledger)
     assert answer(migration_status_drift, *stored) == rows(

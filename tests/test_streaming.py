@@ -200,7 +200,9 @@ def test_ten_rows_after_a_long_history_shuffle_next_to_none_of_it(spark, book_of
 
     history, (job, tables, kept) = 40_000, STREAMS[name]
     inbox = Inbox(spark, tmp_path, job, tables)
-    book = book_of((SUPPLIERS, [supplier(id) for id in range(5000)]), (ORDERS, spread(history)), (CLAIMS, spread(history)))
+    book = book_of(
+        (SUPPLIERS, [supplier(id) for id in range(5000)]), (ORDERS, spread(history)), (CLAIMS, spread(history))
+    )
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         inbox.deliver(tables[0], spread(history))
         book = inbox.drain(book)
@@ -216,5 +218,7 @@ def test_ten_rows_after_a_long_history_shuffle_next_to_none_of_it(spark, book_of
 def test_a_stream_keeps_its_state_on_disk_without_changing_the_session(spark, messy_dir):
     setting, before = "spark.sql.streaming.stateStore.providerClass", spark.conf.getAll
     own = stream_table(spark, LEDGER, f"{messy_dir}/{LEDGER.name}.parquet").sparkSession.conf
-    assert "RocksDB" in own.get(setting) and own.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
+    assert "RocksDB" in own.get(setting) and own.get("spark.sql.session.timeZone") == before[
+        "spark.sql.session.timeZone"
+    ]
     assert spark.conf.getAll == before

@@ -39,7 +39,9 @@ def test_only_undisputed_payments_before_the_cutoff_move_and_their_ids_are_not_u
     archive.archive_settled(book, AS_OF)
     moved = archive.whereabouts(book).where("archived").drop("archived")
     month = date(2024, 12, 1)
-    assert sorted(bag(moved)) == [(LEDGER.name, 90, 90, month), (CLAIMS.name, 1, 90, month), (ORDERS.name, 1, 90, month)]
+    assert sorted(bag(moved)) == [
+        (LEDGER.name, 90, 90, month), (CLAIMS.name, 1, 90, month), (ORDERS.name, 1, 90, month)
+    ]
     assert book.version == 1
     assert column_by(reconcile(book, AS_OF), "hotel_statement_id", "id") == {7: 91}
 
