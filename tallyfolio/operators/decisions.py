@@ -10,7 +10,8 @@ from tallyfolio.functions import rules
 from tallyfolio.functions.money import as_money
 from tallyfolio.functions.status import has_outcome, is_accepted, outcome_label
 from tallyfolio.functions.times import moment
-from tallyfolio.operators.matching import BOOKING, available_orders, candidates, undecided_claims
+from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.matching import BOOKING, available_by_booking, claim_terms, undecided_claims, with_tolerances
 
 
 def classify(matched: DataFrame, as_of: datetime | Column) -> DataFrame:
@@ -26,8 +27,8 @@ def decide_outstanding(
     Used orders are taken out before matching, so a claim on one survives as not found. Claims are decided
     independently of each other: only the given ledger makes an order unavailable.
     """
-    matched = candidates(undecided_claims(claims, ledger), available_orders(orders, ledger), suppliers)
-    return classify(matched, as_of)
+    due = with_tolerances(claim_terms(undecided_claims(claims, ledger)), suppliers)
+    return classify(lookup(due, available_by_booking(orders, ledger), BOOKING), as_of)
 
 
 def ledger_rows(decided: DataFrame, as_of: datetime | Column, *columns: str | Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.operators.groups import filled, hash_first
 from tallyfolio.operators.joins import lookup, not_named
+from tallyfolio.operators.sieve import may_be_among
 
 BOOKING = ["supplier_id", "record_locator"]
 
@@ -119,6 +120,18 @@ def orders_by_booking(orders: DataFrame) -> DataFrame:
     )
 
 
+def available_by_booking(orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``orders_by_booking`` of the available orders, for a table in which hardly any booking repeats.
+
+    A count over bare hashes finds those that may. All other orders skip the sort and the shuffle of grouping.
+    """
+    hashed = filled(orders, *BOOKING).withColumn("booking_hash", F.xxhash64(*BOOKING))
+    may_repeat = may_be_among(hashed.groupBy("booking_hash").count().where(F.col("count") > 1).drop("count"))
+    available = available_orders(hashed, ledger)
+    alone = order_terms(available.where(~may_repeat), *BOOKING).withColumn("order_count", F.lit(1).cast("bigint"))
+    return orders_by_booking(available.where(may_repeat)).unionByName(alone)
+
+
 def fold_case(rows: DataFrame) -> DataFrame:
     """The rows with their locator in lower case."""
     return rows.withColumn("record_locator", F.lower("record_locator"))

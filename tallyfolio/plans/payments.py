@@ -69,11 +69,10 @@ def _draft_notes(book: Book, as_of: datetime) -> dict[str, Any]:
 
 def _decide(book: Book, as_of: datetime) -> DataFrame:
     """What the run decides, unless another job has come first: writing the records then would blank them."""
-    decided = preview(book, as_of)
     is_recorded = any(book.holds(of_run(table, as_of)) for table in _RECORDS)
     if as_of <= latest_run(book) or (is_recorded and as_of.isoformat() not in _drafted_runs(book)):
         raise RuleViolation(f"The ledger has moved on, so the records of {as_of} are final; choose a later run time")
-    return decided
+    return preview(book, as_of)
 
 
 def remittance_lines(decided: DataFrame) -> DataFrame:

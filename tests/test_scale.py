@@ -9,11 +9,13 @@ import pytest
 from tallyfolio import Book
 from tallyfolio.catalog import ready_made_queries
 from tallyfolio.operators import matching, statements, views
+from tallyfolio.operators.decisions import decide_outstanding
 from tallyfolio.operators.joins import lookup
+from tallyfolio.plans.legacy import reconcile_legacy
 from tallyfolio.plans.locators import link_orders
 from tallyfolio.plans.reconcile import preview
 from tallyfolio.reports.suppliers import most_disputed
-from tallyfolio.sources.schemas import CLAIMS, LEDGER, LEGACY_CLAIMS, LEGACY_ORDERS, SUPPLIERS, Table
+from tallyfolio.sources.schemas import CLAIMS, LEDGER, LEGACY_CLAIMS, LEGACY_ORDERS, ORDERS, SUPPLIERS, Table
 from tallyfolio.sources.scratch import staged
 from tests.support import AS_OF, session_settings
 
@@ -121,6 +123,27 @@ def test_the_main_job_reads_only_what_the_rules_need(spark, messy_dir, plan_of):
     }
 
 
+def test_orders_with_unique_locators_are_joined_without_grouping_them(spark, sample_dir, plan_of):
+    plan = plan_of(preview(Book(spark, sample_dir), AS_OF))
+    assert (plan.count("Exchange"), plan.count("SortAggregate")) == (8, 0)
+
+
+def test_the_main_job_splits_a_hot_supplier_and_a_hot_booking(spark, plan_of):
+    claims, orders, suppliers = (with_hot_keys(spark, table) for table in (CLAIMS, ORDERS, SUPPLIERS))
+    decided = decide_outstanding(claims, orders, suppliers, LEDGER.empty(spark), AS_OF)
+    summary = decided.agg(F.count("payment_order_id"), F.sum("hotel_statement_id"), F.max("status_id"))
+    assert summary.collect()[0][0] == ROWS
+    assert plan_of(summary).count("skew=true") == 2
+
+
+def test_the_old_tables_are_plain_scans_after_a_run(messy_book, plan_of):
+    settings = messy_book.spark.conf.getAll
+    reconcile_legacy(messy_book, AS_OF)
+    assert messy_book.spark.conf.getAll == settings
+    for table in messy_book.tables().values():
+        assert not re.search("Join|Exchange", plan_of(messy_book.read(table)))
+
+
 def test_one_statement_is_filtered_in_the_scan(messy_book, plan_of):
     plan = plan_of(statements.statement_claims(messy_book.read(LEGACY_CLAIMS), "S7  "), "formatted")
     assert "StringStartsWith(statement_locator,S7)" in plan
