@@ -33,7 +33,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def uniform(seed: Column | int, *columns: Column | str) -> Column:
+def uniform(seed: int, *columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends on the row alone, so that a rerun task draws it again."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / float(1 << 52)
 

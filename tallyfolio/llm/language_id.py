@@ -113,7 +113,8 @@ class LanguageModel:
         segments = pa.StructArray.from_arrays(
             [names.take(labels[firsts]), numbers[firsts], numbers[lasts]], ["lang", "first_word", "last_word"]
         )
-        return [names.take(best), shares.max(axis=0).round(5), list_array(segments, np.searchsorted(firsts, offsets))]
+        scores = shares.max(axis=0).clip(0, 1).round(5)
+        return [names.take(best), scores, list_array(segments, np.searchsorted(firsts, offsets))]
 
 
 def _training_runs(labelled: DataFrame, documents_per_language: int, most_runs: int, seed: int) -> pa.Table:

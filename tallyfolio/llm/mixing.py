@@ -47,10 +47,9 @@ def _appeal(size: Column) -> Column:
     return F.when(size > 0, F.length(F.bin(size))).otherwise(0)
 
 
-def _rank(doc_id: Column, size: Column, chance_per_appeal: Column) -> Column:
+def _rank(doc_id: Column, size: Column, chance_per_appeal: Column, seed: int) -> Column:
     """Random odds over inclusion odds: at most 0 for a certain document, and null for one without a chance."""
-    draw_seed, rate = chance_per_appeal["seed"], chance_per_appeal["rate"]
-    draw, chance = uniform(draw_seed, doc_id, size), _appeal(size) * rate
+    draw, chance = uniform(seed, doc_id, size), _appeal(size) * chance_per_appeal
     return F.try_divide(draw * (1 - chance), (1 - draw) * chance)
 
 
@@ -77,8 +76,8 @@ def _quotas(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     target = _target(sources, recipe)
     certain = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
     rest = target - certain * F.col("source_size")
-    draw = F.struct(F.lit(recipe.seed).alias("seed"), F.try_divide(rest, "appeal").alias("rate"))
-    return sources.withColumns({"target": target, "certain": certain, "rest": rest, "draw": draw})
+    chance = F.try_divide(rest, "appeal")
+    return sources.withColumns({"target": target, "certain": certain, "rest": rest, "chance_per_appeal": chance})
 
 
 def _plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
@@ -88,7 +87,8 @@ def _plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """
     quotas = _quotas(sizes, weights, recipe)
     by_source = {"on": ["source"], "nulls_match": True}
-    ranked = lookup(sizes, quotas, **by_source).withColumn("rank", _rank(F.col("doc_id"), F.col("size"), F.col("draw")))
+    rank = _rank(F.col("doc_id"), F.col("size"), F.col("chance_per_appeal"), recipe.seed)
+    ranked = lookup(sizes, quotas, **by_source).withColumn("rank", rank)
     draws = staged(filled(ranked, "rank").groupBy("source", "rest", "rank").agg(F.sum("size").alias("size")))
     draws = running_total(draws, ["source"], ["rank"], F.col("size"), "so_far")
     fits = F.col("so_far") <= F.col("rest")
@@ -107,8 +107,8 @@ def _sizes(docs: DataFrame) -> DataFrame:
     return staged(docs.select("doc_id", "source", _size(F.col("text")).alias("size")))
 
 
-def _copies(doc_id: Column, size: Column, plan: DataFrame) -> Column:
-    rank = _rank(doc_id, size, plan["draw"])
+def _copies(doc_id: Column, size: Column, plan: DataFrame, seed: int) -> Column:
+    rank = _rank(doc_id, size, plan["chance_per_appeal"], seed)
     return plan["certain"] + F.when((rank <= plan["cutoff"]) | (rank == plan["closer"]), 1).otherwise(0)
 
 
@@ -122,7 +122,7 @@ def allocate(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     """
     sizes = _sizes(docs)
     plan = _plan(sizes, weights, recipe)
-    copies = _copies(sizes["doc_id"], sizes["size"], plan)
+    copies = _copies(sizes["doc_id"], sizes["size"], plan, recipe.seed)
     outputs = {"source_size": plan["source_size"], "target": plan["target"], "copies": copies}
     return attach(sizes, plan, {"source": sizes["source"]}, outputs)
 
@@ -131,5 +131,6 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     """The mix itself: each row, with all its columns, as often as ``allocate`` says."""
     plan = _plan(_sizes(docs), weights, recipe)
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", _size(F.col("text")).alias("size"))
-    rows = attach(rows, plan, {"source": rows["source"]}, {"copies": _copies(rows["doc_id"], rows["size"], plan)})
+    copies = _copies(rows["doc_id"], rows["size"], plan, recipe.seed)
+    rows = attach(rows, plan, {"source": rows["source"]}, {"copies": copies})
     return rows.select(F.inline(F.array_repeat("doc", F.col("copies").cast("int"))))

@@ -2,11 +2,14 @@ import base64
 import os
 from pathlib import Path
 import random
+import subprocess
+import sys
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 import pytest
 import tiktoken
 
@@ -79,6 +82,13 @@ def test_encoding_and_decoding_odd_and_long_rows(spark, codec, library):
         assert (row["decoded"].decode(), row["odd.name"]) == (row["text"] or "", "extra")
 
 
+def test_a_task_needs_neither_the_library_nor_the_vocabulary_file(codec, tmp_path):
+    task = "import pickle, sys; sys.modules['tallyfolio'] = None; print(pickle.load(sys.stdin.buffer)())"
+    shipped = cloudpickle.dumps(lambda: codec.encode(pa.array(["hello worlds"])).to_pylist())
+    done = subprocess.run([sys.executable, "-c", task], input=shipped, cwd=tmp_path, capture_output=True, check=True)
+    assert done.stdout.strip() == b"[[31373, 11621]]"
+
+
 def test_null_and_unknown_ids_decode_to_null(codec):
     token_ids = pa.array([None, [], [64], [64, None], [-1], [10**6]], pa.list_(pa.int32()))
     assert codec.decode(token_ids).to_pylist() == [None, b"", b"a", None, None, None]
