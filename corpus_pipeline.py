@@ -4,8 +4,11 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the i
 the stage before it kept, and every stage but the last returns the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfolio import build_session
 from tallyfolio.llm.bpe import round_trip
 from tallyfolio.llm.corpus import read_documents
 from tallyfolio.llm.exact_dedup import drop_exact_copies
@@ -13,6 +16,7 @@ from tallyfolio.llm.mixing import cyclic_weights, mix_sources
 from tallyfolio.llm.near_dedup import Likeness, drop_near_copies
 from tallyfolio.llm.quality_rules import drop_low_quality
 from tallyfolio.llm.queries import production_codec, token_digests
+from tallyfolio.sources.files import Location
 from tallyfolio.sources.scratch import staged
 
 
@@ -57,3 +61,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    spark = build_session()
+    if Location(spark, options.output).exists():
+        parser.error(f"The output folder {options.output} exists already")
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
