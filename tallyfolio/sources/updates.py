@@ -57,7 +57,7 @@ class Revise(Change):
 class Upsert(Change):
     """Insert or update rows by the table's key, each key once; a true ``withdrawn`` column deletes the key instead.
 
-    Stored rows that merely share a file with a changed one are copied without passing through a join.
+    Changed rows are written by key range. Those that merely share a file with one are copied without a shuffle.
     """
 
     rows: DataFrame
@@ -65,14 +65,16 @@ class Upsert(Change):
     def write(self, book: Book) -> list[Part]:
         table = self.table
         changes = table.conform(self.rows, WITHDRAWN if WITHDRAWN in self.rows.columns else f"false AS {WITHDRAWN}")
-        added = changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
-        if not book.parts(table):
-            return [self.write_part(book, added, None)]
         with cached(changes, eager=False):
-            keys = changes.select(*table.key)
+            added, keys = changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN), changes.select(*table.key)
+            if not book.parts(table):
+                return [self.write_part(book, self._in_key_order(added), None)]
             suspect = may_be_among(keys)
             touched, kept = _split_by_keys(book, table, book.read(table).where(suspect), keys)
             old = book.scan(table, touched)
             cleared = lookup(old.where(suspect), keys, table.key, "left_anti", nulls_match=True)
-            rows = old.where(~suspect).union(cleared.union(added).hint("rebalance"))
+            rows = old.where(~suspect).union(self._in_key_order(cleared.union(added)))
             return [*kept, self.write_part(book, rows, book.divided_by(table))]
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.table.key).sortWithinPartitions(*self.table.key)
