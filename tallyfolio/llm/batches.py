@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallyfolio.llm.corpus import text_or_empty
 
 # A slice holds about this many bytes of text, or list elements, and at least one whole row.
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 512 << 10
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
@@ -31,6 +31,8 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, starts, lengths = np.unique(numbers, return_index=True, return_counts=True)
         for start, length in zip(starts, lengths):
             yield batch.slice(start, length)
+            # Workers outlive their tasks, and Arrow would otherwise hold on to the most that it ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def map_column(rows: DataFrame, value: Column, kernel: Kernel, schema: str, carry: Sequence[str]) -> DataFrame:
