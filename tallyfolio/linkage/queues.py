@@ -1,94 +1,110 @@
-"""The step of the one-to-one assignment that runs inside a task: pairing up the day queues of one price.
+"""The step of the one-to-one assignment that runs inside a task: pairing up day queues, for many prices at once.
 
-A queue holds the claims, or the orders, of one day in id order. It is described by its length and by the ids
-at a few of its places, so its size doesn't matter here. Pairs come out as runs of consecutive places.
+A queue holds the claims, or the orders, of one price and day in id order. It is described by its length and by the
+ids at a few of its places, so its size doesn't matter here. Pairs come out as runs of consecutive places.
 """
 
-from __future__ import annotations
-
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Iterable, Iterator
 import sys
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 RUN_COLUMNS = ["price", "claim_day", "claims_before", "order_day", "orders_before", "length"]
 
-_RUNS_PER_BATCH = 10_000
-
-
-@dataclass
-class Queue:
-    """``size`` rows of one day, of which the first ``taken`` are paired. ``ids`` stand at ``places``, from 1."""
-
-    day: int
-    size: int
-    taken: int
-    places: Sequence[int]
-    ids: Sequence[int]
-
-    def __len__(self) -> int:
-        return self.size - self.taken
-
-    def ahead_of(self, rival: Queue | None) -> int:
-        """How many of the next rows are known to have a lower id than every free row of ``rival``."""
-        if not rival:
-            return len(self)
-        lower = bisect_left(self.ids, rival.ids[bisect_right(rival.places, rival.taken + 1) - 1])
-        return max(self.places[lower - 1] - self.taken, 0) if lower else 0
-
-
-def _by_distance(claims: dict[int, Queue], orders: dict[int, Queue], reach: int) -> list[list[tuple[Queue, Queue]]]:
-    order_days, facing = sorted(orders), defaultdict(list)
-    for claim in claims.values():
-        first, end = bisect_left(order_days, claim.day - reach), bisect_right(order_days, claim.day + reach)
-        for day in order_days[first:end]:
-            facing[abs(day - claim.day)].append((claim, orders[day]))
-    return [facing[distance] for distance in sorted(facing)]
-
-
-def _run_length(claim: Queue, order: Queue, claims: dict[int, Queue], orders: dict[int, Queue]) -> int:
-    """How many rows two queues can pair now. Each may face one more queue as far away on its other side."""
-    step = order.day - claim.day
-    rival_claim = claims.get(order.day + step) if step else None
-    rival_order = orders.get(claim.day - step) if step else None
-    return min(claim.ahead_of(rival_claim), order.ahead_of(rival_order))
-
-
-def pair_queues(claims: dict[int, Queue], orders: dict[int, Queue], reach: int) -> Iterator[tuple]:
-    """Runs of pairs, nearest days first. A last run of length 0 says that other ids are needed to go on."""
-    for facing in _by_distance(claims, orders, reach):
-        while facing := [(claim, order) for claim, order in facing if claim and order]:
-            stalled = True
-            for claim, order in facing:
-                if length := _run_length(claim, order, claims, orders):
-                    yield claim.day, claim.taken, order.day, order.taken, length
-                    claim.taken += length
-                    order.taken += length
-                    stalled = False
-            if stalled:
-                yield 0, 0, 0, 0, 0
-                return
-
-
-def _runs(outlines: Iterable[tuple], reach: int) -> Iterator[tuple]:
-    for price, queues in groupby(outlines, key=itemgetter(0)):
-        claims, orders = {}, {}
-        for _, is_claim, day, *outline in queues:
-            (claims if is_claim else orders)[day] = Queue(day, *outline)
-        yield from ((price, *run) for run in pair_queues(claims, orders, reach))
+# Prices lie this many days apart on one line, which is further than any two dates.
+_PRICE_SPAN = 1 << 34
+
+
+class _Queues:
+    """Queues of ``size`` rows, of which the first ``taken`` are paired and whose ``ids`` stand at ``places``, from 1.
+
+    Each lookup is one binary search over all queues, on keys that rise from one queue to the next.
+    """
+
+    def __init__(self, outlines: pa.Table):
+        outlines = outlines.sort_by([(name, "ascending") for name in ("is_claim", "price", "day")])
+        self.price, self.is_claim, self.day, self.size, self.taken = (
+            outlines[name].to_numpy().astype(np.int64) for name in ("price", "is_claim", "day", "size", "taken")
+        )
+        self._spot = np.unique(self.price, return_inverse=True)[1] * _PRICE_SPAN + self.day
+        self._owner = np.repeat(np.arange(len(outlines)), pc.list_value_length(outlines["ids"]).to_numpy())
+        self._places = pc.list_flatten(outlines["places"]).to_numpy()
+        self._ranks = np.unique(pc.list_flatten(outlines["ids"]).to_numpy(), return_inverse=True)[1]
+        self._rows_before = np.cumsum(self.size) - self.size
+        self._by_place = self._rows_before[self._owner] + self._places
+        self._by_rank = self._owner * len(self._ranks) + self._ranks
+
+    def free(self, queues: np.ndarray) -> np.ndarray:
+        return self.size[queues] - self.taken[queues]
+
+    def facing(self, reach: int) -> list[np.ndarray]:
+        """Per distance, nearest first, the claim queues (row 0) and order queues (row 1) that lie so far apart."""
+        claims, order_spots = np.flatnonzero(self.is_claim), self._spot[self.is_claim == 0]
+        reach = min(reach, _PRICE_SPAN // 2)
+        firsts = order_spots.searchsorted(self._spot[claims] - reach)
+        counts = (order_spots.searchsorted(self._spot[claims] + reach, "right") - firsts).clip(0)
+        orders = np.repeat(firsts + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
+        pairs = np.stack([np.repeat(claims, counts), orders])
+        distances = abs(self.day[pairs[1]] - self.day[pairs[0]])
+        nearest = np.argsort(distances, kind="stable")
+        return np.split(pairs[:, nearest], np.flatnonzero(np.diff(distances[nearest])) + 1, axis=1)
+
+    def ahead_of(self, queues: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+        """How many of each queue's next rows are known to have a lower id than every free row of its rival, if any."""
+        fronts = self._by_place.searchsorted(self._rows_before[rivals] + self.taken[rivals] + 1, "right") - 1
+        lower = self._by_rank.searchsorted(queues * len(self._ranks) + self._ranks[fronts]) - 1
+        known = np.where((lower >= 0) & (self._owner[lower] == queues), self._places[lower] - self.taken[queues], 0)
+        return np.where((rivals >= 0) & (self.free(rivals) > 0), known, self.free(queues))
+
+
+def _rivals(pairs: np.ndarray) -> np.ndarray:
+    """For each queue of equally distant ``pairs``, the queue that faces its partner from the other side, or -1."""
+    rivals = np.full_like(pairs, -1)
+    for side, partners in enumerate(pairs[::-1]):
+        by_partner = np.argsort(partners)
+        twice = np.flatnonzero(np.diff(partners[by_partner]) == 0)
+        one, other = by_partner[twice], by_partner[twice + 1]
+        rivals[side, one], rivals[side, other] = pairs[side, other], pairs[side, one]
+    return rivals
+
+
+def pair_queues(outlines: pa.Table, reach: int) -> pa.RecordBatch:
+    """The runs of whole prices, nearest days first. A run of length 0 says that its price needs other ids to go on.
+
+    Two queues pair as many rows as are ahead of the rivals on both sides. Of a queue's two partners only one can be
+    ahead of the other, so all pairs of one distance advance together without taking a row twice.
+    """
+    queues, runs = _Queues(outlines), []
+    stalled = np.zeros(0, np.int64)
+    for pairs in queues.facing(reach):
+        pairs = pairs[:, queues.free(pairs).all(axis=0) & ~np.isin(queues.price[pairs[0]], stalled)]
+        rivals = _rivals(pairs)
+        while (moving := (lengths := queues.ahead_of(pairs, rivals).min(axis=0)) > 0).any():
+            moved = pairs[:, moving]
+            days, before = queues.day[moved], queues.taken[moved]
+            runs.append(np.array([queues.price[moved[0]], days[0], before[0], days[1], before[1], lengths[moving]]))
+            queues.taken[moved] += lengths[moving]
+            is_open = queues.free(pairs).all(axis=0)
+            pairs, rivals = pairs[:, is_open], rivals[:, is_open]
+        stalled = np.union1d(stalled, queues.price[pairs[0]])
+    requests = np.pad(stalled[None], ((0, len(RUN_COLUMNS) - 1), (0, 0)))
+    return pa.record_batch(list(np.hstack([*runs, requests])), names=RUN_COLUMNS)
 
 
 def pair_partition(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Turn a partition's queues, which arrive sorted by price, into runs."""
-    runs = _runs((outline for batch in batches for outline in zip(*batch.to_pydict().values())), reach)
-    while some := list(islice(runs, _RUNS_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*some))), names=RUN_COLUMNS)
+    """Turn a partition's queues, which arrive sorted by price, into runs. A batch's last price waits for its rest."""
+    waiting = []
+    for batch in filter(len, batches):
+        outlines = pa.Table.from_batches([*waiting, batch])
+        prices = outlines["price"].to_numpy()
+        if whole := prices.searchsorted(prices[-1]):
+            yield pair_queues(outlines.slice(0, whole), reach)
+        waiting = outlines.slice(whole).to_batches()
+    if waiting:
+        yield pair_queues(pa.Table.from_batches(waiting), reach)
 
 
 # Tasks get this module with the function, so executors don't need the package installed.

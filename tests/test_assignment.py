@@ -6,6 +6,7 @@ from random import Random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+import pyarrow as pa
 from pyspark.sql import functions as F
 import pytest
 
@@ -13,7 +14,7 @@ from tallyfolio.definitions import sql_definition
 from tallyfolio.linkage import assignment
 from tallyfolio.linkage.assignment import assign_unmatched
 from tallyfolio.linkage.queries import assign_unmatched_claims
-from tallyfolio.linkage.queues import Queue, pair_queues
+from tallyfolio.linkage.queues import pair_partition
 from tallyfolio.sources.schemas import CLAIMS, LEDGER, ORDERS
 from tests.support import EARLIER, bag, claim, order, records, run_sql
 
@@ -119,20 +120,34 @@ DAYS = FEW_DAYS.flatmap(lambda days: st.lists(st.sampled_from(days), min_size=9)
 
 
 @settings(max_examples=600, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(DAYS, DAYS, st.integers(1, 4))
-def test_queues_pair_greedily_however_few_ids_they_show(claim_days, order_days, spacing):
-    claims, orders = sides = ids_by_day(claim_days), ids_by_day(order_days)
-    queues = [{day: Queue(day, len(ids), 0, [], []) for day, ids in side.items()} for side in sides]
-    chosen, finished = set(), False
-    while not finished:
-        for side, its_queues in zip(sides, queues):
-            for queue in its_queues.values():
-                queue.places = range(queue.taken + 1, queue.size + 1, spacing)
-                queue.ids = side[queue.day][queue.taken :: spacing]
-        runs = list(pair_queues(*queues, reach=5))
-        for claim_day, claims_before, order_day, orders_before, length in (run for run in runs if run[-1]):
-            pairs = zip(claims[claim_day][claims_before:][:length], orders[order_day][orders_before:])
-            chosen.update((*pair, abs(claim_day - order_day)) for pair in pairs)
-        finished = all(run[-1] for run in runs)
-    pairs = [(abs(one - other), i, j) for i, one in enumerate(claim_days) for j, other in enumerate(order_days)]
-    assert chosen == greedy(pair for pair in pairs if pair[0] <= 5)
+@given(st.lists(st.tuples(DAYS, DAYS), min_size=1, max_size=3), st.integers(1, 4), st.integers(1, 30))
+def test_queues_pair_greedily_however_few_ids_they_show_and_however_they_are_batched(prices, spacing, batch_size):
+    ids = {
+        (price, is_claim, day): its_ids
+        for price, sides in enumerate(prices)
+        for is_claim, days in zip((True, False), sides)
+        for day, its_ids in ids_by_day(days).items()
+    }
+    taken, chosen, unfinished = dict.fromkeys(ids, 0), defaultdict(list), set(range(len(prices)))
+
+    def outline(queue: tuple) -> dict:
+        places = list(range(taken[queue] + 1, len(ids[queue]) + 1, spacing))
+        values = *queue, len(ids[queue]), taken[queue], places, [ids[queue][place - 1] for place in places]
+        return dict(zip(("price", "is_claim", "day", "size", "taken", "places", "ids"), values))
+
+    def take(queue: tuple, before: int, length: int) -> list[int]:
+        taken[queue] += length
+        return ids[queue][before : before + length]
+
+    while unfinished:
+        outlines = [outline(queue) for queue in ids if queue[0] in unfinished and taken[queue] < len(ids[queue])]
+        batches = pair_partition(pa.Table.from_pylist(outlines).to_batches(batch_size), reach=5)
+        runs = [tuple(run.values()) for batch in batches for run in batch.to_pylist()]
+        for price, claim_day, claims_before, order_day, orders_before, length in (run for run in runs if run[-1]):
+            claims = take((price, True, claim_day), claims_before, length)
+            orders = take((price, False, order_day), orders_before, length)
+            chosen[price] += [(*pair, abs(claim_day - order_day)) for pair in zip(claims, orders, strict=True)]
+        unfinished = {run[0] for run in runs if not run[-1]}
+    for price, (claim_days, order_days) in enumerate(prices):
+        pairs = [(abs(one - other), i, j) for i, one in enumerate(claim_days) for j, other in enumerate(order_days)]
+        assert sorted(chosen[price]) == sorted(greedy(pair for pair in pairs if pair[0] <= 5))
