@@ -7,11 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyfolio.llm.arrays import offsets_of, owners_of, ranges
+from tallyfolio.llm.arrays import ranges
 
 # AdaGrad's step sizes for the feature weights and for the transitions.
 _RATES = (0.2, 1.0)
 
+# A pass over any number of positions takes little more than this many steps. It doesn't change the result.
+_STRIDE = 100
+
 
 @dataclass(frozen=True)
 class Features:
@@ -27,37 +30,40 @@ class Features:
         return np.exp(scores - scores.max(axis=0)).astype(np.float32)
 
 
+def _messages(potentials: np.ndarray, moves: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """What all earlier positions of its chain say about the label at each position.
+
+    Walkers set out side by side, one every ``_STRIDE`` positions, as if a chain began there. Each goes on into the
+    track of the one ahead and corrects it until the two agree to rounding, from where that track is right as well
+    (Maleki, Musuvathi and Mytkowicz, "Parallelizing Dynamic Programming through Rank Convergence", 2014).
+    """
+    labels, count = potentials.shape
+    tolerance = 16 * np.finfo(potentials.dtype).eps
+    messages, places = np.zeros_like(potentials), np.arange(0, count, _STRIDE)
+    messages[:, places] = 1 / labels
+    while len(places := places[places < count - 1]):
+        passed = moves @ (messages.take(places, axis=1) * potentials.take(places, axis=1))
+        places = places + 1
+        passed = np.where(is_first[places], 1 / labels, passed / passed.sum(axis=0))
+        is_news = (abs(passed - messages.take(places, axis=1)) > tolerance * passed).any(axis=0)
+        messages[:, places] = passed
+        places = places[is_news]
+    return messages
+
+
 def forward_backward(
     potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each label at each position, and the expected number of each transition.
-
-    Positions are regrouped by their step in the chain, longest chains first, so a step is one matrix product.
-    """
-    longest_first = np.argsort(-lengths, kind="stable")
-    alive = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=1)))
-    order = offsets_of(lengths)[longest_first][ranges(0, alive)] + owners_of(alive)
-    steps = np.split(potentials.take(order, axis=1), offsets_of(alive)[1:-1], axis=1)
+    """The probability of each label at each position, and the expected number of each transition."""
     moves = np.exp(transitions).astype(potentials.dtype)
-
-    forward = []
-    for step in steps:
-        belief = step * (moves.T @ forward[-1][:, : step.shape[1]]) if forward else step
-        forward.append(belief / belief.sum(axis=0))
-
-    expected, backward = np.zeros_like(transitions), np.ones_like(steps[-1])
-    for belief, following in zip(reversed(forward[:-1]), reversed(steps[1:])):
-        message, continued = following * backward, belief[:, : following.shape[1]]
-        support = moves @ message
-        total = (continued * support).sum(axis=0)
-        expected += (continued / total) @ message.T * moves
-        backward = np.ones_like(belief)
-        backward[:, : len(total)] = support / total
-        belief *= backward
-
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return np.concatenate(forward, axis=1).take(places, axis=1), expected
+    is_first = ranges(0, lengths) == 0
+    forward = potentials * _messages(potentials, moves.T, is_first)
+    backward = _messages(potentials[:, ::-1].copy(), moves, np.roll(is_first, -1)[::-1])[:, ::-1]
+    marginals = forward * backward
+
+    left, right = forward[:, :-1], (potentials * backward)[:, 1:]
+    shares = ~is_first[1:] / (left * (moves @ right)).sum(axis=0)
+    return marginals / marginals.sum(axis=0), (left * shares) @ right.T * moves
 
 
 def fit(

@@ -18,16 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.llm import crf
-from tallyfolio.llm.arrays import (
-    GOLDEN,
-    byte_view,
-    list_array,
-    offsets_of,
-    owners_of,
-    ranges,
-    segment_sums,
-    split_words,
-)
+from tallyfolio.llm.arrays import GOLDEN, byte_view, list_array, offsets_of, owners_of, segment_sums, split_words
 from tallyfolio.llm.batches import map_texts, valid_text
 from tallyfolio.llm.corpus import uniform
 from tallyfolio.operators.groups import filled, gathered
@@ -41,9 +32,6 @@ _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _SLOT_BITS = 16
 _NGRAMS, _PREFIXES, _SUFFIXES, _LEXICONS = (family << _SLOT_BITS for family in range(4))
 
-# A long text is labelled as consecutive chains of this many words, so that its parts advance side by side.
-_CHAIN_WORDS = 128
-
 # A training run has up to 12 words of up to 40 characters, and a training chain this many runs.
 _RUN = r"(?:\S{1,40}\s?){1,12}"
 _RUNS_PER_CHAIN = 4
@@ -96,14 +84,13 @@ class LanguageModel:
     transitions: np.ndarray
 
     def label(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
-        """The language, score and segments of each text."""
+        """The language, score and segments of each text, whose words form one chain however many they are."""
         forms, words, numbers, offsets = _letter_words(texts)
         counts, names = np.diff(offsets), pa.array([*self.languages, UNDETERMINED])
         marginals = np.zeros((1, len(words)))
         if self.languages:
-            chain_starts = np.flatnonzero(ranges(0, counts) % _CHAIN_WORDS == 0)
             potentials = _features(forms, self.lexicons).potentials(self.weights).take(words, axis=1)
-            marginals, _ = crf.forward_backward(potentials, self.transitions, np.diff(chain_starts, append=len(words)))
+            marginals, _ = crf.forward_backward(potentials, self.transitions, counts)
         shares = np.array([segment_sums(row.astype(float), offsets) for row in marginals]) / np.maximum(counts, 1)
         best = np.where(counts > 0, shares.argmax(axis=0), len(self.languages))
 

@@ -39,6 +39,29 @@ def test_forward_backward_matches_enumerating_all_labellings():
     assert crf.forward_backward(potentials, transitions, lengths) == (pytest.approx(marginals), pytest.approx(moves))
 
 
+@pytest.mark.parametrize("stickiness", [0.0, 3.0, 12.0])
+def test_long_chains_get_the_marginals_of_a_word_by_word_pass(stickiness):
+    dice, lengths = np.random.default_rng(1), np.array([0, 1000, 1, 0, 99, 100, 701, 0])
+    potentials = 1 + dice.random((3, lengths.sum())) / 10
+    moves = np.exp(dice.normal(size=(3, 3)) + stickiness * np.eye(3))
+    before, after = np.ones_like(potentials), np.ones_like(potentials)
+    for places in np.split(np.arange(lengths.sum()), lengths.cumsum()[:-1]):
+        for place in places[1:]:
+            message = moves.T @ (before * potentials)[:, place - 1]
+            before[:, place] = message / message.sum()
+        for place in places[-2::-1]:
+            message = moves @ (after * potentials)[:, place + 1]
+            after[:, place] = message / message.sum()
+    expected = before * potentials * after
+    assert crf.forward_backward(potentials, np.log(moves), lengths)[0] == pytest.approx(expected / expected.sum(axis=0))
+
+
+def test_a_shared_word_follows_its_neighbours_wherever_it_stands_in_a_long_text(model):
+    for word, language in (("bamu", "aa"), ("schung", "bb"), ("ñació", "cc")):
+        segments = model.label(pa.array([f"{word} " * count + "ok" for count in range(90, 300)]))[2]
+        assert {tuple(part["lang"] for part in parts) for parts in segments.to_pylist()} == {(language,)}
+
+
 def test_unseen_texts_and_odd_rows(spark, model):
     dice = random.Random(1)
     rows = [
