@@ -1,14 +1,13 @@
 """Byte-level BPE encoding and decoding with a given table of ranks.
 
-Texts are split into pieces by a pattern, and each distinct piece of a batch is encoded once. Pieces of similar
+Texts are split into pieces, and each distinct piece of a batch is encoded once. Pieces of similar
 length share a padded matrix, in which every row merges its leftmost pair of least rank in each step. Ranks are
 looked up by token ids in a hash table, and finished rows and the freed column are dropped as the matrix shrinks.
 """
 
 import base64
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 import heapq
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-import regex
 
 from tallyfolio.llm.arrays import IntTable, byte_view, list_array, offsets_of, ranges
 from tallyfolio.llm.batches import map_column, map_texts
+from tallyfolio.llm.pieces import split_pieces
 
-# How the 50,000-token rank files split text: contractions, letters, numbers, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Turns texts into the bytes of all their pieces and the offsets of each text's pieces.
+Splitter = Callable[[pa.Array], tuple[pa.BinaryArray, np.ndarray]]
 
 # A matrix takes time in the square of its width, so a piece of more bytes than the widest is merged through a heap.
 _WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
@@ -33,14 +32,14 @@ _NO_MERGE = np.iinfo(np.int32).max
 class BytePairCodec:
     """A vocabulary in which a token's id is its rank. It must hold all single bytes, and has no special tokens."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int], split: Splitter = split_pieces):
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
             raise ValueError(f"The ranks lack the bytes {missing}")
         by_rank = {rank: token for token, rank in ranks.items()}
         self._padding = max(by_rank) + 1
         self._tokens = pa.array([by_rank.get(rank) for rank in range(self._padding)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._splitter = regex.compile(pattern)
+        self._split = split
         merges = [
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -50,10 +49,10 @@ class BytePairCodec:
         self._merges = IntTable(*np.array(merges, np.int64).reshape(-1, 2).T, missing=_NO_MERGE)
 
     @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
+    def from_rank_file(cls, path: str, split: Splitter = split_pieces) -> "BytePairCodec":
         """Read lines of a base64 token and its rank. Only the submitting machine needs the file."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, split)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._merges.get(left.astype(np.int64) << 32 | right)
@@ -119,11 +118,11 @@ class BytePairCodec:
             yield np.array([row]), np.array([len(ids)]), ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = [self._splitter.findall(text) for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        pieces, piece_offsets = self._split(texts)
+        pieces = pieces.dictionary_encode()
         numbers, counts, ids = map(np.concatenate, zip(*self._encode_pieces(pieces.dictionary)))
         uses = np.argsort(numbers)[pieces.indices.to_numpy()]
-        offsets = offsets_of(counts[uses])[offsets_of([len(one_text) for one_text in split])]
+        offsets = offsets_of(counts[uses])[piece_offsets]
         return list_array(ids[ranges(offsets_of(counts)[uses], counts[uses])], offsets)
 
     def decode(self, token_ids: pa.ListArray) -> pa.BinaryArray:

@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 import pytest
+import regex
 import tiktoken
 
-from tallyfolio.llm.arrays import IntTable
-from tallyfolio.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode, encode
+from tallyfolio.llm.arrays import IntTable, list_array
+from tallyfolio.llm.bpe import BytePairCodec, decode, encode
+from tallyfolio.llm.pieces import SPLIT_PATTERN, split_pieces
 from tallyfolio.llm.queries import production_codec
 from tallyfolio.llm.token_counts import WordPieceCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, corpus, prose, words_of
@@ -54,11 +56,25 @@ def test_the_hash_table_answers_like_a_dictionary(entries, others):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.text(" \n\t's1é!"), min_size=1, max_size=20))
+@given(st.lists(st.text() | st.text(" \n\t's1é!"), min_size=1, max_size=20))
 def test_ids_equal_those_of_tiktoken(codec, library, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.lists(st.sampled_from([*"'' \n\xa0\x1cstmdlrve1²é!😀", "'ll", "'re", "'ve", "  "])).map("".join)))
+def test_pieces_are_the_matches_of_the_pattern(texts):
+    pieces = list_array(*split_pieces(pa.array(["cut off", *texts])[1:]))
+    assert pieces.cast(pa.list_(pa.string())).to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+def test_every_code_point_is_split_as_tiktoken_splits_it(codec, library):
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    for first in range(0, len(points), 50_000):
+        text = "'s".join(points[first : first + 50_000])
+        assert codec.encode(pa.array([text])).flatten().to_numpy().tolist() == library.encode_ordinary(text)
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=30), min_size=1))
 def test_matrix_and_heap_follow_tiktoken_for_any_order_of_ranks(tokens, words):
