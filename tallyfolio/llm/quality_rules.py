@@ -21,6 +21,9 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 _WINDOW = 3
 
+# Any place in an array fits into this many bits.
+_START_BITS = 31
+
 # The prior counts as at least and at most this many pages.
 _PRIOR_PAGES = (1.0, 1000.0)
 
@@ -35,13 +38,30 @@ class Rules:
     min_pass_ratio: float = 0.5
 
 
+def _window_at(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + offset) for offset in range(_WINDOW)]
+
+
+def _suspect_starts(words: Column) -> Column:
+    """Where the windows start whose hash occurs twice. Hash and start share one number, as numbers sort fastest."""
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0)))
+    keys = F.transform(firsts, lambda _, start: F.shiftleft(F.xxhash64(*_window_at(words, start)), _START_BITS) + start)
+
+    def twins(keys: Column) -> Column:
+        def has_twin(key: Column, place: Column) -> Column:
+            before, after = (F.shiftright(key.bitwiseXOR(F.get(keys, place + step)), _START_BITS) for step in (-1, 1))
+            return (before == 0) | (after == 0)
+
+        return F.transform(F.filter(keys, has_twin), lambda key: key.bitwiseAND((1 << _START_BITS) - 1).cast("int"))
+
+    return let(F.sort_array(keys), twins)
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting a text's windows puts equal ones side by side."""
-    count = F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0))
+    """How many words lie in a window that occurs twice. Sorting suspects by their words puts equal ones in a row."""
 
-    def window(_: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_window_at(words, start)).alias("phrase"), start.alias("start"))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
@@ -53,7 +73,7 @@ def _repeat_words(words: Column) -> Column:
         added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    return let(let(F.sort_array(F.transform(F.slice(words, 1, count), window)), repeated_starts), covered)
+    return let(let(F.sort_array(F.transform(_suspect_starts(words), window)), repeated_starts), covered)
 
 
 def _measures(text: Column) -> Column:

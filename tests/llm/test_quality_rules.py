@@ -38,6 +38,14 @@ def test_measures_match_brute_force(spark):
     assert bag(measured) == Counter((doc_id, *measures_by_hand(text)) for doc_id, text in rows)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    full_hash = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: full_hash(*columns) % 2)
+    texts = ["a b c d e f g h", "a b c d a b c e", "ab c d a bc d"]
+    measured = quality_verdicts(corpus(spark, enumerate(texts))).select("doc_id", "n_repeat_words")
+    assert dict(measured.collect()) == {0: 0, 1: 6, 2: 0}
+
+
 def test_the_prior_recovers_the_distribution_of_host_rates(spark):
     dice = np.random.default_rng(0)
     pages = dice.integers(1, 60, 4000)
