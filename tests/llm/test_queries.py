@@ -82,6 +82,17 @@ def test_the_classifier_keeps_good_documents_and_drops_bad_ones_that_it_was_neve
     assert outcomes[0, True] <= 0.15 * outcomes[0, False]
 
 
+def test_the_classifier_judges_documents_whose_labels_are_held_out(spark, sample_dir, sample, tmp_path):
+    labels = pq.read_table(f"{sample_dir}/labels.parquet")
+    shown, held_out = labels[::2], labels[1::2]
+    pq.write_table(shown, tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    kept = dict(queries.quality_classifier(spark, str(tmp_path)).select("doc_id", "kept").collect())
+    outcomes = Counter((sample[doc_id]["quality"], kept[doc_id]) for doc_id in held_out["doc_id"].to_pylist())
+    assert outcomes[1, True] >= 0.95 * (outcomes[1, True] + outcomes[1, False]), outcomes
+    assert outcomes[0, False] >= 0.8 * (outcomes[0, True] + outcomes[0, False]), outcomes
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, sample):
     docs = read_documents(spark, sample_dir)
     columns, after = docs.columns, []
