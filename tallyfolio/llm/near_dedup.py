@@ -179,8 +179,15 @@ def _meet(rows: pa.Table, likeness: Likeness) -> pa.Table:
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
-def _components(nodes: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each linked ``node`` with its ``component``."""
+def _id_links(worded: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links from each id that has several texts to the nodes of those texts, which may be named after other ids."""
+    ids = worded.groupBy("doc_id").agg((F.min("set_sum") != F.max("set_sum")).alias("varies")).where("varies")
+    versions = lookup(worded, ids, ["doc_id"], "left_semi").select("doc_id", *_SET)
+    return lookup(versions, nodes, _SET, "inner").where("doc_id != node").select("doc_id", "node")
+
+
+def _components(nodes: DataFrame, known_links: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``node`` that likeness or ``known_links`` connect to another, with its ``component``."""
     stars = staged(_stars(nodes))
     candidates = KeySet(stars.select(F.explode(F.array("node", "hub"))))
     sets = staged(_shingle_sets(candidates.members(docs), likeness))
@@ -189,7 +196,7 @@ def _components(nodes: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFr
     hopeful = staged(_hopeful(staged(_unsettled(stars, components)), sets, likeness))
     attendance = _blocks(hopeful, likeness).join(sets, "node").select("*", F.inline("meetings")).drop("meetings")
     meetings = attendance.groupBy("family", "first", "second")
-    more = staged(meetings.applyInArrow(lambda rows: _meet(rows, likeness), "a bigint, b bigint"))
+    more = staged(meetings.applyInArrow(lambda rows: _meet(rows, likeness), "a bigint, b bigint").union(known_links))
     if more.isEmpty():
         return components
     return connected_components(more.union(components.where("node != component")))
@@ -205,9 +212,10 @@ def near_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = staged(_sketches(docs, likeness))
-    sets = filled(sketches, "doc_id").where("n_shingles > 0").groupBy(*_SET, "n_shingles")
-    node = F.min("doc_id").alias("node")
-    components = _components(sets.agg(node, F.any_value("buckets").alias("buckets")), docs, likeness)
+    worded = filled(sketches, "doc_id").where("n_shingles > 0")
+    sets, node = worded.groupBy(*_SET, "n_shingles"), F.min("doc_id").alias("node")
+    nodes = sets.agg(node, F.any_value("buckets").alias("buckets"))
+    components = _components(nodes, _id_links(worded, sets.agg(node)), docs, likeness)
 
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     components = lookup(components, least, ["component"], "inner")

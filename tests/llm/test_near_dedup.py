@@ -89,6 +89,13 @@ def test_links_that_no_hub_shows_are_found_across_blocks(spark, monkeypatch):
     assert bag(in_one_bucket) == groups_by_hand(rows, 80, width=1)
 
 
+def test_an_id_with_several_texts_links_the_copies_of_them_all(spark):
+    dice = random.Random(5)
+    one, other, third, fourth = (prose(dice, 200) for _ in range(4))
+    rows = [(1, one), (2, other), (3, edited(dice, third, 1)), (7, one), (7, other), (7, third), (8, fourth)]
+    assert bag(near_groups(corpus(spark, rows))) == groups_by_hand(rows, 80)
+
+
 def test_the_least_id_of_a_group_stays_with_all_its_columns(spark):
     dice = random.Random(4)
     text = prose(dice, 200)
