@@ -5,7 +5,6 @@ Each dump is parsed in one pass and written once, divided by verdict: the folder
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +65,14 @@ def rejected_lines(dump: Dump) -> Table:
 
 
 def _first_sound_lines(lines: DataFrame, dump: Dump) -> DataFrame:
-    """For each id that several sound lines have, the ``first``. Only the lines whose id repeats are read in full."""
+    """For each id that repeats, its ``first`` sound line. Only such lines are parsed in full."""
     parsed = parse_lines(lines, dump)
     repeated = staged(repeated_values(parsed, "id", "line_no").select(F.col("id").alias("repeated_id")))
     suspects = lines.withColumn("repeated_id", read_value(F.col("id"), ID))
-    suspects = parse_lines(staged(gathered(lookup(suspects, repeated, ["repeated_id"], "left_semi"))), dump)
-    return repeated_values(suspects.where(~has_bad_value(dump)), "id", "line_no")
+    suspects = parse_lines(lookup(suspects, repeated, ["repeated_id"], "left_semi"), dump)
+    # As a filter, the test for bad values would be pushed below the join and run on every line.
+    first = F.min(F.when(~has_bad_value(dump), F.col("line_no")))
+    return staged(suspects.groupBy("id").agg(first.alias("first")))
 
 
 def judge_lines(lines: DataFrame, dump: Dump, firsts: DataFrame, suppliers: DataFrame | None = None) -> DataFrame:
@@ -128,14 +129,24 @@ def load_tables(dumped: Book, target: Book, strict: bool = False) -> DataFrame:
     The tables are published in one commit, so a failed load leaves the earlier one in place.
     """
     loads = {dump.name: _Load(dump.target) for dump in DUMPS}
-    searches = (partial(_first_sound_lines, dumped.read(dump.lines), dump) for dump in DUMPS)
-    firsts = dict(zip(loads, side_by_side(target.spark, *searches)))
 
-    def judge(dump: Dump, known: DataFrame | None = None) -> DataFrame:
-        return loads[dump.name].store(target, judge_lines(dumped.read(dump.lines), dump, firsts[dump.name], known))
+    def search(dump: Dump) -> DataFrame:
+        return _first_sound_lines(dumped.read(dump.lines), dump)
 
-    suppliers = judge(SUPPLIER_DUMP)
-    facts = side_by_side(target.spark, *(partial(judge, dump, _loaded(suppliers)) for dump in (ORDER_DUMP, CLAIM_DUMP)))
+    def judge(dump: Dump, firsts: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        return loads[dump.name].store(target, judge_lines(dumped.read(dump.lines), dump, firsts, known))
+
+    suppliers, first_orders, first_claims = side_by_side(
+        target.spark,
+        lambda: judge(SUPPLIER_DUMP, search(SUPPLIER_DUMP)),
+        lambda: search(ORDER_DUMP),
+        lambda: search(CLAIM_DUMP),
+    )
+    facts = side_by_side(
+        target.spark,
+        lambda: judge(ORDER_DUMP, first_orders, _loaded(suppliers)),
+        lambda: judge(CLAIM_DUMP, first_claims, _loaded(suppliers)),
+    )
     judged = list(zip(DUMPS, [suppliers, *facts]))
     report = stack_tables({dump.name: _report(lines, dump) for dump, lines in judged})
     if strict:

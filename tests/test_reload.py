@@ -55,3 +55,14 @@ def test_empty_text_is_null_but_spaces_are_a_currency(spark, book_of, tmp_path):
     ledger = reload.load_and_reconcile(dumped, target, AS_OF, strict=True)
     assert column_by(target.read(LEGACY_CLAIMS), "id", "currency") == {1: "", 2: None}
     assert column_by(ledger, "status", "adjustment_amount") == {"WRONG_CURRENCY": None, "CONCILIATED": 0}
+
+
+def test_the_first_sound_line_of_a_repeated_id_is_loaded(spark, book_of, tmp_path):
+    given = [claim(1, amount="x"), claim("01"), claim(1), claim(2, amount="x"), claim(2), *[claim(3, amount="x")] * 2]
+    dumped = book_of(
+        (SUPPLIER_DUMP.lines, [line(1, supplier())]),
+        (CLAIM_DUMP.lines, [line(number, row) for number, row in enumerate(given, 10)]),
+    )
+    report = reload.load_tables(dumped, Book(spark, str(tmp_path))).where("line_no >= 10").orderBy("line_no")
+    expected = ["BAD_VALUE", "LOADED", "REPEATED_ID", "BAD_VALUE", "LOADED", "BAD_VALUE", "BAD_VALUE"]
+    assert [row.verdict for row in report.collect()] == expected
