@@ -128,6 +128,11 @@ def test_orders_with_unique_locators_are_joined_without_grouping_them(spark, sam
     assert (plan.count("Exchange"), plan.count("SortAggregate")) == (8, 0)
 
 
+@pytest.mark.parametrize(("name", "exchanges"), [("not_found_causes", 5), ("currency_mismatches", 7)])
+def test_reports_on_a_few_claims_need_few_shuffles_once_those_are_staged(spark, sample_dir, plan_of, name, exchanges):
+    assert plan_of(READ_ONLY_QUERIES[name](spark, sample_dir)).count("Exchange") == exchanges
+
+
 def test_the_main_job_splits_a_hot_supplier_and_a_hot_booking(spark, plan_of):
     claims, orders, suppliers = (with_hot_keys(spark, table) for table in (CLAIMS, ORDERS, SUPPLIERS))
     decided = decide_outstanding(claims, orders, suppliers, LEDGER.empty(spark), AS_OF)
