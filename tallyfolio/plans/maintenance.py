@@ -1,6 +1,7 @@
 """Upkeep of the current tables: what constraints, statistics and index rebuilds are to a database."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 import math
 
@@ -11,9 +12,10 @@ from tallyfolio.functions.money import total
 from tallyfolio.operators.groups import stack_tables
 from tallyfolio.operators.matching import BOOKING
 from tallyfolio.operators.views import status_dictionary
+from tallyfolio.plans.payments import is_run_record
 from tallyfolio.profiling.columns import ESTIMATED_STATISTICS, EXACT_STATISTICS, profile_table
 from tallyfolio.quality.constraints import rule_violations
-from tallyfolio.sources.book import Book, Replace
+from tallyfolio.sources.book import Book, Part, Replace
 from tallyfolio.sources.files import Location
 from tallyfolio.sources.schemas import CLAIMS, ID, LEDGER, ORDERS, OUTCOME_NAMES, SUPPLIER_DUMP, SUPPLIERS, Table
 from tallyfolio.sources.updates import Upsert
@@ -38,6 +40,12 @@ def check_tables(book: Book) -> DataFrame:
     return stack_tables({table.name: check(book.read(table)) for table in (SUPPLIERS, CLAIMS, ORDERS, LEDGER)})
 
 
+def _in_even_files(rows: DataFrame, keys: Sequence[str | None], parts: Sequence[Part], file_bytes: int) -> DataFrame:
+    order = list(dict.fromkeys(filter(None, keys)))
+    files = math.ceil(sum(Location(rows.sparkSession, part.path).size() for part in parts) / file_bytes)
+    return rows.repartitionByRange(files or 1, *order).sortWithinPartitions(*order)
+
+
 def clustered(
     book: Book, table: Table, *keys: str, divide_by: str | None = None, file_bytes: int = FILE_BYTES
 ) -> Replace:
@@ -45,15 +53,36 @@ def clustered(
 
     The table's key is the last part of the range, which lets a hot value spread over as many files as it needs.
     """
-    order = list(dict.fromkeys(column for column in (divide_by, *keys, *table.key) if column))
-    files = math.ceil(sum(Location(book.spark, part.path).size() for part in book.parts(table)) / file_bytes)
-    arranged = book.read(table).repartitionByRange(files or 1, *order).sortWithinPartitions(*order)
+    arranged = _in_even_files(book.read(table), [divide_by, *keys, *table.key], book.parts(table), file_bytes)
     return Replace(table, arranged, divide_by)
 
 
-def compact(book: Book, table: Table) -> None:
-    """Fold the many small folders that a stream leaves in a table into a few files, in the order of its key."""
-    book.commit(clustered(book, table, divide_by=book.divided_by(table)))
+@dataclass(frozen=True)
+class _Fold(Replace):
+    """Make these rows, together with the ``kept`` parts, the whole table."""
+
+    kept: Sequence[Part] = ()
+
+    def write(self, book: Book) -> list[Part]:
+        return [*self.kept, *super().write(book)]
+
+
+def compact(book: Book, table: Table, file_bytes: int = FILE_BYTES) -> None:
+    """Fold the many small folders that a stream leaves in a table into a few files, in the order of its key.
+
+    Parts whose files are a quarter full on average stay as they are, so the work follows what has been appended
+    and not the size of the table. A run's payment records are refused: a second copy in their folder would be paid.
+    """
+    if is_run_record(table):
+        raise ValueError(f"The table {table.name} is read as a plain folder, so it cannot be compacted")
+    kept, thin, divide_by = [], [], book.divided_by(table)
+    for part in book.parts(table):
+        files = max(len(book.scan(table, [part]).inputFiles()), 1)
+        is_filled = 4 * Location(book.spark, part.path).size() >= files * file_bytes
+        (kept if is_filled else thin).append(part)
+    if thin:
+        folded = _in_even_files(book.scan(table, thin), [divide_by, *table.key], thin, file_bytes)
+        book.commit(_Fold(table, folded, divide_by, kept))
 
 
 def gather_statistics(book: Book, tables: Sequence[Table], exact: bool) -> DataFrame:

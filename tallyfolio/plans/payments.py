@@ -58,6 +58,11 @@ def of_run(table: Table, as_of: datetime) -> Table:
     return replace(table, name=f"{table.name}/{as_of:%Y%m%dT%H%M%S}")
 
 
+def is_run_record(table: Table) -> bool:
+    """Whether the table is one run's remittance or trail, whose folder others read without the book."""
+    return any(table.name.startswith(f"{record.name}/") for record in _RECORDS)
+
+
 def _drafted_runs(book: Book) -> list[str]:
     """The run times whose records were drafted from the ledger as it is now."""
     return book.notes.get(_DRAFTS_NOTE, {}).get(book.edition(LEDGER), [])
