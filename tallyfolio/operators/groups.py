@@ -4,12 +4,17 @@ These are aggregations rather than windows: each task reduces its own rows befor
 that holds a third of the table sends one row per task instead of landing whole on one of them.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A task of ``reduce_by_key`` holds about this many keys at most.
+KEYS_PER_TASK = 500_000
+
 
 def hash_first(keys: Sequence[str]) -> list[Column | str]:
     """Grouping keys led by their hash. An aggregation that keeps text has to sort, and a number sorts faster."""
@@ -43,6 +48,27 @@ def repeated_values(rows: DataFrame, column: str, position: str) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def reduce_by_key(rows: DataFrame, reductions: Mapping[str, str], most_keys: int) -> DataFrame:
+    """Take the "sum", "min" or "max" of each column in ``reductions``, grouped by all others. Types stay as given.
+
+    This is for keys that are nearly all different, where a plain grouping holds every key that a task reads and
+    saves nothing by it. Rows are combined only within an Arrow batch, which is enough to thin out a hot key, and are
+    then dealt to as many tasks as ``most_keys`` calls for. That number affects the size of tasks, never the result.
+    """
+    keys = [column for column in rows.columns if column not in reductions]
+    steps, kinds = list(reductions.items()), dict(rows.dtypes)
+    results = [f"{column}_{reductions[column]}" if column in reductions else column for column in rows.columns]
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            combined = pa.table(batch).group_by(keys, use_threads=False).aggregate(steps)
+            yield from combined.select(results).rename_columns(batch.schema.names).cast(batch.schema).to_batches()
+
+    dealt = rows.mapInArrow(combine, rows.schema).repartition(math.ceil(most_keys / KEYS_PER_TASK) or 1, *keys)
+    merged = [F.call_function(how, column).cast(kinds[column]).alias(column) for column, how in steps]
+    return dealt.groupBy(*keys).agg(*merged)
+
+
 def median_days(rows: DataFrame, days: Column) -> float:
     """The exact median of a whole number of days, from one count per distinct value; 0 if there are none."""
     histogram = rows.groupBy(days.alias("days")).count()

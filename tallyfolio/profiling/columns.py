@@ -1,11 +1,13 @@
-"""Per-column statistics, and the values that dominate a column. Each profile scans its table once."""
+"""Per-column statistics, and the values that dominate a column. Each profile reads a column once."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.times import full_text
+from tallyfolio.operators.groups import reduce_by_key, stack
 from tallyfolio.sources.schemas import CODE, COUNT, TEXT, TIME, Table
 
 _PER_COLUMN = {"table_name": TEXT, "column_name": TEXT, "row_count": COUNT, "null_count": COUNT}
@@ -30,44 +32,38 @@ def _merge_group() -> Column:
     return F.shiftright(F.spark_partition_id(), 8)
 
 
+def _profile_alike(rows: DataFrame, row_count: int) -> DataFrame:
+    """The exact profile of columns of one type. The last step has no groups, so it need not sort to compare texts."""
+    as_text = full_text if rows.dtypes[0][1] == TIME else lambda value: value.cast(TEXT)
+    cells, figures = [], []
+    for position, column in enumerate(rows.columns):
+        cells.append(F.struct(F.lit(position).alias("position"), F.col(column).alias("value")))
+        value, count = (F.when(F.col("position") == position, F.col(name)) for name in ("value", "count"))
+        figures.append(
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.coalesce(F.sum(count), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(value.isNull(), count)), F.lit(0)).alias("null_count"),
+                F.count(value).alias("distinct_count"),
+                as_text(F.min(value)).alias("min_value"),
+                as_text(F.max(value)).alias("max_value"),
+            )
+        )
+    counted = rows.select(F.inline(F.array(*cells)), F.lit(1).cast(COUNT).alias("count"))
+    values = reduce_by_key(counted, {"count": "sum"}, row_count * len(cells))
+    return values.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+
+
 def exact_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, and the least and greatest value written as text.
 
-    Every cell becomes a row with its value in the slot of its type, so that one shuffle finds the distinct
-    values of all columns and each is still ordered as its type demands.
+    Every cell becomes a row, and the columns of one type share a shuffle that finds their distinct values. The
+    rows are counted first, so that a larger table gets more tasks and not larger ones.
     """
-    kinds = dict(rows.dtypes)
-    slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(kinds.values()))}
-
-    def cell(position: int, column: str) -> Column:
-        values = [
-            (F.col(column) if kinds[column] == kind else F.lit(None).cast(kind)).alias(slot)
-            for kind, slot in slots.items()
-        ]
-        return F.struct(F.lit(position).alias("position"), *values)
-
-    def as_text(extreme) -> Column:
-        texts = [full_text(extreme(slot)) if kind == TIME else extreme(slot).cast(TEXT) for kind, slot in slots.items()]
-        return F.coalesce(*texts)
-
-    cells = rows.select(F.inline(F.array(*(cell(*numbered) for numbered in enumerate(kinds)))))
-    values = cells.groupBy("position", *slots.values()).count()
-    # One row that counts nothing per column keeps the columns of an empty table in the result.
-    blanks = rows.sparkSession.range(len(kinds), numPartitions=1).selectExpr("int(id) AS position", "0L AS count")
-    is_null = F.coalesce(*(F.when(F.col(slot).isNotNull(), False) for slot in slots.values()), F.lit(True))
-    return (
-        values.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("position")
-        .agg(
-            F.get(F.lit(list(kinds)), "position").alias("column_name"),
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            as_text(F.min).alias("min_value"),
-            as_text(F.max).alias("max_value"),
-        )
-        .drop("position")
-    )
+    alike, row_count = defaultdict(list), rows.count()
+    for column, kind in rows.dtypes:
+        alike[kind].append(column)
+    return stack(_profile_alike(rows.select(*columns), row_count) for columns in alike.values())
 
 
 def estimated_profile(rows: DataFrame) -> DataFrame:

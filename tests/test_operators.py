@@ -9,10 +9,11 @@ import pytest
 
 from tallyfolio.operators.components import connected_components, star_links
 from tallyfolio.operators.dominance import least_on_offer
+from tallyfolio.operators.groups import KEYS_PER_TASK, reduce_by_key
 from tallyfolio.operators.nearest import nearest_in_time
 from tallyfolio.operators.ordering import assign_ids, number_by_id, running_total
 from tallyfolio.operators.sieve import may_be_among, shelved
-from tests.support import column_by, session_settings
+from tests.support import bag, column_by, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -119,3 +120,16 @@ def test_nearest_targets_on_both_sides(spark):
         ]
         expected.append((id, *(min(side)[1] if side else None for side in sides)))
     assert sorted(map(tuple, found)) == expected
+
+
+@pytest.mark.parametrize("tasks", [0, 3])
+def test_reducing_by_key_equals_a_plain_grouping_in_any_number_of_tasks(spark, tasks):
+    rows = spark.range(25_000, numPartitions=2).selectExpr(
+        "CAST(if(id % 5 = 0, NULL, 99999999.99 - id) AS decimal(20,2)) AS amount",
+        "if(id % 3 = 0, NULL, id % 4000) AS number",
+        "get(array('a', 'A', 'a ', ''), int(id % 5)) AS text",
+        "nullif(id, 7) AS latest",
+    )
+    reduced = reduce_by_key(rows, {"amount": "sum", "latest": "max"}, tasks * KEYS_PER_TASK)
+    assert bag(reduced) == bag(rows.groupBy("number", "text").agg(F.sum("amount"), F.max("latest")))
+    assert dict(reduced.dtypes) == dict(rows.dtypes)

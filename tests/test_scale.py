@@ -14,6 +14,7 @@ from tallyfolio.operators.joins import lookup
 from tallyfolio.plans.legacy import reconcile_legacy
 from tallyfolio.plans.locators import link_orders
 from tallyfolio.plans.reconcile import preview
+from tallyfolio.profiling.columns import exact_profile
 from tallyfolio.reports.suppliers import most_disputed
 from tallyfolio.sources.schemas import CLAIMS, LEDGER, LEGACY_CLAIMS, LEGACY_ORDERS, ORDERS, SUPPLIERS, Table
 from tallyfolio.sources.scratch import staged
@@ -157,3 +158,10 @@ def test_one_statement_is_filtered_in_the_scan(messy_book, plan_of):
 def test_the_ranking_of_suppliers_is_cut_before_its_shuffle(messy_book, plan_of):
     plan = plan_of(most_disputed(*messy_book.read_all(CLAIMS, SUPPLIERS, LEDGER)))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(2_000_000, 8), (20_000_000, 80)])
+def test_the_exact_profile_of_a_larger_table_takes_more_tasks_and_not_larger_ones(spark, plan_of, size, tasks):
+    plan = plan_of(exact_profile(spark.range(size).selectExpr("id", "-id AS other")))
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == [str(tasks)]
+    assert "Aggregate" not in plan.split("hashpartitioning")[1] and "Sort " not in plan
