@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyfolio import outcomes
 from tallyfolio.functions.money import total
-from tallyfolio.operators.groups import stack
+from tallyfolio.operators.groups import reduce_by_key, stack
 from tallyfolio.operators.views import status_dictionary, view_columns
 from tallyfolio.plans.maintenance import rebuild
 from tallyfolio.sources.book import Book
 from tallyfolio.sources.schemas import (
     CLAIMS,
+    COUNT,
     LEDGER,
     LEGACY_CLAIMS,
     LEGACY_LEDGER,
@@ -22,6 +23,7 @@ from tallyfolio.sources.schemas import (
     ORDERS,
     OUTCOME_NAMES,
     SUPPLIERS,
+    TOTAL,
     Table,
 )
 
@@ -32,7 +34,10 @@ _LEDGER_VIEW = f"""
 
 
 def _status_view(table: Table, old_table: Table, named_by: str) -> str:
-    """A left join to the decisions in two halves, so that a claim that was decided over and over can be split."""
+    """A left join to the decisions in two halves, so that a claim that was decided over and over can be split.
+
+    The pending half looks ids up in bitmaps, as ``not_named`` does, so that no task holds a list of the decided ones.
+    """
     columns = view_columns(old_table)
     decided = {"modified": "if(modified IS NULL, NULL, greatest(modified, decided)) AS modified"}
     pending = {"status": f"'{outcomes.PENDING}'"}
@@ -41,16 +46,19 @@ def _status_view(table: Table, old_table: Table, named_by: str) -> str:
         FROM {table.name} JOIN (SELECT {named_by} AS id, status, modified AS decided FROM ledger_with_status) USING (id)
         UNION ALL
         SELECT {", ".join(pending.get(column, column) for column in columns)}
-        FROM {table.name} ANTI JOIN (SELECT DISTINCT {named_by} AS id FROM ledger_with_status) USING (id)
+        FROM {table.name} ANTI JOIN (
+            SELECT shiftright({named_by}, 6) AS word, bit_or(shiftleft(1L, int(pmod({named_by}, 64)))) AS bits
+            FROM ledger_with_status GROUP BY shiftright({named_by}, 6)
+        ) ON shiftright(id, 6) = word AND bit_get(bits, int(pmod(id, 64))) = 1
     """
 
 
-# Each view's definition, and the amount and currency that its totals add up.
+# Each view's definition, the table that it shows, and the amount and currency that its totals add up.
 _VIEWS = {
-    "ledger_with_status": (_LEDGER_VIEW, "conciliated_amount", "conciliated_amount_currency"),
-    "claims_with_status": (_status_view(CLAIMS, LEGACY_CLAIMS, "hotel_statement_id"), "amount", "currency"),
+    "ledger_with_status": (_LEDGER_VIEW, LEDGER, "conciliated_amount", "conciliated_amount_currency"),
+    "claims_with_status": (_status_view(CLAIMS, LEGACY_CLAIMS, "hotel_statement_id"), CLAIMS, "amount", "currency"),
     "orders_with_status": (
-        _status_view(ORDERS, LEGACY_ORDERS, "payment_order_id"), "total_cost", "total_cost_currency"
+        _status_view(ORDERS, LEGACY_ORDERS, "payment_order_id"), ORDERS, "total_cost", "total_cost_currency"
     ),
 }
 
@@ -70,15 +78,27 @@ def go_live(book: Book) -> None:
 
 
 def view_totals(spark: SparkSession) -> DataFrame:
-    """What the named views show now, per view, status and currency."""
-
-    def totals(name: str, amount: str, currency: str) -> DataFrame:
-        groups = spark.table(name).groupBy(F.lit(name).alias("view_name"), "status", F.col(currency).alias("currency"))
-        return groups.agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("id_count"),
-            total(amount).alias("amount_total"),
+    """What the named views show now, per view, status and currency.
+
+    Ids are told apart in tasks of bounded size, whose number follows the size of the table that the view shows.
+    """
+
+    def totals(name: str, table: Table, amount: str, currency: str) -> DataFrame:
+        shown = spark.table(name).select(
+            "status",
+            F.col(currency).alias("currency"),
+            "id",
+            F.lit(1).cast(COUNT).alias("rows"),
+            F.col(amount).cast(TOTAL).alias("amount"),
+            "modified",
+        )
+        reductions = {"rows": "sum", "amount": "sum", "modified": "max"}
+        per_id = reduce_by_key(shown, reductions, spark.table(table.name).count())
+        return per_id.groupBy(F.lit(name).alias("view_name"), "status", "currency").agg(
+            F.sum("rows").alias("row_count"),
+            F.count("id").alias("id_count"),
+            total("amount").alias("amount_total"),
             F.max("modified").alias("last_modified"),
         )
 
-    return stack(totals(name, amount, currency) for name, (_, amount, currency) in _VIEWS.items())
+    return stack(totals(name, *shown) for name, (_, *shown) in _VIEWS.items())
