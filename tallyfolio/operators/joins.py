@@ -41,13 +41,25 @@ def lookup(
     return joined.drop("_hash", "_their_hash", *theirs.values())
 
 
+def id_bitmaps(rows: DataFrame, column: str, *by: str) -> DataFrame:
+    """The ids in ``column`` as the ``_bits`` of each ``_word``, per group of ``by``. Null ids give a null word."""
+    return rows.groupBy(*by, word_of(column).alias("_word")).agg(F.bit_or(bit_of(column)).alias("_bits"))
+
+
+def has_bit(column: str) -> Column:
+    """Whether the id in ``column`` is among the ``_bits`` of its word."""
+    return bit_of(column).bitwiseAND(F.col("_bits")) != 0
+
+
+def join_bitmaps(rows: DataFrame, bitmaps: DataFrame, how: str) -> DataFrame:
+    """Join rows to the bitmaps that hold their unique ``id``. Several such joins in a row share one shuffle."""
+    return rows.join(bitmaps, (word_of("id") == F.col("_word")) & has_bit("id"), how).drop("_word", "_bits")
+
+
 def not_named(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """The rows whose unique ``id`` occurs nowhere in ``column`` of ``others``. Nulls there name nothing.
 
     The named ids are packed into bitmaps first, which also folds repeats away. This is deliberately not
     ``NOT IN``: that would broadcast all of ``others`` and return nothing as soon as one of them is null.
     """
-    bits = F.bit_or(bit_of(column)).alias("_bits")
-    bitmaps = filled(others, column).groupBy(word_of(column).alias("_word")).agg(bits)
-    is_named = (word_of("id") == F.col("_word")) & (bit_of("id").bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(bitmaps, is_named, "left_anti")
+    return join_bitmaps(rows, id_bitmaps(filled(others, column), column), "left_anti")

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.bitmaps import bit_of, word_of
 from tallyfolio.functions.status import is_accepted
 from tallyfolio.functions.times import moment, month_of
 from tallyfolio.operators.groups import repeated_values, stack_tables
-from tallyfolio.operators.joins import lookup, not_named
+from tallyfolio.operators.joins import has_bit, id_bitmaps, join_bitmaps, lookup, not_named
 from tallyfolio.plans.reconcile import last_ledger_id, ledger_notes
 from tallyfolio.sources.book import Append, Book
 from tallyfolio.sources.schemas import CLAIMS, DATE, ID, LEDGER, ORDERS, Table
@@ -38,8 +39,9 @@ def settled_bookings(claims: DataFrame, orders: DataFrame, ledger: DataFrame, cu
     )
     for rows, column in ((claims, "hotel_statement_id"), (orders, "payment_order_id")):
         undisputed = not_named(rows, repeated_values(ledger, column, "id"), column)
-        settled = lookup(settled, undisputed.select(F.col("id").alias(column)), [column], "left_semi")
-    return settled
+        by_word = settled.withColumn("_word", word_of(column))
+        settled = lookup(by_word, id_bitmaps(undisputed, "id"), ["_word"], "left_semi", where=has_bit(column))
+    return settled.drop("_word")
 
 
 def archive_settled(book: Book, cutoff: datetime) -> None:
@@ -50,10 +52,14 @@ def archive_settled(book: Book, cutoff: datetime) -> None:
     settled = staged(settled_bookings(*book.read_all(CLAIMS, ORDERS, LEDGER), cutoff))
     archived, remaining = [], {}
     for table, column in _NAMED_BY:
-        moving = settled.select(F.col(column).alias("id"), *_FILING)
-        rows = book.read(table).join(moving, "id").hint("rebalance", "archive_month")
+        # Staged bitmaps are planned from their true size, so while they are small no row that stays is shuffled.
+        bitmaps = staged(id_bitmaps(settled, column))
+        moving = join_bitmaps(book.read(table), bitmaps, "left_semi")
+        filing = settled.select(word_of(column).alias("_word"), bit_of(column).alias("_bits"), *_FILING)
+        rows = join_bitmaps(moving, filing, "inner").hint("rebalance", "archive_month")
         archived.append(Append(archive_of(table), rows, divide_by="archive_month"))
-        remaining[table.name] = Revise(table, moving.select("id"), partial(not_named, others=settled, column=column))
+        staying = partial(join_bitmaps, bitmaps=bitmaps, how="left_anti")
+        remaining[table.name] = Revise(table, settled.select(F.col(column).alias("id")), staying)
     book.commit(*archived, *remaining.values(), notes=ledger_notes(book, remaining[LEDGER.name], last_ledger_id(book)))
 
 

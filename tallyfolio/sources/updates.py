@@ -10,10 +10,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.joins import id_bitmaps, lookup
 from tallyfolio.operators.sieve import may_be_among
 from tallyfolio.sources.book import Book, Change, Part
-from tallyfolio.sources.schemas import Table
+from tallyfolio.sources.schemas import ID, Table
 from tallyfolio.sources.scratch import cached
 
 WITHDRAWN = "withdrawn"
@@ -24,11 +24,23 @@ def _as_path(address: str) -> str:
     return unquote(address).replace(":///", ":/", 1)
 
 
-def _split_by_keys(book: Book, table: Table, searched: DataFrame, keys: DataFrame) -> tuple[list[Part], list[Part]]:
-    """The files in which a row of ``searched`` has one of ``keys``, and the rest of the table."""
+def _hits_by_key(searched: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``file`` of each row of ``searched`` that has one of ``keys``."""
     located = searched.select(*keys.columns, F.input_file_name().alias("file"))
-    hits = lookup(located, keys, keys.columns, "left_semi", nulls_match=True).select("file").distinct()
-    paths = {_as_path(row.file) for row in hits.collect()}
+    return lookup(located, keys, keys.columns, "left_semi", nulls_match=True)
+
+
+def _hits_by_id(searched: DataFrame, ids: DataFrame) -> DataFrame:
+    """The same files for keys that are ids. Bitmaps are compared, so a file's name is not shuffled with every row."""
+    located = id_bitmaps(searched.select("id", F.input_file_name().alias("file")), "id", "file")
+    wanted = id_bitmaps(ids, "id").withColumnRenamed("_bits", "_wanted")
+    overlap = F.col("_word").isNull() | (F.col("_bits").bitwiseAND(F.col("_wanted")) != 0)
+    return lookup(located, wanted, ["_word"], "left_semi", where=overlap, nulls_match=True)
+
+
+def _split_by_hits(book: Book, table: Table, hits: DataFrame) -> tuple[list[Part], list[Part]]:
+    """The files that ``hits`` names, and the rest of the table."""
+    paths = {_as_path(row.file) for row in hits.select("file").distinct().collect()}
     around = {path.rsplit("/", levels)[0] for path in paths for levels in range(path.count("/"))}
     pieces = []
     for part in book.parts(table):
@@ -48,7 +60,8 @@ class Revise(Change):
     revision: Callable[[DataFrame], DataFrame]
 
     def write(self, book: Book) -> list[Part]:
-        touched, kept = _split_by_keys(book, self.table, book.read(self.table), self.keys)
+        search = _hits_by_id if self.keys.dtypes == [("id", ID)] else _hits_by_key
+        touched, kept = _split_by_hits(book, self.table, search(book.read(self.table), self.keys))
         revised = self.revision(book.scan(self.table, touched))
         return [*kept, self.write_part(book, revised, book.divided_by(self.table))]
 
@@ -70,7 +83,7 @@ class Upsert(Change):
             if not book.parts(table):
                 return [self.write_part(book, self._in_key_order(added), None)]
             suspect = may_be_among(keys)
-            touched, kept = _split_by_keys(book, table, book.read(table).where(suspect), keys)
+            touched, kept = _split_by_hits(book, table, _hits_by_key(book.read(table).where(suspect), keys))
             old = book.scan(table, touched)
             cleared = lookup(old.where(suspect), keys, table.key, "left_anti", nulls_match=True)
             rows = old.where(~suspect).union(self._in_key_order(cleared.union(added)))

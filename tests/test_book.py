@@ -11,7 +11,7 @@ import pytest
 from tallyfolio.sources.book import Append, Book, OverlappingRun, Replace
 from tallyfolio.sources.schemas import CLAIMS, LEDGER, Table
 from tallyfolio.sources.scratch import shared_folder, staged
-from tallyfolio.sources.updates import Upsert
+from tallyfolio.sources.updates import Revise, Upsert
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"})
 OTHER = Table("other", NOTES.columns)
@@ -137,3 +137,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_revision_passes_only_the_files_that_hold_its_ids(spark, tmp_path):
+    book = Book(spark, str(tmp_path))
+    for id in ("-1", "62", "63", "127", "NULL"):
+        book.commit(Append(NOTES, notes(spark, f"({id}, 'old')")))
+    ids = spark.sql("SELECT * FROM VALUES (63L), (NULL) AS ids(id)")
+    book.commit(Revise(NOTES, ids, lambda rows: rows.withColumn("text", F.lit("new"))))
+    assert dict(book.read(NOTES).collect()) == {-1: "old", 62: "old", 63: "new", 127: "old", None: "new"}

@@ -28,6 +28,7 @@ from tests.support import (
     column_by,
     message,
     order,
+    rows_shuffled_so_far,
     session_settings,
     stored_rows,
     supplier,
@@ -182,15 +183,6 @@ def test_a_batch_is_redone_when_another_job_commits_first(spark, book_of, tmp_pa
         inbox.drain(Book.trial_copy(spark, book.location))
 
 
-def rows_shuffled_so_far(spark) -> dict[int, int]:
-    """The rows that each recent stage wrote to a shuffle, from the scheduler's own records."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(400)
-    return {(stage := stages.apply(nth)).stageId(): stage.shuffleWriteRecords() for nth in range(stages.size())}
-
-
 @pytest.mark.parametrize("name", ["stream_reconcile_claims", "stream_match_late_orders", "stream_locator_conflicts"])
 def test_ten_rows_after_a_long_history_shuffle_next_to_none_of_it(spark, book_of, tmp_path, name):
     def spread(size: int, start: int = 0) -> list[dict]:

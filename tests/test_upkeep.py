@@ -10,7 +10,19 @@ from tallyfolio.plans import archive, backfill, service
 from tallyfolio.plans.reconcile import reconcile
 from tallyfolio.sources.files import Location
 from tallyfolio.sources.schemas import CLAIMS, DECISION, LEDGER, ORDERS, SUPPLIERS
-from tests.support import AS_OF, EARLIER, assert_as_defined, bag, claim, column_by, decision, order, supplier
+from tests.support import (
+    AS_OF,
+    EARLIER,
+    assert_as_defined,
+    bag,
+    claim,
+    column_by,
+    decision,
+    order,
+    rows_shuffled_so_far,
+    session_settings,
+    supplier,
+)
 
 TABLES = (CLAIMS, ORDERS, LEDGER)
 
@@ -46,6 +58,20 @@ def test_only_undisputed_payments_before_the_cutoff_move_and_their_ids_are_not_u
     assert column_by(reconcile(book, AS_OF), "hotel_statement_id", "id") == {7: 91}
 
 
+@pytest.mark.parametrize(("broadcast_limit", "rows_per_booking"), [("16k", 11), ("-1", 16)])
+def test_archiving_shuffles_few_rows_per_booking(spark, book_of, broadcast_limit, rows_per_booking):
+    ids = range(20_000)
+    ledger = [decision(id, id, id, status_id=4 + id % 2) for id in ids]
+    book = book_of((CLAIMS, [claim(id) for id in ids]), (ORDERS, [order(id) for id in ids]), (LEDGER, ledger))
+    last_stage = max(rows_shuffled_so_far(spark), default=-1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        archive.archive_settled(book, AS_OF)
+    shuffled = sum(rows for stage, rows in rows_shuffled_so_far(spark).items() if stage > last_stage)
+    assert shuffled < rows_per_booking * len(ids)
+    placed = archive.whereabouts(book).selectExpr("id % 2", "archived", "conciliation_id - id")
+    assert bag(placed) == {(0, False, None): 30_000, (1, True, 0): 30_000}
+
+
 def test_codes_come_from_the_columns_or_from_the_orders_as_they_stood(book_of):
     def uncoded(id: int, claim_id: int, **other) -> dict:
         return decision(id, claim_id, None, None, adjustment_amount=None, **other)
